@@ -6,8 +6,8 @@ from collections.abc import Collection
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame
 
 from tests.rows import TABLE_TYPES
@@ -51,8 +51,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, inexact:
     assert (unexpected, absent) == ([], [])
     order = [(name, "ascending") for name in (*exact, *inexact)]
     for name in inexact:
-        close_to_wanted = pytest.approx(expected.sort_by(order)[name].to_pylist(), rel=1e-9, abs=1e-9, nan_ok=True)
-        assert actual.sort_by(order)[name].to_pylist() == close_to_wanted, name
+        values, wanted_values = (table.sort_by(order)[name] for table in (actual, expected))
+        assert values.is_null().equals(wanted_values.is_null()), name
+        np.testing.assert_allclose(values.to_numpy(), wanted_values.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
 
 
 def assert_matches_definition(result: DataFrame, data_dir: str, definition: str, inexact: Collection[str] = ()) -> None:

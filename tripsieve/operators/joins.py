@@ -32,10 +32,10 @@ def collect_if_small(table: DataFrame, max_rows: int = MAX_COLLECTED_ROWS) -> pa
     return rows if rows.num_rows <= max_rows else None
 
 
-def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have a partner in ``keys``, on all of that table's columns.
+def keep_matching(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Join many rows to a table of unique keys that picks out few of them.
 
-    The keys are written first so that their true size is known. While they are few, the rows are
+    The keys are written first so that their true size is known. While they are small, the rows are
     filtered where they lie and never shuffled.
     """
-    return rows.join(broadcast_if_small(materialize(keys, "keys")), keys.columns, "left_semi")
+    return rows.join(broadcast_if_small(materialize(keys, "keys")), on)

@@ -1,6 +1,6 @@
 """The rules that a trip must pass. Every job that judges trips takes them from here."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -74,3 +74,18 @@ def with_first_failure(trips: DataFrame, zones: DataFrame, name: str, limits: Li
     }
     failure = F.coalesce(*(F.when(~passes, rule) for rule, passes in rules.items()))
     return with_listing_counts(with_duration(trips), zones).select(*trips.columns, failure.alias(name))
+
+
+def failure_counts(rows: DataFrame, keys: Sequence[str], complete: Column, checks: Mapping[str, Column]) -> DataFrame:
+    """Count, for each key, the rows that fail each check, judging every check on its own.
+
+    Rows that are not ``complete`` count as ``missing_rows`` and nowhere else. A check that gives null fails.
+    """
+    passed = {name: F.coalesce(check, F.lit(False)) for name, check in checks.items()}
+    judged = rows.select(*keys, complete.alias("complete"), *(check.alias(name) for name, check in passed.items()))
+    return judged.groupBy(*keys).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(~F.col("complete")).alias("missing_rows"),
+        *(F.count_if(F.col("complete") & ~F.col(name)).alias(name) for name in checks),
+        F.count_if(all_of(map(F.col, ["complete", *checks]))).alias("sound_rows"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripsieve.schema import CLEANED_COLUMNS, CLEANED_TYPES, ddl
 from tripsieve.sources import storage
 from tripsieve.sources.outputs import OutputFolder
-from tripsieve.sources.parquet import write_table
+from tripsieve.sources.parquet import replace_partitions, write_table
 
 
 def publish_by_date(cleaned: DataFrame, folder: str) -> DataFrame:
@@ -16,18 +16,13 @@ def publish_by_date(cleaned: DataFrame, folder: str) -> DataFrame:
     every task, and it spreads a very busy day over several tasks.
     """
     by_date = cleaned.select(*CLEANED_COLUMNS).hint("rebalance", "pickup_date")
-    writer = by_date.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("pickup_date").parquet(OutputFolder(folder).trips)
-    return write_table(_manifest(_scan(cleaned.sparkSession, folder)), storage.join(folder, "manifest"))
+    published = replace_partitions(by_date, OutputFolder(folder).trips, "pickup_date")
+    return write_table(_manifest(published), storage.join(folder, "manifest"))
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The published trips in the usual columns and types. A filter on ``pickup_date`` skips folders."""
-    return _scan(spark, folder).select(*CLEANED_COLUMNS)
-
-
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(ddl(CLEANED_TYPES)).parquet(OutputFolder(folder).trips)
+    return spark.read.schema(ddl(CLEANED_TYPES)).parquet(OutputFolder(folder).trips).select(*CLEANED_COLUMNS)
 
 
 def _manifest(published: DataFrame) -> DataFrame:

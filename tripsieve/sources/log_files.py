@@ -8,27 +8,30 @@ from pyspark.sql import functions as F
 from tripsieve.sources import storage
 
 
-def _open(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, Column]:
-    """The lines, and each log's name: its file name, or its whole path if two logs share one."""
-    lines = spark.read.text(list(dict.fromkeys(paths)), lineSep="\n")
+def _open(spark: SparkSession, paths: Sequence[str], name_by_path: bool) -> tuple[DataFrame, Column]:
+    lines = spark.read.text(list(dict.fromkeys(paths)), lineSep="\n", recursiveFileLookup=True)
     names = [storage.base_name(path) for path in lines.inputFiles()]
-    encoded = F.col("_metadata.file_name" if len(set(names)) == len(names) else "_metadata.file_path")
+    name_by_path = name_by_path or len(set(names)) < len(names)
+    encoded = F.col("_metadata.file_path" if name_by_path else "_metadata.file_name")
     return lines, F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("log_file")
 
 
-def read_log_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read log files, or folders of them, as ``log_file`` and ``line_text``."""
-    lines, log_file = _open(spark, paths)
+def read_log_lines(spark: SparkSession, paths: Sequence[str], name_by_path: bool = False) -> DataFrame:
+    """Read log files, or folders of them, as ``log_file`` and ``line_text``.
+
+    Logs go by their file names, or by their whole paths on request or if two share a name.
+    """
+    lines, log_file = _open(spark, paths, name_by_path)
     return lines.select(log_file, F.col("value").alias("line_text"))
 
 
-def read_numbered_log_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_numbered_log_lines(spark: SparkSession, paths: Sequence[str], name_by_path: bool = False) -> DataFrame:
     """Read logs as ``log_file``, ``line_no`` (from 1) and ``line_text``.
 
     A long log is read in many splits. Lines are numbered inside their split, and a first pass that
     counts each split's lines tells where its numbers start.
     """
-    lines, log_file = _open(spark, paths)
+    lines, log_file = _open(spark, paths, name_by_path)
     split = ["log_file", "split_start"]
     lines = lines.select(log_file, F.col("_metadata.file_block_start").alias("split_start"), "value")
     lines_so_far = F.sum("count").over(Window.partitionBy("log_file").orderBy("split_start"))

@@ -25,3 +25,9 @@ def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write an unpartitioned Parquet folder in place of any earlier one, and return it as written."""
     table.write.mode("overwrite").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def replace_partitions(table: DataFrame, path: str, column: str) -> DataFrame:
+    """Write one subfolder per value of the column, leave the other subfolders, and return all of them."""
+    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
