@@ -39,7 +39,7 @@ class DailyHourSpeeds:
         return self._table.read().drop("speed_units")
 
     def _deliveries(self) -> list[dt.date]:
-        return [dt.date.fromisoformat(month) for month in self._register.facts().get("deliveries", [])]
+        return [dt.date.fromisoformat(month) for month in self._register.facts.get("deliveries", [])]
 
     def _merge_registered(self, zones: DataFrame) -> None:
         deliveries = self._deliveries()

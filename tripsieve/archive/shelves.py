@@ -6,13 +6,15 @@ delivery therefore touches only the shelves that it has trips for, however long
 
 import datetime as dt
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from functools import cache
 from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripsieve.functions.hashing import trip_hash
 from tripsieve.schema import CORE_COLUMNS, PICKUP, ddl
 from tripsieve.sources import storage
 from tripsieve.sources.parquet import read_folders
@@ -20,13 +22,17 @@ from tripsieve.sources.versions import Versions
 
 # Pickups outside these years share shelf 0, so faulty clocks cannot make more than 1,201 shelves.
 _SHELVED_YEARS = (2000, 2099)
-_MAX_BROADCAST_HASHES = 500_000
+MAX_BROADCAST_HASHES = 500_000
 _MAX_FILES_PER_TASK = 20
 
+# Below this many rows a write has so few tasks that their small files do no harm.
+GATHER_FROM_ROWS = 50_000_000
+
 # The number of rows that a batch has for each shelf.
 ShelfSizes = Mapping[int, int]
 
 
+@cache
 def shelf() -> Column:
     """The shelf of a trip: the year and month of its pickup as one number, such as 202401."""
     day = F.col(PICKUP).cast("date")
@@ -48,29 +54,34 @@ def delivery_sizes(raw_trips: DataFrame) -> dict[dt.date, ShelfSizes]:
 
 def gather_stragglers(rows: DataFrame, sizes: ShelfSizes) -> DataFrame:
     """Bring together the rows of sparse shelves, for which every task would write a tiny file."""
-    is_bulk = shelf().isin([number for number, size in sizes.items() if size * _MAX_FILES_PER_TASK >= sum(sizes.values())])
+    total = sum(sizes.values())
+    if total < GATHER_FROM_ROWS:
+        return rows
+    is_bulk = shelf().isin([number for number, size in sizes.items() if size * _MAX_FILES_PER_TASK >= total])
     stragglers = rows.where(~is_bulk).withColumn("shelf", shelf()).hint("rebalance", "shelf")
     return rows.where(is_bulk).unionByName(stragglers.drop("shelf"))
 
 
 class Shelves:
-    """A versioned table of trips. A version adds folders to shelves, or replaces whole shelves."""
+    """A versioned table of trips. A version adds folders to shelves, or replaces whole shelves.
+
+    An instance sees the version that was newest when it was opened, and then its own commits.
+    ``facts`` are what that version was committed with.
+    """
 
     def __init__(self, spark: SparkSession, root: str, types: Mapping[str, str]):
         self.spark = spark
         self.types = dict(types)
         self.versions = Versions(spark, root)
-
-    def facts(self) -> dict[str, Any]:
-        """What the newest version was committed with."""
         latest = self.versions.latest()
-        return {} if latest is None else self.versions.facts(latest)
+        self.upcoming = 0 if latest is None else latest + 1
+        self.facts = {"folders": []} if latest is None else self.versions.facts(latest)
 
     def read(self, shelves: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or those of the given shelves."""
         folders = [
             self.versions.path(version, "trips", f"shelf={number}")
-            for number, version in self.facts().get("folders", [])
+            for number, version in self.facts["folders"]
             if shelves is None or number in shelves
         ]
         return read_folders(self.spark, folders, ddl(self.types))
@@ -81,20 +92,21 @@ class Shelves:
 
     def occupied(self) -> set[int]:
         """The shelves that hold rows."""
-        return {number for number, _ in self.facts().get("folders", [])}
+        return {number for number, _ in self.facts["folders"]}
 
     def look_up(self, rows: DataFrame, sizes: ShelfSizes) -> DataFrame:
         """The distinct trips among complete rows, each with ``is_stored``.
 
         One shuffle both removes the rows' own repeats and meets the stored trips.
         """
-        offered = rows.select(*CORE_COLUMNS, F.lit(False).alias("is_stored"))
-        stored = self._possible_matches(rows, sizes).select(*CORE_COLUMNS, F.lit(True).alias("is_stored"))
-        trips = offered.unionByName(stored).groupBy(*CORE_COLUMNS)
+        both = rows.selectExpr(*CORE_COLUMNS, "false AS is_stored")
+        for stored in self._possible_matches(rows, sizes):
+            both = both.union(stored.selectExpr(*CORE_COLUMNS, "true AS is_stored"))
+        trips = both.groupBy(*CORE_COLUMNS)
         flagged = trips.agg(F.bool_or("is_stored").alias("is_stored"), F.bool_and("is_stored").alias("only_stored"))
-        return flagged.where(~F.col("only_stored")).drop("only_stored")
+        return flagged.where("NOT only_stored").drop("only_stored")
 
-    def _possible_matches(self, rows: DataFrame, sizes: ShelfSizes) -> DataFrame:
+    def _possible_matches(self, rows: DataFrame, sizes: ShelfSizes) -> Iterator[DataFrame]:
         """The stored trips that the rows might repeat.
 
         A few late rows should not cause whole old shelves to be shuffled. As far as their counted
@@ -102,27 +114,24 @@ class Shelves:
         """
         shared = sorted(self.occupied() & set(sizes), key=sizes.get)
         hashes_so_far = accumulate(sizes[number] for number in shared)
-        sifted = [number for number, hashes in zip(shared, hashes_so_far) if hashes <= _MAX_BROADCAST_HASHES]
-        in_full = self.read(shared[len(sifted) :])
-        if not sifted:
-            return in_full
-        trip_hash = F.xxhash64(*CORE_COLUMNS)
-        hashes = rows.where(shelf().isin(sifted)).select(trip_hash.alias("offered_hash"))
-        matches = self.read(sifted).join(F.broadcast(hashes), trip_hash == F.col("offered_hash"), "left_semi")
-        return in_full.unionByName(matches)
+        sifted = [number for number, hashes in zip(shared, hashes_so_far) if hashes <= MAX_BROADCAST_HASHES]
+        if sifted:
+            hashes = F.broadcast(rows.where(shelf().isin(sifted)).select(trip_hash().alias("offered_hash")))
+            yield self.read(sifted).join(hashes, trip_hash() == F.col("offered_hash"), "left_semi")
+        if len(shared) > len(sifted):
+            yield self.read(shared[len(sifted) :])
 
     def write(self, version: int, rows: DataFrame) -> DataFrame:
         """Write the rows of a version that is not committed yet, and return them as written."""
-        shelved = rows.select(*self.types, shelf().alias("shelf"))
-        shelved.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("shelf").parquet(
-            self.versions.path(version, "trips")
-        )
+        writer = rows.selectExpr(*self.types).withColumn("shelf", shelf()).write.partitionBy("shelf")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.versions.path(version, "trips"))
         return self.written_by(version)
 
     def commit(self, version: int, replaced: Collection[int] = (), **facts: Any) -> None:
         """Publish a version. The ``replaced`` shelves lose their earlier rows; other facts carry over."""
-        before = self.facts()
         written = storage.find(self.spark, self.versions.path(version, "trips"), "shelf=*")
-        folders = [folder for folder in before.get("folders", []) if folder[0] not in replaced]
+        folders = [folder for folder in self.facts["folders"] if folder[0] not in replaced]
         folders += [[int(path.rpartition("=")[2]), version] for path in written]
-        self.versions.commit(version, before | facts | {"folders": folders})
+        facts = self.facts | facts | {"folders": folders}
+        self.versions.commit(version, facts)
+        self.facts, self.upcoming = facts, version + 1

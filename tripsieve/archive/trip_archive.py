@@ -8,7 +8,7 @@ zones are listed. Those few extra rows are why no correction has to read the raw
 import datetime as dt
 import logging
 from collections.abc import Callable, Collection, Mapping
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +66,7 @@ class TripArchive:
 
     def deliveries(self) -> list[dt.date]:
         """The months whose files the archive holds."""
-        return [dt.date.fromisoformat(month) for month in self._shelves.facts().get("deliveries", [])]
+        return [dt.date.fromisoformat(month) for month in self._shelves.facts.get("deliveries", [])]
 
     def use_zones(self, zones: DataFrame) -> None:
         """Set the lookup. If it has changed, rename, recover and drop stored trips to match, without a shuffle."""
@@ -74,7 +74,7 @@ class TripArchive:
         occupied = self._shelves.occupied()
         if occupied and tables_equal(zones, self._zones().select(*ZONE_TYPES)):
             return
-        version = self._shelves.versions.upcoming()
+        version = self._shelves.upcoming
         stored_zones = write_table(number_listings(zones), self._shelves.versions.path(version, "zones"))
         written = ["zones"]
         if occupied:
@@ -107,7 +107,7 @@ class TripArchive:
             others = before.where(F.col("is_primary") & ~is_replaced).select(*DELIVERED_TYPES)
             sightings = tally_copies(others.unionByName(keep_sound(raw_trips))).all()
             sightings = sightings.withColumn("is_first", F.col("file_month") == F.col("first_month"))
-            version = self._shelves.versions.upcoming()
+            version = self._shelves.upcoming
             written = self._write_rows(version, _described(gather_stragglers(sightings, sizes), self._zones()), sizes)
             self._commit(version, written, sizes, deliveries)
         return Replacement(before, self._shelves.read(sizes), list(deliveries))
@@ -119,7 +119,7 @@ class TripArchive:
         def load_record(totals: DataFrame) -> DataFrame:
             return self.load_record().unionByName(_load_entry(totals, month, sum(sizes.values())))
 
-        version = self._shelves.versions.upcoming()
+        version = self._shelves.upcoming
         described = _described(gather_stragglers(sightings, sizes), self._zones())
         self._commit(version, self._write_rows(version, described, (), load_record=load_record), (), [month])
 
@@ -141,7 +141,9 @@ class TripArchive:
         """Write the rows, then the totals, then the tables that follow from those. Returns the tables' names."""
         path = partial(self._shelves.versions.path, version)
         kept_totals = self._table("totals").where(~F.col("shelf").isin(list(replaced)))
-        totals = write_table(kept_totals.unionByName(_totals(self._shelves.write(version, rows))), path("totals"))
+        # The totals have 24 rows for each shelf and monthly file, whatever the number of trips.
+        totals = kept_totals.unionByName(_totals(self._shelves.write(version, rows))).coalesce(1)
+        totals = write_table(totals, path("totals")).coalesce(1)
         reports["avg_speed_per_hour"] = _hourly_speeds
         run_together(self.spark, [partial(write_table, report(totals), path(name)) for name, report in reports.items()])
         return ["totals", *reports]
@@ -149,17 +151,17 @@ class TripArchive:
     def _commit(
         self, version: int, written: Collection[str], replaced: Collection[int], months: Collection[dt.date] = ()
     ) -> None:
-        tables = self._shelves.facts().get("tables", {}) | dict.fromkeys(written, version)
+        tables = self._shelves.facts.get("tables", {}) | dict.fromkeys(written, version)
         deliveries = sorted(str(month) for month in {*self.deliveries(), *months})
         self._shelves.commit(version, replaced, tables=tables, deliveries=deliveries)
 
     def _table(self, name: str) -> DataFrame:
-        version = self._shelves.facts().get("tables", {}).get(name)
+        version = self._shelves.facts.get("tables", {}).get(name)
         folders = [] if version is None else [self._shelves.versions.path(version, name)]
         return read_folders(self.spark, folders, ddl(_TABLE_TYPES[name]))
 
     def _zones(self) -> DataFrame:
-        if self._shelves.versions.latest() is None:
+        if self._shelves.upcoming == 0:
             raise InputError(f"the archive in {self._shelves.versions.root} has no zone lookup yet")
         return self._table("zones")
 
@@ -189,17 +191,19 @@ class Replacement:
         return changes.join(counts, "pickup_date").select(columns)
 
 
+@cache
 def _is_listed() -> Column:
     return F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull()
 
 
+@cache
 def _is_cleaned() -> Column:
     return F.col("is_first") & _is_listed()
 
 
 def _described(sightings: DataFrame, zones: DataFrame) -> DataFrame:
     """The stored rows of sightings. An unlisted zone leaves null names."""
-    bare = sightings.select(*DELIVERED_TYPES, "is_first")
+    bare = sightings.selectExpr(*DELIVERED_TYPES, "is_first")
     named = join_both_ends(bare, zones, ("borough", "zone", "listing_no"), "left")
     return with_measures(named).withColumn("is_primary", F.greatest("pickup_listing_no", "dropoff_listing_no", F.lit(1)) == 1)
 

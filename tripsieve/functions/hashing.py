@@ -2,14 +2,23 @@
 
 from collections.abc import Iterable
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripsieve.schema import CORE_COLUMNS
+
 _HASH_BITS = 64
 _LIMB_BITS = 16
 
 
+@cache
+def trip_hash() -> Column:
+    """A 64-bit hash of the core values of a complete trip."""
+    return F.xxhash64(*CORE_COLUMNS)
+
+
 def row_hash(columns: Iterable[str]) -> Column:
     """A 64-bit hash of the columns' values, taken in name order whatever their case.
 

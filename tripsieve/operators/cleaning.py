@@ -1,6 +1,8 @@
 """From conformed raw rows to cleaned trips, in one shuffle and without leaving the JVM."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.functions import clock
@@ -18,21 +20,29 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
     return trips.select(*CORE_COLUMNS).distinct()
 
 
+@cache
+def _calendar_fields() -> dict[str, Column]:
+    pickup = F.col(PICKUP)
+    return {
+        "pickup_date": clock.date_text(pickup),
+        "pickup_hour": clock.hour_of_day(pickup),
+        "pickup_dow": clock.day_of_week(pickup),
+    }
+
+
+@cache
+def _rounded_speed() -> Column:
+    return round_exact(trip_speed())
+
+
 def with_calendar(trips: DataFrame) -> DataFrame:
     """Add the pickup's date, hour and weekday."""
-    pickup = F.col(PICKUP)
-    return trips.withColumns(
-        {
-            "pickup_date": clock.date_text(pickup),
-            "pickup_hour": clock.hour_of_day(pickup),
-            "pickup_dow": clock.day_of_week(pickup),
-        }
-    )
+    return trips.withColumns(_calendar_fields())
 
 
 def with_measures(sound_trips: DataFrame) -> DataFrame:
     """Add the calendar fields, the duration and the four-decimal speed."""
-    return with_calendar(with_duration(sound_trips)).withColumn("avg_speed_mph", round_exact(trip_speed()))
+    return with_calendar(with_duration(sound_trips)).withColumn("avg_speed_mph", _rounded_speed())
 
 
 def describe_trips(sound_trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -1,7 +1,12 @@
-"""The rules that a trip must pass. Every job that judges trips takes them from here."""
+"""The rules that a trip must pass. Every job that judges trips takes them from here.
+
+Building a column takes a dozen calls to the JVM per operator, so the fixed ones are built only once.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,26 +30,36 @@ class Limits:
 STANDARD_LIMITS = Limits()
 
 
+@cache
+def trip_duration() -> Column:
+    """The trip's duration in whole seconds."""
+    return clock.seconds_between(F.col(PICKUP), F.col(DROPOFF))
+
+
 def with_duration(trips: DataFrame) -> DataFrame:
     """Add ``duration_sec``, which the rules below read."""
-    return trips.withColumn("duration_sec", clock.seconds_between(F.col(PICKUP), F.col(DROPOFF)))
+    return trips.withColumn("duration_sec", trip_duration())
 
 
+@cache
 def trip_speed() -> Column:
     """The trip's unrounded speed."""
     return unrounded_speed(F.col("trip_distance"), F.col("duration_sec"))
 
 
-def range_rules(limits: Limits = STANDARD_LIMITS) -> dict[str, Column]:
+@cache
+def range_rules(limits: Limits = STANDARD_LIMITS) -> Mapping[str, Column]:
     """What distance, duration and amounts must satisfy, by rule name."""
-    return {
+    rules = {
         "distance": (F.col("trip_distance") > 0) & (F.col("trip_distance") < limits.max_distance),
         "duration": F.col("duration_sec").between(1, limits.max_duration_sec),
         "fare": F.col("fare_amount") >= 0,
         "total": F.col("total_amount") >= 0,
     }
+    return MappingProxyType(rules)
 
 
+@cache
 def speed_rule(limits: Limits = STANDARD_LIMITS) -> Column:
     """Whether the speed is plausible, judged before rounding."""
     return trip_speed() <= limits.max_speed_mph
@@ -55,12 +70,16 @@ def drop_incomplete(trips: DataFrame, required: Mapping[str, str] = CORE_TYPES)
     return trips.where(is_complete(required))
 
 
+@cache
+def _is_within(limits: Limits) -> Column:
+    return all_of([*range_rules(limits).values(), speed_rule(limits)])
+
+
 def keep_sound(
     trips: DataFrame, limits: Limits = STANDARD_LIMITS, required: Mapping[str, str] = CORE_TYPES
 ) -> DataFrame:
     """Keep the complete rows that pass the range and speed rules: all that needs no other table."""
-    rules = [is_complete(required), *range_rules(limits).values(), speed_rule(limits)]
-    return with_duration(trips).where(all_of(rules)).select(trips.columns)
+    return with_duration(drop_incomplete(trips, required)).where(_is_within(limits)).drop("duration_sec")
 
 
 def with_first_failure(trips: DataFrame, zones: DataFrame, name: str, limits: Limits = STANDARD_LIMITS) -> DataFrame:

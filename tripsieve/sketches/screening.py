@@ -1,18 +1,15 @@
 """Screen deliveries for re-sent trips against a compact record, and not against the archive itself."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripsieve.functions.hashing import trip_hash
 from tripsieve.operators.joins import keep_matching
 from tripsieve.operators.rules import drop_incomplete
-from tripsieve.schema import CORE_COLUMNS, DELIVERED_TYPES
+from tripsieve.schema import DELIVERED_TYPES
 from tripsieve.sources.parquet import replace_partitions
 
 
-def _digest() -> Column:
-    return F.xxhash64(*CORE_COLUMNS).alias("digest")
-
-
 def screen_deliveries(raw_trips: DataFrame, record_folder: str) -> DataFrame:
     """Add the given monthly files to the record, and return their trips that an earlier month holds too.
 
@@ -20,7 +17,7 @@ def screen_deliveries(raw_trips: DataFrame, record_folder: str) -> DataFrame:
     trillion trips on record, about one new trip in twenty million is flagged by mistake. One call can
     take one month or many, and a month that is offered again replaces its own part of the record.
     """
-    rows = drop_incomplete(raw_trips).select(*DELIVERED_TYPES, _digest())
+    rows = drop_incomplete(raw_trips).select(*DELIVERED_TYPES, trip_hash().alias("digest"))
     record = replace_partitions(rows.select("digest", "file_month").distinct(), record_folder, "file_month")
     # A hash has at most one row per month.
     months = record.groupBy("digest").agg(F.min("file_month").alias("first_month"), F.count("*").alias("months"))

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -17,8 +16,8 @@ def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> Data
     """Read folders that share a known schema as one table; no folders give an empty table."""
     if paths:
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
-    blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
-    return spark.range(0).select(*blanks).limit(0)
+    blanks = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in StructType.fromDDL(schema))
+    return spark.sql(f"SELECT {', '.join(blanks)} LIMIT 0")
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:
