@@ -1,4 +1,7 @@
-"""Numbers from the text of worker logs, such as ``311.40%`` and ``2.217GiB``."""
+"""Numbers from worker log lines such as ``node,311.40%,2.217GiB / 7.637GiB``.
+
+One pattern takes a whole line apart, which is several times faster than a pattern per field.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,21 +12,34 @@ MIB_PER_GIB = 1024
 _UNIT_MIB = {"B": 2.0**-20, "KiB": 2.0**-10, "MiB": 1.0, "GiB": 2.0**10, "TiB": 2.0**20}
 
 _PADDING = r"[ \t\r]*+"
-_NUMBER = r"[0-9]++(?:\.[0-9]++)?"
+_NUMBER = r"([0-9]++(?:\.[0-9]++)?)"
+_LOAD = rf"{_PADDING}{_NUMBER}%{_PADDING}(?![^,])"
+_AMOUNT = rf"{_PADDING}{_NUMBER}({'|'.join(_UNIT_MIB)}){_PADDING}(?![^,/])"
+
+_SAMPLE = rf"\A[^,]++,(?:{_LOAD}|[^,]*+,{_AMOUNT})"
+_ANY_LINE = rf"(?s)\A[^,]*+,?(?:{_LOAD}|[^,]*+),?(?:{_AMOUNT}|[^,/]*+)(?:/{_AMOUNT})?.*+"
+
+
+def is_sample(line: Column) -> Column:
+    """Whether the line has a node and a readable load or memory use."""
+    return line.rlike(_SAMPLE)
 
 
-def _number_before(text: Column, suffix_pattern: str) -> Column:
-    digits = F.regexp_extract(text, rf"\A{_PADDING}({_NUMBER})(?:{suffix_pattern}){_PADDING}\z", 1)
-    return digits.try_cast("double")
+def reading_texts(line: Column) -> Column:
+    """An array of the load, the use and its unit, and the limit and its unit; empty where unreadable."""
+    return F.split(F.regexp_replace(line, _ANY_LINE, "$1,$2,$3,$4,$5"), ",")
 
 
-def percentage(text: Column) -> Column:
-    """The number in a text like ``12.5%``; null for any other text."""
-    return _number_before(text, "%")
+def readings(texts: Column) -> dict[str, Column]:
+    """``cpu_pct``, ``mem_mib`` and ``limit_mib`` from :func:`reading_texts`; null where unreadable."""
+    unit_sizes = F.map_from_arrays(F.lit(list(_UNIT_MIB)), F.lit(list(_UNIT_MIB.values())))
+    load, use, use_unit, limit, limit_unit = (texts[position] for position in range(5))
 
+    def number(text: Column) -> Column:
+        return F.when(text != "", text.cast("double"))
 
-def mebibytes(text: Column) -> Column:
-    """A text like ``1.5GiB`` in MiB; null for any other text."""
-    longest_first = sorted(_UNIT_MIB, key=len, reverse=True)
-    unit_mib = F.coalesce(*(F.when(text.contains(unit), _UNIT_MIB[unit]) for unit in longest_first))
-    return _number_before(text, "|".join(_UNIT_MIB)) * unit_mib
+    return {
+        "cpu_pct": number(load),
+        "mem_mib": number(use) * F.try_element_at(unit_sizes, use_unit),
+        "limit_mib": number(limit) * F.try_element_at(unit_sizes, limit_unit),
+    }

@@ -18,10 +18,10 @@ def _is_small(table: DataFrame) -> bool:
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark one side of a join for broadcast if it is known to be small.
 
-    A larger side, or one of unknown size, is left to a shuffle join, in which adaptive execution
-    splits hot keys.
+    A larger side, or one of unknown size, is left to a shuffle join. Adaptive execution splits a hot
+    key there only if both sides come straight from a shuffle, which rebalancing makes sure of.
     """
-    return F.broadcast(table) if _is_small(table) else table
+    return F.broadcast(table) if _is_small(table) else table.hint("rebalance")
 
 
 def collect_if_small(table: DataFrame, max_rows: int = MAX_COLLECTED_ROWS) -> pa.Table | None:
@@ -32,10 +32,10 @@ def collect_if_small(table: DataFrame, max_rows: int = MAX_COLLECTED_ROWS) -> pa
     return rows if rows.num_rows <= max_rows else None
 
 
-def keep_matching(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Join many rows to a table of unique keys that picks out few of them.
+def keep_matching(rows: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
+    """Join many rows to a derived table of unique keys.
 
     The keys are written first so that their true size is known. While they are small, the rows are
-    filtered where they lie and never shuffled.
+    joined where they lie and never shuffled.
     """
     return rows.join(broadcast_if_small(materialize(keys, "keys")), on)

@@ -1,13 +1,10 @@
 """Turn columns into rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The column of ``one_row_per_value`` that holds the values of each type.
-VALUE_COLUMNS = {"bigint": "bigint_value", "double": "double_value", "string": "string_value"}
-
 
 def rows_of(records: Iterable[Mapping[str, Column | str]]) -> Column:
     """A generator of one row per record, each a mapping of column name to a column or fixed text."""
@@ -15,14 +12,13 @@ def rows_of(records: Iterable[Mapping[str, Column | str]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def one_row_per_value(table: DataFrame, keep: Sequence[str], types: Mapping[str, str]) -> DataFrame:
-    """One row for each of the typed columns of each row, with its ``column_name``.
+def count_column_values(table: DataFrame, key: str, types: Mapping[str, str]) -> Iterator[DataFrame]:
+    """Rows of the key, ``column_name``, ``value`` and its ``copies``, for all the typed columns.
 
-    Every type has a value column of its own, null for the others, so that no cast blurs a value.
+    There is one table per type, so that no cast blurs a value. Each reads only its own columns.
     """
-    slots = [kind for kind in VALUE_COLUMNS if kind in types.values()]
-    cells = []
-    for name, kind in types.items():
-        cells += [F.lit(name), *(F.col(name) if kind == slot else F.lit(None).cast(slot) for slot in slots)]
-    stacked = F.stack(F.lit(len(types)), *cells)
-    return table.select(*keep, stacked.alias("column_name", *(VALUE_COLUMNS[slot] for slot in slots)))
+    for kind in dict.fromkeys(types.values()):
+        names = [name for name in types if types[name] == kind]
+        cells = table.select(key, F.posexplode(F.array(*names)).alias("position", "value"))
+        counts = cells.groupBy(key, "position", "value").agg(F.count("*").alias("copies"))
+        yield counts.select(key, F.get(F.lit(names), "position").alias("column_name"), "value", "copies")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripsieve.functions.values import is_finite
 from tripsieve.operators.conform import find_columns, is_altered, union_all
-from tripsieve.operators.reshape import VALUE_COLUMNS, one_row_per_value, rows_of
+from tripsieve.operators.reshape import count_column_values, rows_of
 from tripsieve.schema import CORE_TYPES, METER_TYPES
 
 
@@ -35,23 +35,21 @@ def _drift_of_input(table: DataFrame, input_name: str) -> DataFrame:
 
 def profile_columns(raw_trips: DataFrame) -> DataFrame:
     """For each month and numeric core column: missing values, and count, range and mean of the finite ones."""
-    whole, fractional = VALUE_COLUMNS["bigint"], VALUE_COLUMNS["double"]
-    column = ["file_month", "column_name"]
-    counts = one_row_per_value(raw_trips, ["file_month"], METER_TYPES).groupBy(*column, whole, fractional).count()
-
-    value = F.coalesce(fractional, F.col(whole).cast("double"))
+    value = F.col("value")
+    tables = count_column_values(raw_trips, "file_month", METER_TYPES)
+    counts = union_all(table.withColumn("value", value.cast("double")) for table in tables)
     finite_value = F.when(is_finite(value), value)
 
     def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
-    return counts.groupBy(column).agg(
-        F.sum("count").alias("row_count"),
+    return counts.groupBy("file_month", "column_name").agg(
+        F.sum("copies").alias("row_count"),
         rows_where(value.isNull()).alias("null_count"),
         rows_where(F.isnan(value)).alias("nan_count"),
         rows_where(~is_finite(value) & ~F.isnan(value)).alias("infinite_count"),
         F.count(finite_value).alias("distinct_count"),
         F.min(finite_value).alias("min_value"),
         F.max(finite_value).alias("max_value"),
-        F.try_divide(F.sum(finite_value * F.col("count")), rows_where(is_finite(value))).alias("mean_value"),
+        F.try_divide(F.sum(finite_value * F.col("copies")), rows_where(is_finite(value))).alias("mean_value"),
     )

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripsieve.functions import clock
+from tripsieve.operators.joins import keep_matching
 from tripsieve.operators.quantiles import quantile, value_counts, with_ranks
 from tripsieve.operators.reshape import rows_of
 from tripsieve.schema import PICKUP, ROUTE
+from tripsieve.sources.scratch import materialize
 
 
 def monthly_drift(timed_trips: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def usual_durations(trips: DataFrame) -> DataFrame:
 
 def duration_outliers(timed_trips: DataFrame, spreads: float = 5, min_trips: int = 10) -> DataFrame:
     """The trips whose duration is more than so many spreads from their route's median."""
-    routes = usual_durations(timed_trips).where((F.col("trip_count") >= min_trips) & (F.col("spread_sec") > 0))
+    trips = materialize(timed_trips.select(*ROUTE, PICKUP, "duration_sec"), "durations")
+    routes = usual_durations(trips).where((F.col("trip_count") >= min_trips) & (F.col("spread_sec") > 0))
     is_far = F.abs(F.col("duration_sec") - F.col("median_sec")) > F.col("spread_sec") * spreads
-    flagged = timed_trips.join(routes, list(ROUTE)).where(is_far)
-    return flagged.select(*ROUTE, PICKUP, "duration_sec", "median_sec", "spread_sec")
+    return keep_matching(trips, routes.drop("trip_count"), list(ROUTE)).where(is_far)

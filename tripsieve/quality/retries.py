@@ -3,9 +3,10 @@
 Two records are linked if they agree in everything but their times, and both times are at most a few
 seconds apart. Links form chains of any length.
 
-Records are never compared pair by pair. Pickup and dropoff time span a plane, which is cut into square
-cells as wide as the tolerance. All records of a cell are linked, and two neighbouring cells are linked
-if their closest records are, which a running minimum decides. The groups are the connected cells.
+Records are never compared pair by pair. Pickup time (``x``) and dropoff time (``y``) span a plane, which
+is cut into square cells as wide as the tolerance; ``dx`` and ``dy`` are a record's microseconds into its
+cell. All records of a cell are linked. A record reaches one in the next cell along an axis if that one
+is no further into its own cell. The groups are the connected cells.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,39 +21,35 @@ from tripsieve.operators.rules import drop_incomplete
 from tripsieve.schema import CORE_COLUMNS, DROPOFF, METER_COLUMNS, PICKUP
 from tripsieve.sources.scratch import materialize
 
+_CELL = ["x", "y", *METER_COLUMNS]
+_BORDER = [*_CELL, "step_x", "step_y"]
+
 # Steps from a cell to half of its neighbours; the other half step back to it.
-_NEIGHBOURS = ((1, 0), (0, 1), (1, 1), (1, -1))
-_TOLERANCES_PER_SLOT = 12
+_STEPS = ((1, 0), (0, 1), (1, 1), (1, -1))
+_CELLS_PER_SLOT = 3
 
 
 def retry_groups(raw_trips: DataFrame, tolerance_sec: int = 5) -> DataFrame:
     """One row per group of two or more records: its earliest member, ``member_count`` and ``last_pickup``."""
+    width = tolerance_sec * clock.MICROS_PER_SECOND
     records = distinct_trips(_with_company(drop_incomplete(raw_trips), tolerance_sec))
-    cell = F.struct(
-        *METER_COLUMNS,
-        clock.period_number(F.col(PICKUP), tolerance_sec).alias("x"),
-        clock.period_number(F.col(DROPOFF), tolerance_sec).alias("y"),
-    )
-    # Of a cell's records with one pickup time, only the first and last dropoff can be closest to a
-    # neighbour. A cell so keeps at most one row per microsecond of its width.
-    pickups = records.groupBy(cell.alias("node"), PICKUP).agg(
-        F.min(DROPOFF).alias("first_dropoff"), F.max(DROPOFF).alias("last_dropoff"), F.count("*").alias("records")
-    )
-    pickups = materialize(pickups, "retries")
-
-    cells = pickups.groupBy("node").agg(
-        F.min(F.struct(PICKUP, F.col("first_dropoff").alias(DROPOFF))).alias("earliest"),
+    records = materialize(_on_grid(records, tolerance_sec), "retries")
+    cells = materialize(_outlines(records, width), "cells")
+
+    borders = materialize(_reachable_borders(cells, width), "borders")
+    crossed = borders.where("is_certain").select(_BORDER).union(_crossed(borders.where("NOT is_certain"), records))
+    links = crossed.withColumn("node", F.struct(*_CELL)).withColumns(_stepped(1)).withColumn("other", F.struct(*_CELL))
+    roots = connected_components(links.select("node", "other")).select("node.*", "root")
+
+    grouped = cells.join(roots, _CELL, "left").where(F.col("root").isNotNull() | (F.col("records") > 1))
+    first_dx, first_dy = _offsets(F.col("earliest"), width)
+    earliest = F.struct(_time("x", first_dx, width).alias(PICKUP), _time("y", first_dy, width).alias(DROPOFF))
+    groups = grouped.groupBy(F.coalesce("root.x", "x"), F.coalesce("root.y", "y"), *METER_COLUMNS).agg(
+        F.min(earliest).alias("first"),
         F.sum("records").alias("member_count"),
-        F.max(PICKUP).alias("last_pickup"),
-    )
-    labelled = cells.join(connected_components(_cell_links(pickups, tolerance_sec)), "node", "left")
-    groups = labelled.groupBy(F.coalesce("root", "node").alias("root")).agg(
-        F.min("earliest").alias("earliest"),
-        F.sum("member_count").alias("member_count"),
-        F.max("last_pickup").alias("last_pickup"),
+        F.max(_time("x", F.col("outline.max_dx"), width)).alias("last_pickup"),
     )
-    flat = groups.where(F.col("member_count") > 1).select("root.*", "earliest.*", "member_count", "last_pickup")
-    return flat.select(*CORE_COLUMNS, "member_count", "last_pickup")
+    return groups.select("*", "first.*").select(*CORE_COLUMNS, "member_count", "last_pickup")
 
 
 def _with_company(rows: DataFrame, tolerance_sec: int) -> DataFrame:
@@ -61,45 +58,95 @@ def _with_company(rows: DataFrame, tolerance_sec: int) -> DataFrame:
     A row lies in the time slot of its pickup and, if it can reach that far, in the next one. Linked
     rows always share a slot, so slots with only one distinct record can go.
     """
-    second = clock.epoch_seconds(F.col(PICKUP))
-    first, last = (clock.floor_div(time, tolerance_sec * _TOLERANCES_PER_SLOT) for time in (second, second + tolerance_sec))
-    slotted = rows.withColumn("slot", F.explode(F.sequence(first, last)))
-    slotted = slotted.withColumn("slot", F.xxhash64(*METER_COLUMNS, "slot"))
+    x = clock.period_number(F.col(PICKUP), tolerance_sec)
+    slots = F.sequence(clock.floor_div(x, _CELLS_PER_SLOT), clock.floor_div(x + 1, _CELLS_PER_SLOT))
+    slotted = rows.withColumn("slot", F.explode(slots)).withColumn("slot", F.xxhash64(*METER_COLUMNS, "slot"))
     is_mixed = (F.min(PICKUP) != F.max(PICKUP)) | (F.min(DROPOFF) != F.max(DROPOFF))
     shared_slots = slotted.groupBy("slot").agg(is_mixed.alias("is_mixed")).where("is_mixed").select("slot")
     return keep_matching(slotted, shared_slots, "slot")
 
 
-def _cell_links(pickups: DataFrame, tolerance_sec: int) -> DataFrame:
-    """The pairs of neighbouring cells that hold linked records.
+def _on_grid(records: DataFrame, tolerance_sec: int) -> DataFrame:
+    times = {"x": F.col(PICKUP), "y": F.col(DROPOFF)}
+    width = tolerance_sec * clock.MICROS_PER_SECOND
+    return records.select(
+        *(clock.period_number(time, tolerance_sec).alias(axis) for axis, time in times.items()),
+        *METER_COLUMNS,
+        *(F.pmod(clock.epoch_micros(time), width).alias(f"d{axis}") for axis, time in times.items()),
+    )
 
-    For each step the axes are turned so that the neighbour lies ahead on both. A record then reaches
-    those of the neighbour that lie no further ahead than the tolerance on either axis.
-    """
-    reach = tolerance_sec * clock.MICROS_PER_SECOND
-    times = pickups.select(
-        "node", *(clock.epoch_micros(F.col(name)).alias(name) for name in (PICKUP, "first_dropoff", "last_dropoff"))
+
+def _time(axis: str, offset: Column, width: int) -> Column:
+    return clock.from_epoch_micros(F.col(axis) * width + offset)
+
+
+def _offsets(spot: Column, width: int) -> tuple[Column, Column]:
+    """``dx`` and ``dy`` of a spot, which holds both in one number so that aggregates keep them together."""
+    return clock.floor_div(spot, width), spot % width
+
+
+def _stepped(steps: int | Column) -> dict[str, Column]:
+    return {axis: F.col(axis) + F.col(f"step_{axis}") * steps for axis in "xy"}
+
+
+def _outlines(records: DataFrame, width: int) -> DataFrame:
+    """For each cell, the box around its records and the record that is nearest to each of its corners."""
+    dx, dy = F.col("dx"), F.col("dy")
+    spot = dx * width + dy
+    outline = F.struct(
+        F.min(dx).alias("min_dx"),
+        F.max(dx).alias("max_dx"),
+        F.min(dy).alias("min_dy"),
+        F.max(dy).alias("max_dy"),
+        F.min_by(spot, dx + dy).alias("lower_left"),
+        F.max_by(spot, dx + dy).alias("upper_right"),
+        F.min_by(spot, dx - dy).alias("upper_left"),
+        F.max_by(spot, dx - dy).alias("lower_right"),
+    )
+    return records.groupBy(_CELL).agg(
+        F.count("*").alias("records"), F.min(spot).alias("earliest"), outline.alias("outline")
     )
 
-    def role(step_x: int, step_y: int, reaches: bool) -> dict[str, Column]:
-        dropoff = "last_dropoff" if reaches == (step_y > 0) else "first_dropoff"
-        return {
-            "step_x": F.lit(step_x),
-            "step_y": F.lit(step_y),
-            "reaches": F.lit(reaches),
-            "along": F.col(PICKUP) * step_x + reach * reaches,
-            "across": F.col(dropoff) * step_y + reach * reaches,
-        }
-
-    roles = times.select("node", rows_of(role(*step, reaches) for step in _NEIGHBOURS for reaches in (True, False)))
-    borders = roles.withColumn("node", F.when(F.col("reaches"), F.col("node")).otherwise(_stepped(-1)))
-    in_order = Window.partitionBy("node", "step_x", "step_y").orderBy("along")
-    nearest = F.min(F.when(~F.col("reaches"), F.col("across"))).over(in_order)
-    linked = borders.withColumn("nearest", nearest).where(F.col("reaches") & (F.col("nearest") <= F.col("across")))
-    return linked.select("node", "step_x", "step_y").distinct().select("node", _stepped(1).alias("other"))
-
-
-def _stepped(steps: int) -> Column:
-    """The cell ``node`` moved by so many of the row's steps."""
-    moved = (F.col(f"node.{axis}") + F.col(f"step_{axis}") * steps for axis in "xy")
-    return F.struct(*(F.col(f"node.{name}") for name in METER_COLUMNS), *(to.alias(axis) for to, axis in zip(moved, "xy")))
+
+def _reachable_borders(cells: DataFrame, width: int) -> DataFrame:
+    """The steps from a cell to a neighbour whose box is within reach of its own.
+
+    Across an edge that proves a link. Across a corner the link ``is_certain`` if the two records
+    nearest to that corner reach each other.
+    """
+    step_x, step_y = F.col("step_x"), F.col("step_y")
+
+    def facing(upward: str, downward: str) -> Column:
+        return F.when(step_y > 0, F.col(upward)).otherwise(F.col(downward))
+
+    def reaches(own: tuple[Column, Column], other: tuple[Column, Column]) -> Column:
+        return (step_x * (other[0] - own[0]) <= 0) & (step_y * (other[1] - own[1]) <= 0)
+
+    boxes_reach = reaches(
+        (F.col("own.max_dx"), facing("own.max_dy", "own.min_dy")),
+        (F.col("outline.min_dx"), facing("outline.min_dy", "outline.max_dy")),
+    )
+    corners_reach = reaches(
+        _offsets(facing("own.upper_right", "own.lower_right"), width),
+        _offsets(facing("outline.lower_left", "outline.upper_left"), width),
+    )
+    steps = rows_of({"step_x": F.lit(x), "step_y": F.lit(y)} for x, y in _STEPS)
+    visitors = cells.select(*_CELL, F.col("outline").alias("own"), steps).withColumns(_stepped(1))
+    borders = visitors.join(cells, _CELL).where(boxes_reach).withColumns(_stepped(-1))
+    return borders.select(*_BORDER, ((step_x * step_y == 0) | corners_reach).alias("is_certain"))
+
+
+def _crossed(corners: DataFrame, records: DataFrame) -> DataFrame:
+    """Settle the few remaining corners with a running minimum, on one row per microsecond of a cell's width."""
+    sides = corners.select(F.struct(*_BORDER).alias("border"), "*", F.explode(F.lit([0, 1])).alias("side"))
+    across = F.col("step_y") * F.col("dy")
+    offsets = (
+        records.join(sides.withColumns(_stepped(F.col("side"))), _CELL)
+        .groupBy("border", "dx")
+        .agg(
+            F.max(F.when(F.col("side") == 0, across)).alias("own"),
+            F.min(F.when(F.col("side") == 1, across)).alias("other"),
+        )
+    )
+    nearest = F.min("other").over(Window.partitionBy("border").orderBy("dx"))
+    return offsets.withColumn("nearest", nearest).where(F.col("nearest") <= F.col("own")).select("border.*").distinct()

@@ -5,29 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripsieve.operators.reshape import VALUE_COLUMNS, one_row_per_value
+from tripsieve.operators.conform import union_all
+from tripsieve.operators.reshape import count_column_values, rows_of
 from tripsieve.reconcile.fingerprints import FINGERPRINT_TYPES, fingerprint, verdict
 from tripsieve.schema import CLEANED_COLUMNS, CLEANED_TYPES, HOURLY_TYPES
 
+_EXPORTS_PER_SHUFFLE = 16
 
-def _export_ids(exports: DataFrame) -> Column:
+
+def _export_ids(exports: DataFrame) -> list[int]:
     """The ids in ascending order: one number per delivered folder, however many rows it holds."""
-    return exports.select("export_id").distinct().agg(F.sort_array(F.collect_list("export_id"))).scalar()
+    return sorted(row.export_id for row in exports.select("export_id").distinct().collect())
 
 
-def _against_baseline(rows: DataFrame, ids: Column, keys: Sequence[str], copies: Column) -> DataFrame:
+def _against_baseline(rows: DataFrame, ids: list[int], keys: Sequence[str], copies: Column) -> DataFrame:
     """``baseline_copies`` and ``export_copies`` for each other export and each key on either side.
 
-    A baseline row counts toward every other export. Grouping, unlike a join, matches nulls and NaNs
-    and merges the copies of a hot row before the shuffle.
+    One grouping by key counts the copies of the baseline and of many exports at once. Unlike a join it
+    matches nulls and NaNs, and it merges the copies of a hot row before the shuffle.
     """
-    is_baseline = F.col("export_id") == F.get("ids", 0)
-    counts_toward = F.when(is_baseline, F.array_remove("ids", F.col("export_id"))).otherwise(F.array("export_id"))
-    spread = rows.withColumn("ids", ids).withColumn("compared_id", F.explode(counts_toward))
-    return spread.groupBy(F.col("compared_id").alias("export_id"), *keys).agg(
-        F.sum(F.when(is_baseline, copies).otherwise(0)).alias("baseline_copies"),
-        F.sum(F.when(is_baseline, 0).otherwise(copies)).alias("export_copies"),
-    )
+    baseline, *others = ids or [0]
+
+    def compared(group: list[int]) -> DataFrame:
+        counters = (F.sum(F.when(F.col("export_id") == export, copies).otherwise(0)) for export in group)
+        counted = rows.where(F.col("export_id").isin(group)).groupBy(*keys).agg(F.array(*counters).alias("counts"))
+        sides = rows_of(
+            {
+                "export_id": F.lit(export).cast("bigint"),
+                "baseline_copies": F.col("counts")[0],
+                "export_copies": F.col("counts")[position],
+            }
+            for position, export in enumerate(group)
+        )
+        return counted.select(*keys, sides).select("export_id", *keys, "baseline_copies", "export_copies")
+
+    starts = range(0, max(len(others), 1), _EXPORTS_PER_SHUFFLE)
+    counted = union_all(compared([baseline, *others[start : start + _EXPORTS_PER_SHUFFLE]]) for start in starts)
+    return counted.where((F.col("export_id") != baseline) & (F.col("baseline_copies") + F.col("export_copies") > 0))
 
 
 def _agrees() -> Column:
@@ -63,10 +77,12 @@ def compare_dates(export_trips: DataFrame) -> DataFrame:
 
 def compare_columns(export_trips: DataFrame) -> DataFrame:
     """For each export and column, how many of the baseline's values are missing and how many are extra."""
-    keys = ["column_name", *VALUE_COLUMNS.values()]
-    values = one_row_per_value(export_trips, ["export_id"], CLEANED_TYPES).groupBy("export_id", *keys).count()
+    ids = _export_ids(export_trips)
+    counted = union_all(
+        _against_baseline(values, ids, ["column_name", "value"], F.col("copies")).drop("value")
+        for values in count_column_values(export_trips, "export_id", CLEANED_TYPES)
+    )
     surplus = F.col("export_copies") - F.col("baseline_copies")
-    counted = _against_baseline(values, _export_ids(export_trips), keys, F.col("count"))
     return counted.groupBy("export_id", "column_name").agg(
         F.sum(F.greatest(-surplus, F.lit(0))).alias("missing_values"),
         F.sum(F.greatest(surplus, F.lit(0))).alias("extra_values"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripsieve.functions.readings import mebibytes, percentage
+from tripsieve.functions.readings import is_sample, reading_texts, readings
 from tripsieve.sources.parquet import write_table
 
 
@@ -14,32 +14,21 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return split.withColumns(fields).drop("fields")
 
 
-def _with_readings(lines: DataFrame) -> DataFrame:
-    memory = F.split("mem", "/", 3)
-    return with_fields(lines).select(
-        *lines.columns,
-        "node",
-        percentage(F.col("cpu")).alias("cpu_pct"),
-        mebibytes(F.get(memory, 0)).alias("mem_mib"),
-        mebibytes(F.get(memory, 1)).alias("limit_mib"),
-    )
-
-
-def _is_sample() -> Column:
-    return (F.col("node") != "") & F.coalesce("cpu_pct", "mem_mib").isNotNull()
-
-
 def parse_samples(lines: DataFrame) -> DataFrame:
     """The lines with a node and a readable load or memory use. Works on a stream as well.
 
     ``node``, ``cpu_pct``, ``mem_mib`` and ``limit_mib`` take the place of ``line_text``.
     """
-    return _with_readings(lines).where(_is_sample()).drop("line_text")
+    line = F.col("line_text")
+    # Spark pushes no filter through a generator, so later filters on a reading do not parse the line again.
+    parts = {"node": F.substring_index(line, ",", 1), "texts": F.explode(F.array(reading_texts(line)))}
+    samples = lines.where(is_sample(line)).withColumns(parts).withColumns(readings(F.col("texts")))
+    return samples.drop("line_text", "texts")
 
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
     """The lines that :func:`parse_samples` skips."""
-    return _with_readings(lines).where(~_is_sample()).select(lines.columns)
+    return lines.where(~is_sample(F.col("line_text")))
 
 
 def parse_and_set_aside(lines: DataFrame, unreadable_folder: str) -> DataFrame:

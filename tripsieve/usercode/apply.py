@@ -43,7 +43,7 @@ def row_function(function: Callable[..., Any], result_type: str | DataType) -> C
 
     Spark would run a deterministic function a second time to filter on its result; this one it does not.
     """
-    return F.udf(lambda *values: function(*values), result_type, useArrow=True).asNondeterministic()
+    return F.udf(function, result_type, useArrow=True).asNondeterministic()
 
 
 def column_function(function: Callable[..., Any], result_type: str | DataType) -> Callable[..., Column]:
@@ -120,7 +120,7 @@ def _supply(
     matches = side_input.table.groupBy(side_input.key).agg(F.collect_list(F.struct(*side_input.table.columns)))
     carriers = {column: f"_{name}_for_{column}" for column in side_input.used_by}
     for column, carrier in carriers.items():
-        rows = rows.join(matches.toDF(column, carrier), column, "left")
+        rows = rows.join(matches.toDF(column, carrier).hint("rebalance"), column, "left")
     return rows, lambda batch: present(_carried_rows(batch, carriers))
 
 

@@ -12,10 +12,10 @@ from tripsieve.functions.speed import MAX_SPEED_MPH
 
 def speed_of_row(miles: float | None, duration_sec: int | None) -> float | None:
     """One trip's speed to four decimals, if both values are positive and the speed is plausible."""
-    if all(value is not None and value > 0 for value in (miles, duration_sec)):
-        hours = duration_sec / SECONDS_PER_HOUR
-        if miles / hours <= MAX_SPEED_MPH:
-            return round(miles / hours, 4)
+    if (miles or 0) > 0 and (duration_sec or 0) > 0:
+        mph = miles / (duration_sec / SECONDS_PER_HOUR)
+        if mph <= MAX_SPEED_MPH:
+            return round(mph, 4)
     return None
 
 
