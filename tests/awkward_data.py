@@ -110,7 +110,7 @@ def _export_trips(rng: random.Random) -> list[dict]:
             cleaned_trip(pickup_hour=24),
             cleaned_trip(pickup_dow=7),
             cleaned_trip(pickup_zone="Harbour "),
-            cleaned_trip(dolocationid=6, dropoff_borough="", dropoff_zone="Côte 港"),
+            cleaned_trip(dolocationid=6, dropoff_borough="", dropoff_zone="Co\N{COMBINING CIRCUMFLEX ACCENT}te 港"),
             cleaned_trip(dolocationid=5, dropoff_borough="North", dropoff_zone="null"),
         ],
     }

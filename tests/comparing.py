@@ -37,6 +37,10 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(map(_comparable, column.to_pylist()) for column in table.columns)))
 
 
+def records(table: DataFrame | pa.Table) -> list[dict]:
+    return (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
+
+
 def bag(table: DataFrame | pa.Table) -> Counter:
     return Counter(tuples(table))
 

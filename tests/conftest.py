@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward_data
 from tripsieve.session import build_session
+from tripsieve.sources.versions import Versions
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -15,6 +16,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # The tests run many tiny jobs, on which the JVM's optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         # A zone with clock changes, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
@@ -26,6 +29,38 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes a Spark setting until the test ends."""
+    earlier = {}
+
+    def set_value(name: str, value) -> None:
+        earlier.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield set_value
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_once(monkeypatch):
+    """A function that makes the next commit of a version below the named folder fail, as a lost job would."""
+
+    def arm(folder_name: str) -> None:
+        commit = Versions.commit
+
+        def failing(versions: Versions, *arguments) -> None:
+            if not versions.root.endswith(folder_name):
+                return commit(versions, *arguments)
+            monkeypatch.setattr(Versions, "commit", commit)
+            raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(Versions, "commit", failing)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

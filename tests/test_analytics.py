@@ -1,7 +1,13 @@
+import math
+from fractions import Fraction
+from statistics import mean, pvariance
+
 import pytest
 
-from tests.comparing import assert_matches_definition
+from tests.comparing import assert_matches_definition, run_sql, tuples
+from tests.rows import frame
 from tripsieve.analytics import queries
+from tripsieve.analytics.speeds import clipped_means
 
 DEFINED = [
     (queries.speed_percentiles_by_hour, "hourly_percentiles", []),
@@ -22,3 +28,27 @@ DEFINED = [
 @pytest.mark.parametrize(("query", "definition", "inexact"), DEFINED)
 def test_query_matches_its_definition(spark, any_dir, query, definition, inexact):
     assert_matches_definition(query(spark, any_dir), any_dir, definition, inexact)
+
+
+def clipped_by_hand(speeds: list[float]) -> tuple:
+    kept, passes = [Fraction(str(speed)) for speed in speeds], 0
+    while True:
+        middle, variance = mean(kept), pvariance(kept)
+        within = [speed for speed in kept if (speed - middle) ** 2 <= 9 * variance]
+        if len(within) == len(kept):
+            return len(speeds), len(kept), passes, float(middle), math.sqrt(variance)
+        kept, passes = within, passes + 1
+
+
+def test_clipping_equals_removing_outliers_pass_by_pass(spark, any_dir):
+    hours = run_sql(any_dir, "SELECT pickup_hour, list(avg_speed_mph) FROM ${cleaned_trips} GROUP BY ALL")
+    speeds = dict(tuples(hours))
+    found = {hour: tuple(figures) for hour, *figures in tuples(queries.clipped_hourly_speed(spark, any_dir))}
+    assert found == {hour: pytest.approx(clipped_by_hand(values), rel=1e-12) for hour, values in speeds.items()}
+
+
+def test_a_speed_exactly_three_deviations_out_is_kept(spark):
+    speeds = {0: [0.1] * 9 + [1.1], 1: [0.1] * 10 + [1.1], 2: [33.3333] * 7}
+    rows = [(hour, speed) for hour, values in speeds.items() for speed in values]
+    found = clipped_means(frame(spark, rows, {"pickup_hour": "bigint", "avg_speed_mph": "double"}))
+    assert sorted(tuples(found)) == [(0, 10, 10, 0, 0.2, 0.3), (1, 11, 10, 1, 0.1, 0.0), (2, 7, 7, 0, 33.3333, 0.0)]

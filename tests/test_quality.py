@@ -1,7 +1,13 @@
+import datetime as dt
+import random
+
 import pytest
 
-from tests.comparing import assert_matches_definition
+from tests.comparing import assert_matches_definition, tuples
+from tests.rows import frame, trip, write_dataset
 from tripsieve.quality import queries
+from tripsieve.quality.retries import retry_groups
+from tripsieve.schema import DROPOFF, PICKUP
 
 DEFINED = [
     (queries.cleaning_funnel, "stage_counts"),
@@ -26,3 +32,38 @@ def test_query_matches_its_definition(spark, any_dir, query, definition):
 
 def test_column_profiles_match_their_definition(spark, any_dir):
     assert_matches_definition(queries.profile_trip_columns(spark, any_dir), any_dir, "column_profiles", ["mean_value"])
+
+
+def retried(pickup_micros: int, dropoff_micros: int, **changes) -> dict:
+    row = trip(**changes)
+    delays = {PICKUP: pickup_micros, DROPOFF: dropoff_micros}
+    return row | {time: row[time] + dt.timedelta(microseconds=delay) for time, delay in delays.items()}
+
+
+@pytest.mark.parametrize("tick_micros", [1, 500_000, 2_500_000])
+def test_retry_groups_equal_those_from_comparing_every_pair(spark, tmp_path, configure, tick_micros):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    rng = random.Random(tick_micros)
+    rows = [
+        retried(*(rng.randrange(0, 40_000_000, tick_micros) for _ in range(2)), at=start, vendorid=vendor)
+        for vendor in range(40)
+        for start in ("1969-12-31 23:59:40", "2024-03-10 01:59:40")
+        for _ in range(vendor + 10)
+    ]
+    data_dir = write_dataset(tmp_path, trips=rows)
+    assert_matches_definition(queries.near_duplicate_groups(spark, data_dir), data_dir, "retry_groups")
+
+
+def test_a_link_across_a_corner_is_found_although_nearer_records_fail(spark):
+    seconds = [(4.9, 3.0), (3.5, 3.5), (5.1, 8.6), (8.4, 8.4)]
+    linked = [retried(round(x * 1e6), round(y * 1e6)) for x, y in seconds]
+    apart = [row | {"vendorid": 2} for row in linked[:3]] + [retried(8_600_000, 8_400_000, vendorid=2)]
+    groups = retry_groups(frame(spark, linked + apart)).select("vendorid", "member_count")
+    assert sorted(tuples(groups)) == [(1, 4), (2, 2), (2, 2)]
+
+
+def test_a_very_long_chain_of_retries_is_one_group(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+    rows = [retried(step * 5_000_000, step * 4_000_000) for step in range(20_000)]
+    group = retry_groups(frame(spark, rows)).select(PICKUP, "member_count", "last_pickup")
+    assert tuples(group) == [(rows[0][PICKUP], len(rows), rows[-1][PICKUP])]

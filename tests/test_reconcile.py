@@ -1,7 +1,19 @@
+import math
+from collections import Counter, defaultdict
+from itertools import combinations
+
 import pytest
 
-from tests.comparing import assert_matches_definition
+from tests.comparing import assert_matches_definition, bag, defined_rows, run_sql, tuples
+from tests.rows import TABLE_TYPES, cleaned_trip, frame, write_parquet
 from tripsieve.reconcile import queries
+from tripsieve.reconcile.differences import compare_trips
+from tripsieve.reconcile.fingerprints import fingerprint
+from tripsieve.reconcile.folders import reconcile_folders
+from tripsieve.schema import CLEANED_TYPES, HOURLY_TYPES
+
+A, B, C = cleaned_trip(), cleaned_trip(fare_amount=0.0), cleaned_trip(vendorid=2)
+HOURS = [(10, 2, 12.0), (11, 1, math.nan)]
 
 DEFINED = [
     (queries.compare_export_trips, "compared_trips"),
@@ -17,3 +29,72 @@ DEFINED = [
 @pytest.mark.parametrize(("query", "definition"), DEFINED)
 def test_query_matches_its_definition(spark, any_dir, query, definition):
     assert_matches_definition(query(spark, any_dir), any_dir, definition)
+
+
+def bags_by_export(data_dir: str, table: str) -> defaultdict[int, Counter]:
+    exports = defaultdict(Counter)
+    for export_id, *row in tuples(run_sql(data_dir, f"SELECT * FROM {table}")):
+        exports[export_id][tuple(row)] += 1
+    return exports
+
+
+def test_every_pair_of_outputs_gets_the_verdict_of_comparing_their_rows(spark, any_dir):
+    trips, hourly = bags_by_export(any_dir, "export_trips"), bags_by_export(any_dir, "export_hourly")
+    found = queries.reconcile_outputs(spark, any_dir).collect()
+    assert sorted(row[:2] for row in found) == list(combinations(sorted({*trips, *hourly}), 2))
+    for row in found:
+        left, right = row[:2]
+        assert (row.left_rows, row.right_rows) == (trips[left].total(), trips[right].total())
+        assert row.trips_equal == (row.left_hash == row.right_hash) == (trips[left] == trips[right])
+        assert row.hourly_equal == (hourly[left] == hourly[right])
+        assert row.verdict == ("IDENTICAL" if row.trips_equal and row.hourly_equal else "DIFFERENT")
+        assert (row.left_hash == "0") == (row.left_rows == 0)
+
+
+def test_fingerprints_are_the_sum_of_the_row_hashes_and_tell_exports_apart(spark, any_dir):
+    trips, sums = bags_by_export(any_dir, "export_trips"), Counter()
+    for export_id, row_hash in tuples(queries.export_row_hashes(spark, any_dir).select("export_id", "row_hash")):
+        sums[export_id] += int(row_hash, 16)
+    assert sorted(tuples(queries.export_fingerprints(spark, any_dir))) == [
+        (export_id, rows.total(), f"{sums[export_id] % 2**64:x}", min(other for other in trips if trips[other] == rows))
+        for export_id, rows in sorted(trips.items())
+    ]
+
+
+def test_trips_cleaned_by_another_engine_have_the_same_fingerprint(spark, any_dir):
+    cleaned_elsewhere = spark.createDataFrame(defined_rows(any_dir, "cleaned_trips"))
+    assert tuples(queries.cleaned_trips_fingerprint(spark, any_dir)) == tuples(fingerprint(cleaned_elsewhere))
+
+
+def test_more_exports_than_share_one_shuffle_are_all_compared(spark):
+    rows = [{"export_id": export_id} | (C if export_id % 7 == 1 else A) for export_id in range(40)]
+    found = compare_trips(frame(spark, rows, TABLE_TYPES["export_trips"]))
+    assert bag(found) == Counter((export_id, 1, 1, export_id % 7 != 1) for export_id in range(1, 40))
+
+
+def write_output(folder, trips=(A, A, B), trip_types=CLEANED_TYPES, hours=HOURS, hour_types=HOURLY_TYPES) -> str:
+    for number, row in enumerate(trips):
+        values = {name: row[name.lower()] for name in trip_types}
+        write_parquet(folder / "trips" / f"{number}.parquet", [values], trip_types)
+    hourly_rows = [dict(zip(HOURLY_TYPES, row)) for row in hours]
+    write_parquet(folder / "avg_speed_per_hour" / "0.parquet", hourly_rows, hour_types)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("changes", "verdict"),
+    [
+        ({"trips": [B | {"fare_amount": -0.0}, A, A], "hours": HOURS[::-1]}, "IDENTICAL"),
+        ({"trip_types": {name.replace("v", "V"): kind for name, kind in reversed(CLEANED_TYPES.items())}}, "IDENTICAL"),
+        ({"trips": [C, C, B]}, "DIFFERENT"),
+        ({"trips": [A, B]}, "DIFFERENT"),
+        ({"trips": [A, A, B | {"pickup_zone": "Harbour "}]}, "DIFFERENT"),
+        ({"hours": [(10, 2, math.nextafter(12.0, 0)), HOURS[1]]}, "DIFFERENT"),
+        ({"hours": [*HOURS, HOURS[0]]}, "DIFFERENT"),
+        ({"hour_types": dict(reversed(HOURLY_TYPES.items()))}, "DIFFERENT"),
+        ({"hour_types": HOURLY_TYPES | {"pickup_hour": "int"}}, "DIFFERENT"),
+    ],
+)
+def test_two_folders_are_identical_only_if_their_contents_are(spark, tmp_path, changes, verdict):
+    left, right = write_output(tmp_path / "left"), write_output(tmp_path / "right", **changes)
+    assert reconcile_folders(spark, left, right).verdict == verdict

@@ -1,7 +1,9 @@
 import pytest
 
-from tests.comparing import assert_matches_definition
+from tests.comparing import assert_matches_definition, bag
+from tripsieve.dataset import Dataset
 from tripsieve.resources import queries
+from tripsieve.resources.samples import parse_and_set_aside
 
 DEFINED = [
     (queries.parse_resource_samples, "resource_samples", []),
@@ -15,3 +17,11 @@ DEFINED = [
 @pytest.mark.parametrize(("query", "definition", "inexact"), DEFINED)
 def test_query_matches_its_definition(spark, any_dir, query, definition, inexact):
     assert_matches_definition(query(spark, any_dir), any_dir, definition, inexact)
+
+
+def test_every_line_is_either_a_sample_or_set_aside(spark, awkward_dir, tmp_path):
+    lines = Dataset(spark, awkward_dir).table("resource_logs")
+    samples = parse_and_set_aside(lines, str(tmp_path))
+    tables = samples, spark.read.parquet(str(tmp_path)), lines
+    kept, aside, both = (bag(table.select("log_file", "line_no")) for table in tables)
+    assert kept and aside and kept + aside == both

@@ -1,7 +1,18 @@
+import math
+
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_definition
+from tests.comparing import assert_matches_definition, bag, defined_rows, physical_plan, tuples
+from tests.rows import frame, trip
+from tripsieve.dataset import Dataset
+from tripsieve.operators.zones import join_both_ends
+from tripsieve.schema import ROUTE
 from tripsieve.usercode import queries
+from tripsieve.usercode.apply import Lookup, column_function, map_batches, reduce_batches, row_function
+from tripsieve.usercode.batch_cleaning import BatchSteps, clean_both_ways, clean_with_steps
+from tripsieve.usercode.numpy_steps import NUMPY_STEPS, with_zone_names
 
 DEFINED = [
     (queries.speed_row_function, "row_speeds"),
@@ -20,3 +31,72 @@ DEFINED = [
 @pytest.mark.parametrize(("query", "definition"), DEFINED)
 def test_query_matches_its_definition(spark, any_dir, query, definition):
     assert_matches_definition(query(spark, any_dir), any_dir, definition)
+
+
+def test_both_ways_of_cleaning_reconcile(spark, any_dir):
+    sizes = [defined_rows(any_dir, name).num_rows for name in ("cleaned_trips", "hourly_speeds")]
+    batches, standard = sorted(tuples(queries.clean_twice_and_reconcile(spark, any_dir)))
+    assert standard == ("standard", *sizes, batches[3], "IDENTICAL")
+    assert batches == ("batch_functions", *standard[1:])
+
+
+def test_a_step_that_differs_is_found_out(spark, awkward_dir, tmp_path):
+    data = Dataset(spark, awkward_dir)
+    lenient = BatchSteps(**vars(NUMPY_STEPS) | {"keep_valid": lambda batch: batch})
+    variants = clean_both_ways(data.trip_inputs, data.zones, lenient, str(tmp_path))
+    assert bag(variants.select("verdict")) == {("DIFFERENT",): 2}
+
+
+def test_tiny_batches_and_batches_that_lose_all_rows_change_nothing(spark, awkward_dir, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    data = Dataset(spark, awkward_dir)
+    assert_matches_definition(clean_with_steps(data.trip_inputs, data.zones, NUMPY_STEPS), awkward_dir, "cleaned_trips")
+    assert_matches_definition(queries.batch_partial_sums(spark, awkward_dir), awkward_dir, "reducer_totals")
+
+
+def test_missing_values_reach_a_row_function_as_they_are(spark):
+    rows = frame(spark, [(None, 2**53 + 1), (math.nan, None), (1.5, 2)], {"x": "double", "n": "bigint"})
+    described = row_function(lambda x, n: None if n == 2 else f"{x} {n}", "string")
+    assert tuples(rows.select(described("x", "n"))) == [(f"None {2**53 + 1}",), ("nan None",), (None,)]
+
+
+def test_a_row_function_runs_once_although_its_result_is_filtered(spark, small_dir):
+    assert physical_plan(queries.trips_with_python_speed(spark, small_dir)).count("EvalPython") == 1
+
+
+def test_a_column_function_must_keep_the_length(spark):
+    with pytest.raises(PythonException, match="length"):
+        spark.range(4, numPartitions=1).select(column_function(lambda ids: ids[1:], "bigint")("id")).collect()
+
+
+@pytest.mark.parametrize("batch_format", ["arrow", "pandas"])
+def test_batches_keep_nulls_large_integers_nan_and_microseconds(spark, batch_format):
+    exotic = trip("2024-03-10 02:30:00.000001", vendorid=2**53 + 1, fare_amount=math.nan)
+    rows = [exotic, trip(vendorid=None, fare_amount=None)]
+    trips = frame(spark, rows).coalesce(1)
+    assert bag(map_batches(trips, lambda batch: batch, trips.schema, batch_format)) == bag(trips)
+
+
+def test_a_batch_function_may_change_rows_and_columns_and_take_plain_side_inputs(spark):
+    def repeat_odd(batch: dict, times: int) -> dict:
+        return {"half": batch["id"][batch["id"] % 2 == 1].repeat(times) / 2}
+
+    assert bag(map_batches(spark.range(4), repeat_odd, "half double", "numpy", {"times": 2})) == {(0.5,): 2, (1.5,): 2}
+
+
+def test_a_lookup_too_large_to_broadcast_is_joined_to_the_batches(spark, awkward_dir, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    data = Dataset(spark, awkward_dir)
+    routes = data.raw_trips.select(*ROUTE)
+    expected = join_both_ends(routes, data.zones)
+    side_inputs = {"zones": Lookup(data.zones, "locationid", ROUTE, max_broadcast_rows=0)}
+    named = map_batches(routes, with_zone_names, expected.schema, side_inputs=side_inputs)
+    assert "Join" in physical_plan(named)
+    assert bag(named) == bag(expected)
+
+
+def test_each_batch_is_reduced_to_one_row(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    numbers = spark.range(95, numPartitions=1)
+    partials = reduce_batches(numbers, lambda batch: {"total": batch["id"].sum()}, "total bigint", "numpy")
+    assert tuples(partials.agg(F.count("*"), F.sum("total"))) == [(10, sum(range(95)))]

@@ -93,7 +93,8 @@ def slow_episodes(timed_trips: DataFrame, below: Fraction = Fraction(3, 4), min_
     same_time_of_day = Window.partitionBy("pickup_borough", F.pmod("clock_hour", 24))
     usual_count, usual_units = (F.sum(total).over(same_time_of_day).cast("decimal(19,0)") for total in TOTAL_TYPES)
     # The two means are compared by cross-multiplying, which is exact.
-    is_slow = usual_count * F.col("speed_units") * below.denominator < usual_units * F.col("trip_count") * below.numerator
+    bar = usual_units * F.col("trip_count") * below.numerator
+    is_slow = usual_count * F.col("speed_units") * below.denominator < bar
     slow = hours.withColumn("is_slow", is_slow).where("is_slow")
 
     position = F.row_number().over(Window.partitionBy("pickup_borough").orderBy("clock_hour"))

@@ -14,7 +14,11 @@ from tripsieve.schema import DROPOFF, PICKUP
 def net_flows(timed_trips: DataFrame) -> DataFrame:
     """Arrivals minus departures for each zone and clock hour, and their sum since midnight."""
     ends = rows_of(
-        {"locationid": F.col(zone), "hour": clock.period_number(F.col(time), SECONDS_PER_HOUR), "arrives": F.lit(arrives)}
+        {
+            "locationid": F.col(zone),
+            "hour": clock.period_number(F.col(time), SECONDS_PER_HOUR),
+            "arrives": F.lit(arrives),
+        }
         for zone, time, arrives in [("pulocationid", PICKUP, False), ("dolocationid", DROPOFF, True)]
     )
     hours = (

@@ -124,7 +124,7 @@ class Shelves:
     def write(self, version: int, rows: DataFrame) -> DataFrame:
         """Write the rows of a version that is not committed yet, and return them as written."""
         writer = rows.selectExpr(*self.types).withColumn("shelf", shelf()).write.partitionBy("shelf")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.versions.path(version, "trips"))
+        writer.option("partitionOverwriteMode", "static").parquet(self.versions.path(version, "trips"), "overwrite")
         return self.written_by(version)
 
     def commit(self, version: int, replaced: Collection[int] = (), **facts: Any) -> None:

@@ -24,7 +24,15 @@ from tripsieve.operators.rules import keep_sound
 from tripsieve.operators.speed_totals import TOTAL_TYPES, add_totals, hourly_from_totals
 from tripsieve.operators.zones import join_both_ends, number_listings
 from tripsieve.reconcile.folders import tables_equal
-from tripsieve.schema import CLEANED_COLUMNS, CORE_COLUMNS, DELIVERED_TYPES, DERIVED_TYPES, HOURLY_TYPES, ZONE_TYPES, ddl
+from tripsieve.schema import (
+    CLEANED_COLUMNS,
+    CORE_COLUMNS,
+    DELIVERED_TYPES,
+    DERIVED_TYPES,
+    HOURLY_TYPES,
+    ZONE_TYPES,
+    ddl,
+)
 from tripsieve.sources.parquet import read_folders, write_table
 
 log = logging.getLogger(__name__)
@@ -78,7 +86,8 @@ class TripArchive:
         stored_zones = write_table(number_listings(zones), self._shelves.versions.path(version, "zones"))
         written = ["zones"]
         if occupied:
-            written += self._write_rows(version, _described(self._shelves.read().where("is_primary"), stored_zones), occupied)
+            sightings = self._shelves.read().where("is_primary")
+            written += self._write_rows(version, _described(sightings, stored_zones), occupied)
         self._commit(version, written, occupied)
 
     def load(self, inputs: Mapping[str, DataFrame]) -> list[dt.date]:
@@ -130,7 +139,8 @@ class TripArchive:
             sizes |= {number: sizes.get(number, 0) + rows for number, rows in delivery.items()}
         is_replaced = F.col("file_month").isin(list(deliveries))
         staying = F.sum(F.when(is_replaced, 0).otherwise(F.col("row_count")))
-        for number, rows, loses_rows in self._table("totals").groupBy("shelf").agg(staying, F.bool_or(is_replaced)).collect():
+        stored = self._table("totals").groupBy("shelf").agg(staying, F.bool_or(is_replaced))
+        for number, rows, loses_rows in stored.collect():
             if loses_rows or number in sizes:
                 sizes[number] = sizes.get(number, 0) + rows
         return sizes
@@ -186,7 +196,9 @@ class Replacement:
             F.sum(F.greatest(F.col("gained"), F.lit(0))).alias("rows_added"),
         )
         dates = rows.where("is_first").groupBy("pickup_date")
-        counts = dates.agg(F.count_if(F.col("side") < 0).alias("rows_before"), F.count_if(F.col("side") > 0).alias("rows_after"))
+        counts = dates.agg(
+            F.count_if(F.col("side") < 0).alias("rows_before"), F.count_if(F.col("side") > 0).alias("rows_after")
+        )
         columns = ["pickup_date", "rows_before", "rows_removed", "rows_added", "rows_after"]
         return changes.join(counts, "pickup_date").select(columns)
 
@@ -205,7 +217,8 @@ def _described(sightings: DataFrame, zones: DataFrame) -> DataFrame:
     """The stored rows of sightings. An unlisted zone leaves null names."""
     bare = sightings.selectExpr(*DELIVERED_TYPES, "is_first")
     named = join_both_ends(bare, zones, ("borough", "zone", "listing_no"), "left")
-    return with_measures(named).withColumn("is_primary", F.greatest("pickup_listing_no", "dropoff_listing_no", F.lit(1)) == 1)
+    is_primary = F.greatest("pickup_listing_no", "dropoff_listing_no", F.lit(1)) == 1
+    return with_measures(named).withColumn("is_primary", is_primary)
 
 
 def _totals(rows: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def districts(trips: DataFrame, max_routes_in_memory: int = MAX_COLLECTED_ROWS)
 
 def _links(trips: DataFrame) -> DataFrame:
     """Each route between two zones, seen from either end, with that end's smallest borough name."""
-    routes = trips.where(F.col("pulocationid") != F.col("dolocationid")).groupBy(*ROUTE, "pickup_borough", "dropoff_borough")
+    between_zones = trips.where(F.col("pulocationid") != F.col("dolocationid"))
+    routes = between_zones.groupBy(*ROUTE, "pickup_borough", "dropoff_borough")
     ends = rows_of(
         {"node": F.col(node), "other": F.col(other), "borough": F.col(borough)}
         for (node, other), borough in [(ROUTE, "pickup_borough"), (ROUTE[::-1], "dropoff_borough")]
@@ -49,7 +50,8 @@ def _links(trips: DataFrame) -> DataFrame:
 def _with_modularity(links: DataFrame, members: DataFrame) -> DataFrame:
     groups = members.groupBy("group").agg(F.min("node").alias("district"), F.sum("ends").alias("group_ends"))
     between = _between_groups(links, members)
-    inside_share = between.agg(F.sum(F.when(F.col("node") == F.col("other"), F.col("trips")).otherwise(0)) / F.sum("trips"))
+    inside = F.when(F.col("node") == F.col("other"), F.col("trips")).otherwise(0)
+    inside_share = between.agg(F.sum(inside) / F.sum("trips"))
     expected_share = groups.agg(F.sum(F.pow("group_ends", 2)) / F.pow(F.sum("group_ends"), 2))
     return members.join(groups, "group").select(
         F.col("node").alias("locationid"),
@@ -79,8 +81,8 @@ def _group_in_memory(links: pa.Table) -> pa.Table:
         return sum(row[group] * all_ends - row.total() ** 2 for group, row in merged.items())
 
     best = max((_climb(graph, start) for start in (boroughs, {node: node for node in graph})), key=quality)
-    columns = {"node": list(best), "ends": [graph[node].total() for node in best], "group": list(map(repr, best.values()))}
-    return pa.table(columns, pa.schema({"node": pa.int64(), "ends": pa.int64(), "group": pa.string()}))
+    members = [{"node": node, "ends": graph[node].total(), "group": repr(group)} for node, group in best.items()]
+    return pa.Table.from_pylist(members, pa.schema({"node": pa.int64(), "ends": pa.int64(), "group": pa.string()}))
 
 
 def _climb(graph: _Graph, groups: _Groups) -> _Groups:
@@ -134,14 +136,16 @@ def _group_by_joins(links: DataFrame, members: DataFrame) -> DataFrame:
         if moves.isEmpty():
             groups = members.groupBy("group").agg(F.sum("ends").alias("ends")).withColumn("node", F.col("group"))
             between = _between_groups(links, members).where(F.col("node") != F.col("other"))
-            moves = _independent_moves(between, groups, all_ends, 0.0, f"\0{number}:").withColumnRenamed("node", "group")
+            moves = _independent_moves(between, groups, all_ends, 0.0, f"\0{number}:").toDF("group", "target")
             if moves.isEmpty():
                 return members
         moved = members.join(moves, moves.columns[0], "left")
         members = moved.select("node", "ends", F.coalesce("target", "group").alias("group"))
 
 
-def _independent_moves(links: DataFrame, members: DataFrame, all_ends: int, min_gain: float, new_prefix: str) -> DataFrame:
+def _independent_moves(
+    links: DataFrame, members: DataFrame, all_ends: int, min_gain: float, new_prefix: str
+) -> DataFrame:
     """Moves of a ``node`` to a ``target`` group, no two of which touch the same group, so their gains add up."""
     pulls = links.join(members.select("node", "group").toDF("other", "target"), "other").groupBy("node", "target")
     pulls = pulls.agg(F.sum("trips").alias("pull"))

@@ -42,7 +42,8 @@ def fastest_paths(legs: DataFrame, max_routes_in_memory: int = MAX_COLLECTED_ROW
 
 def _paths_from(starts: np.ndarray, legs: pa.Table) -> Iterator[pa.RecordBatch]:
     """Bellman-Ford from each start. One number holds both the time and, in its low digits, the leg count."""
-    ids, numbers = np.unique(np.concatenate([legs["from_id"].to_numpy(), legs["to_id"].to_numpy()]), return_inverse=True)
+    ends = np.concatenate([legs["from_id"].to_numpy(), legs["to_id"].to_numpy()])
+    ids, numbers = np.unique(ends, return_inverse=True)
     origin, destination = np.split(numbers, 2)
     leg_cost = legs["leg_sec"].to_numpy() * len(ids) + 1
     unreached = np.iinfo(np.int64).max // 2
@@ -53,14 +54,13 @@ def _paths_from(starts: np.ndarray, legs: pa.Table) -> Iterator[pa.RecordBatch]:
             np.minimum.at(cost, destination[shorter], cost[origin[shorter]] + leg_cost[shorter])
         found = (cost > 0) & (cost < unreached)
         total_sec, leg_count = np.divmod(cost[found], len(ids))
-        yield pa.record_batch(
-            {"from_id": np.full(len(total_sec), start), "to_id": ids[found], "total_sec": total_sec, "leg_count": leg_count}
-        )
+        from_id = np.full(len(total_sec), start)
+        yield pa.record_batch({"from_id": from_id, "to_id": ids[found], "total_sec": total_sec, "leg_count": leg_count})
 
 
 def _paths_by_joins(legs: DataFrame) -> DataFrame:
     """Bellman-Ford from all zones at once. Each pass extends only the paths that the pass before improved."""
-    best = legs.select("from_id", "to_id", F.col("leg_sec").alias("total_sec"), F.lit(1).cast("bigint").alias("leg_count"))
+    best = legs.withColumnRenamed("leg_sec", "total_sec").withColumn("leg_count", F.lit(1).cast("bigint"))
     longest = 1
     while not (improved := best.where(F.col("leg_count") == longest)).isEmpty():
         longest += 1

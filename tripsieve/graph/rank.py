@@ -14,7 +14,7 @@ from tripsieve.sources.scratch import materialize
 def flow_rank(
     trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_routes_in_memory: int = MAX_COLLECTED_ROWS
 ) -> DataFrame:
-    """Each zone's departures, arrivals and ``score``, iterated until the scores together move less than the tolerance."""
+    """Each zone's departures, arrivals and ``score``, iterated until all scores move less than the tolerance."""
     flows = materialize(trips.groupBy(*ROUTE).agg(F.count("*").alias("trips")), "flows")
     none = F.lit(0).cast("bigint")
     ends = rows_of(

@@ -32,7 +32,7 @@ class Factor:
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A model of the target's mean or, if ``logistic``, of its log-odds. Without training rows there is no intercept."""
+    """A model of the target's mean or, if ``logistic``, of its log-odds. An untrained one has no intercept."""
 
     intercept: float | None
     logistic: bool
@@ -50,7 +50,9 @@ class AdditiveModel:
         return scored.select(*rows.columns, prediction.alias(name))
 
 
-def train_model(rows: DataFrame, target: Column, factors: Sequence[Factor], folder: str, logistic: bool = False) -> None:
+def train_model(
+    rows: DataFrame, target: Column, factors: Sequence[Factor], folder: str, logistic: bool = False
+) -> None:
     """Fit a model and store it as the folder's newest version."""
     levels = list(dict.fromkeys(column for factor in factors for column in factor.columns))
     cells = materialize(rows.groupBy(levels).agg(F.count("*").alias("size"), F.sum(target).alias("total")), "cells")

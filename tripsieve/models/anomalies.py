@@ -24,9 +24,9 @@ _COMPARISONS = {
     "distance_anywhere": ("distance", ()),
     "pace_at_that_time": ("pace", ("distance_band", "is_weekend", "pickup_hour")),
     "pace_anywhere": ("pace", ()),
-    "fare_on_meter": ("fare", ("distance_band", "duration_band")),
+    "fare_on_meter": ("rate", ("distance_band", "duration_band")),
     "fare_on_route": ("fare", ROUTE),
-    "fare_anywhere": ("fare", ()),
+    "fare_anywhere": ("rate", ()),
 }
 
 _MIN_COMPARABLE_TRIPS = 10
@@ -40,15 +40,7 @@ def rank_anomalies(timed_trips: DataFrame, folder: str) -> DataFrame:
 
     Rank 1 is the least plausible, and equal scores share a rank. What is usual goes to the subfolder ``norms``.
     """
-    trips = with_levels(materialize(timed_trips.select(*_SHOWN, "pickup_hour", "pickup_dow"), "examples"))
-    trips = trips.withColumns(
-        {
-            "duration_band": band(F.col("duration_sec") / 60, 4),
-            "distance": _log_steps(F.col("trip_distance")),
-            "pace": _log_steps(F.col("duration_sec") / F.col("trip_distance")),
-            "fare": _log_steps(F.col("fare_amount") + 1),
-        }
-    )
+    trips = _with_aspects(materialize(timed_trips.select(*_SHOWN, "pickup_hour", "pickup_dow"), "examples"))
     scored = materialize(_score(trips, write_table(_norms(trips), storage.join(folder, "norms"))), "scores")
 
     # Scores have two decimals and the clamped logarithms bound them, so there are under 100,000 to rank.
@@ -58,6 +50,15 @@ def rank_anomalies(timed_trips: DataFrame, folder: str) -> DataFrame:
     return scored.join(ranks, "anomaly_score").select(*scored.columns, "anomaly_rank")
 
 
+def _with_aspects(trips: DataFrame) -> DataFrame:
+    miles, minutes, fare = F.col("trip_distance"), F.col("duration_sec") / 60, F.col("fare_amount") + 1
+    # Roughly what any meter charges for: the start, the miles, and five minutes like one mile.
+    service = 1 + miles + minutes / 5
+    aspects = {"distance": miles, "pace": minutes / miles, "fare": fare, "rate": fare / service}
+    in_steps = {name: _log_steps(amount) for name, amount in aspects.items()}
+    return with_levels(trips).withColumns(in_steps | {"duration_band": band(minutes, 4)})
+
+
 def _log_steps(amount: Column) -> Column:
     """The logarithm in steps of one percent, clamped to about 2,000 possible values."""
     return F.rint(F.log(F.least(F.greatest(amount, F.lit(1e-3)), F.lit(1e6))) * _STEPS_PER_LOG).cast("int")
@@ -77,7 +78,9 @@ def _norms(trips: DataFrame) -> DataFrame:
     ranked = with_ranks(value_counts(trips.select(measured), group, "steps"), group, "steps")
     spread = (quantile("steps", 75) - quantile("steps", 25)) / _QUARTILE_RANGE_IN_DEVIATIONS
     large_groups = ranked.where(F.col("group_size") >= _MIN_COMPARABLE_TRIPS).groupBy(group)
-    return large_groups.agg(quantile("steps", 50).alias("usual"), F.greatest(spread, F.lit(_MIN_SPREAD_STEPS)).alias("spread"))
+    return large_groups.agg(
+        quantile("steps", 50).alias("usual"), F.greatest(spread, F.lit(_MIN_SPREAD_STEPS)).alias("spread")
+    )
 
 
 def _score(trips: DataFrame, norms: DataFrame) -> DataFrame:

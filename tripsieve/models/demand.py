@@ -41,11 +41,12 @@ def forecast_week(timed_trips: DataFrame, first_day: dt.date, training_weeks: in
     same_slot = Window.partitionBy("slot")
     city_share = (F.sum("past_trips").over(same_slot) + 1) / (F.sum("zone_trips").over(same_slot) + HOURS_PER_WEEK)
     expected = F.col("expected")
+    correction = (F.col("past_trips") + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS)
     forecast = grid.withColumn("expected", F.col("zone_trips") * city_share).select(
         "pulocationid",
         clock.from_epoch_seconds((F.col("slot").cast("bigint") + first_hour) * SECONDS_PER_HOUR).alias("hour_start"),
         "actual_trips",
-        (expected * (F.col("past_trips") + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS) / training_weeks).alias("forecast_trips"),
+        (expected * correction / training_weeks).alias("forecast_trips"),
         (F.col("zone_trips") / (training_weeks * HOURS_PER_WEEK)).alias("zone_mean"),
         (F.col("past_trips") / training_weeks).alias("weekly_mean"),
     )

@@ -1,5 +1,7 @@
 """Recover each month's tariff from its fares by least squares."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def fit_tariffs(timed_trips: DataFrame, fare_below: float = 500, min_trips: int
         ((F.min("miles") < F.max("miles")) & (F.min("minutes") < F.max("minutes"))).alias("both_vary"),
         *(F.avg(name).alias(f"mean_{name}") for name in ("miles", "minutes", "fare")),
         *(F.var_pop(name).alias(f"var_{name}") for name in ("miles", "minutes", "fare")),
-        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in [("miles", "minutes"), ("miles", "fare"), ("minutes", "fare")]),
+        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations(("miles", "minutes", "fare"), 2)),
     )
 
     var_miles, var_minutes = F.col("var_miles"), F.col("var_minutes")

@@ -22,9 +22,14 @@ def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
+def literal(path: str) -> str:
+    """The path in a form that Spark does not take for a glob, whatever brackets its names hold."""
+    return _GLOB_CHARACTER.sub(r"\\\1", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern below ``folder``; none if the folder is absent."""
-    files, location = _open(spark, join(_GLOB_CHARACTER.sub(r"\\\1", folder), pattern))
+    files, location = _open(spark, join(literal(folder), pattern))
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
 

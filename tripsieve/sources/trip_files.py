@@ -29,7 +29,8 @@ def list_trip_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _open_each(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
-    return dict(zip(paths, run_together(spark, (partial(read_table, spark, path) for path in paths))))
+    tables = run_together(spark, (partial(read_table, spark, storage.literal(path)) for path in paths))
+    return dict(zip(paths, tables))
 
 
 def read_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -46,8 +47,8 @@ def read_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             inputs[path] = table
         else:
             by_layout[table.schema.simpleString()].append(path)
-    for first, *alike in by_layout.values():
-        inputs[first] = spark.read.schema(opened[first].schema).parquet(first, *alike)
+    for alike in by_layout.values():
+        inputs[alike[0]] = spark.read.schema(opened[alike[0]].schema).parquet(*map(storage.literal, alike))
     return conform_all(inputs, CORE_TYPES)
 
 

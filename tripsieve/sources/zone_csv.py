@@ -9,7 +9,7 @@ from tripsieve.schema import ZONE_TYPES
 # A field is quoted, with doubled quotes inside, or runs up to the next comma or line end.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def _zone_rows(records: DataFrame, fields: dict[str, Column], *keep: str) -> DataFrame:

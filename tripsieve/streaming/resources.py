@@ -51,7 +51,8 @@ class MemoryAlertStream(StreamJob):
         super().__init__(spark, folder)
         self._opening_share, self._closing_share = opening_share, closing_share
         lines_and_count = dict.fromkeys(["opened_line", "closed_line", "sample_count"], "bigint")
-        self._table = VersionedTable(spark, self.path("alerts"), _WORKER_TYPES | lines_and_count | {"peak_share": "double"})
+        types = _WORKER_TYPES | lines_and_count | {"peak_share": "double"}
+        self._table = VersionedTable(spark, self.path("alerts"), types)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         samples = parse_samples(arrivals).select(*WORKER, "line_no", memory_share().alias("share"))
@@ -62,7 +63,8 @@ class MemoryAlertStream(StreamJob):
         samples = batch.union(still_open.select(*WORKER, "opened_line", "peak_share", "sample_count"))
         share = F.col("share")
         measures = {"sample_count": (F.sum, F.col("samples")), "peak_share": (F.max, share)}
-        alerts = find_episodes(samples, WORKER, "line_no", share >= self._opening_share, share < self._closing_share, measures)
+        opens, closes = share >= self._opening_share, share < self._closing_share
+        alerts = find_episodes(samples, WORKER, "line_no", opens, closes, measures)
         self._table.write(alerts.withColumnsRenamed({"opened_at": "opened_line", "closed_at": "closed_line"}), batch_id)
 
     def result(self) -> DataFrame:

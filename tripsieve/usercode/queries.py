@@ -2,7 +2,6 @@
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripsieve.dataset import Dataset
 from tripsieve.functions.rounding import UNITS_PER_ONE
