@@ -8,18 +8,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tripsieve.schema import (
-    CLEANED_TYPES,
-    DELIVERED_TYPES,
-    DROPOFF,
-    HOURLY_TYPES,
-    LOG_LINE_TYPES,
-    PICKUP,
-    ZONE_TYPES,
-    ddl,
-)
+from tripsieve import dataset
+from tripsieve.schema import CLEANED_TYPES, DELIVERED_TYPES, DROPOFF, PICKUP, ZONE_TYPES, ddl
 
 ARROW_TYPES = {
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -32,16 +25,7 @@ ARROW_TYPES = {
 _OLDER_TYPES = {"vendorid": "int", "pulocationid": "int", "dolocationid": "int", "payment_type": "int"}
 LEGACY_TYPES = dict(reversed((DELIVERED_TYPES | _OLDER_TYPES | {"passenger_count": "double"}).items()))
 
-TABLE_TYPES = {
-    "trips": DELIVERED_TYPES,
-    "trips_legacy": LEGACY_TYPES,
-    "trips_reissued": DELIVERED_TYPES,
-    "zones": ZONE_TYPES,
-    "zone_files": {"file_name": "string", "issued_on": "date", "csv_text": "string"},
-    "export_trips": {"export_id": "bigint"} | CLEANED_TYPES,
-    "export_hourly": {"export_id": "bigint"} | HOURLY_TYPES,
-    "resource_logs": LOG_LINE_TYPES,
-}
+TABLE_TYPES = dataset.TABLE_TYPES | {"trips_legacy": LEGACY_TYPES}
 
 NOV, DEC = dt.date(2023, 11, 1), dt.date(2023, 12, 1)
 JAN, FEB, MAR = dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)

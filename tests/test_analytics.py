@@ -7,7 +7,9 @@ import pytest
 from tests.comparing import assert_matches_definition, run_sql, tuples
 from tests.rows import frame
 from tripsieve.analytics import queries
+from tripsieve.analytics.recent import recent_zone_speeds
 from tripsieve.analytics.speeds import clipped_means
+from tripsieve.dataset import Dataset
 
 DEFINED = [
     (queries.speed_percentiles_by_hour, "hourly_percentiles", []),
@@ -30,6 +32,12 @@ def test_query_matches_its_definition(spark, any_dir, query, definition, inexact
     assert_matches_definition(query(spark, any_dir), any_dir, definition, inexact)
 
 
+def test_crowded_periods_give_the_same_recent_speeds(spark, awkward_dir, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    recent = recent_zone_speeds(Dataset(spark, awkward_dir).timed_trips, max_window_rows=1)
+    assert_matches_definition(recent, awkward_dir, "recent_zone_speeds")
+
+
 def clipped_by_hand(speeds: list[float]) -> tuple:
     kept, passes = [Fraction(str(speed)) for speed in speeds], 0
     while True:

@@ -109,6 +109,7 @@ def test_a_new_lookup_renames_recovers_multiplies_and_drops_trips(spark, open_ar
     versions = sorted((tmp_path / "archive").iterdir())
     open_archive().use_zones(zone_frame(spark, zones[::-1]))
     assert sorted((tmp_path / "archive").iterdir()) == versions
+    assert open_archive().superseded_folders() == [str(folder) for folder in versions[:-1]]
 
 
 @pytest.mark.parametrize("stopped_in", ["seen", "speeds"])

@@ -14,6 +14,7 @@ from tripsieve.operators.joins import collect_if_small
 from tripsieve.operators.quantiles import banded_quantile, value_counts
 from tripsieve.operators.repeats import repeat_rows, tally_copies
 from tripsieve.operators.rules import drop_incomplete
+from tripsieve.operators.running import running_totals
 
 
 def episodes_by_walking(rows: list[tuple]) -> Counter:
@@ -82,6 +83,15 @@ def test_banded_quantiles_are_exact(spark, percent):
     assert dict(tuples(found)) == {size: values[math.ceil(size * percent / 100) - 1] for size, values in groups.items()}
 
 
+def test_running_totals_carry_over_batches_and_ranges(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows = [(at, at - 100, at < 40 or at > 400) for at in random.Random(6).sample(range(500), 500)]
+    table = frame(spark, rows, {"at": "bigint", "amount": "bigint", "wanted": "boolean"})
+    totals = running_totals(table, ["at"], ["amount"], "wanted")
+    assert bag(totals) == Counter((at, sum(range(-100, at - 99)), True) for at, _, wanted in rows if wanted)
+
+
 def test_only_small_tables_are_collected(spark):
     assert collect_if_small(spark.range(5), max_rows=5).num_rows == 5
     assert collect_if_small(spark.range(6), max_rows=5) is None

@@ -92,7 +92,8 @@ def test_zone_text_survives_a_csv_file(spark, tmp_path):
 
 def test_zone_columns_are_found_by_header_name(spark, tmp_path):
     path = tmp_path / "zones.csv"
-    path.write_text("\N{BYTE ORDER MARK}ZONE,extra,locationID,Borough\nPier,x, 7 ,West\n\nNo Id,x,seven,West\nShort,x,8", "utf-8")
+    header = "\N{BYTE ORDER MARK}ZONE,extra,locationID,Borough"
+    path.write_text(f"{header}\nPier,x, 7 ,West\n\nNo Id,x,seven,West\nShort,x,8", "utf-8")
     assert tuples(read_zone_file(spark, str(path))) == [(7, "West", "Pier"), (8, "", "Short")]
     path.write_text("LocationID,Borough\n1,West\n")
     with pytest.raises(InputError, match="lacks .*zone"):

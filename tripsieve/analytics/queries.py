@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripsieve.analytics import congestion, fleet, routes, speeds
+from tripsieve.analytics import congestion, fleet, recent, routes, speeds
 from tripsieve.dataset import Dataset
 
 
@@ -33,7 +33,7 @@ def time_weighted_hourly_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_zone_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with the speed of the trips that ended in its pickup zone in the half hour before it."""
-    return congestion.recent_zone_speeds(Dataset(spark, data_dir).timed_trips)
+    return recent.recent_zone_speeds(Dataset(spark, data_dir).timed_trips)
 
 
 def slow_traffic_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def rounding_differences(trips: DataFrame) -> DataFrame:
     """The pairs of distance and duration whose speed the three ways of rounding do not agree on."""
     speed = trip_speed()
     # They can only disagree next to a tie, which leaves few trips to shuffle and to round in decimal.
-    is_near_tie = F.abs((speed * UNITS_PER_ONE) % 1 - 0.5) < 1e-6
+    is_near_tie = F.abs(speed - round_scaled(speed)) * UNITS_PER_ONE > 0.499999
     pairs = trips.where(is_near_tie).groupBy("trip_distance", "duration_sec").agg(F.count("*").alias("trip_count"))
     ways = {"exact_mph": round_exact(speed), "half_up_mph": round_half_up(speed), "scaled_mph": round_scaled(speed)}
     return pairs.withColumns(ways).where(F.least(*ways) != F.greatest(*ways))

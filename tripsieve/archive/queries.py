@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripsieve.archive.daily_speeds import DailyHourSpeeds
 from tripsieve.archive.trip_archive import TripArchive
 from tripsieve.dataset import Dataset
-from tripsieve.operators.conform import conform
 from tripsieve.plans.queries import upsert_zone_lookup
-from tripsieve.schema import DELIVERED_TYPES
 from tripsieve.sources.scratch import scratch_folder
 
 
@@ -42,8 +40,7 @@ def upsert_daily_hour_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the reissued monthly files to the archived trips, and tell what changed on each day."""
     data = Dataset(spark, data_dir)
-    reissued = conform(data.table("trips_reissued"), DELIVERED_TYPES, "trips_reissued")
-    return _filled_archive(data).replace(reissued).changes_by_date()
+    return _filled_archive(data).replace(data.table("trips_reissued")).changes_by_date()
 
 
 def refresh_trip_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,17 +94,20 @@ class Shelves:
         """The shelves that hold rows."""
         return {number for number, _ in self.facts["folders"]}
 
-    def look_up(self, rows: DataFrame, sizes: ShelfSizes) -> DataFrame:
-        """The distinct trips among complete rows, each with ``is_stored``.
+    def look_up(self, rows: DataFrame, sizes: ShelfSizes, *kept: str) -> DataFrame:
+        """The distinct trips among complete rows, each with ``is_stored`` and the least of the ``kept`` columns.
 
         One shuffle both removes the rows' own repeats and meets the stored trips.
         """
-        both = rows.selectExpr(*CORE_COLUMNS, "false AS is_stored")
+        both = rows.selectExpr(*CORE_COLUMNS, "false AS is_stored", *kept)
         for stored in self._possible_matches(rows, sizes):
-            both = both.union(stored.selectExpr(*CORE_COLUMNS, "true AS is_stored"))
-        trips = both.groupBy(*CORE_COLUMNS)
-        flagged = trips.agg(F.bool_or("is_stored").alias("is_stored"), F.bool_and("is_stored").alias("only_stored"))
-        return flagged.where("NOT only_stored").drop("only_stored")
+            both = both.unionByName(stored.selectExpr(*CORE_COLUMNS, "true AS is_stored"), allowMissingColumns=True)
+        trips = both.groupBy(*CORE_COLUMNS).agg(
+            F.bool_or("is_stored").alias("is_stored"),
+            F.bool_and("is_stored").alias("only_stored"),
+            *(F.min(name).alias(name) for name in kept),
+        )
+        return trips.where("NOT only_stored").drop("only_stored")
 
     def _possible_matches(self, rows: DataFrame, sizes: ShelfSizes) -> Iterator[DataFrame]:
         """The stored trips that the rows might repeat.

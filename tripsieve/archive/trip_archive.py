@@ -76,6 +76,12 @@ class TripArchive:
         """The months whose files the archive holds."""
         return [dt.date.fromisoformat(month) for month in self._shelves.facts.get("deliveries", [])]
 
+    def superseded_folders(self) -> list[str]:
+        """The version folders that the archive no longer reads. They are safe to expire once no reader is left."""
+        facts = self._shelves.facts
+        in_use = {version for _, version in facts["folders"]} | set(facts.get("tables", {}).values())
+        return [self._shelves.versions.path(version) for version in sorted(set(range(self._shelves.upcoming)) - in_use)]
+
     def use_zones(self, zones: DataFrame) -> None:
         """Set the lookup. If it has changed, rename, recover and drop stored trips to match, without a shuffle."""
         zones = zones.select(*ZONE_TYPES)
@@ -98,8 +104,9 @@ class TripArchive:
         """
         raw_trips = conform_all(inputs, DELIVERED_TYPES)
         pending = delivery_sizes(raw_trips.where(~F.col("file_month").isin(self.deliveries())))
+        sound_rows = keep_sound(raw_trips)
         for month, sizes in pending.items():
-            self._load_delivery(month, raw_trips.where(F.col("file_month") == month), sizes)
+            self._load_delivery(month, sound_rows.where(F.col("file_month") == month), sizes)
             log.info("loaded the delivery of %s", month)
         return list(pending)
 
@@ -121,12 +128,11 @@ class TripArchive:
             self._commit(version, written, sizes, deliveries)
         return Replacement(before, self._shelves.read(sizes), list(deliveries))
 
-    def _load_delivery(self, month: dt.date, rows: DataFrame, sizes: ShelfSizes) -> None:
-        sightings = self._shelves.look_up(keep_sound(rows), sizes)
-        sightings = sightings.withColumns({"file_month": F.lit(month), "is_first": ~F.col("is_stored")})
+    def _load_delivery(self, month: dt.date, sound_rows: DataFrame, sizes: ShelfSizes) -> None:
+        sightings = self._shelves.look_up(sound_rows, sizes, "file_month").withColumn("is_first", ~F.col("is_stored"))
 
         def load_record(totals: DataFrame) -> DataFrame:
-            return self.load_record().unionByName(_load_entry(totals, month, sum(sizes.values())))
+            return self.load_record().unionByName(_load_entry(totals, month, sum(sizes.values()))).coalesce(1)
 
         version = self._shelves.upcoming
         described = _described(gather_stragglers(sightings, sizes), self._zones())
@@ -221,8 +227,9 @@ def _described(sightings: DataFrame, zones: DataFrame) -> DataFrame:
     return with_measures(named).withColumn("is_primary", is_primary)
 
 
-def _totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(shelf().alias("shelf"), "file_month", "pickup_hour").agg(
+@cache
+def _total_columns() -> tuple[Column, ...]:
+    return (
         F.count_if(_is_cleaned()).alias("trip_count"),
         F.sum(F.when(_is_cleaned(), to_units(F.col("avg_speed_mph")))).alias("speed_units"),
         F.count_if(_is_listed() & ~F.col("is_first")).alias("known_count"),
@@ -230,6 +237,10 @@ def _totals(rows: DataFrame) -> DataFrame:
     )
 
 
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(shelf().alias("shelf"), "file_month", "pickup_hour").agg(*_total_columns())
+
+
 def _hourly_speeds(totals: DataFrame) -> DataFrame:
     return hourly_from_totals(add_totals(totals.where(F.col("trip_count") > 0), "pickup_hour"))
 

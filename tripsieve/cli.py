@@ -23,6 +23,7 @@ from tripsieve.resources.samples import parse_samples
 from tripsieve.resources.usage import peak_report, peaks
 from tripsieve.schema import CORE_TYPES, DELIVERED_TYPES
 from tripsieve.session import build_session
+from tripsieve.sources import storage
 from tripsieve.sources.log_files import read_log_lines, read_numbered_log_lines
 from tripsieve.sources.parquet import write_table
 from tripsieve.sources.trip_files import list_trip_files, open_deliveries, read_trip_files
@@ -98,7 +99,7 @@ def _daily_speeds(spark: SparkSession, options: Options) -> None:
 def _stream(spark: SparkSession, options: Options) -> None:
     """clean trip files as they land, appending each trip once"""
     job = CleanTripsStream(read_zone_file(spark, options.zones), options.progress, options.output)
-    arrivals = read_arrivals(spark, options.input, CORE_TYPES, options.files_per_batch)
+    arrivals = read_arrivals(spark, storage.join(options.input, "*.parquet"), CORE_TYPES, options.files_per_batch)
     job.start(arrivals, options.every).awaitTermination()
 
 

@@ -4,15 +4,27 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripsieve import schema
 from tripsieve.concurrency import run_together
-from tripsieve.operators.cleaning import clean_keeping_times
+from tripsieve.operators.cleaning import clean, clean_keeping_times
 from tripsieve.operators.conform import conform, conform_all
-from tripsieve.schema import CLEANED_COLUMNS, DELIVERED_TYPES, ZONE_TYPES
 from tripsieve.sources import storage
 from tripsieve.sources.parquet import read_table
 
 TRIP_TABLES = ("trips", "trips_legacy")
 
+# The columns that the jobs use of each table.
+TABLE_TYPES = {
+    "trips": schema.DELIVERED_TYPES,
+    "trips_legacy": schema.DELIVERED_TYPES,
+    "trips_reissued": schema.DELIVERED_TYPES,
+    "zones": schema.ZONE_TYPES,
+    "zone_files": schema.ZONE_FILE_TYPES,
+    "export_trips": schema.EXPORT_TRIP_TYPES,
+    "export_hourly": schema.EXPORT_HOURLY_TYPES,
+    "resource_logs": schema.LOG_LINE_TYPES,
+}
+
 
 class Dataset:
     """Tables stored as ``NAME.parquet``, each a file or a directory. The README lists them."""
@@ -25,32 +37,40 @@ class Dataset:
         """Where a table lies."""
         return storage.join(self.folder, f"{name}.parquet")
 
-    def table(self, name: str) -> DataFrame:
-        """A table in its own types."""
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with all of its columns, in its own types."""
         return read_table(self.spark, self.path(name))
 
+    def table(self, name: str) -> DataFrame:
+        """A table with the columns that the jobs use, in their standard order and types."""
+        return conform(self.as_stored(name), TABLE_TYPES[name], name)
+
     @cached_property
     def zones(self) -> DataFrame:
         """The zone lookup."""
-        return conform(self.table("zones"), ZONE_TYPES, "zones")
+        return self.table("zones")
 
     @cached_property
     def trip_inputs(self) -> dict[str, DataFrame]:
-        """The raw trips of each layout, by table name."""
-        tables = run_together(self.spark, (partial(self.table, name) for name in TRIP_TABLES))
+        """The raw trips of each layout as they are stored, by table name."""
+        tables = run_together(self.spark, (partial(self.as_stored, name) for name in TRIP_TABLES))
         return dict(zip(TRIP_TABLES, tables))
 
     @cached_property
     def raw_trips(self) -> DataFrame:
         """All raw rows of both layouts: ``file_month`` and the core columns."""
-        return conform_all(self.trip_inputs, DELIVERED_TYPES)
+        return conform_all(self.trip_inputs, schema.DELIVERED_TYPES)
 
     @cached_property
     def timed_trips(self) -> DataFrame:
         """The cleaned trips with their two timestamps."""
-        return clean_keeping_times(self.raw_trips, self.zones)
+        return clean_keeping_times(*self._cleaning_inputs())
 
     @cached_property
     def cleaned_trips(self) -> DataFrame:
         """The cleaned trips in the 17 output columns."""
-        return self.timed_trips.select(*CLEANED_COLUMNS)
+        return clean(*self._cleaning_inputs())
+
+    def _cleaning_inputs(self) -> list[DataFrame]:
+        # Opening a table takes a Spark job, which reads its schema.
+        return run_together(self.spark, [lambda: self.raw_trips, lambda: self.zones])

@@ -1,5 +1,8 @@
 """Cluster zones by their daily rhythm of pickups, with k-means weighted by trips."""
 
+import json
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -37,27 +40,33 @@ def _per_hour(template: str) -> Column:
     return F.expr(f"array({', '.join(template.format(hour=hour) for hour in _HOURS)})")
 
 
+@cache
 def _shares() -> Column:
     return F.transform("counts", lambda count: count / F.col("trip_count"))
 
 
-def _assigned(zones: DataFrame, centres: list[list[float]]) -> DataFrame:
-    """The zones with the position of their nearest centre and their squared distance from it."""
-
+@cache
+def _squared_distances() -> Column:
     def squared_distance(centre: Column) -> Column:
         squares = F.zip_with(_shares(), centre, lambda share, middle: (share - middle) * (share - middle))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
+    return F.transform("centres", squared_distance)
+
+
+def _assigned(zones: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """The zones with the position of their nearest centre and their squared distance from it."""
     # As one text the centres reach the JVM in one call, and not in one call per number.
-    all_centres = F.from_json(F.lit(str(centres)), "array<array<double>>")
-    measured = zones.withColumn("distances", F.transform(all_centres, squared_distance))
-    nearest = F.array_min("distances")
-    return measured.withColumns({"squared_distance": nearest, "cluster_no": F.array_position("distances", nearest)})
+    measured = zones.withColumn("centres", F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"))
+    return measured.withColumn("distances", _squared_distances()).selectExpr(
+        "*", "array_min(distances) AS squared_distance", "array_position(distances, array_min(distances)) AS cluster_no"
+    )
 
 
-def _cluster_totals(assigned: DataFrame) -> DataFrame:
+@cache
+def _total_columns() -> tuple[Column, ...]:
     misfit = F.col("squared_distance") * F.col("trip_count")
-    return assigned.groupBy("cluster_no").agg(
+    return (
         F.min("pulocationid").alias("cluster_id"),
         F.sum("trip_count").alias("trip_count"),
         _per_hour("sum(counts[{hour}])").alias("counts"),
@@ -65,6 +74,10 @@ def _cluster_totals(assigned: DataFrame) -> DataFrame:
     )
 
 
+def _cluster_totals(assigned: DataFrame) -> DataFrame:
+    return assigned.groupBy("cluster_no").agg(*_total_columns())
+
+
 def _next_centres(totals: list[Row], clusters: int) -> list[list[float]]:
     """The means of the clusters. While there are too few, the zone that fits worst founds another."""
     counts = [cluster.counts for cluster in sorted(totals, key=lambda cluster: cluster.cluster_no)]

@@ -17,7 +17,7 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
 
     Each task merges its own copies before the shuffle, so a stuck meter cannot flood a reducer.
     """
-    return trips.select(*CORE_COLUMNS).distinct()
+    return trips.selectExpr(*CORE_COLUMNS).distinct()
 
 
 @cache
@@ -47,7 +47,7 @@ def with_measures(sound_trips: DataFrame) -> DataFrame:
 
 def describe_trips(sound_trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Turn distinct sound trips into cleaned rows that still have their two timestamps."""
-    return with_measures(join_both_ends(sound_trips, zones)).select(*TIMED_COLUMNS)
+    return with_measures(join_both_ends(sound_trips, zones)).selectExpr(*TIMED_COLUMNS)
 
 
 def clean_keeping_times(trips: DataFrame, zones: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
@@ -65,4 +65,4 @@ def clean(trips: DataFrame, zones: DataFrame, limits: Limits = STANDARD_LIMITS)
     Different trips can look the same once their timestamps are gone, so the result must not be
     deduplicated again.
     """
-    return clean_keeping_times(trips, zones, limits).select(*CLEANED_COLUMNS)
+    return clean_keeping_times(trips, zones, limits).selectExpr(*CLEANED_COLUMNS)

@@ -56,7 +56,9 @@ def is_altered(field: StructField, wanted: str) -> Column:
 def conform(table: DataFrame, types: Mapping[str, str], input_name: str = "the input") -> DataFrame:
     """Keep exactly the given columns, in the given order and types."""
     found = find_columns(table, types, input_name)
-    return table.select(*(converted(found[name], kind).alias(name) for name, kind in types.items()))
+    chosen = table.selectExpr(*(f"`{field.name}`" for field in found.values()))
+    mistyped = (name for name, field in found.items() if field.dataType.simpleString() != types[name])
+    return chosen.withColumns({found[name].name: converted(found[name], types[name]) for name in mistyped}).toDF(*types)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -11,8 +11,7 @@ END_IDS = {"pickup": "pulocationid", "dropoff": "dolocationid"}
 
 def zones_for_end(zones: DataFrame, end: str, columns: tuple[str, ...] = ("borough", "zone")) -> DataFrame:
     """The lookup under the names of one end, such as ``pulocationid`` and ``pickup_borough``."""
-    renamed = (F.col(name).alias(f"{end}_{name}") for name in columns)
-    return zones.select(F.col("locationid").alias(END_IDS[end]), *renamed)
+    return zones.selectExpr(f"locationid AS {END_IDS[end]}", *(f"{name} AS {end}_{name}" for name in columns))
 
 
 def join_end(

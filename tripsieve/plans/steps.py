@@ -33,7 +33,7 @@ def delivered_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conformed_legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core columns of the older files, cast to today's types."""
-    return conform(Dataset(spark, data_dir).table("trips_legacy"), CORE_TYPES, "trips_legacy")
+    return conform(Dataset(spark, data_dir).as_stored("trips_legacy"), CORE_TYPES, "trips_legacy")
 
 
 def pooled_trips(spark: SparkSession, data_dir: str) -> DataFrame:

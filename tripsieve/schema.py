@@ -41,6 +41,9 @@ DELIVERED_TYPES = {"file_month": "date"} | CORE_TYPES
 CLEANED_TYPES = METER_TYPES | DERIVED_TYPES
 HOURLY_TYPES = {"pickup_hour": "bigint", "trip_count": "bigint", "avg_speed_mph": "double"}
 ZONE_TYPES = {"locationid": "bigint", "borough": "string", "zone": "string"}
+ZONE_FILE_TYPES = {"file_name": "string", "issued_on": "date", "csv_text": "string"}
+EXPORT_TRIP_TYPES = {"export_id": "bigint"} | CLEANED_TYPES
+EXPORT_HOURLY_TYPES = {"export_id": "bigint"} | HOURLY_TYPES
 LOG_LINE_TYPES = {"log_file": "string", "line_no": "bigint", "line_text": "string"}
 
 CORE_COLUMNS = tuple(CORE_TYPES)

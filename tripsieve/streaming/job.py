@@ -15,11 +15,11 @@ def read_arrivals(
     spark: SparkSession, path: str, types: Mapping[str, str], files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, or match a glob, oldest first."""
-    reader = spark.readStream.schema(ddl(types)).option("recursiveFileLookup", True)
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(ddl(types)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return reader.options(maxFileAge="36500d", pathGlobFilter="*.parquet").parquet(path)
+    return reader.parquet(path)
 
 
 def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:

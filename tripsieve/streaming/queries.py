@@ -1,11 +1,8 @@
 """The streaming jobs, run on a folder of tables until its files are worked off."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tripsieve.dataset import Dataset
-from tripsieve.schema import CLEANED_TYPES, CORE_TYPES, DELIVERED_TYPES, LOG_LINE_TYPES
+from tripsieve.dataset import TABLE_TYPES, Dataset
 from tripsieve.sources.scratch import scratch_folder
 from tripsieve.streaming.exports import FingerprintStream
 from tripsieve.streaming.job import read_arrivals
@@ -13,51 +10,51 @@ from tripsieve.streaming.resources import MemoryAlertStream, PeakStream
 from tripsieve.streaming.trips import BoroughWindowStream, CleanTripsStream, HourlySpeedStream, RejectionStream
 
 
-def _arrivals(data: Dataset, table: str, types: Mapping[str, str]) -> DataFrame:
+def _arrivals(data: Dataset, table: str) -> DataFrame:
     # A stream reads a directory or a glob. The braces make a glob, which matches a single file as well.
-    return read_arrivals(data.spark, data.path(f"{{{table}}}"), types)
+    return read_arrivals(data.spark, data.path(f"{{{table}}}"), TABLE_TYPES[table])
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trip files as they land, writing each trip once even if it is sent again months later."""
     data = Dataset(spark, data_dir)
     job = CleanTripsStream(data.zones, scratch_folder(spark, "progress"), scratch_folder(spark, "cleaned"))
-    return job.catch_up(_arrivals(data, "trips", CORE_TYPES))
+    return job.catch_up(_arrivals(data, "trips"))
 
 
 def stream_hourly_avg_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact mean speed per pickup hour, updated after each batch of trip files."""
     data = Dataset(spark, data_dir)
-    return HourlySpeedStream(data.zones, scratch_folder(spark, "hourly")).catch_up(_arrivals(data, "trips", CORE_TYPES))
+    return HourlySpeedStream(data.zones, scratch_folder(spark, "hourly")).catch_up(_arrivals(data, "trips"))
 
 
 def stream_borough_speed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed per borough in sliding one-hour windows, without the rows that came too late or too early."""
     data = Dataset(spark, data_dir)
     job = BoroughWindowStream(data.zones, scratch_folder(spark, "windows"))
-    return job.catch_up(_arrivals(data, "trips", DELIVERED_TYPES))
+    return job.catch_up(_arrivals(data, "trips"))
 
 
 def stream_rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of sound and rejected rows for each monthly file, vendor and rule."""
     data = Dataset(spark, data_dir)
     job = RejectionStream(data.zones, scratch_folder(spark, "rejections"))
-    return job.catch_up(_arrivals(data, "trips", DELIVERED_TYPES))
+    return job.catch_up(_arrivals(data, "trips"))
 
 
 def stream_reconcile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running row count, fingerprint and verdict for each output whose files are arriving."""
-    arrivals = _arrivals(Dataset(spark, data_dir), "export_trips", {"export_id": "bigint"} | CLEANED_TYPES)
+    arrivals = _arrivals(Dataset(spark, data_dir), "export_trips")
     return FingerprintStream(spark, scratch_folder(spark, "fingerprints")).catch_up(arrivals)
 
 
 def stream_peak_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each worker's peak CPU load and memory use, updated after each batch of log lines."""
-    arrivals = _arrivals(Dataset(spark, data_dir), "resource_logs", LOG_LINE_TYPES)
+    arrivals = _arrivals(Dataset(spark, data_dir), "resource_logs")
     return PeakStream(spark, scratch_folder(spark, "peaks")).catch_up(arrivals)
 
 
 def stream_memory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each time a worker reached 90% of its memory limit, closed when it fell below 80%."""
-    arrivals = _arrivals(Dataset(spark, data_dir), "resource_logs", LOG_LINE_TYPES)
+    arrivals = _arrivals(Dataset(spark, data_dir), "resource_logs")
     return MemoryAlertStream(spark, scratch_folder(spark, "alerts")).catch_up(arrivals)

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripsieve.dataset import Dataset
 from tripsieve.functions.rounding import UNITS_PER_ONE
-from tripsieve.operators.conform import conform
 from tripsieve.operators.rules import with_duration
 from tripsieve.operators.speed_totals import TOTAL_TYPES, add_totals, hourly_from_totals
 from tripsieve.plans.queries import clean_trips
@@ -23,7 +22,7 @@ _REDUCERS = {"whole_column": total_by_columns, "row_loop": total_by_rows}
 
 def speed_row_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """The speed of every raw trip from a Python function of one row; null where it is impossible."""
-    trips = with_duration(conform(Dataset(spark, data_dir).table("trips"), CORE_TYPES, "trips"))
+    trips = with_duration(Dataset(spark, data_dir).table("trips"))
     speed = row_function(speed_of_row, "double")(*SPEED_INPUTS)
     return trips.select(PICKUP, *SPEED_INPUTS, speed.alias("avg_speed_mph"))
 
@@ -39,7 +38,7 @@ def map_trip_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     copied = {name: CORE_TYPES[name] for name in ("vendorid", PICKUP, "passenger_count", *ROUTE)}
     names = {name: kind for name, kind in CLEANED_TYPES.items() if name.endswith(("_borough", "_zone"))}
-    trips = conform(data.table("trips"), copied, "trips")
+    trips = data.table("trips").select(*copied)
     side_inputs = {"zones": Lookup(data.zones, "locationid", ROUTE)}
     return map_batches(trips, with_zone_names, ddl(copied | names), side_inputs=side_inputs)
 
