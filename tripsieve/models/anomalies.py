@@ -94,7 +94,7 @@ def _score(trips: DataFrame, norms: DataFrame) -> DataFrame:
         "distance": F.coalesce("distance_on_route", "distance_anywhere", none),
         "duration": F.coalesce("pace_at_that_time", "pace_anywhere", none),
         # A flat fare is odd by the meter but usual on its route, so either may explain a fare.
-        "fare": F.coalesce(F.least("fare_on_meter", "fare_on_route"), "fare_anywhere", none),
+        "fare": F.least(F.coalesce("fare_on_meter", "fare_anywhere", none), "fare_on_route"),
     }
     largest = F.greatest(*deviations.values())
     score = F.sqrt(sum(deviation * deviation for deviation in deviations.values()))
