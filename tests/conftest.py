@@ -1,10 +1,13 @@
 import os
+from functools import cache, partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_data
+from tripsieve.concurrency import run_together
 from tripsieve.session import build_session
 from tripsieve.sources.versions import Versions
 
@@ -19,6 +22,7 @@ def spark() -> SparkSession:
         # The tests run many tiny jobs, on which the JVM's optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         # A zone with clock changes, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.enabled": "false",
@@ -90,3 +94,20 @@ def empty_dir(tmp_path_factory) -> str:
 def any_dir(request) -> str:
     """Realistic tables, tables built to hit the edge cases, and tables without rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def results_by_folder(spark, medium_dir, awkward_dir, empty_dir):
+    """A function that runs a query on all three folders side by side, since small jobs mostly wait."""
+    folders = [medium_dir, awkward_dir, empty_dir]
+
+    def result(query, folder: str) -> pa.Table:
+        return query(spark, folder).toArrow()
+
+    return cache(lambda query: dict(zip(folders, run_together(spark, (partial(result, query, f) for f in folders)))))
+
+
+@pytest.fixture
+def result_of(results_by_folder, any_dir):
+    """A function that gives a query's result on ``any_dir``."""
+    return lambda query: results_by_folder(query)[any_dir]

@@ -28,8 +28,8 @@ DEFINED = [
 
 
 @pytest.mark.parametrize(("query", "definition", "inexact"), DEFINED)
-def test_query_matches_its_definition(spark, any_dir, query, definition, inexact):
-    assert_matches_definition(query(spark, any_dir), any_dir, definition, inexact)
+def test_query_matches_its_definition(result_of, any_dir, query, definition, inexact):
+    assert_matches_definition(result_of(query), any_dir, definition, inexact)
 
 
 def test_crowded_periods_give_the_same_recent_speeds(spark, awkward_dir, configure):
@@ -48,10 +48,10 @@ def clipped_by_hand(speeds: list[float]) -> tuple:
         kept, passes = within, passes + 1
 
 
-def test_clipping_equals_removing_outliers_pass_by_pass(spark, any_dir):
+def test_clipping_equals_removing_outliers_pass_by_pass(result_of, any_dir):
     hours = run_sql(any_dir, "SELECT pickup_hour, list(avg_speed_mph) FROM ${cleaned_trips} GROUP BY ALL")
     speeds = dict(tuples(hours))
-    found = {hour: tuple(figures) for hour, *figures in tuples(queries.clipped_hourly_speed(spark, any_dir))}
+    found = {hour: tuple(figures) for hour, *figures in tuples(result_of(queries.clipped_hourly_speed))}
     assert found == {hour: pytest.approx(clipped_by_hand(values), rel=1e-12) for hour, values in speeds.items()}
 
 

@@ -38,7 +38,6 @@ def assert_holds(archive: TripArchive, raw_rows: list[dict], zones: list = ZONES
     assert bag(archive.hourly_speeds()) == bag(hourly_speeds(expected))
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(
     ("query", "definition"),
     [
@@ -47,9 +46,8 @@ def assert_holds(archive: TripArchive, raw_rows: list[dict], zones: list = ZONES
         (queries.replace_reissued_months, "reissue_changes"),
     ],
 )
-def test_query_matches_its_definition(spark, request, folder, query, definition):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_definition(query(spark, data_dir), data_dir, definition)
+def test_query_matches_its_definition(result_of, any_dir, query, definition):
+    assert_matches_definition(result_of(query), any_dir, definition)
 
 
 def test_refreshed_trips_equal_a_fresh_cleaning_with_the_new_lookup(spark, awkward_dir):

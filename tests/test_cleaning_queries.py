@@ -34,8 +34,8 @@ DEFINED = [
 
 
 @pytest.mark.parametrize(("query", "definition"), DEFINED)
-def test_query_matches_its_definition(spark, any_dir, query, definition):
-    assert_matches_definition(query(spark, any_dir), any_dir, definition)
+def test_query_matches_its_definition(result_of, any_dir, query, definition):
+    assert_matches_definition(result_of(query), any_dir, definition)
 
 
 def test_hours_come_in_ascending_order(spark, small_dir):

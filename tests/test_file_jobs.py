@@ -8,6 +8,7 @@ from tests.comparing import assert_matches_definition, bag, records, run_sql, tu
 from tests.rows import LEGACY_TYPES, cleaned_trip, frame, trip, write_parquet, write_zone_csv, zone_frame
 from tripsieve.dataset import Dataset
 from tripsieve.errors import InputError
+from tripsieve.operators.cleaning import clean
 from tripsieve.plans import queries
 from tripsieve.plans.clean_files import clean_trip_files
 from tripsieve.plans.publish import publish_by_date, read_published
@@ -70,6 +71,12 @@ def test_quarantine_and_cleaned_trips_are_written_and_replaced_together(spark, t
     assert records(spark.read.parquet(str(tmp_path / "trips"))) == [cleaned_trip()]
 
 
+def test_a_replay_wins_back_exactly_the_trips_of_newly_listed_zones(spark, awkward_dir):
+    with_new_lookup = clean(Dataset(spark, awkward_dir).raw_trips, zone_frame(spark, UPDATED_LOOKUP))
+    replayed = bag(queries.replay_quarantined_trips(spark, awkward_dir))
+    assert replayed and replayed == bag(with_new_lookup.where("pulocationid = 7"))
+
+
 def test_zone_files_are_read_by_header_and_unusable_ones_reported(spark, awkward_dir, caplog):
     with caplog.at_level(logging.WARNING):
         found = queries.read_zone_csv(spark, awkward_dir)

@@ -34,9 +34,9 @@ def assert_ranked_like_a_linear_solve(ranked, trips: list[dict], damping: float,
     assert [row[3] for row in found] == pytest.approx(list(scores), abs=tolerance)
 
 
-def test_flow_rank_is_the_walkers_long_run_share(spark, any_dir):
+def test_flow_rank_is_the_walkers_long_run_share(result_of, any_dir):
     trips = records(defined_rows(any_dir, "cleaned_trips"))
-    assert_ranked_like_a_linear_solve(queries.zone_flow_rank(spark, any_dir), trips, 0.85, 1e-11)
+    assert_ranked_like_a_linear_solve(result_of(queries.zone_flow_rank), trips, 0.85, 1e-11)
 
 
 @IN_MEMORY_AND_BY_JOINS
@@ -58,13 +58,13 @@ def floyd_warshall(legs: list[tuple]) -> list[tuple]:
     return [(ids[a], ids[b], seconds[a, b], counts[a, b]) for a, b in np.argwhere(seconds < np.inf) if a != b]
 
 
-def test_fastest_paths_chain_the_median_times_of_routes(spark, any_dir):
+def test_fastest_paths_chain_the_median_times_of_routes(result_of, any_dir):
     legs = run_sql(
         any_dir,
         """SELECT pulocationid, dolocationid, list_sort(list(duration_sec))[(count(*) + 1) // 2] FROM ${cleaned_trips}
            WHERE pulocationid <> dolocationid GROUP BY ALL HAVING count(*) >= 3""",
     )
-    assert sorted(tuples(queries.fastest_zone_paths(spark, any_dir))) == floyd_warshall(tuples(legs))
+    assert sorted(tuples(result_of(queries.fastest_zone_paths))) == floyd_warshall(tuples(legs))
 
 
 @IN_MEMORY_AND_BY_JOINS
@@ -101,9 +101,9 @@ def assert_locally_best_districts(result, trips: list[dict]) -> None:
     assert max(modularity(links, other) for other in (*moves, *merges)) <= quality + 0.001
 
 
-def test_no_move_or_merge_improves_the_districts(spark, any_dir):
+def test_no_move_or_merge_improves_the_districts(result_of, any_dir):
     trips = records(defined_rows(any_dir, "cleaned_trips"))
-    assert_locally_best_districts(queries.zone_communities(spark, any_dir), trips)
+    assert_locally_best_districts(result_of(queries.zone_communities), trips)
 
 
 def test_districts_do_not_depend_on_partitioning(spark, small_dir):

@@ -127,10 +127,10 @@ def test_no_trips_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
 
 
-def test_tariffs_are_the_least_squares_fit(spark, any_dir):
+def test_tariffs_are_the_least_squares_fit(result_of, any_dir):
     trips = run_sql(any_dir, "SELECT *, left(pickup_date, 7) AS month FROM ${cleaned_trips} WHERE fare_amount < 500")
     months = dict(list(trips.to_pandas().groupby("month")))
-    found = tuples(queries.fit_fare_model(spark, any_dir))
+    found = tuples(result_of(queries.fit_fare_model))
     assert sorted(row[:2] for row in found) == [(month, len(rows)) for month, rows in months.items()]
     for month, count, *fit in found:
         rows = months[month]
@@ -175,6 +175,16 @@ def test_the_forecast_is_no_worse_than_both_baselines(spark, medium_dir, tmp_pat
     assert list(stored(spark, tmp_path, "report")[0].values()) == pytest.approx(errors)
 
 
+def test_a_one_off_crowd_is_not_expected_again(spark, tmp_path):
+    mondays = [dt.datetime(2024, 1, 1, 8) + dt.timedelta(weeks=week) for week in range(10)]
+    commuters = [trip(monday, vendorid=number) for monday in mondays for number in range(30)]
+    crowd = [trip("2024-01-20 22:00", vendorid=number) for number in range(1000)]
+    forecast = forecast_week(timed(spark, commuters + crowd), dt.date(2024, 3, 11), 10, str(tmp_path))
+    by_hour = {f"{row.hour_start:%a %H}": row.forecast_trips for row in forecast.collect()}
+    assert by_hour["Mon 08"] == pytest.approx(30, rel=0.02)
+    assert by_hour["Sat 22"] < 1
+
+
 def test_clusters_are_settled_and_repeatable(spark, small_dir, tmp_path):
     trips = defined_rows(small_dir, "cleaned_trips").to_pandas()
     counts = pd.crosstab(trips["pulocationid"], trips["pickup_hour"])

@@ -26,12 +26,17 @@ DEFINED = [
 
 
 @pytest.mark.parametrize(("query", "definition"), DEFINED)
-def test_query_matches_its_definition(spark, any_dir, query, definition):
-    assert_matches_definition(query(spark, any_dir), any_dir, definition)
+def test_query_matches_its_definition(result_of, any_dir, query, definition):
+    assert_matches_definition(result_of(query), any_dir, definition)
 
 
-def test_column_profiles_match_their_definition(spark, any_dir):
-    assert_matches_definition(queries.profile_trip_columns(spark, any_dir), any_dir, "column_profiles", ["mean_value"])
+def test_column_profiles_match_their_definition(result_of, any_dir):
+    assert_matches_definition(result_of(queries.profile_trip_columns), any_dir, "column_profiles", ["mean_value"])
+
+
+def test_settled_revenue_matches_its_definition(result_of, any_dir):
+    amounts = ["charged_amount", "settled_amount"]
+    assert_matches_definition(result_of(queries.settled_daily_revenue), any_dir, "settled_revenue", amounts)
 
 
 def retried(pickup_micros: int, dropoff_micros: int, **changes) -> dict:

@@ -3,12 +3,14 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import Row
 
-from tests.comparing import assert_matches_definition, bag, defined_rows, run_sql, tuples
+from tests.comparing import assert_matches_definition, bag, records, run_sql, tuples
 from tests.rows import TABLE_TYPES, cleaned_trip, frame, write_parquet
+from tripsieve.dataset import Dataset
+from tripsieve.functions.hashing import portable_row_hash, row_hash
 from tripsieve.reconcile import queries
 from tripsieve.reconcile.differences import compare_trips
-from tripsieve.reconcile.fingerprints import fingerprint
 from tripsieve.reconcile.folders import reconcile_folders
 from tripsieve.schema import CLEANED_TYPES, HOURLY_TYPES
 
@@ -16,6 +18,7 @@ A, B, C = cleaned_trip(), cleaned_trip(fare_amount=0.0), cleaned_trip(vendorid=2
 HOURS = [(10, 2, 12.0), (11, 1, math.nan)]
 
 DEFINED = [
+    (queries.cleaned_trips_fingerprint, "portable_fingerprint"),
     (queries.compare_export_trips, "compared_trips"),
     (queries.compare_hourly_tables, "compared_hours"),
     (queries.diff_export_rows, "differing_rows"),
@@ -27,8 +30,8 @@ DEFINED = [
 
 
 @pytest.mark.parametrize(("query", "definition"), DEFINED)
-def test_query_matches_its_definition(spark, any_dir, query, definition):
-    assert_matches_definition(query(spark, any_dir), any_dir, definition)
+def test_query_matches_its_definition(result_of, any_dir, query, definition):
+    assert_matches_definition(result_of(query), any_dir, definition)
 
 
 def bags_by_export(data_dir: str, table: str) -> defaultdict[int, Counter]:
@@ -38,9 +41,9 @@ def bags_by_export(data_dir: str, table: str) -> defaultdict[int, Counter]:
     return exports
 
 
-def test_every_pair_of_outputs_gets_the_verdict_of_comparing_their_rows(spark, any_dir):
+def test_every_pair_of_outputs_gets_the_verdict_of_comparing_their_rows(result_of, any_dir):
     trips, hourly = bags_by_export(any_dir, "export_trips"), bags_by_export(any_dir, "export_hourly")
-    found = queries.reconcile_outputs(spark, any_dir).collect()
+    found = [Row(**row) for row in records(result_of(queries.reconcile_outputs))]
     assert sorted(row[:2] for row in found) == list(combinations(sorted({*trips, *hourly}), 2))
     for row in found:
         left, right = row[:2]
@@ -51,19 +54,21 @@ def test_every_pair_of_outputs_gets_the_verdict_of_comparing_their_rows(spark, a
         assert (row.left_hash == "0") == (row.left_rows == 0)
 
 
-def test_fingerprints_are_the_sum_of_the_row_hashes_and_tell_exports_apart(spark, any_dir):
+def test_fingerprints_are_the_sum_of_the_row_hashes_and_tell_exports_apart(result_of, any_dir):
     trips, sums = bags_by_export(any_dir, "export_trips"), Counter()
-    for export_id, row_hash in tuples(queries.export_row_hashes(spark, any_dir).select("export_id", "row_hash")):
+    for export_id, row_hash in tuples(result_of(queries.export_row_hashes).select(["export_id", "row_hash"])):
         sums[export_id] += int(row_hash, 16)
-    assert sorted(tuples(queries.export_fingerprints(spark, any_dir))) == [
+    assert sorted(tuples(result_of(queries.export_fingerprints))) == [
         (export_id, rows.total(), f"{sums[export_id] % 2**64:x}", min(other for other in trips if trips[other] == rows))
         for export_id, rows in sorted(trips.items())
     ]
 
 
-def test_trips_cleaned_by_another_engine_have_the_same_fingerprint(spark, any_dir):
-    cleaned_elsewhere = spark.createDataFrame(defined_rows(any_dir, "cleaned_trips"))
-    assert tuples(queries.cleaned_trips_fingerprint(spark, any_dir)) == tuples(fingerprint(cleaned_elsewhere))
+@pytest.mark.parametrize("hash_of", [row_hash, portable_row_hash])
+def test_rows_hash_alike_exactly_when_they_are_equal(spark, awkward_dir, hash_of):
+    rows = Dataset(spark, awkward_dir).table("export_trips").drop("export_id")
+    hashed = set(tuples(rows.withColumn("hash", hash_of(CLEANED_TYPES))))
+    assert len({row[:-1] for row in hashed}) == len({row[-1] for row in hashed}) == len(hashed)
 
 
 def test_more_exports_than_share_one_shuffle_are_all_compared(spark):
@@ -86,6 +91,7 @@ def write_output(folder, trips=(A, A, B), trip_types=CLEANED_TYPES, hours=HOURS,
     [
         ({"trips": [B | {"fare_amount": -0.0}, A, A], "hours": HOURS[::-1]}, "IDENTICAL"),
         ({"trip_types": {name.replace("v", "V"): kind for name, kind in reversed(CLEANED_TYPES.items())}}, "IDENTICAL"),
+        ({"trip_types": CLEANED_TYPES | {"vendorid": "int"}}, "IDENTICAL"),
         ({"trips": [C, C, B]}, "DIFFERENT"),
         ({"trips": [A, B]}, "DIFFERENT"),
         ({"trips": [A, A, B | {"pickup_zone": "Harbour "}]}, "DIFFERENT"),

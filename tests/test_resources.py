@@ -15,8 +15,8 @@ DEFINED = [
 
 
 @pytest.mark.parametrize(("query", "definition", "inexact"), DEFINED)
-def test_query_matches_its_definition(spark, any_dir, query, definition, inexact):
-    assert_matches_definition(query(spark, any_dir), any_dir, definition, inexact)
+def test_query_matches_its_definition(result_of, any_dir, query, definition, inexact):
+    assert_matches_definition(result_of(query), any_dir, definition, inexact)
 
 
 def test_every_line_is_either_a_sample_or_set_aside(spark, awkward_dir, tmp_path):

@@ -17,18 +17,18 @@ from tripsieve.sketches.screening import screen_deliveries
     ("query", "definition"),
     [(queries.approx_frequent_routes, "frequent_routes"), (queries.screen_resent_trips, "resent_trips")],
 )
-def test_query_matches_its_definition(spark, any_dir, query, definition):
-    assert_matches_definition(query(spark, any_dir), any_dir, definition)
+def test_query_matches_its_definition(result_of, any_dir, query, definition):
+    assert_matches_definition(result_of(query), any_dir, definition)
 
 
-def test_estimated_quantiles_are_within_two_percent_of_rank(spark, any_dir):
+def test_estimated_quantiles_are_within_two_percent_of_rank(result_of, any_dir):
     groups = run_sql(
         any_dir,
         """SELECT pulocationid, coalesce(left(pickup_date, 7), 'all'), list(avg_speed_mph) FROM ${cleaned_trips}
            GROUP BY pulocationid, ROLLUP (left(pickup_date, 7))""",
     )
     speeds = {(zone, month): np.array(values) for zone, month, values in tuples(groups)}
-    found = tuples(queries.approx_speed_quantiles(spark, any_dir))
+    found = tuples(result_of(queries.approx_speed_quantiles))
     assert sorted(row[:3] for row in found) == sorted((*group, len(values)) for group, values in speeds.items())
     for zone, month, count, *estimates in found:
         values = speeds[zone, month]
@@ -38,9 +38,9 @@ def test_estimated_quantiles_are_within_two_percent_of_rank(spark, any_dir):
             assert (values <= estimate).sum() >= (share - 0.02) * count - 1
 
 
-def test_distinct_counts_are_within_two_percent(spark, any_dir):
+def test_distinct_counts_are_within_two_percent(result_of, any_dir):
     rows = tuples(defined_rows(any_dir, "complete_trips"))
-    found = tuples(queries.approx_distinct_trips(spark, any_dir))
+    found = tuples(result_of(queries.approx_distinct_trips))
     assert {row[0]: row[1] for row in found} == Counter(row[0] for row in rows)
     for month, _, *estimates in found:
         own, so_far = {row[1:] for row in rows if row[0] == month}, {row[1:] for row in rows if row[0] <= month}
@@ -57,9 +57,9 @@ def test_screening_month_by_month_needs_only_the_record(spark, awkward_dir, tmp_
     assert bag(screen_deliveries(delivery, str(tmp_path))) == last
 
 
-def test_the_sample_has_room_for_every_hour_and_stands_for_it(spark, any_dir):
+def test_the_sample_has_room_for_every_hour_and_stands_for_it(result_of, any_dir):
     trips = defined_rows(any_dir, "cleaned_trips")
-    sample = queries.stratified_trip_sample(spark, any_dir).toArrow()
+    sample = result_of(queries.stratified_trip_sample)
     assert bag(sample.select(CLEANED_COLUMNS)) <= bag(trips)
     drawn_by_hour = sample.to_pandas().groupby("pickup_hour")
     for hour, speeds in trips.to_pandas().groupby("pickup_hour")["avg_speed_mph"]:

@@ -83,11 +83,9 @@ def folder(tmp_path) -> str:
     return str(tmp_path / "job")
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "definition"), DEFINED)
-def test_query_matches_its_definition(spark, request, tables, query, definition):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_definition(query(spark, data_dir), data_dir, definition)
+def test_query_matches_its_definition(result_of, any_dir, query, definition):
+    assert_matches_definition(result_of(query), any_dir, definition)
 
 
 def test_cleaned_trips_are_written_once_across_batches_and_restarts(run_with_a_stop, zones, folder, awkward_dir):

@@ -29,13 +29,13 @@ DEFINED = [
 
 
 @pytest.mark.parametrize(("query", "definition"), DEFINED)
-def test_query_matches_its_definition(spark, any_dir, query, definition):
-    assert_matches_definition(query(spark, any_dir), any_dir, definition)
+def test_query_matches_its_definition(result_of, any_dir, query, definition):
+    assert_matches_definition(result_of(query), any_dir, definition)
 
 
-def test_both_ways_of_cleaning_reconcile(spark, any_dir):
+def test_both_ways_of_cleaning_reconcile(result_of, any_dir):
     sizes = [defined_rows(any_dir, name).num_rows for name in ("cleaned_trips", "hourly_speeds")]
-    batches, standard = sorted(tuples(queries.clean_twice_and_reconcile(spark, any_dir)))
+    batches, standard = sorted(tuples(result_of(queries.clean_twice_and_reconcile)))
     assert standard == ("standard", *sizes, batches[3], "IDENTICAL")
     assert batches == ("batch_functions", *standard[1:])
 

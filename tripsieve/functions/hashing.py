@@ -1,16 +1,18 @@
 """Row hashes and the order-free fingerprint of a table."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from decimal import Decimal
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripsieve.functions.values import FLOATING_TYPES
 from tripsieve.schema import CORE_COLUMNS
 
 _HASH_BITS = 64
 _LIMB_BITS = 16
+_NARROW_INTEGERS = ("tinyint", "smallint", "int")
 
 
 @cache
@@ -19,16 +21,39 @@ def trip_hash() -> Column:
     return F.xxhash64(*CORE_COLUMNS)
 
 
-def row_hash(columns: Iterable[str]) -> Column:
-    """A 64-bit hash of the columns' values, taken in name order whatever their case.
+def _in_name_order(types: Mapping[str, str]) -> list[tuple[Column, str]]:
+    return [(F.col(f"`{name}`"), types[name]) for name in sorted(types, key=str.lower)]
+
+
+def row_hash(types: Mapping[str, str]) -> Column:
+    """A 64-bit hash of the values of the typed columns, taken in name order whatever their case.
 
     ``xxhash64`` passes over nulls, so a flag goes with every value: a null that moves to another
-    column changes the hash. It already treats all NaNs alike, and -0.0 as 0.0.
+    column changes the hash. All NaNs hash alike, -0.0 as 0.0, and an integer the same in any width.
     """
-    values = [F.col(f"`{name}`") for name in sorted(columns, key=str.lower)]
+    values = [value.cast("bigint") if kind in _NARROW_INTEGERS else value for value, kind in _in_name_order(types)]
     return F.xxhash64(*(part for value in values for part in (value.isNull(), value)))
 
 
+def portable_row_hash(types: Mapping[str, str]) -> Column:
+    """A slower :func:`row_hash` that any SQL engine can reproduce, to check a table that Spark cannot read.
+
+    It is the first 64 bits of the MD5 of a text with ``length:value`` for each value and ``-`` for each null.
+    Engines print doubles differently, so a double is given as its whole part and 62 binary places.
+    """
+    texts = [_binary_places(v) if kind in FLOATING_TYPES else v.cast("string") for v, kind in _in_name_order(types)]
+    fields = (F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts)
+    return F.conv(F.substring(F.md5(F.concat(*fields)), 1, 16), 16, -10).cast("bigint")
+
+
+def _binary_places(value: Column) -> Column:
+    """Every bit of a double from 2^-10 to 2^62 in size. Beyond that only its sign, or that it is NaN, counts."""
+    whole = value.cast("bigint")
+    exact = F.concat_ws("+", whole, ((value - whole) * float(2**62)).cast("bigint"))
+    beyond = F.when(F.isnan(value), "nan").when(value > 0, "inf").otherwise("-inf")
+    return F.when(F.abs(value) < float(2**62), exact).otherwise(beyond)
+
+
 def wrapping_sum(hashes: Column) -> Column:
     """Aggregate: the sum of 64-bit hashes modulo 2^64, as a signed number; 0 for no rows.
 

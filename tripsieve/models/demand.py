@@ -27,27 +27,23 @@ def forecast_week(timed_trips: DataFrame, first_day: dt.date, training_weeks: in
     ones are not fitted to noise. The subfolders ``forecast`` and ``report`` get the result and its errors.
     """
     first_hour = (first_day - dt.date(1970, 1, 1)).days * 24
-    hour = clock.period_number(F.col(PICKUP), SECONDS_PER_HOUR) - first_hour
-    trips = timed_trips.where(hour.between(-training_weeks * HOURS_PER_WEEK, HOURS_PER_WEEK - 1))
-    counts = trips.groupBy("pulocationid", F.pmod(hour, HOURS_PER_WEEK).alias("slot")).agg(
-        F.count_if(hour < 0).alias("past_trips"), F.count_if(hour >= 0).alias("actual_trips")
-    )
-    counts = materialize(counts, "demand")
+    counts = materialize(_weekly_counts(timed_trips, first_hour, training_weeks), "demand")
 
-    volumes = counts.groupBy("pulocationid").agg(F.sum("past_trips").alias("zone_trips")).where(F.col("zone_trips") > 0)
-    slots = volumes.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
-    grid = slots.join(counts, ["pulocationid", "slot"], "left").fillna(0, ["past_trips", "actual_trips"])
+    volumes = counts.groupBy("pulocationid").agg(*(F.sum(n).alias(f"zone_{n}") for n in ("past_trips", "usual_trips")))
+    every_slot = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)))
+    slots = volumes.where(F.col("zone_past_trips") > 0).withColumn("slot", every_slot)
+    grid = slots.join(counts, ["pulocationid", "slot"], "left").fillna(0)
 
-    same_slot = Window.partitionBy("slot")
-    city_share = (F.sum("past_trips").over(same_slot) + 1) / (F.sum("zone_trips").over(same_slot) + HOURS_PER_WEEK)
+    city = Window.partitionBy("slot")
+    city_share = (F.sum("usual_trips").over(city) + 1) / (F.sum("zone_usual_trips").over(city) + HOURS_PER_WEEK)
     expected = F.col("expected")
-    correction = (F.col("past_trips") + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS)
-    forecast = grid.withColumn("expected", F.col("zone_trips") * city_share).select(
+    correction = (F.col("usual_trips") + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS)
+    forecast = grid.withColumn("expected", F.col("zone_usual_trips") * city_share).select(
         "pulocationid",
         clock.from_epoch_seconds((F.col("slot").cast("bigint") + first_hour) * SECONDS_PER_HOUR).alias("hour_start"),
         "actual_trips",
         (expected * correction / training_weeks).alias("forecast_trips"),
-        (F.col("zone_trips") / (training_weeks * HOURS_PER_WEEK)).alias("zone_mean"),
+        (F.col("zone_past_trips") / (training_weeks * HOURS_PER_WEEK)).alias("zone_mean"),
         (F.col("past_trips") / training_weeks).alias("weekly_mean"),
     )
     stored = write_table(forecast, storage.join(folder, "forecast"))
@@ -56,3 +52,24 @@ def forecast_week(timed_trips: DataFrame, first_day: dt.date, training_weeks: in
     errors = (F.sum(F.pow(F.col(name) - F.col("actual_trips"), 2)).alias(f"{name}_sse") for name in contenders)
     report(stored.agg(*errors), folder, "zone demand")
     return stored.drop("zone_mean", "weekly_mean")
+
+
+def _weekly_counts(timed_trips: DataFrame, first_hour: int, training_weeks: int) -> DataFrame:
+    """For each zone and hour of the week (``slot``): its trips in the past weeks and in the forecast week.
+
+    In ``usual_trips`` the busiest week is held to a few times the others, so that a one-off crowd is not
+    expected again.
+    """
+    hour = F.col("hour")
+    trips = timed_trips.withColumn("hour", clock.period_number(F.col(PICKUP), SECONDS_PER_HOUR) - first_hour)
+    trips = trips.where(hour.between(-training_weeks * HOURS_PER_WEEK, HOURS_PER_WEEK - 1))
+    hours = trips.groupBy("pulocationid", "hour").count()
+
+    past = F.when(hour < 0, F.col("count")).otherwise(0)
+    other_weeks = F.sum(past) - F.max(past)
+    ordinary_peak = 5 + 4 * F.try_divide(other_weeks, F.lit(training_weeks - 1))
+    return hours.groupBy("pulocationid", F.pmod(hour, HOURS_PER_WEEK).alias("slot")).agg(
+        F.sum(past).alias("past_trips"),
+        (other_weeks + F.least(F.max(past), ordinary_peak)).alias("usual_trips"),
+        F.sum(F.col("count") - past).alias("actual_trips"),
+    )

@@ -60,7 +60,7 @@ def repeat_rows(counted: DataFrame, count: str, copies_per_piece: int = _COPIES_
     starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(copies_per_piece))
     pieces = counted.where(F.col(count) > 0).withColumn("piece_start", F.explode(starts))
     # A fixed number of tasks: the pieces are so small that Spark would otherwise merge them into one.
-    tasks = counted.sparkSession.sparkContext.defaultParallelism
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = F.least(F.col(count) - F.col("piece_start"), F.lit(copies_per_piece))
     spread = pieces.repartition(tasks, *columns, "piece_start")
     return spread.withColumn("copy_no", F.explode(F.sequence(F.lit(1), size))).select(*columns)

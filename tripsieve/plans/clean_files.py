@@ -1,6 +1,7 @@
 """The main job: monthly trip files and a zone CSV in, cleaned trips and hourly speeds out."""
 
 import logging
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,9 +45,10 @@ def clean_trip_files(
     spark: SparkSession, input_folder: str, zone_file: str, output_folder: str, limits: Limits = STANDARD_LIMITS
 ) -> CleaningRun:
     """Clean every ``*.parquet`` in the input folder. Inputs are checked before any output is replaced."""
+    started = time.monotonic()
     paths = list_trip_files(spark, input_folder)
     cleaned = clean(read_trip_files(spark, paths), read_zone_file(spark, zone_file), limits)
     hourly = write_output(cleaned, OutputFolder(output_folder))
     run = CleaningRun(len(paths), hourly.agg(F.sum("trip_count")).first()[0] or 0, hourly)
-    log.info("read %d files and wrote %d trips to %s", run.files_read, run.rows_written, output_folder)
+    log.info("read %d files and wrote %d trips in %.1f s", run.files_read, run.rows_written, time.monotonic() - started)
     return run

@@ -45,3 +45,11 @@ def clean_with_quarantine(
     ]
     quarantined, _ = run_together(raw_trips.sparkSession, writes)
     return quarantined
+
+
+def replay(quarantined: DataFrame, zones: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
+    """The cleaned trips that a newer lookup or looser limits win back from a quarantine.
+
+    Duplicates stay out, since their trip was either accepted or is in the quarantine under its own reason.
+    """
+    return clean(quarantined.where(F.col("reason") != "duplicate"), zones, limits)

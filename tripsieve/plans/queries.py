@@ -6,7 +6,7 @@ from tripsieve.dataset import Dataset
 from tripsieve.operators.conform import conform_all
 from tripsieve.operators.speed_totals import hourly_speeds
 from tripsieve.plans.publish import publish_by_date
-from tripsieve.plans.quarantine import clean_with_quarantine
+from tripsieve.plans.quarantine import clean_with_quarantine, replay
 from tripsieve.plans.zone_lookup import ZoneLookup, read_zone_updates
 from tripsieve.schema import DELIVERED_TYPES, ZONE_TYPES
 from tripsieve.sources.outputs import OutputFolder
@@ -54,3 +54,8 @@ def upsert_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup.start_from(data.zones)
     lookup.apply(data.table("zone_files"))
     return lookup.read()
+
+
+def replay_quarantined_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined rows that become cleaned trips once the zone updates are applied."""
+    return replay(quarantine_rejected_trips(spark, data_dir), upsert_zone_lookup(spark, data_dir))

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripsieve.functions import clock
+from tripsieve.functions.values import is_finite
 from tripsieve.operators.cleaning import distinct_trips
 from tripsieve.operators.joins import keep_matching
 from tripsieve.operators.repeats import tally_copies
-from tripsieve.operators.rules import drop_incomplete
+from tripsieve.operators.rules import drop_incomplete, keep_sound
+from tripsieve.operators.zones import join_both_ends
 from tripsieve.schema import CORE_COLUMNS, PICKUP
 
 _AMOUNTS = ("fare_amount", "total_amount")
@@ -57,6 +59,26 @@ def reversals(raw_trips: DataFrame) -> DataFrame:
     return matched.withColumn("cancelled_count", F.least("charge_count", "reversal_count"))
 
 
+def settled_revenue(raw_trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """For each pickup date, what its accepted trips were charged and how much of that reversals cancelled.
+
+    Each trip counts once however often its zones are listed, and an infinite amount adds 0.
+    """
+    charged = distinct_trips(keep_sound(raw_trips)).withColumn("charges", F.lit(1))
+    reversed_charges = reversals(raw_trips).drop("charge_count", "reversal_count")
+    cancelled = keep_sound(reversed_charges.where(F.col("cancelled_count") > 0), required=dict(reversed_charges.dtypes))
+    accepted = join_both_ends(charged.unionByName(cancelled, allowMissingColumns=True), zones, (), "left_semi")
+
+    amount = F.when(is_finite(F.col("total_amount")), F.col("total_amount")).otherwise(0.0)
+    rows = accepted.fillna(0, ["charges", "cancelled_count"])
+    return rows.groupBy(clock.date_text(F.col(PICKUP)).alias("pickup_date")).agg(
+        F.sum("charges").alias("trip_count"),
+        F.sum("cancelled_count").alias("cancelled_count"),
+        F.sum(amount * F.col("charges")).alias("charged_amount"),
+        F.sum(amount * (F.col("charges") - F.col("cancelled_count"))).alias("settled_amount"),
+    )
+
+
 def feed_gaps(raw_trips: DataFrame, longer_than_sec: int = 2 * clock.SECONDS_PER_HOUR) -> DataFrame:
     """The silences between a vendor's consecutive pickups that exceed the given length.
 

@@ -55,6 +55,12 @@ def reversed_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.reversals(Dataset(spark, data_dir).raw_trips)
 
 
+def settled_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's takings before and after the reversals that cleaning does not take into account."""
+    data = Dataset(spark, data_dir)
+    return deliveries.settled_revenue(data.raw_trips, data.zones)
+
+
 def vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of over two hours in which a vendor reported no pickup, which point to lost data."""
     return deliveries.feed_gaps(Dataset(spark, data_dir).raw_trips)

@@ -69,7 +69,7 @@ def compare_trips(export_trips: DataFrame) -> DataFrame:
 
 def compare_dates(export_trips: DataFrame) -> DataFrame:
     """A verdict for each export and pickup date. Only the dates' fingerprints are shuffled."""
-    dates = fingerprint(export_trips, ["export_id", "pickup_date"], CLEANED_COLUMNS)
+    dates = fingerprint(export_trips.select("export_id", *CLEANED_COLUMNS), ["export_id", "pickup_date"])
     keys = ["pickup_date", *FINGERPRINT_TYPES]
     counted = _against_baseline(dates, _export_ids(export_trips), keys, F.col("row_count"))
     return counted.groupBy("export_id", "pickup_date").agg(*_row_totals(), verdict(F.bool_and(_agrees())))

@@ -1,12 +1,12 @@
 """Order-free fingerprints: one scan and no shuffle of the rows, whatever the size of the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripsieve.functions.hashing import hex_text, row_hash, wrapping_sum
-from tripsieve.schema import CLEANED_COLUMNS
+from tripsieve.schema import EXPORT_TRIP_TYPES
 
 IDENTICAL, DIFFERENT = "IDENTICAL", "DIFFERENT"
 FINGERPRINT_TYPES = {"row_count": "bigint", "fingerprint": "string"}
@@ -17,10 +17,12 @@ def verdict(is_same: Column) -> Column:
     return F.when(is_same, IDENTICAL).otherwise(DIFFERENT).alias("verdict")
 
 
-def fingerprint(table: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
-    """``row_count`` and ``fingerprint`` of the table, or of each key's rows, over the given or all other columns."""
-    hashed = [name for name in table.columns if name not in keys] if columns is None else columns
-    hashes = table.select(*keys, row_hash(hashed).alias("row_hash"))
+def fingerprint(
+    table: DataFrame, keys: Sequence[str] = (), hash_of: Callable[[Mapping[str, str]], Column] = row_hash
+) -> DataFrame:
+    """``row_count`` and ``fingerprint`` of the table, or of each key's rows over all other columns."""
+    hashed = {name: kind for name, kind in table.dtypes if name not in keys}
+    hashes = table.select(*keys, hash_of(hashed).alias("row_hash"))
     return hashes.groupBy(*keys).agg(
         F.count("*").alias("row_count"), hex_text(wrapping_sum(F.col("row_hash"))).alias("fingerprint")
     )
@@ -28,7 +30,7 @@ def fingerprint(table: DataFrame, keys: Sequence[str] = (), columns: Sequence[st
 
 def fingerprint_exports(export_trips: DataFrame) -> DataFrame:
     """The fingerprint of each export's trips. Works on a stream as well."""
-    return fingerprint(export_trips, ["export_id"], CLEANED_COLUMNS)
+    return fingerprint(export_trips.select(*EXPORT_TRIP_TYPES), ["export_id"])
 
 
 def with_same_as(fingerprints: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripsieve.dataset import Dataset
-from tripsieve.functions.hashing import hex_text, row_hash
+from tripsieve.functions.hashing import hex_text, portable_row_hash, row_hash
 from tripsieve.reconcile import audits, differences
 from tripsieve.reconcile.fingerprints import fingerprint, fingerprint_exports, with_same_as
 from tripsieve.reconcile.pairs import reconcile_exports
-from tripsieve.schema import CLEANED_COLUMNS
+from tripsieve.schema import CLEANED_TYPES
 
 
 def reconcile_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,12 +23,12 @@ def export_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_row_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered trip with the 64-bit hash that it adds to its output's fingerprint."""
-    return Dataset(spark, data_dir).table("export_trips").withColumn("row_hash", hex_text(row_hash(CLEANED_COLUMNS)))
+    return Dataset(spark, data_dir).table("export_trips").withColumn("row_hash", hex_text(row_hash(CLEANED_TYPES)))
 
 
 def cleaned_trips_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row count and fingerprint that any correct cleaning of the folder's trips must have."""
-    return fingerprint(Dataset(spark, data_dir).cleaned_trips)
+    """The row count of the cleaned trips, and a fingerprint that another engine can check its own against."""
+    return fingerprint(Dataset(spark, data_dir).cleaned_trips, hash_of=portable_row_hash)
 
 
 def compare_export_trips(spark: SparkSession, data_dir: str) -> DataFrame:
