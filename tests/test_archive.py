@@ -70,6 +70,27 @@ def test_a_load_resumes_after_a_stop_and_ignores_known_deliveries(spark, open_ar
     assert_holds(open_archive(), FIRST + SECOND)
 
 
+def test_the_rows_of_a_stopped_load_are_not_published_by_a_later_change(spark, open_archive, stop_once):
+    stop_once("archive")
+    with pytest.raises(InterruptedError):
+        open_archive().load({"first": frame(spark, FIRST)})
+    open_archive().use_zones(zone_frame(spark, ZONES[:2]))
+    assert open_archive().trips().isEmpty()
+
+
+def test_a_writer_that_has_fallen_behind_is_refused(spark, open_archive):
+    behind = open_archive()
+    open_archive().load({"first": frame(spark, FIRST)})
+    with pytest.raises(RuntimeError, match="has changed"):
+        behind.load({"second": frame(spark, SECOND)})
+    assert open_archive().trips().count() == 1
+
+
+def test_rows_without_a_file_month_are_refused(spark, open_archive):
+    with pytest.raises(InputError, match="file_month"):
+        open_archive().load({"undated": frame(spark, [JANUARY_TRIP, trip(file_month=None)])})
+
+
 def test_nothing_is_loaded_if_one_delivery_lacks_a_column(spark, open_archive):
     with pytest.raises(InputError, match="second lacks .*vendorid"):
         open_archive().load({"first": frame(spark, FIRST), "second": frame(spark, SECOND).drop("vendorid")})

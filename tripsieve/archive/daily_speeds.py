@@ -28,7 +28,7 @@ class DailyHourSpeeds:
         """Apply the deliveries that are not applied yet, earliest first."""
         self._merge_registered(zones)
         applied = self._deliveries()
-        for month, sizes in delivery_sizes(raw_trips.where(~F.col("file_month").isin(applied))).items():
+        for month, sizes in delivery_sizes(raw_trips, skip=applied).items():
             applied.append(month)
             rows = keep_sound(raw_trips.where(F.col("file_month") == month))
             self._register.admit(rows, len(applied) - 1, sizes, deliveries=[str(month) for month in applied])

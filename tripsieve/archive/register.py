@@ -21,6 +21,7 @@ class TripRegister(Shelves):
         Offering a version again returns the same trips and changes nothing.
         """
         if version >= self.upcoming:
+            self.begin()
             sizes = shelf_sizes(rows) if sizes is None else sizes
             unseen = self.look_up(rows, sizes).where(~F.col("is_stored"))
             self.write(version, gather_stragglers(unseen, sizes))

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripsieve.errors import InputError
 from tripsieve.functions.hashing import trip_hash
 from tripsieve.schema import CORE_COLUMNS, PICKUP, ddl
 from tripsieve.sources import storage
@@ -44,11 +45,15 @@ def shelf_sizes(rows: DataFrame) -> ShelfSizes:
     return dict(rows.groupBy(shelf()).count().collect())
 
 
-def delivery_sizes(raw_trips: DataFrame) -> dict[dt.date, ShelfSizes]:
-    """:func:`shelf_sizes` of each ``file_month``, earliest first."""
+def delivery_sizes(raw_trips: DataFrame, skip: Collection[dt.date] = ()) -> dict[dt.date, ShelfSizes]:
+    """:func:`shelf_sizes` of each ``file_month`` other than those to skip, earliest first."""
+    month = F.col("file_month")
+    counts = raw_trips.where(month.isNull() | ~month.isin(list(skip))).groupBy(month, shelf()).count()
     sizes = defaultdict(dict)
-    for file_month, number, rows in raw_trips.groupBy("file_month", shelf()).count().collect():
+    for file_month, number, rows in counts.collect():
         sizes[file_month][number] = rows
+    if None in sizes:
+        raise InputError(f"{sum(sizes[None].values())} rows have no file_month")
     return dict(sorted(sizes.items()))
 
 
@@ -76,6 +81,7 @@ class Shelves:
         latest = self.versions.latest()
         self.upcoming = 0 if latest is None else latest + 1
         self.facts = {"folders": []} if latest is None else self.versions.facts(latest)
+        self._drafted_folders = []
 
     def read(self, shelves: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or those of the given shelves."""
@@ -124,17 +130,25 @@ class Shelves:
         if len(shared) > len(sifted):
             yield self.read(shared[len(sifted) :])
 
+    def begin(self) -> int:
+        """Start a change and return the number of its version."""
+        if self.versions.upcoming() != self.upcoming:
+            raise RuntimeError(f"{self.versions.root} has changed since it was opened")
+        self._drafted_folders = []
+        return self.upcoming
+
     def write(self, version: int, rows: DataFrame) -> DataFrame:
-        """Write the rows of a version that is not committed yet, and return them as written."""
+        """Write the rows of the change, and return them as written."""
+        path = self.versions.path(version, "trips")
         writer = rows.selectExpr(*self.types).withColumn("shelf", shelf()).write.partitionBy("shelf")
-        writer.option("partitionOverwriteMode", "static").parquet(self.versions.path(version, "trips"), "overwrite")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        written = storage.find(self.spark, path, "shelf=*")
+        self._drafted_folders = [[int(folder.rpartition("=")[2]), version] for folder in written]
         return self.written_by(version)
 
     def commit(self, version: int, replaced: Collection[int] = (), **facts: Any) -> None:
-        """Publish a version. The ``replaced`` shelves lose their earlier rows; other facts carry over."""
-        written = storage.find(self.spark, self.versions.path(version, "trips"), "shelf=*")
-        folders = [folder for folder in self.facts["folders"] if folder[0] not in replaced]
-        folders += [[int(path.rpartition("=")[2]), version] for path in written]
-        facts = self.facts | facts | {"folders": folders}
+        """Publish the change. The ``replaced`` shelves lose their earlier rows; other facts carry over."""
+        kept_folders = [folder for folder in self.facts["folders"] if folder[0] not in replaced]
+        facts = self.facts | facts | {"folders": kept_folders + self._drafted_folders}
         self.versions.commit(version, facts)
         self.facts, self.upcoming = facts, version + 1

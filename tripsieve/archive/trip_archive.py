@@ -7,6 +7,7 @@ zones are listed. Those few extra rows are why no correction has to read the raw
 
 import datetime as dt
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from functools import cache, partial
 
@@ -21,7 +22,7 @@ from tripsieve.operators.cleaning import with_measures
 from tripsieve.operators.conform import conform_all
 from tripsieve.operators.repeats import tally_copies
 from tripsieve.operators.rules import keep_sound
-from tripsieve.operators.speed_totals import TOTAL_TYPES, add_totals, hourly_from_totals
+from tripsieve.operators.speed_totals import add_totals, hourly_from_totals
 from tripsieve.operators.zones import join_both_ends, number_listings
 from tripsieve.reconcile.folders import tables_equal
 from tripsieve.schema import (
@@ -42,14 +43,14 @@ log = logging.getLogger(__name__)
 _ROW_TYPES = DELIVERED_TYPES | DERIVED_TYPES | {"is_first": "boolean", "is_primary": "boolean"}
 
 # The small tables that are stored beside the trips.
-_TABLE_TYPES = {
-    "zones": ZONE_TYPES | {"listing_no": "int"},
-    "totals": {"shelf": "int", "file_month": "date", "pickup_hour": "bigint"}
-    | TOTAL_TYPES
-    | {"known_count": "bigint", "row_count": "bigint"},
-    "avg_speed_per_hour": HOURLY_TYPES,
-    "load_record": {"file_month": "date"}
-    | dict.fromkeys(["rows_read", "rows_added", "rows_known", "rows_stored"], "bigint"),
+_TABLE_SCHEMAS = {
+    "zones": f"{ddl(ZONE_TYPES)}, listing_no int",
+    "totals": (
+        "shelf int, file_month date, pickup_hour bigint, "
+        "trip_count bigint, speed_units bigint, known_count bigint, row_count bigint"
+    ),
+    "avg_speed_per_hour": ddl(HOURLY_TYPES),
+    "load_record": "file_month date, rows_read bigint, rows_added bigint, rows_known bigint, rows_stored bigint",
 }
 
 
@@ -85,10 +86,9 @@ class TripArchive:
     def use_zones(self, zones: DataFrame) -> None:
         """Set the lookup. If it has changed, rename, recover and drop stored trips to match, without a shuffle."""
         zones = zones.select(*ZONE_TYPES)
-        occupied = self._shelves.occupied()
-        if occupied and tables_equal(zones, self._zones().select(*ZONE_TYPES)):
+        if self._shelves.upcoming > 0 and tables_equal(zones, self._zones().select(*ZONE_TYPES)):
             return
-        version = self._shelves.upcoming
+        version, occupied = self._shelves.begin(), self._shelves.occupied()
         stored_zones = write_table(number_listings(zones), self._shelves.versions.path(version, "zones"))
         written = ["zones"]
         if occupied:
@@ -103,7 +103,7 @@ class TripArchive:
         the core columns before anything is written.
         """
         raw_trips = conform_all(inputs, DELIVERED_TYPES)
-        pending = delivery_sizes(raw_trips.where(~F.col("file_month").isin(self.deliveries())))
+        pending = delivery_sizes(raw_trips, skip=self.deliveries())
         sound_rows = keep_sound(raw_trips)
         for month, sizes in pending.items():
             self._load_delivery(month, sound_rows.where(F.col("file_month") == month), sizes)
@@ -123,7 +123,7 @@ class TripArchive:
             others = before.where(F.col("is_primary") & ~is_replaced).select(*DELIVERED_TYPES)
             sightings = tally_copies(others.unionByName(keep_sound(raw_trips))).all()
             sightings = sightings.withColumn("is_first", F.col("file_month") == F.col("first_month"))
-            version = self._shelves.upcoming
+            version = self._shelves.begin()
             written = self._write_rows(version, _described(gather_stragglers(sightings, sizes), self._zones()), sizes)
             self._commit(version, written, sizes, deliveries)
         return Replacement(before, self._shelves.read(sizes), list(deliveries))
@@ -134,21 +134,19 @@ class TripArchive:
         def load_record(totals: DataFrame) -> DataFrame:
             return self.load_record().unionByName(_load_entry(totals, month, sum(sizes.values()))).coalesce(1)
 
-        version = self._shelves.upcoming
+        version = self._shelves.begin()
         described = _described(gather_stragglers(sightings, sizes), self._zones())
         self._commit(version, self._write_rows(version, described, (), load_record=load_record), (), [month])
 
     def _sizes_of_affected_shelves(self, deliveries: Mapping[dt.date, ShelfSizes]) -> ShelfSizes:
         """The rows to be written to each shelf on which the old or the new files have trips."""
-        sizes = {}
-        for delivery in deliveries.values():
-            sizes |= {number: sizes.get(number, 0) + rows for number, rows in delivery.items()}
+        sizes = sum(map(Counter, deliveries.values()), Counter())
         is_replaced = F.col("file_month").isin(list(deliveries))
         staying = F.sum(F.when(is_replaced, 0).otherwise(F.col("row_count")))
         stored = self._table("totals").groupBy("shelf").agg(staying, F.bool_or(is_replaced))
         for number, rows, loses_rows in stored.collect():
             if loses_rows or number in sizes:
-                sizes[number] = sizes.get(number, 0) + rows
+                sizes[number] += rows
         return sizes
 
     def _write_rows(
@@ -174,7 +172,7 @@ class TripArchive:
     def _table(self, name: str) -> DataFrame:
         version = self._shelves.facts.get("tables", {}).get(name)
         folders = [] if version is None else [self._shelves.versions.path(version, name)]
-        return read_folders(self.spark, folders, ddl(_TABLE_TYPES[name]))
+        return read_folders(self.spark, folders, _TABLE_SCHEMAS[name])
 
     def _zones(self) -> DataFrame:
         if self._shelves.upcoming == 0:
