@@ -7,7 +7,6 @@ delivery therefore touches only the shelves that it has trips for, however long
 import datetime as dt
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
-from functools import cache
 from itertools import accumulate
 from typing import Any
 
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripsieve.errors import InputError
 from tripsieve.functions.hashing import trip_hash
+from tripsieve.functions.reuse import built_once
 from tripsieve.schema import CORE_COLUMNS, PICKUP, ddl
 from tripsieve.sources import storage
 from tripsieve.sources.parquet import read_folders
@@ -33,7 +33,7 @@ GATHER_FROM_ROWS = 50_000_000
 ShelfSizes = Mapping[int, int]
 
 
-@cache
+@built_once
 def shelf() -> Column:
     """The shelf of a trip: the year and month of its pickup as one number, such as 202401."""
     day = F.col(PICKUP).cast("date")

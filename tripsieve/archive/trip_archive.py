@@ -9,7 +9,7 @@ import datetime as dt
 import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tripsieve.archive.shelves import Shelves, ShelfSizes, delivery_sizes, gather_stragglers, shelf
 from tripsieve.concurrency import run_together
 from tripsieve.errors import InputError
+from tripsieve.functions.reuse import built_once
 from tripsieve.functions.rounding import to_units
 from tripsieve.operators.cleaning import with_measures
 from tripsieve.operators.conform import conform_all
@@ -207,12 +208,12 @@ class Replacement:
         return changes.join(counts, "pickup_date").select(columns)
 
 
-@cache
+@built_once
 def _is_listed() -> Column:
     return F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull()
 
 
-@cache
+@built_once
 def _is_cleaned() -> Column:
     return F.col("is_first") & _is_listed()
 
@@ -225,7 +226,7 @@ def _described(sightings: DataFrame, zones: DataFrame) -> DataFrame:
     return with_measures(named).withColumn("is_primary", is_primary)
 
 
-@cache
+@built_once
 def _total_columns() -> tuple[Column, ...]:
     return (
         F.count_if(_is_cleaned()).alias("trip_count"),

@@ -5,11 +5,11 @@ move such a value into the session's time zone, which shifts the hour that a clo
 The expressions here never do, so they give the same answer on any cluster.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripsieve.functions.reuse import built_once
+
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 MICROS_PER_SECOND = 1_000_000
@@ -17,12 +17,12 @@ MICROS_PER_SECOND = 1_000_000
 SUNDAY, SATURDAY = 1, 7
 
 
-@cache
+@built_once
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
-@cache
+@built_once
 def seconds(count: int) -> Column:
     """An interval of ``count`` seconds."""
     return F.expr(f"INTERVAL '{count:d}' SECOND")

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 from decimal import Decimal
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripsieve.functions.reuse import built_once
 from tripsieve.functions.values import FLOATING_TYPES
 from tripsieve.schema import CORE_COLUMNS
 
@@ -15,7 +15,7 @@ _LIMB_BITS = 16
 _NARROW_INTEGERS = ("tinyint", "smallint", "int")
 
 
-@cache
+@built_once
 def trip_hash() -> Column:
     """A 64-bit hash of the core values of a complete trip."""
     return F.xxhash64(*CORE_COLUMNS)

@@ -1,0 +1,72 @@
+"""Raise the modularity of a zone graph of any size, with links and members kept as tables."""
+
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tripsieve.sources.scratch import materialize
+
+# A zone moves only for at least this gain in modularity, which bounds the number of passes.
+_MIN_GAIN_OF_MOVE = 1e-4
+
+
+def group_by_joins(links: DataFrame) -> DataFrame:
+    """Climb from the boroughs and return the members. Each pass moves zones or, failing that, merges groups."""
+    all_ends = links.agg(F.sum("trips")).first()[0]
+    borough = F.concat(F.lit("borough "), F.min("borough")).alias("group")
+    members = links.groupBy("node").agg(F.sum("trips").alias("ends"), borough)
+
+    for number in count():
+        members = materialize(members, "districts")
+        new_group = F.concat_ws(" ", F.lit(f"new {number}"), "node")
+        moves = _independent(_options(links, members, all_ends, new_group).where(F.col("gain") > _MIN_GAIN_OF_MOVE))
+        if not moves.isEmpty():
+            members = _moved(members, "node", moves)
+            continue
+
+        groups = members.groupBy("group").agg(F.sum("ends").alias("ends")).withColumn("node", F.col("group"))
+        between = between_groups(links, members).where(F.col("node") != F.col("other"))
+        merges = _independent(_options(between, groups, all_ends, new_group).where(F.col("gain") > 0))
+        if merges.isEmpty():
+            return members
+        members = _moved(members, "group", merges)
+
+
+def between_groups(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The links with the groups of their two ends in place of the zones."""
+    groups = members.select("node", "group")
+    named = links.join(groups.toDF("node", "own_group"), "node").join(groups.toDF("other", "other_group"), "other")
+    return named.select(F.col("own_group").alias("node"), F.col("other_group").alias("other"), "trips")
+
+
+def _options(links: DataFrame, members: DataFrame, all_ends: int, new_group: Column) -> DataFrame:
+    """The ``gain`` of moving each node to a ``target``: the group of any neighbour, or a new one."""
+    neighbours = links.join(members.select("node", "group").toDF("other", "target"), "other")
+    pulls = neighbours.groupBy("node", "target").agg(F.sum("trips").alias("pull"))
+    sizes = members.groupBy("group").agg(F.sum("ends").alias("own_ends"))
+    options = (
+        pulls.union(members.select("node", new_group, F.lit(0)))
+        .join(members, "node")
+        .where(F.col("target") != F.col("group"))
+        .join(pulls.toDF("node", "group", "own_pull"), ["node", "group"], "left")
+        .join(sizes, "group")
+        .join(sizes.toDF("target", "target_ends"), "target", "left")
+        .fillna(0, ["own_pull", "target_ends"])
+    )
+    crowding = F.col("ends") / all_ends * (F.col("target_ends") - F.col("own_ends") + F.col("ends"))
+    return options.withColumn("gain", (F.col("pull") - F.col("own_pull") - crowding) * 2 / all_ends)
+
+
+def _independent(options: DataFrame) -> DataFrame:
+    """The options that are the best for both groups they touch. No two share a group, so their gains add up."""
+    move = F.struct("gain", "node", "target").alias("move")
+    bids = options.select(F.explode(F.array("group", "target")).alias("touched"), move)
+    favourites = bids.groupBy("touched").agg(F.max("move").alias("move"))
+    agreed = favourites.groupBy("move.node", "move.target").count().where(F.col("count") == 2)
+    return materialize(agreed.drop("count"), "moves")
+
+
+def _moved(members: DataFrame, mover: str, moves: DataFrame) -> DataFrame:
+    moved = members.join(moves.toDF(mover, "target"), mover, "left")
+    return moved.select("node", "ends", F.coalesce("target", "group").alias("group"))

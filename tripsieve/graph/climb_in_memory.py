@@ -1,0 +1,74 @@
+"""Raise the modularity of a zone graph whose size has been checked. All gains are whole numbers."""
+
+from collections import Counter, defaultdict
+from collections.abc import Hashable, Iterator
+from itertools import count
+
+import pyarrow as pa
+
+_MEMBER_SCHEMA = pa.schema({"node": pa.int64(), "ends": pa.int64(), "group": pa.string()})
+
+# The trips from each node to each of its neighbours, and the group of each node.
+_Graph = dict[Hashable, Counter]
+_Groups = dict[Hashable, Hashable]
+
+
+def group_in_memory(links: pa.Table) -> pa.Table:
+    """Climb once from the boroughs and once from single zones, and return the members of the better result."""
+    graph, boroughs = defaultdict(Counter), {}
+    for link in links.sort_by([(name, "ascending") for name in ("node", "borough", "other")]).to_pylist():
+        graph[link["node"]][link["other"]] += link["trips"]
+        boroughs.setdefault(link["node"], link["borough"])
+
+    results = (_climb(graph, start) for start in (boroughs, {node: node for node in graph}))
+    best = max(results, key=lambda groups: _scaled_modularity(_contracted(graph, groups)))
+    members = [{"node": node, "ends": graph[node].total(), "group": repr(group)} for node, group in best.items()]
+    return pa.Table.from_pylist(members, _MEMBER_SCHEMA)
+
+
+def _climb(graph: _Graph, groups: _Groups) -> _Groups:
+    new_groups = (("new", number) for number in count())
+    while True:
+        groups = _move_nodes(graph, groups, new_groups)
+        coarse = _contracted(graph, groups)
+        merged = _move_nodes(coarse, {group: group for group in coarse}, new_groups)
+        if len(set(merged.values())) == len(coarse):
+            return groups
+        groups = {node: merged[group] for node, group in groups.items()}
+
+
+def _contracted(graph: _Graph, groups: _Groups) -> _Graph:
+    coarse = defaultdict(Counter)
+    for node, row in graph.items():
+        for other, trips in row.items():
+            coarse[groups[node]][groups[other]] += trips
+    return coarse
+
+
+def _scaled_modularity(coarse: _Graph) -> int:
+    all_ends = sum(row.total() for row in coarse.values())
+    return sum(row[group] * all_ends - row.total() ** 2 for group, row in coarse.items())
+
+
+def _move_nodes(graph: _Graph, groups: _Groups, new_groups: Iterator[Hashable]) -> _Groups:
+    """Move one node after another to its best group, or to a new one, until none wants to move."""
+    groups, group_ends = dict(groups), Counter()
+    for node, row in graph.items():
+        group_ends[groups[node]] += row.total()
+    all_ends = group_ends.total()
+
+    settled = False
+    while not settled:
+        settled = True
+        for node, row in graph.items():
+            ends, home = row.total(), groups[node]
+            group_ends[home] -= ends
+            # The home group comes first, so that it wins a tie.
+            pull = Counter({home: 0, next(new_groups): 0})
+            for other, trips in row.items():
+                pull[groups[other]] += trips if other != node else 0
+            gains = {group: trips * all_ends - ends * group_ends[group] for group, trips in pull.items()}
+            groups[node] = max(gains, key=gains.get)
+            group_ends[groups[node]] += ends
+            settled &= groups[node] == home
+    return groups

@@ -2,56 +2,46 @@
 
 The grouping raises modularity in the manner of the Louvain method (Blondel et al., "Fast unfolding of
 communities in large networks", 2008): zones move while that gains, then groups merge, until neither helps.
-"""
 
-from collections import Counter, defaultdict
-from collections.abc import Hashable
-from itertools import count
+*Links* are rows of ``node``, ``other`` and ``trips``, with every route seen from both of its ends.
+*Members* are rows of a ``node``, its number of trip ``ends`` and its ``group``.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripsieve.graph.climb_by_joins import between_groups, group_by_joins
+from tripsieve.graph.climb_in_memory import group_in_memory
 from tripsieve.operators.joins import MAX_COLLECTED_ROWS, collect_if_small
 from tripsieve.operators.reshape import rows_of
 from tripsieve.schema import ROUTE
 from tripsieve.sources.scratch import materialize
 
-# On a graph too large for memory, a zone moves only for at least this gain in modularity.
-_MIN_GAIN_OF_MOVE = 1e-4
-
-_Graph = dict[Hashable, Counter]
-_Groups = dict[Hashable, Hashable]
-
 
 def districts(trips: DataFrame, max_routes_in_memory: int = MAX_COLLECTED_ROWS) -> DataFrame:
     """Each zone's ``trip_ends`` and ``district``, named by its smallest zone, and the grouping's ``modularity``."""
-    links = materialize(_links(trips), "links")
-    zones = links.groupBy("node").agg(F.sum("trips").alias("ends"), F.min("borough").alias("group"))
+    links = materialize(_links_with_boroughs(trips), "links")
     small = collect_if_small(links, max_routes_in_memory)
-    if small is None:
-        members = _group_by_joins(links.drop("borough"), zones)
-    else:
-        members = trips.sparkSession.createDataFrame(_group_in_memory(small))
+    members = group_by_joins(links) if small is None else trips.sparkSession.createDataFrame(group_in_memory(small))
     return _with_modularity(links, members)
 
 
-def _links(trips: DataFrame) -> DataFrame:
-    """Each route between two zones, seen from either end, with that end's smallest borough name."""
+def _links_with_boroughs(trips: DataFrame) -> DataFrame:
     between_zones = trips.where(F.col("pulocationid") != F.col("dolocationid"))
-    routes = between_zones.groupBy(*ROUTE, "pickup_borough", "dropoff_borough")
+    routes = between_zones.groupBy(*ROUTE, "pickup_borough", "dropoff_borough").agg(F.count("*").alias("trips"))
     ends = rows_of(
-        {"node": F.col(node), "other": F.col(other), "borough": F.col(borough)}
-        for (node, other), borough in [(ROUTE, "pickup_borough"), (ROUTE[::-1], "dropoff_borough")]
+        [
+            {"node": F.col("pulocationid"), "other": F.col("dolocationid"), "borough": F.col("pickup_borough")},
+            {"node": F.col("dolocationid"), "other": F.col("pulocationid"), "borough": F.col("dropoff_borough")},
+        ]
     )
-    return routes.agg(F.count("*").alias("trips")).select(ends, "trips")
+    return routes.select(ends, "trips")
 
 
 def _with_modularity(links: DataFrame, members: DataFrame) -> DataFrame:
     groups = members.groupBy("group").agg(F.min("node").alias("district"), F.sum("ends").alias("group_ends"))
-    between = _between_groups(links, members)
     inside = F.when(F.col("node") == F.col("other"), F.col("trips")).otherwise(0)
-    inside_share = between.agg(F.sum(inside) / F.sum("trips"))
+    inside_share = between_groups(links, members).agg(F.sum(inside) / F.sum("trips"))
     expected_share = groups.agg(F.sum(F.pow("group_ends", 2)) / F.pow(F.sum("group_ends"), 2))
     return members.join(groups, "group").select(
         F.col("node").alias("locationid"),
@@ -59,112 +49,3 @@ def _with_modularity(links: DataFrame, members: DataFrame) -> DataFrame:
         "district",
         (inside_share.scalar() - expected_share.scalar()).alias("modularity"),
     )
-
-
-def _between_groups(links: DataFrame, members: DataFrame) -> DataFrame:
-    """The links with the groups of their two ends in place of the zones."""
-    groups = members.select("node", "group")
-    named = links.join(groups.toDF("node", "own_group"), "node").join(groups.toDF("other", "other_group"), "other")
-    return named.select(F.col("own_group").alias("node"), F.col("other_group").alias("other"), "trips")
-
-
-def _group_in_memory(links: pa.Table) -> pa.Table:
-    """Climb from the boroughs and from single zones, and keep the better. All gains are whole numbers."""
-    graph, boroughs = defaultdict(Counter), {}
-    for link in links.sort_by([(name, "ascending") for name in ("node", "borough", "other")]).to_pylist():
-        graph[link["node"]][link["other"]] += link["trips"]
-        boroughs.setdefault(link["node"], link["borough"])
-
-    def quality(groups: _Groups) -> int:
-        merged = _contracted(graph, groups)
-        all_ends = sum(row.total() for row in merged.values())
-        return sum(row[group] * all_ends - row.total() ** 2 for group, row in merged.items())
-
-    best = max((_climb(graph, start) for start in (boroughs, {node: node for node in graph})), key=quality)
-    members = [{"node": node, "ends": graph[node].total(), "group": repr(group)} for node, group in best.items()]
-    return pa.Table.from_pylist(members, pa.schema({"node": pa.int64(), "ends": pa.int64(), "group": pa.string()}))
-
-
-def _climb(graph: _Graph, groups: _Groups) -> _Groups:
-    fresh_groups = (("new", number) for number in count())
-    while True:
-        groups = _move_nodes(graph, groups, fresh_groups)
-        coarse = _contracted(graph, groups)
-        merged = _move_nodes(coarse, {group: group for group in coarse}, fresh_groups)
-        if len(set(merged.values())) == len(coarse):
-            return groups
-        groups = {node: merged[group] for node, group in groups.items()}
-
-
-def _contracted(graph: _Graph, groups: _Groups) -> _Graph:
-    coarse = defaultdict(Counter)
-    for node, row in graph.items():
-        for other, trips in row.items():
-            coarse[groups[node]][groups[other]] += trips
-    return coarse
-
-
-def _move_nodes(graph: _Graph, groups: _Groups, fresh_groups) -> _Groups:
-    """Move one node after another to its best group, or to a new one, until none wants to move."""
-    groups, group_ends = dict(groups), Counter()
-    for node, row in graph.items():
-        group_ends[groups[node]] += row.total()
-    all_ends = group_ends.total()
-
-    settled = False
-    while not settled:
-        settled = True
-        for node, row in graph.items():
-            ends, home = row.total(), groups[node]
-            group_ends[home] -= ends
-            pull = Counter({home: 0, next(fresh_groups): 0})
-            for other, trips in row.items():
-                pull[groups[other]] += trips if other != node else 0
-            gains = {group: trips * all_ends - ends * group_ends[group] for group, trips in pull.items()}
-            groups[node] = max(gains, key=gains.get)
-            group_ends[groups[node]] += ends
-            settled &= groups[node] == home
-    return groups
-
-
-def _group_by_joins(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Climb from the boroughs. Each pass moves zones or, if none wants to move, merges groups."""
-    all_ends = links.agg(F.sum("trips")).first()[0]
-    for number in count():
-        members = materialize(members, "districts")
-        moves = _independent_moves(links, members, all_ends, _MIN_GAIN_OF_MOVE, f"\0{number}:")
-        if moves.isEmpty():
-            groups = members.groupBy("group").agg(F.sum("ends").alias("ends")).withColumn("node", F.col("group"))
-            between = _between_groups(links, members).where(F.col("node") != F.col("other"))
-            moves = _independent_moves(between, groups, all_ends, 0.0, f"\0{number}:").toDF("group", "target")
-            if moves.isEmpty():
-                return members
-        moved = members.join(moves, moves.columns[0], "left")
-        members = moved.select("node", "ends", F.coalesce("target", "group").alias("group"))
-
-
-def _independent_moves(
-    links: DataFrame, members: DataFrame, all_ends: int, min_gain: float, new_prefix: str
-) -> DataFrame:
-    """Moves of a ``node`` to a ``target`` group, no two of which touch the same group, so their gains add up."""
-    pulls = links.join(members.select("node", "group").toDF("other", "target"), "other").groupBy("node", "target")
-    pulls = pulls.agg(F.sum("trips").alias("pull"))
-    sizes = members.groupBy("group").agg(F.sum("ends").alias("own_ends"))
-    to_new_group = members.select("node", F.concat(F.lit(new_prefix), F.col("node").cast("string")), F.lit(0))
-    options = (
-        pulls.union(to_new_group)
-        .join(members, "node")
-        .where(F.col("target") != F.col("group"))
-        .join(pulls.toDF("node", "group", "own_pull"), ["node", "group"], "left")
-        .join(sizes, "group")
-        .join(sizes.toDF("target", "target_ends"), "target", "left")
-        .fillna(0, ["own_pull", "target_ends"])
-    )
-    crowding = F.col("ends") / all_ends * (F.col("target_ends") - F.col("own_ends") + F.col("ends"))
-    gain = (F.col("pull") - F.col("own_pull") - crowding) * 2 / all_ends
-    bids = options.where(gain > min_gain).select(
-        F.explode(F.array("group", "target")).alias("touched"), F.struct(gain, "node", "target").alias("move")
-    )
-    favourites = bids.groupBy("touched").agg(F.max("move").alias("move"))
-    agreed = favourites.groupBy("move.node", "move.target").count().where(F.col("count") == 2)
-    return materialize(agreed.drop("count"), "moves")

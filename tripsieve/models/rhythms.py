@@ -1,11 +1,11 @@
 """Cluster zones by their daily rhythm of pickups, with k-means weighted by trips."""
 
 import json
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tripsieve.functions.reuse import built_once
 from tripsieve.sources import storage
 from tripsieve.sources.parquet import write_table
 from tripsieve.sources.scratch import materialize
@@ -40,12 +40,12 @@ def _per_hour(template: str) -> Column:
     return F.expr(f"array({', '.join(template.format(hour=hour) for hour in _HOURS)})")
 
 
-@cache
+@built_once
 def _shares() -> Column:
     return F.transform("counts", lambda count: count / F.col("trip_count"))
 
 
-@cache
+@built_once
 def _squared_distances() -> Column:
     def squared_distance(centre: Column) -> Column:
         squares = F.zip_with(_shares(), centre, lambda share, middle: (share - middle) * (share - middle))
@@ -63,7 +63,7 @@ def _assigned(zones: DataFrame, centres: list[list[float]]) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _total_columns() -> tuple[Column, ...]:
     misfit = F.col("squared_distance") * F.col("trip_count")
     return (

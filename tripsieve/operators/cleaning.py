@@ -1,11 +1,10 @@
 """From conformed raw rows to cleaned trips, in one shuffle and without leaving the JVM."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.functions import clock
+from tripsieve.functions.reuse import built_once
 from tripsieve.functions.rounding import round_exact
 from tripsieve.operators.rules import STANDARD_LIMITS, Limits, keep_sound, trip_speed, with_duration
 from tripsieve.operators.zones import join_both_ends
@@ -20,7 +19,7 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
     return trips.selectExpr(*CORE_COLUMNS).distinct()
 
 
-@cache
+@built_once
 def _calendar_fields() -> dict[str, Column]:
     pickup = F.col(PICKUP)
     return {
@@ -30,7 +29,7 @@ def _calendar_fields() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _rounded_speed() -> Column:
     return round_exact(trip_speed())
 

@@ -1,17 +1,14 @@
-"""The rules that a trip must pass. Every job that judges trips takes them from here.
-
-Building a column takes a dozen calls to the JVM per operator, so the fixed ones are built only once.
-"""
+"""The rules that a trip must pass. Every job that judges trips takes them from here."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.functions import clock
+from tripsieve.functions.reuse import built_once
 from tripsieve.functions.speed import MAX_SPEED_MPH, unrounded_speed
 from tripsieve.functions.values import all_of, is_complete
 from tripsieve.operators.zones import with_listing_counts
@@ -30,7 +27,7 @@ class Limits:
 STANDARD_LIMITS = Limits()
 
 
-@cache
+@built_once
 def trip_duration() -> Column:
     """The trip's duration in whole seconds."""
     return clock.seconds_between(F.col(PICKUP), F.col(DROPOFF))
@@ -41,13 +38,13 @@ def with_duration(trips: DataFrame) -> DataFrame:
     return trips.withColumn("duration_sec", trip_duration())
 
 
-@cache
+@built_once
 def trip_speed() -> Column:
     """The trip's unrounded speed."""
     return unrounded_speed(F.col("trip_distance"), F.col("duration_sec"))
 
 
-@cache
+@built_once
 def range_rules(limits: Limits = STANDARD_LIMITS) -> Mapping[str, Column]:
     """What distance, duration and amounts must satisfy, by rule name."""
     rules = {
@@ -59,7 +56,7 @@ def range_rules(limits: Limits = STANDARD_LIMITS) -> Mapping[str, Column]:
     return MappingProxyType(rules)
 
 
-@cache
+@built_once
 def speed_rule(limits: Limits = STANDARD_LIMITS) -> Column:
     """Whether the speed is plausible, judged before rounding."""
     return trip_speed() <= limits.max_speed_mph
@@ -70,7 +67,7 @@ def drop_incomplete(trips: DataFrame, required: Mapping[str, str] = CORE_TYPES)
     return trips.where(is_complete(required))
 
 
-@cache
+@built_once
 def _is_within(limits: Limits) -> Column:
     return all_of([*range_rules(limits).values(), speed_rule(limits)])
 
