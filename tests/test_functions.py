@@ -24,6 +24,15 @@ def test_exact_rounding_equals_python_on_and_beside_every_tie(spark):
     assert [(x, result) for x, result in tuples(rounded) if result != round(x, 4)] == []
 
 
+def test_half_up_rounding_equals_sparks_own_at_any_size(spark):
+    rng = np.random.default_rng(0)
+    ties = (np.arange(-1000, 100_000) + 0.5) / 10_000
+    any_size = rng.normal(size=100_000) * 10.0 ** rng.integers(-6, 20, 100_000)
+    values = np.concatenate([ties, np.nextafter(ties, 0), any_size, [math.nan, math.inf, 1.7e308]])
+    numbers = spark.createDataFrame(pa.table({"x": values}))
+    assert numbers.where(~round_half_up(F.col("x")).eqNullSafe(F.round("x", 4))).isEmpty()
+
+
 def test_built_in_speed_equals_the_python_function(spark):
     odd_miles = [None, math.nan, math.inf, -math.inf, -1.0, 0.0, 1e-300, 100.0, 100.00001]
     miles = odd_miles + [hundredths / 100 for hundredths in range(1, 400)]

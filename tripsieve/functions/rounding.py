@@ -37,7 +37,10 @@ def round_exact(value: Column) -> Column:
 
 def round_half_up(value: Column) -> Column:
     """Round the shortest decimal that identifies the double, halves up, as SQL's ``round`` does."""
-    return F.round(value, 4)
+    # Rounding in decimal is slow, and away from a tie every way gives the same.
+    scaled = value * UNITS_PER_ONE
+    is_clear = (F.abs(scaled - F.rint(scaled)) < 0.49) & (F.abs(scaled) < 1e12)
+    return F.when(is_clear, round_scaled(value)).otherwise(F.round(value, 4))
 
 
 def round_scaled(value: Column) -> Column:

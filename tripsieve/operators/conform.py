@@ -45,6 +45,8 @@ def converted(field: StructField, wanted: str) -> Column:
 def is_altered(field: StructField, wanted: str) -> Column:
     """Whether :func:`converted` fails to preserve a value that is not null."""
     value, found = F.col(f"`{field.name}`"), field.dataType.simpleString()
+    if found == wanted or (found, wanted) == ("int", "bigint"):
+        return F.lit(False)
     result = converted(field, wanted)
     if wanted == "bigint" and found.startswith((*FLOATING_TYPES, "decimal")):
         return ~result.eqNullSafe(value)

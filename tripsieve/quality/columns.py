@@ -10,6 +10,9 @@ from tripsieve.operators.conform import find_columns, is_altered, union_all
 from tripsieve.operators.reshape import count_column_values, rows_of
 from tripsieve.schema import CORE_TYPES, METER_TYPES
 
+# Dividing by a power of two costs no precision, and keeps a sum of absurd amounts from overflowing.
+_HEADROOM = 2.0**64
+
 
 def schema_drift(inputs: Mapping[str, DataFrame]) -> DataFrame:
     """For each named input, month and core column: the type found, and how many values casting alters."""
@@ -39,6 +42,7 @@ def profile_columns(raw_trips: DataFrame) -> DataFrame:
     tables = count_column_values(raw_trips, "file_month", METER_TYPES)
     counts = union_all(table.withColumn("value", value.cast("double")) for table in tables)
     finite_value = F.when(is_finite(value), value)
+    scaled_sum = F.sum(finite_value / _HEADROOM * F.col("copies"))
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
@@ -51,5 +55,5 @@ def profile_columns(raw_trips: DataFrame) -> DataFrame:
         F.count(finite_value).alias("distinct_count"),
         F.min(finite_value).alias("min_value"),
         F.max(finite_value).alias("max_value"),
-        F.try_divide(F.sum(finite_value * F.col("copies")), rows_where(is_finite(value))).alias("mean_value"),
+        (F.try_divide(scaled_sum, rows_where(is_finite(value))) * _HEADROOM).alias("mean_value"),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripsieve.archive.shelves import shelf, shelf_sizes
 from tripsieve.functions.hashing import trip_hash
 from tripsieve.operators.joins import keep_matching
 from tripsieve.operators.rules import drop_incomplete
@@ -18,9 +19,12 @@ def screen_deliveries(raw_trips: DataFrame, record_folder: str) -> DataFrame:
     take one month or many, and a month that is offered again replaces its own part of the record.
     """
     rows = drop_incomplete(raw_trips).select(*DELIVERED_TYPES, trip_hash().alias("digest"))
-    record = replace_partitions(rows.select("digest", "file_month").distinct(), record_folder, "file_month")
-    # A hash has at most one row per month.
-    months = record.groupBy("digest").agg(F.min("file_month").alias("first_month"), F.count("*").alias("months"))
+    entries = rows.select("digest", shelf().alias("shelf"), "file_month").distinct()
+    record = replace_partitions(entries, record_folder, "file_month")
+
+    # Copies of a trip share their pickup month, so the rest of the history is not shuffled.
+    related = record.where(F.col("shelf").isin(list(shelf_sizes(raw_trips))))
+    months = related.groupBy("digest").agg(F.min("file_month").alias("first_month"), F.count("*").alias("months"))
     resent = months.where(F.col("months") > 1).select("digest", "first_month")
     flagged = keep_matching(rows, resent, "digest").where(F.col("file_month") > F.col("first_month"))
     return flagged.select(*DELIVERED_TYPES).distinct()

@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from tripsieve.operators.joins import MAX_COLLECTED_ROWS, collect_if_small
@@ -38,12 +38,26 @@ class Lookup:
     max_broadcast_rows: int = MAX_COLLECTED_ROWS
 
 
+def python_values(column: pa.Array | pa.ChunkedArray) -> list:
+    """The column as Python values, None for null. Numbers go by way of NumPy, which is several times faster."""
+    if not (pa.types.is_integer(column.type) or pa.types.is_floating(column.type)):
+        return column.to_pylist()
+    values = np.asarray(column.fill_null(0)).astype(object)
+    values[np.asarray(column.is_null())] = None
+    return values.tolist()
+
+
 def row_function(function: Callable[..., Any], result_type: str | DataType) -> Callable[..., Column]:
     """A column function that calls ``function`` once per row. Null and None stand for each other.
 
     Spark would run a deterministic function a second time to filter on its result; this one it does not.
     """
-    return F.udf(function, result_type, useArrow=True).asNondeterministic()
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type) if isinstance(result_type, str) else result_type)
+
+    def on_columns(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, *map(python_values, columns))), arrow_type)
+
+    return F.arrow_udf(on_columns, result_type).asNondeterministic()
 
 
 def column_function(function: Callable[..., Any], result_type: str | DataType) -> Callable[..., Column]:

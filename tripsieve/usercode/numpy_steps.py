@@ -7,7 +7,7 @@ from tripsieve.operators.rules import STANDARD_LIMITS
 from tripsieve.operators.zones import END_IDS
 from tripsieve.schema import CORE_TYPES, DROPOFF, PICKUP
 from tripsieve.usercode.batch_cleaning import BatchSteps
-from tripsieve.usercode.speed_functions import speed_of_row
+from tripsieve.usercode.speed_functions import speeds_of_rows
 
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
 _A_SUNDAY = np.datetime64("1970-01-04")
@@ -76,8 +76,7 @@ def with_zone_names(batch: pa.Table, zones: pa.Table) -> pa.Table:
 
 def with_plausible_speed(batch: pa.Table) -> pa.Table:
     """Add the speed, and keep the rows that have one."""
-    speeds = map(speed_of_row, batch["trip_distance"].to_numpy().tolist(), batch["duration_sec"].to_numpy().tolist())
-    return _with_columns(batch, avg_speed_mph=pa.array(speeds, pa.float64())).drop_null()
+    return _with_columns(batch, avg_speed_mph=pa.array(speeds_of_rows(batch), pa.float64())).drop_null()
 
 
 NUMPY_STEPS = BatchSteps(

@@ -8,6 +8,7 @@ import pyarrow as pa
 from tripsieve.functions.clock import SECONDS_PER_HOUR
 from tripsieve.functions.rounding import UNITS_PER_ONE
 from tripsieve.functions.speed import MAX_SPEED_MPH
+from tripsieve.usercode.apply import python_values
 
 
 def speed_of_row(miles: float | None, duration_sec: int | None) -> float | None:
@@ -19,6 +20,11 @@ def speed_of_row(miles: float | None, duration_sec: int | None) -> float | None:
     return None
 
 
+def speeds_of_rows(batch: pa.Table) -> list[float | None]:
+    """:func:`speed_of_row` for each trip of a batch."""
+    return list(map(speed_of_row, python_values(batch["trip_distance"]), python_values(batch["duration_sec"])))
+
+
 def _units_of_columns(miles: np.ndarray, duration_sec: np.ndarray) -> np.ndarray:
     return np.rint(miles / (duration_sec / SECONDS_PER_HOUR) * UNITS_PER_ONE)
 
@@ -36,6 +42,5 @@ def total_by_columns(batch: pa.Table) -> Mapping[str, int]:
 
 def total_by_rows(batch: pa.Table) -> Mapping[str, int]:
     """Reduce a batch to the count and sum of its plausible speeds, one row at a time."""
-    speeds = map(speed_of_row, batch["trip_distance"].to_pylist(), batch["duration_sec"].to_pylist())
-    units = [round(speed * UNITS_PER_ONE) for speed in speeds if speed is not None]
+    units = [round(speed * UNITS_PER_ONE) for speed in speeds_of_rows(batch) if speed is not None]
     return {"speed_count": len(units), "speed_units": sum(units)}
