@@ -40,11 +40,11 @@ def _label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         fields = pa.Table.from_struct_array(ends).to_pandas()
         numbers = fields.groupby(list(fields.columns), sort=True).ngroup().to_numpy()
         nodes = ends.take(np.unique(numbers, return_index=True)[1])
-        roots = _smallest_connected(*np.split(numbers, 2), len(nodes))
+        roots = smallest_connected(*np.split(numbers, 2), len(nodes))
         yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 
 
-def _smallest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def smallest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For nodes numbered from 0, hang larger roots under smaller ones until every link is inside a tree."""
     root = np.arange(size)
     while (root[left] != root[right]).any():
