@@ -11,7 +11,9 @@ from tripsieve.llm.lattice import PieceModel
 from tripsieve.llm.likelihood import score_likelihood
 from tripsieve.llm.packing import pack_documents
 from tripsieve.llm.search import quantize, top_inner_products
+from tripsieve.llm.similarity_join import similar_documents
 from tripsieve.llm.token_counts import with_token_counts
+from tripsieve.llm.toxicity import fit_toxicity_model, with_toxicity
 from tripsieve.llm.urls import Rule, fit_url_model, fitting_rule, judge_urls
 from tripsieve.llm.warc import read_archives, write_archives
 from tripsieve.sources.scratch import scratch_folder
@@ -77,6 +79,11 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's component and number of links, at a Jaccard similarity of 0.75 on five-word shingles."""
+    return similar_documents(Dataset(spark, sf_dir).as_stored("documents")).drop("text_hash")
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's most likely language, learned with a fifth of the documents held out."""
     docs, held_out = Dataset(spark, sf_dir).as_stored("documents"), in_fold(0, 5)
@@ -90,6 +97,15 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned with a fifth of the labels held out."""
+    tables, held_out = Dataset(spark, sf_dir), in_fold(0, 5)
+    docs = tables.as_stored("documents")
+    scored = with_toxicity(docs, fit_toxicity_model(docs, tables.as_stored("labels").where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 1024 tokens, with a checksum of its ids."""
     pieces = pack_documents(Dataset(spark, sf_dir).as_stored("documents"), tokenizer_file(PACKING_TOKENIZER))
