@@ -43,6 +43,8 @@ class BytePairEncoder:
         self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        # White space before a special token ends a text, as far as the pre-tokeniser knows, and must stay in one run.
+        self._opens_word = _IS_NEVER_SPACE & ~np.isin(_BYTES, [token.encode()[0] for token in self._special_ids])
 
         alphabet = ByteLevel.alphabet()
         self._inner_ids, self._final_ids = np.zeros((2, ord(max(alphabet)) + 1), np.int64)
@@ -69,7 +71,7 @@ class BytePairEncoder:
 
     def _tokenize(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
         """Each text's word numbers, and each distinct word's ids."""
-        words, distinct = _cut_words(texts)
+        words, distinct = _cut_words(texts, self._opens_word)
         parts = [self._encode_words(distinct[rows].to_pylist()) for rows in text_slices(distinct, _MERGE_BYTES)]
         return words, Ragged.stacked([Ragged.of_rows([], "<u4"), *parts])
 
@@ -130,12 +132,12 @@ def _without_overlaps(starts: np.ndarray) -> np.ndarray:
     return starts[(starts - run_start) & 1 == 0]
 
 
-def _cut_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
-    """Cut before each ASCII space that is surely followed by something else. Gives numbers and distinct words."""
+def _cut_words(texts: pa.Array, opens_word: np.ndarray) -> tuple[Ragged, pa.Array]:
+    """Cut before each ASCII space that is followed by a byte that opens a word. Gives numbers and distinct words."""
     data, text_offsets = Ragged.of_bytes(texts)
     blanks = np.flatnonzero(data[:-1] <= 0x20)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks] = _IS_ASCII_SPACE[data[blanks]] & _IS_NEVER_SPACE[data[1:][blanks]]
+    is_cut[blanks] = _IS_ASCII_SPACE[data[blanks]] & opens_word[data[1:][blanks]]
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
