@@ -1,9 +1,10 @@
 """What a task does in the Jaccard join: measure sets against pivots, and join one tile by recursion on pivots.
 
-Two facts about any metric give the windows. Let x be nearest to the pivot p, in a region of radius r, and let y be
-within the distance e of x. Then d(y, p) <= r + e, and d(y, p) <= d(y, q) + 2e for every other pivot q.
+Two facts about any metric give the windows. Let x be nearest to the pivot p, and let y be within the distance e
+of x. Then for every pivot q, d(y, p) <= d(y, q) + 2e, and d(y, q) differs from d(x, q) by at most e.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -103,12 +104,14 @@ def join_tile(tile: pa.Table, threshold: Fraction, pivots_per_step: int = _PIVOT
     return pa.table({"node": nodes, "root": nodes.take(roots), "links": links}).filter(is_linked)
 
 
-def _regions(homes: np.ndarray, guests: np.ndarray, reach: float, pooled: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def _regions(homes: np.ndarray, guests: np.ndarray, reach: float, pooled: int) -> Iterator[tuple[np.ndarray, ...]]:
     """From distances to the pivots, mark each region's homes and the guests in its window. Small regions pool."""
-    nearest, radii = homes.argmin(axis=1), np.full(homes.shape[1], -np.inf)
-    np.maximum.at(radii, nearest, homes.min(axis=1))
-    in_window = guests <= np.minimum(radii + reach, guests.min(axis=1, keepdims=True) + 2 * reach)
-    return [
-        ((nearest >= cells.start) & (nearest < cells.stop), in_window[:, cells].any(axis=1))
-        for cells in bounded_slices(np.bincount(nearest), pooled)
-    ]
+    nearest = homes.argmin(axis=1)
+    near_border = guests <= guests.min(axis=1, keepdims=True) + 2 * reach
+    for cells in bounded_slices(np.bincount(nearest), pooled):
+        inside, in_window = (nearest >= cells.start) & (nearest < cells.stop), np.zeros(len(guests), bool)
+        for cell in np.unique(nearest[inside]):
+            own, open_rows = homes[nearest == cell], np.flatnonzero(near_border[:, cell] & ~in_window)
+            in_rings = (guests[open_rows] >= own.min(axis=0) - reach) & (guests[open_rows] <= own.max(axis=0) + reach)
+            in_window[open_rows] = in_rings.all(axis=1)
+        yield inside, in_window
