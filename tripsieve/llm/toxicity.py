@@ -72,13 +72,17 @@ class Features:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """A coordinate learns at the rate ``alpha / (beta + root_n)`` and has no weight while ``|z| <= l1``."""
+    """A coordinate learns at the rate ``alpha / (beta + root_n)`` and has no weight while ``|z| <= l1``.
 
-    alpha: float = 1.0
+    Toxic examples are the minority and count ``toxic_weight`` times, so that their rarer words clear the penalty.
+    """
+
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 8.0
     l2: float = 0.1
-    epochs: int = 3
+    toxic_weight: float = 3.0
+    epochs: int = 4
     examples_per_shard: int = 8192
 
     def weights(self, z: np.ndarray, root_n: np.ndarray) -> np.ndarray:
@@ -166,7 +170,7 @@ def _train_shard(
         for present, toxic in zip(features.present(batch["text"]).rows(), batch["toxic"].to_pylist()):
             x, old_z, old_root = values[present], z[present], root_n[present]
             weights = learner.weights(old_z, old_root)
-            gradient = (_logistic(weights @ x) - toxic) * x
+            gradient = (_logistic(weights @ x) - toxic) * (learner.toxic_weight if toxic else 1) * x
             new_root = np.sqrt(old_root * old_root + gradient * gradient)
             z[present] = old_z + gradient - (new_root - old_root) / learner.alpha * weights
             root_n[present] = new_root
