@@ -1,21 +1,23 @@
-"""Parquet folders as tables."""
+"""Parquet folders as tables. Paths are taken literally, never as globs."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripsieve.sources.storage import literal
+
 
 def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a Parquet file or folder, or only the given columns of it."""
-    table = spark.read.parquet(path)
+    table = spark.read.parquet(literal(path))
     return table if columns is None else table.select(*columns)
 
 
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
     """Read folders that share a known schema as one table; no folders give an empty table."""
     if paths:
-        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(literal, paths))
     blanks = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in StructType.fromDDL(schema))
     return spark.sql(f"SELECT {', '.join(blanks)} LIMIT 0")
 
@@ -23,10 +25,10 @@ def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> Data
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write an unpartitioned Parquet folder in place of any earlier one, and return it as written."""
     table.write.mode("overwrite").parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(literal(path))
 
 
 def replace_partitions(table: DataFrame, path: str, column: str) -> DataFrame:
     """Write one subfolder per value of the column, leave the other subfolders, and return all of them."""
     table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(literal(path))

@@ -22,11 +22,15 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession, label: str) -> storage.OwnFolder:
+    folder = storage.OwnFolder(spark, storage.join(_shared_folder(spark), f"tripsieve-{label}-{uuid.uuid4().hex}"))
+    folder.remove_at_exit()
+    return folder
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts as long as this application."""
-    path = storage.join(_shared_folder(spark), f"tripsieve-{label}-{uuid.uuid4().hex}")
-    storage.make_temporary_folder(spark, path)
-    return path
+    return _new_folder(spark, label).path
 
 
 def materialize(table: DataFrame, label: str) -> DataFrame:
@@ -35,3 +39,20 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     The copy cuts the lineage, outlives any executor, and gives later joins its true size.
     """
     return write_table(table, scratch_folder(table.sparkSession, label))
+
+
+class LatestState:
+    """The state of an iteration, of which only the newest written copy is kept."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder = None
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, and remove the copy that the call before made."""
+        folder = _new_folder(table.sparkSession, self._label)
+        written = write_table(table, folder.path)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return written

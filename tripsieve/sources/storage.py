@@ -33,13 +33,42 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when this application ends."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     files, location = _open(spark, path)
-    if files.exists(location):
-        raise FileExistsError(path)
-    files.mkdirs(location)
-    files.deleteOnExit(location)
+    return files.exists(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    files, location = _open(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another path on the same storage."""
+    files, location = _open(spark, path)
+    if not files.rename(location, _open(spark, new_path)[1]):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
+class OwnFolder:
+    """A folder that did not exist before this object made it, and that it may therefore remove."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._files, self._location = _open(spark, path)
+        if self._files.exists(self._location):
+            raise FileExistsError(path)
+        self._files.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when this application ends."""
+        self._files.deleteOnExit(self._location)
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
@@ -56,7 +85,7 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
-    """The text of a file made by :func:`write_marker`."""
+    """The text of a small file."""
     files, location = _open(spark, path)
     stream = files.open(location)
     try:

@@ -5,14 +5,18 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripsieve.concurrency import run_together
 from tripsieve.errors import InputError
+from tripsieve.functions.clock import from_epoch_micros
 from tripsieve.operators.conform import conform_all
-from tripsieve.schema import CORE_TYPES
+from tripsieve.schema import CORE_TYPES, DROPOFF, PICKUP
 from tripsieve.sources import storage
 from tripsieve.sources.parquet import read_table
 
@@ -28,28 +32,53 @@ def list_trip_files(spark: SparkSession, folder: str) -> list[str]:
     return paths
 
 
-def _open_each(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
-    tables = run_together(spark, (partial(read_table, spark, storage.literal(path)) for path in paths))
-    return dict(zip(paths, tables))
+class Layout(NamedTuple):
+    """A file's schema. Spark has no type for times in nanoseconds, which then appear as whole numbers."""
 
+    schema: StructType
+    has_nanoseconds: bool
 
-def read_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read each file with its own schema into one table of the core columns.
+    def read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """Files of this layout as one table, with the trips' times rounded down to microseconds."""
+        table = spark.read.schema(self.schema).parquet(*map(storage.literal, paths))
+        for name, kind in table.dtypes:
+            if self.has_nanoseconds and kind == "bigint" and name.lower() in (PICKUP, DROPOFF, "file_month"):
+                table = table.withColumn(name, from_epoch_micros(F.expr(f"({name} - pmod({name}, 1000)) DIV 1000")))
+        return table
+
+
+def _layout_of(spark: SparkSession, path: str) -> Layout:
+    try:
+        return Layout(read_table(spark, path).schema, False)
+    except AnalysisException as error:
+        if "NANOS" not in str(error):
+            raise InputError(f"{path} cannot be read: {error}") from error
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", True)
+    return Layout(read_table(lenient, path).schema, True)
+
+
+def layouts_of(spark: SparkSession, paths: Sequence[str]) -> dict[str, Layout]:
+    """The layout of each file or directory."""
+    return dict(zip(paths, run_together(spark, (partial(_layout_of, spark, path) for path in paths))))
 
-    Files of the same layout share one scan, so the plan grows with the number of layouts and not
-    with the number of files.
+
+def open_layouts(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
+    """The files in their own types. Those of one layout form one table, named by the first of them.
+
+    The plan so grows with the number of layouts and not with the number of files.
     """
-    opened = _open_each(spark, paths)
-    inputs, by_layout = {}, defaultdict(list)
-    for path, table in opened.items():
-        if storage.find(spark, path, "*=*"):
-            # Spark finds partition columns below one root only.
-            inputs[path] = table
-        else:
-            by_layout[table.schema.simpleString()].append(path)
-    for alike in by_layout.values():
-        inputs[alike[0]] = spark.read.schema(opened[alike[0]].schema).parquet(*map(storage.literal, alike))
-    return conform_all(inputs, CORE_TYPES)
+    layouts, groups = layouts_of(spark, paths), defaultdict(list)
+    for path, layout in layouts.items():
+        # Spark finds partition columns below one root only.
+        own_root = path if storage.find(spark, path, "*=*") else None
+        groups[layout.schema.simpleString(), layout.has_nanoseconds, own_root].append(path)
+    return {alike[0]: layouts[alike[0]].read(spark, alike) for alike in groups.values()}
+
+
+def read_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read each file with its own schema into one table of the core columns."""
+    return conform_all(open_layouts(spark, paths), CORE_TYPES)
 
 
 def open_deliveries(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -57,8 +86,8 @@ def open_deliveries(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
     A file without that column takes it from the ``yyyy-MM`` in its name.
     """
-    opened = _open_each(spark, list_trip_files(spark, folder))
-    return {path: _with_file_month(table, path) for path, table in opened.items()}
+    layouts = layouts_of(spark, list_trip_files(spark, folder))
+    return {path: _with_file_month(layout.read(spark, [path]), path) for path, layout in layouts.items()}
 
 
 def _with_file_month(table: DataFrame, path: str) -> DataFrame:

@@ -6,7 +6,8 @@ rerun simply writes the unfinished version again. One writer at a time may work
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,15 +26,31 @@ class Versions:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._own: dict[int, storage.OwnFolder] = {}
 
     def path(self, version: int, *names: str) -> str:
         """The folder of a version, or a path inside it."""
         return storage.join(self.root, f"{_PREFIX}{version:06d}", *names)
 
+    @staticmethod
+    def number_in(relative_path: str) -> int:
+        """The version that a path below the root belongs to."""
+        return int(relative_path.partition("/")[0].removeprefix(_PREFIX))
+
+    def claim(self, version: int) -> None:
+        """Create a version's folder. One that a stopped run left behind is used again, but never expired."""
+        with suppress(FileExistsError):
+            self._own[version] = storage.OwnFolder(self.spark, self.path(version))
+
+    def expire(self, keep: Collection[int]) -> None:
+        """Remove the folders that this instance created, except those of the given versions."""
+        for version in self._own.keys() - keep:
+            self._own.pop(version).remove()
+
     def committed(self) -> list[int]:
         """The committed versions, oldest first."""
         markers = storage.find(self.spark, self.root, f"{_PREFIX}*/{_MARKER}")
-        return sorted(int(marker.split("/")[-2].removeprefix(_PREFIX)) for marker in markers)
+        return sorted(self.number_in(marker.split("/")[-2]) for marker in markers)
 
     def latest(self, before: int | None = None) -> int | None:
         """The newest committed version, or the newest one older than ``before``."""
@@ -76,3 +93,9 @@ class VersionedTable:
         written = write_table(table.select(*self.types), self.versions.path(version))
         self.versions.commit(version)
         return written
+
+    def supersede(self, table: DataFrame, version: int) -> None:
+        """Store a version, and expire this instance's earlier ones but for the last, which a replay starts from."""
+        self.versions.claim(version)
+        self.write(table, version)
+        self.versions.expire(keep={version, self.versions.latest(before=version)})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripsieve.operators.conform import find_columns
 from tripsieve.schema import ZONE_TYPES
+from tripsieve.sources import storage
 
 # A field is quoted, with doubled quotes inside, or runs up to the next comma or line end.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -24,7 +25,9 @@ def _zone_rows(records: DataFrame, fields: dict[str, Column], *keep: str) -> Dat
 
 def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a lookup file as ``locationid``, ``borough`` and ``zone``."""
-    records = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    # The header is read apart, because Spark's multi-line reader would take the path for a glob when it looks for it.
+    reader, file = spark.read.options(header=True, escape='"'), storage.literal(path)
+    records = reader.csv(file, reader.csv(file).schema, multiLine=True)
     found = find_columns(records, ZONE_TYPES, path)
     return _zone_rows(records, {name: F.col(field.name) for name, field in found.items()})
 
