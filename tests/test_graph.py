@@ -9,12 +9,14 @@ from tests.rows import cleaned_trip, frame
 from tripsieve.dataset import Dataset
 from tripsieve.graph import queries
 from tripsieve.graph.districts import districts
+from tripsieve.graph.modularity import climb
 from tripsieve.graph.paths import fastest_paths
 from tripsieve.graph.rank import flow_rank
 from tripsieve.schema import CLEANED_TYPES, ROUTE
 
 LEG_TYPES = {"from_id": "bigint", "to_id": "bigint", "leg_sec": "bigint"}
-IN_MEMORY_AND_BY_JOINS = pytest.mark.parametrize("max_routes_in_memory", [1000, 0])
+LINK_TYPES = {"node": "bigint", "other": "bigint", "trips": "bigint"}
+MEMBER_TYPES = {"node": "bigint", "ends": "bigint", "group": "bigint"}
 
 
 def flow_matrix(trips: list[dict]) -> tuple[list[int], np.ndarray]:
@@ -39,11 +41,10 @@ def test_flow_rank_is_the_walkers_long_run_share(result_of, any_dir):
     assert_ranked_like_a_linear_solve(result_of(queries.zone_flow_rank), trips, 0.85, 1e-11)
 
 
-@IN_MEMORY_AND_BY_JOINS
-def test_flow_rank_handles_dead_ends_and_loops(spark, max_routes_in_memory):
+def test_flow_rank_handles_dead_ends_and_loops(spark):
     trips = [cleaned_trip(pulocationid=a, dolocationid=b) for a, b in [(1, 2), (1, 2), (1, 1), (2, 3), (4, 1), (2, 1)]]
-    ranked = flow_rank(frame(spark, trips, CLEANED_TYPES), 0.4, 1e-5, max_routes_in_memory)
-    assert_ranked_like_a_linear_solve(ranked, trips, 0.4, 1e-5)
+    ranked = flow_rank(frame(spark, trips, CLEANED_TYPES))
+    assert_ranked_like_a_linear_solve(ranked, trips, 0.85, 1e-11)
 
 
 def floyd_warshall(legs: list[tuple]) -> list[tuple]:
@@ -67,12 +68,11 @@ def test_fastest_paths_chain_the_median_times_of_routes(result_of, any_dir):
     assert sorted(tuples(result_of(queries.fastest_zone_paths))) == floyd_warshall(tuples(legs))
 
 
-@IN_MEMORY_AND_BY_JOINS
-def test_of_equally_fast_paths_the_one_with_fewest_legs_counts(spark, max_routes_in_memory):
+def test_of_equally_fast_paths_the_one_with_fewest_legs_counts(spark):
     rng = random.Random(2)
     routes = rng.sample([(a, b) for a in range(14) for b in range(14) if a != b], 40) + [(20, 21)]
     legs = [(*route, rng.randrange(1, 4)) for route in routes]
-    assert sorted(tuples(fastest_paths(frame(spark, legs, LEG_TYPES), max_routes_in_memory))) == floyd_warshall(legs)
+    assert sorted(tuples(fastest_paths(frame(spark, legs, LEG_TYPES)))) == floyd_warshall(legs)
 
 
 def modularity(links: np.ndarray, groups: np.ndarray) -> float:
@@ -111,14 +111,28 @@ def test_districts_do_not_depend_on_partitioning(spark, small_dir):
     assert bag(districts(trips.repartition(7))) == bag(districts(trips))
 
 
-@IN_MEMORY_AND_BY_JOINS
-def test_districts_follow_the_trips_and_not_the_boroughs(spark, max_routes_in_memory):
+def test_districts_follow_the_trips_and_not_the_boroughs(spark):
     routes = [*combinations([1, 2, 3, 4], 2), *combinations([5, 6, 7], 2)] * 5 + [(4, 5), (8, 8)]
     borough = dict(zip(range(1, 9), "aabbbccc"))
     trips = [
         cleaned_trip(pulocationid=a, dolocationid=b, pickup_borough=borough[a], dropoff_borough=borough[b])
         for a, b in routes
     ]
-    result = districts(frame(spark, trips, CLEANED_TYPES), max_routes_in_memory).toArrow()
+    result = districts(frame(spark, trips, CLEANED_TYPES)).toArrow()
     assert_locally_best_districts(result, trips)
     assert [row[2] for row in sorted(tuples(result))] == [1, 1, 1, 1, 5, 5, 5]
+
+
+def test_unconnected_clusters_of_one_borough_become_two_districts(spark):
+    routes = [(8, 1), (7, 5), (1, 2), (5, 6), (4, 6), (3, 1), (7, 4), (4, 6), (1, 8), (7, 6), (1, 8), (3, 1)]
+    result = districts(frame(spark, [cleaned_trip(pulocationid=a, dolocationid=b) for a, b in routes], CLEANED_TYPES))
+    assert [row[2:] for row in sorted(tuples(result))] == [(district, 0.5) for district in (1, 1, 1, 4, 4, 4, 4, 1)]
+
+
+def test_the_careful_search_repairs_a_bad_start(spark):
+    routes = [(1, 2, 9), (3, 4, 9), (1, 3, 3), (2, 4, 3), (1, 4, 3), (5, 6, 60), (6, 7, 60)]
+    links = frame(spark, routes + [(b, a, trips) for a, b, trips in routes], LINK_TYPES)
+    ends = {node: sum(trips for *route, trips in routes if node in route) for node in range(1, 8)}
+    start = frame(spark, list(zip(ends, ends.values(), [1, 1, 3, 3, 5, 5, 1])), MEMBER_TYPES)
+    groups = [row[1] for row in sorted(tuples(climb(links, start, sum(ends.values())).select("node", "group")))]
+    assert groups == [groups[0]] * 4 + [5] * 3 and groups[0] != 5

@@ -1,6 +1,5 @@
 """The city as a graph of zones, linked by the trips between them.
 
-Spark first reduces the trips to one row per route. That graph grows with the zone lookup and not with
-the trips, so it is usually tiny. Every job checks its size: a small graph is iterated in memory, which
-saves a Spark job per step, and a large one with joins whose steps are written to shared storage.
+Spark first reduces the trips to one row per route. Every job then iterates with joins, at any size of graph,
+and writes its state to shared storage after every few steps.
 """

@@ -2,28 +2,37 @@
 
 The grouping raises modularity in the manner of the Louvain method (Blondel et al., "Fast unfolding of
 communities in large networks", 2008): zones move while that gains, then groups merge, until neither helps.
-
-*Links* are rows of ``node``, ``other`` and ``trips``, with every route seen from both of its ends.
-*Members* are rows of a ``node``, its number of trip ``ends`` and its ``group``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripsieve.graph.climb_by_joins import between_groups, group_by_joins
-from tripsieve.graph.climb_in_memory import group_in_memory
-from tripsieve.operators.joins import MAX_COLLECTED_ROWS, collect_if_small
+from tripsieve.concurrency import run_together
+from tripsieve.graph.modularity import climb, modularity, rough_groups
 from tripsieve.operators.reshape import rows_of
 from tripsieve.schema import ROUTE
 from tripsieve.sources.scratch import materialize
 
 
-def districts(trips: DataFrame, max_routes_in_memory: int = MAX_COLLECTED_ROWS) -> DataFrame:
-    """Each zone's ``trip_ends`` and ``district``, named by its smallest zone, and the grouping's ``modularity``."""
+def districts(trips: DataFrame) -> DataFrame:
+    """Each zone's ``trip_ends`` and ``district``, named by its smallest zone, and the grouping's ``modularity``.
+
+    The search goes on from the better of two starts: the boroughs, and groups grown from single zones.
+    """
     links = materialize(_links_with_boroughs(trips), "links")
-    small = collect_if_small(links, max_routes_in_memory)
-    members = group_by_joins(links) if small is None else trips.sparkSession.createDataFrame(group_in_memory(small))
-    return _with_modularity(links, members)
+    members = links.groupBy("node").agg(F.sum("trips").alias("ends"), F.xxhash64(F.min("borough")).alias("group"))
+    quality = 0.0
+    if all_ends := links.agg(F.sum("trips")).first()[0]:
+        starts = [members, rough_groups(links, members.drop("group"), all_ends)]
+        qualities = run_together(trips.sparkSession, (partial(modularity, links, start) for start in starts))
+        members = climb(links, starts[qualities.index(max(qualities))], all_ends)
+        quality = modularity(links, members)
+
+    names = members.groupBy("group").agg(F.min("node").alias("district"))
+    named = members.join(names, "group").selectExpr("node AS locationid", "ends AS trip_ends", "district")
+    return named.withColumn("modularity", F.lit(quality))
 
 
 def _links_with_boroughs(trips: DataFrame) -> DataFrame:
@@ -36,16 +45,3 @@ def _links_with_boroughs(trips: DataFrame) -> DataFrame:
         ]
     )
     return routes.select(ends, "trips")
-
-
-def _with_modularity(links: DataFrame, members: DataFrame) -> DataFrame:
-    groups = members.groupBy("group").agg(F.min("node").alias("district"), F.sum("ends").alias("group_ends"))
-    inside = F.when(F.col("node") == F.col("other"), F.col("trips")).otherwise(0)
-    inside_share = between_groups(links, members).agg(F.sum(inside) / F.sum("trips"))
-    expected_share = groups.agg(F.sum(F.pow("group_ends", 2)) / F.pow(F.sum("group_ends"), 2))
-    return members.join(groups, "group").select(
-        F.col("node").alias("locationid"),
-        F.col("ends").alias("trip_ends"),
-        "district",
-        (inside_share.scalar() - expected_share.scalar()).alias("modularity"),
-    )

@@ -1,18 +1,14 @@
 """The quickest chain of observed routes between any two zones."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripsieve.operators.joins import MAX_COLLECTED_ROWS, collect_if_small
+from tripsieve.operators.joins import broadcast_if_small
 from tripsieve.operators.quantiles import quantile, value_counts, with_ranks
 from tripsieve.schema import ROUTE
-from tripsieve.sources.scratch import materialize
+from tripsieve.sources.scratch import LatestState, materialize
 
-_PATH_SCHEMA = "from_id bigint, to_id bigint, total_sec bigint, leg_count bigint"
+_STEPS_PER_WRITE = 4
 
 
 def route_legs(trips: DataFrame, min_trips: int = 3) -> DataFrame:
@@ -22,52 +18,25 @@ def route_legs(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     return routes.agg(quantile("duration_sec", 50)).toDF("from_id", "to_id", "leg_sec")
 
 
-def fastest_paths(legs: DataFrame, max_routes_in_memory: int = MAX_COLLECTED_ROWS) -> DataFrame:
-    """The least total time from each zone to each other that it can reach, and the fewest legs that achieve it."""
-    legs = materialize(legs, "legs")
-    small = collect_if_small(legs, max_routes_in_memory)
-    if small is None:
-        return _paths_by_joins(legs)
-
-    context = legs.sparkSession.sparkContext
-    shared = context.broadcast(small)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _paths_from(batch["from_id"].to_numpy(), shared.value)
-
-    starts = legs.select("from_id").repartition(context.defaultParallelism, "from_id").distinct()
-    return starts.mapInArrow(search, _PATH_SCHEMA)
+def fastest_paths(legs: DataFrame) -> DataFrame:
+    """The least total time from each zone to each other that it can reach, and the fewest legs that achieve it.
 
-
-def _paths_from(starts: np.ndarray, legs: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Bellman-Ford from each start. One number holds both the time and, in its low digits, the leg count."""
-    ends = np.concatenate([legs["from_id"].to_numpy(), legs["to_id"].to_numpy()])
-    ids, numbers = np.unique(ends, return_inverse=True)
-    origin, destination = np.split(numbers, 2)
-    leg_cost = legs["leg_sec"].to_numpy() * len(ids) + 1
-    unreached = np.iinfo(np.int64).max // 2
-
-    for start in starts:
-        cost = np.where(ids == start, 0, unreached)
-        while (shorter := cost[origin] + leg_cost < cost[destination]).any():
-            np.minimum.at(cost, destination[shorter], cost[origin[shorter]] + leg_cost[shorter])
-        found = (cost > 0) & (cost < unreached)
-        total_sec, leg_count = np.divmod(cost[found], len(ids))
-        from_id = np.full(len(total_sec), start)
-        yield pa.record_batch({"from_id": from_id, "to_id": ids[found], "total_sec": total_sec, "leg_count": leg_count})
-
-
-def _paths_by_joins(legs: DataFrame) -> DataFrame:
-    """Bellman-Ford from all zones at once. Each pass extends only the paths that the pass before improved."""
-    best = legs.withColumnRenamed("leg_sec", "total_sec").withColumn("leg_count", F.lit(1).cast("bigint"))
-    longest = 1
-    while not (improved := best.where(F.col("leg_count") == longest)).isEmpty():
-        longest += 1
-        extended = improved.join(legs.toDF("to_id", "next_id", "leg_sec"), "to_id").select(
-            "from_id", "next_id", F.col("total_sec") + F.col("leg_sec"), F.col("leg_count") + 1
-        )
-        pairs = best.union(extended).where(F.col("from_id") != F.col("to_id")).groupBy("from_id", "to_id")
-        quickest = pairs.agg(F.min(F.struct("total_sec", "leg_count")).alias("path"))
-        best = materialize(quickest.select("from_id", "to_id", "path.*"), "paths")
-    return best
+    Bellman-Ford from all zones at once: a step extends only the paths that the step before improved. One number,
+    ``cost``, holds the time and, in its low digits, the leg count.
+    """
+    legs = materialize(legs, "legs")
+    stops = legs.select("to_id").distinct()
+    base = stops.count() + 2
+    best = legs.select("from_id", "to_id", (F.col("leg_sec") * base + 1).alias("cost"))
+    # Staying put is a move that costs nothing, which carries the known paths through a step.
+    moves = materialize(best.union(stops.selectExpr("to_id", "to_id", "0")).toDF("to_id", "next_id", "price"), "moves")
+
+    state, leg_count, longest = LatestState("paths"), F.col("cost") % base, 1
+    while not best.where(leg_count == longest).isEmpty():
+        for _ in range(_STEPS_PER_WRITE):
+            moved = best.join(broadcast_if_small(moves), "to_id").where(F.col("from_id") != F.col("next_id"))
+            pairs = moved.where((leg_count == longest) | (F.col("price") == 0)).groupBy("from_id", "next_id")
+            best = pairs.agg(F.min(F.col("cost") + F.col("price"))).toDF("from_id", "to_id", "cost")
+            longest += 1
+        best = state.keep(best)
+    return best.select("from_id", "to_id", F.expr(f"cost DIV {base} AS total_sec"), leg_count.alias("leg_count"))

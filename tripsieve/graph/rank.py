@@ -1,20 +1,21 @@
-"""Weighted PageRank: where a cab that keeps following its passengers is found in the long run."""
+"""Weighted PageRank: where a cab that keeps following its passengers is found in the long run.
+
+Let one cab start in every zone, and let it retire whenever the walker would jump. The expected number of ``visits``
+to a zone is proportional to its rank, and a step towards those needs no total over all zones.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripsieve.operators.joins import MAX_COLLECTED_ROWS, collect_if_small
 from tripsieve.operators.reshape import rows_of
 from tripsieve.schema import ROUTE
-from tripsieve.sources.scratch import materialize
+from tripsieve.sources.scratch import LatestState, materialize
+
+_STEPS_PER_WRITE = 6
 
 
-def flow_rank(
-    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_routes_in_memory: int = MAX_COLLECTED_ROWS
-) -> DataFrame:
-    """Each zone's departures, arrivals and ``score``, iterated until all scores move less than the tolerance."""
+def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+    """Each zone's departures, arrivals and ``score``, iterated until a step moves the scores by the tolerance at most."""
     flows = materialize(trips.groupBy(*ROUTE).agg(F.count("*").alias("trips")), "flows")
     none = F.lit(0).cast("bigint")
     ends = rows_of(
@@ -25,39 +26,28 @@ def flow_rank(
     )
     zones = flows.select(ends).groupBy("locationid").agg(*(F.sum(n).alias(n) for n in ("departures", "arrivals")))
 
-    small = collect_if_small(flows, max_routes_in_memory)
-    if small is None:
-        return _rank_by_joins(flows, zones, damping, tolerance)
-    return zones.join(trips.sparkSession.createDataFrame(_rank_in_memory(small, damping, tolerance)), "locationid")
-
-
-def _rank_in_memory(flows: pa.Table, damping: float, tolerance: float) -> pa.Table:
-    flows = flows.sort_by([(name, "ascending") for name in ROUTE])
-    ids, numbers = np.unique(np.concatenate([flows[name].to_numpy() for name in ROUTE]), return_inverse=True)
-    origin, destination = np.split(numbers, 2)
-    trips = flows["trips"].to_numpy()
-    chance = damping * trips / np.bincount(origin, trips)[origin]
+    # Each zone also has a ride to itself that nobody takes, which carries its previous visits through a step.
+    rides = flows.toDF("locationid", "to_id", "trips").join(zones, "locationid")
+    rides = rides.select("locationid", "to_id", (damping * F.col("trips") / F.col("departures")).alias("chance"))
+    rides = materialize(rides.union(zones.select("locationid", "locationid", F.lit(0.0))), "rides")
 
-    scores, previous = np.ones(len(ids)) / len(ids), np.zeros(len(ids))
-    while np.abs(scores - previous).sum() > tolerance:
-        carried = np.bincount(destination, scores[origin] * chance, len(ids))
-        scores, previous = carried + (1 - carried.sum()) / len(ids), scores
-    return pa.table({"locationid": ids, "score": scores})
-
-
-def _rank_by_joins(flows: DataFrame, zones: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    zone_count = zones.count()
-    ranked = zones.withColumns({"score": F.lit(1 / zone_count), "previous": F.lit(0.0)})
+    state, visits = LatestState("visits"), zones.select("locationid", F.lit(1 / (1 - damping)).alias("visits"))
     while True:
-        ranked = materialize(ranked, "ranks")
-        with_passengers = F.sum(F.when(F.col("departures") > 0, F.col("score")))
-        moved, riding = ranked.agg(F.sum(F.abs(F.col("score") - F.col("previous"))), with_passengers).first()
-        if moved <= tolerance:
-            return ranked.drop("previous")
-        rides = flows.join(ranked.withColumnRenamed("locationid", "pulocationid"), "pulocationid")
-        carried = rides.groupBy(F.col("dolocationid").alias("locationid")).agg(
-            F.sum(damping * F.col("score") * F.col("trips") / F.col("departures")).alias("carried")
-        )
-        score = F.coalesce("carried", F.lit(0.0)) + (1 - damping * riding) / zone_count
-        stepped = ranked.join(carried, "locationid", "left").withColumns({"previous": F.col("score"), "score": score})
-        ranked = stepped.drop("carried")
+        for _ in range(_STEPS_PER_WRITE):
+            visits = _step(visits, rides)
+        visits = state.keep(visits)
+        change = F.col("visits") - F.col("previous")
+        count, total, growth, moved = visits.agg(F.count("*"), *map(F.sum, ("visits", change, F.abs(change)))).first()
+        if not count or moved <= tolerance * total:
+            scores = visits.select("locationid", (F.col("visits") / (total or 1.0)).alias("score"))
+            return zones.join(scores, "locationid")
+        # The total is the slowest part to settle. This makes as many cabs retire as start.
+        visits = visits.withColumn("visits", F.col("visits") * (count / (count - growth)))
+
+
+def _step(visits: DataFrame, rides: DataFrame) -> DataFrame:
+    arriving = rides.join(visits.select("locationid", "visits"), "locationid")
+    return arriving.groupBy(F.col("to_id").alias("locationid")).agg(
+        (1 + F.sum(F.col("visits") * F.col("chance"))).alias("visits"),
+        F.max(F.when(F.col("locationid") == F.col("to_id"), F.col("visits"))).alias("previous"),
+    )
