@@ -1,4 +1,5 @@
 import math
+import sys
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -6,10 +7,11 @@ import pytest
 from pyspark.sql import Row
 
 from tests.comparing import assert_matches_definition, bag, records, run_sql, tuples
-from tests.rows import TABLE_TYPES, cleaned_trip, frame, write_parquet
+from tests.rows import TABLE_TYPES, ZONES, cleaned_trip, frame, trip, write_dataset, write_parquet
 from tripsieve.dataset import Dataset
 from tripsieve.functions.hashing import portable_row_hash, row_hash
 from tripsieve.reconcile import queries
+from tripsieve.reconcile.audits import audit_hourly
 from tripsieve.reconcile.differences import compare_trips
 from tripsieve.reconcile.folders import reconcile_folders
 from tripsieve.schema import CLEANED_TYPES, HOURLY_TYPES
@@ -104,3 +106,22 @@ def write_output(folder, trips=(A, A, B), trip_types=CLEANED_TYPES, hours=HOURS,
 def test_two_folders_are_identical_only_if_their_contents_are(spark, tmp_path, changes, verdict):
     left, right = write_output(tmp_path / "left"), write_output(tmp_path / "right", **changes)
     assert reconcile_folders(spark, left, right).verdict == verdict
+
+
+def test_the_portable_hash_tells_all_doubles_apart_as_another_engine_does(spark, tmp_path):
+    sizes = [5e-324, sys.float_info.min, 1e-20, 0.0001, 0.5, 1.0, 2.0**62, 1e19, 1e300, sys.float_info.max]
+    amounts = {math.nextafter(size, toward) for size in sizes for toward in (0, size, math.inf)}
+    values = frame(spark, list(zip({*amounts, *(-x for x in amounts), math.nan, None})), {"x": "double"})
+    assert set(bag(values.select(portable_row_hash({"x": "double"}))).values()) == {1}
+
+    folder = write_dataset(tmp_path, trips=[trip(fare_amount=amount) for amount in amounts], zones=ZONES)
+    assert_matches_definition(queries.cleaned_trips_fingerprint(spark, folder), folder, "portable_fingerprint")
+
+
+def test_the_hourly_audit_adds_huge_speeds_exactly(spark):
+    right = [([1e35], 1e35 * 10_000 / 10_000), ([1e305, 9.0, -1e305], 3.0), ([2.0**60, 1.0, -(2.0**59), -(2.0**59)], 0.25)]
+    hours = dict(enumerate([([10.0, 1e35], 5.0), *right]))
+    speeds = [(1, hour, speed) for hour, (own, _) in hours.items() for speed in own]
+    trips = frame(spark, speeds, {"export_id": "bigint", "pickup_hour": "bigint", "avg_speed_mph": "double"})
+    stated = frame(spark, [(1, hour, len(own), mean) for hour, (own, mean) in hours.items()], TABLE_TYPES["export_hourly"])
+    assert tuples(audit_hourly(trips, stated)) == [(1, 0, 2, 1, "wrong_mean")]

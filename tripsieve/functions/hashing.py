@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripsieve.functions.reuse import built_once
-from tripsieve.functions.values import FLOATING_TYPES
+from tripsieve.functions.values import FLOATING_TYPES, binary_exponent, is_finite
 from tripsieve.schema import CORE_COLUMNS
 
 _HASH_BITS = 64
@@ -39,19 +39,19 @@ def portable_row_hash(types: Mapping[str, str]) -> Column:
     """A slower :func:`row_hash` that any SQL engine can reproduce, to check a table that Spark cannot read.
 
     It is the first 64 bits of the MD5 of a text with ``length:value`` for each value and ``-`` for each null.
-    Engines print doubles differently, so a double is given as its whole part and 62 binary places.
+    Engines print doubles differently, so a double is given as its signed 53-bit significand, ``p`` and its exponent.
     """
-    texts = [_binary_places(v) if kind in FLOATING_TYPES else v.cast("string") for v, kind in _in_name_order(types)]
+    texts = [_binary_form(v) if kind in FLOATING_TYPES else v.cast("string") for v, kind in _in_name_order(types)]
     fields = (F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts)
     return F.conv(F.substring(F.md5(F.concat(*fields)), 1, 16), 16, -10).cast("bigint")
 
 
-def _binary_places(value: Column) -> Column:
-    """Every bit of a double from 2^-10 to 2^62 in size. Beyond that only its sign, or that it is NaN, counts."""
-    whole = value.cast("bigint")
-    exact = F.concat_ws("+", whole, ((value - whole) * float(2**62)).cast("bigint"))
-    beyond = F.when(F.isnan(value), "nan").when(value > 0, "inf").otherwise("-inf")
-    return F.when(F.abs(value) < float(2**62), exact).otherwise(beyond)
+def _binary_form(value: Column) -> Column:
+    """Every bit of a double but the sign of zero."""
+    exponent = binary_exponent(value)
+    significand = (value / F.pow(2, exponent) * float(2**52)).cast("bigint")
+    special = F.when(F.isnan(value), "nan").when(value > 0, "inf").when(value < 0, "-inf")
+    return F.when(is_finite(value), F.concat_ws("p", significand, exponent)).otherwise(special)
 
 
 def wrapping_sum(hashes: Column) -> Column:

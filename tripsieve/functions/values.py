@@ -1,7 +1,8 @@
-"""Tests for missing and non-finite values."""
+"""Missing and non-finite values, and the binary form of doubles."""
 
 import math
 import operator
+import sys
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -21,6 +22,13 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < math.inf
 
 
+def binary_exponent(value: Column) -> Column:
+    """The e with 2^e <= abs(value) < 2^(e + 1) for a finite double; -1022 for zero and subnormal ones."""
+    size = F.greatest(F.abs(value), F.lit(sys.float_info.min))
+    nearest = F.least(F.rint(F.log2(size)), F.lit(sys.float_info.max_exp - 1))
+    return nearest.cast("int") - (size < F.pow(2, nearest)).cast("int")
+
+
 def is_complete(types: Mapping[str, str]) -> Column:
     """Whether none of the columns, given with their types, is null or NaN."""
     present = [f"`{name}` IS NOT NULL" for name in types]

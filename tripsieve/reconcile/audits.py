@@ -1,17 +1,21 @@
 """Check a delivered output on its own, for mistakes that a comparison with another would miss."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.functions import clock
 from tripsieve.functions.rounding import UNITS_PER_ONE, mean_of_units
 from tripsieve.functions.speed import guarded_speed
-from tripsieve.functions.values import all_of, is_complete, is_finite
+from tripsieve.functions.values import all_of, binary_exponent, is_complete, is_finite
 from tripsieve.operators.joins import broadcast_if_small
 from tripsieve.operators.rules import failure_counts, range_rules
 from tripsieve.operators.zones import END_IDS, zones_for_end
 from tripsieve.schema import CLEANED_TYPES
 
+_UNSHIFTED_BITS = 45
+
 
 def audit_rules(export_trips: DataFrame, zones: DataFrame) -> DataFrame:
     """For each export, how many rows fail each check that a cleaned trip must pass."""
@@ -37,26 +41,40 @@ def _calendar_is_right() -> Column:
     return is_plain_date & has_its_weekday & F.col("pickup_hour").between(0, 23)
 
 
-def _stated_units(speed: Column) -> Column:
-    """Any double in ten-thousandths, halves away from zero; 0 if it is not a finite number.
+def _recomputed(export_trips: DataFrame, keys: list[str]) -> DataFrame:
+    """``trip_rows`` and the ``mean`` of the speeds in ten-thousandths, halves away from zero, added exactly.
 
-    A delivered speed can be absurd, so the result is a decimal. Going through a whole number first
-    spares ordinary speeds the slow conversion.
+    A delivered speed can be absurd. One too large for a 64-bit integer is shifted right, which loses only zeros,
+    and each shift has a sum of its own. Speeds that are not finite add 0.
     """
-    scaled = F.when(is_finite(speed), speed * UNITS_PER_ONE).otherwise(0.0)
-    nearest = F.rint(scaled)
+    speed = F.when(is_finite(F.col("avg_speed_mph")), F.col("avg_speed_mph")).otherwise(0.0)
+    shift = F.when(F.abs(speed) < float(2**_UNSHIFTED_BITS), 0).otherwise(binary_exponent(speed) - _UNSHIFTED_BITS)
+    shifted = export_trips.withColumn("shift", shift).withColumn("scaled", speed / F.pow(2, "shift") * UNITS_PER_ONE)
+    scaled, nearest = F.col("scaled"), F.rint("scaled")
     whole = F.when(F.abs(scaled - nearest) == 0.5, scaled + F.signum(scaled) / 2).otherwise(nearest)
-    ordinary = F.when(F.abs(whole) < 1e18, whole.cast("bigint").cast("decimal(38,0)"))
-    return F.coalesce(ordinary, whole.try_cast("decimal(38,0)"))
+    sums = shifted.groupBy(*keys, "shift").agg(
+        F.count("*").alias("trip_rows"), F.sum(whole.cast("bigint").cast("decimal(38,0)")).alias("units")
+    )
+    # A double allows fewer than a thousand shifts.
+    hours = sums.groupBy(keys).agg(
+        F.sum("trip_rows").alias("trip_rows"), F.collect_list(F.struct("units", "shift")).alias("parts")
+    )
+    total = F.udf(_total_as_double, "double", useArrow=False)("parts")
+    return hours.select(*keys, "trip_rows", mean_of_units(total, F.col("trip_rows")).alias("mean"))
+
+
+def _total_as_double(parts: list[tuple]) -> float:
+    total = sum(int(units) << shift for units, shift in parts)
+    try:
+        return float(total)
+    except OverflowError:
+        return math.inf if total > 0 else -math.inf
 
 
 def audit_hourly(export_trips: DataFrame, export_hourly: DataFrame) -> DataFrame:
     """The hours whose row in an export's hourly table does not follow from that export's trips."""
     hour = ["export_id", "pickup_hour"]
-    recomputed = export_trips.groupBy(hour).agg(
-        F.count("*").alias("trip_rows"),
-        mean_of_units(F.try_sum(_stated_units(F.col("avg_speed_mph"))).cast("double"), F.count("*")).alias("mean"),
-    )
+    recomputed = _recomputed(export_trips, hour)
     # Grouping the two tables together pairs their null hours, which a join on the hour would not.
     both = recomputed.unionByName(export_hourly, allowMissingColumns=True)
     hours = both.groupBy(hour).agg(

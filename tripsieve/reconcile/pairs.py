@@ -1,7 +1,7 @@
 """Reconcile every two of several delivered outputs.
 
-The trips are scanned once and reduced to a row per export. Only these summaries and the hourly
-tables, which have a row per hour of the day, are paired.
+Each export is reduced to one row, with the fingerprint of its trips and its small hourly table. Only these
+summaries are paired.
 """
 
 from pyspark.sql import DataFrame
@@ -11,41 +11,21 @@ from tripsieve.reconcile.fingerprints import fingerprint_exports, verdict
 from tripsieve.schema import HOURLY_TYPES
 from tripsieve.sources.scratch import materialize
 
-_PAIR = ["left_id", "right_id"]
-
 
 def reconcile_exports(export_trips: DataFrame, export_hourly: DataFrame) -> DataFrame:
     """One row per two exports found in either table, with counts, fingerprints and the verdict."""
-    listed = export_hourly.select("export_id").distinct()
-    summaries = fingerprint_exports(export_trips).join(listed, "export_id", "full")
+    hourly = export_hourly.groupBy("export_id", *HOURLY_TYPES).count().groupBy("export_id")
+    hourly = hourly.agg(F.sort_array(F.collect_list(F.struct(*HOURLY_TYPES, "count"))).alias("hourly"))
+    summaries = fingerprint_exports(export_trips).join(hourly, "export_id", "full")
     summaries = materialize(summaries.fillna({"row_count": 0, "fingerprint": "0"}), "fingerprints")
 
-    all_ids = summaries.agg(F.collect_list("export_id")).scalar()
-    pairs = summaries.select(F.col("export_id").alias("left_id"), F.explode(all_ids).alias("right_id"))
-    pairs = pairs.where(F.col("left_id") < F.col("right_id"))
-
-    compared = (
-        pairs.join(summaries.toDF("left_id", "left_rows", "left_hash"), "left_id")
-        .join(summaries.toDF("right_id", "right_rows", "right_hash"), "right_id")
-        .join(_unequal_hourly_pairs(pairs, export_hourly), _PAIR, "left")
-    )
+    left = summaries.toDF("left_id", "left_rows", "left_hash", "left_hourly")
+    right = summaries.toDF("right_id", "right_rows", "right_hash", "right_hourly")
     trips_equal = (F.col("left_rows") == F.col("right_rows")) & (F.col("left_hash") == F.col("right_hash"))
-    hourly_equal = F.col("unequal_rows").isNull()
-    return compared.select(
-        *_PAIR,
-        "left_rows",
-        "right_rows",
-        "left_hash",
-        "right_hash",
+    hourly_equal = F.col("left_hourly").eqNullSafe(F.col("right_hourly"))
+    return left.join(right, F.col("left_id") < F.col("right_id")).select(
+        *(f"{side}_{name}" for name in ("id", "rows", "hash") for side in ("left", "right")),
         trips_equal.alias("trips_equal"),
         hourly_equal.alias("hourly_equal"),
         verdict(trips_equal & hourly_equal),
     )
-
-
-def _unequal_hourly_pairs(pairs: DataFrame, export_hourly: DataFrame) -> DataFrame:
-    """The pairs in which some hourly row occurs more often on one side."""
-    sides = pairs.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("export_id")).join(export_hourly, "export_id")
-    sign = F.when(F.col("export_id") == F.col("left_id"), 1).otherwise(-1)
-    surplus = sides.groupBy(*_PAIR, *HOURLY_TYPES).agg(F.sum(sign).alias("surplus"))
-    return surplus.where(F.col("surplus") != 0).groupBy(_PAIR).agg(F.count("*").alias("unequal_rows"))

@@ -1,15 +1,21 @@
-WITH printed AS (
+WITH listed AS (
+    SELECT *, [avg_speed_mph, fare_amount, total_amount, trip_distance] AS x,
+           [greatest(abs(v), pow(2, -1022)) FOR v IN x] AS size,
+           [least(round(log2(s)), 1023)::INTEGER FOR s IN size] AS nearest,
+           [nearest[i] - (size[i] < pow(2, nearest[i]))::INTEGER FOR i IN range(1, 5)] AS exponent
+    FROM ${cleaned_trips}
+), printed AS (
     SELECT *,
            [
                CASE
-                   WHEN abs(x) < pow(2, 62) THEN trunc(x)::BIGINT || '+' || trunc((x - trunc(x)) * pow(2, 62))::BIGINT
-                   WHEN isnan(x) THEN 'nan'
-                   WHEN x > 0 THEN 'inf'
+                   WHEN isfinite(x[i]) THEN (x[i] / pow(2, exponent[i]) * pow(2, 52))::BIGINT || 'p' || exponent[i]
+                   WHEN isnan(x[i]) THEN 'nan'
+                   WHEN x[i] > 0 THEN 'inf'
                    ELSE '-inf'
                END
-               FOR x IN [avg_speed_mph, fare_amount, total_amount, trip_distance]
+               FOR i IN range(1, 5)
            ] AS doubles
-    FROM ${cleaned_trips}
+    FROM listed
 ), hashed AS (
     SELECT md5(array_to_string([
         coalesce(strlen(field) || ':' || field, '-')
