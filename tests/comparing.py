@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from pathlib import Path
 
 import duckdb
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tests.rows import TABLE_TYPES
 from tripsieve.definitions import expand_definitions
+from tripsieve.schema import PICKUP
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -72,3 +73,21 @@ def final_plan(table: DataFrame) -> str:
     """The plan as adaptive execution really ran it."""
     table.collect()
     return physical_plan(table).partition("== Initial Plan ==")[0]
+
+
+def shuffled_nodes(table: DataFrame) -> list[str]:
+    """For each scan of trips that a shuffle follows, the plan's line for the operator whose rows are shuffled."""
+
+    def walk(node, shuffled: str | None) -> Iterator[str]:
+        children = [node.children().apply(number) for number in range(node.children().size())]
+        if not children and shuffled and PICKUP in node.schemaString():
+            yield shuffled
+        for child in children:
+            yield from walk(child, child.simpleString(100) if node.nodeName() == "Exchange" else shuffled)
+
+    return list(walk(table._jdf.queryExecution().executedPlan().initialPlan(), None))
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files below a folder, each with the time it was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward_data
 from tripsieve.concurrency import run_together
+from tripsieve.operators import joins
 from tripsieve.session import build_session
 from tripsieve.sources.versions import Versions
 
@@ -47,6 +48,13 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def no_broadcasts(configure, monkeypatch) -> None:
+    """Plan every join as if both of its sides were large."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+
+
 @pytest.fixture
 def stop_once(monkeypatch):
     """A function that makes the next commit of a version below the named folder fail, as a lost job would."""
@@ -67,6 +75,8 @@ def stop_once(monkeypatch):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

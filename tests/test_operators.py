@@ -10,11 +10,13 @@ from tests.rows import frame
 from tripsieve.dataset import Dataset
 from tripsieve.operators.components import connected_components
 from tripsieve.operators.episodes import find_episodes
-from tripsieve.operators.joins import collect_if_small
+from tripsieve.operators.joins import keep_matching
 from tripsieve.operators.quantiles import banded_quantile, value_counts
 from tripsieve.operators.repeats import repeat_rows, tally_copies
 from tripsieve.operators.rules import drop_incomplete
 from tripsieve.operators.running import running_totals
+from tripsieve.sources import storage
+from tripsieve.sources.scratch import LatestState
 
 
 def episodes_by_walking(rows: list[tuple]) -> Counter:
@@ -92,7 +94,18 @@ def test_running_totals_carry_over_batches_and_ranges(spark, configure):
     assert bag(totals) == Counter((at, sum(range(-100, at - 99)), True) for at, _, wanted in rows if wanted)
 
 
-def test_only_small_tables_are_collected(spark):
-    assert collect_if_small(spark.range(5), max_rows=5).num_rows == 5
-    assert collect_if_small(spark.range(6), max_rows=5) is None
-    assert collect_if_small(spark.range(10**12)) is None
+@pytest.mark.usefixtures("no_broadcasts")
+def test_the_rows_of_a_hot_key_are_matched_by_several_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(3000).withColumn("key", F.greatest(F.col("id") - 2000, F.lit(0)))
+    matched = keep_matching(rows, spark.range(1).toDF("key"), ["key"], F.col("id"))
+    rows_by_task = bag(matched.select(F.spark_partition_id()))
+    assert rows_by_task.total() == 2001 and max(rows_by_task.values()) < 1200
+
+
+def test_an_iteration_keeps_only_its_newest_state(spark):
+    state = LatestState("numbers")
+    first = state.keep(spark.range(3))
+    files = first.inputFiles()
+    assert sorted(tuples(state.keep(first.selectExpr("id + 1 AS id")))) == [(1,), (2,), (3,)]
+    assert files and not any(storage.exists(spark, file) for file in files)

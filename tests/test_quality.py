@@ -3,9 +3,9 @@ import random
 
 import pytest
 
-from tests.comparing import assert_matches_definition, tuples
+from tests.comparing import assert_matches_definition, shuffled_nodes, tuples
 from tests.rows import frame, trip, write_dataset
-from tripsieve.quality import queries
+from tripsieve.quality import queries, retries
 from tripsieve.quality.retries import retry_groups
 from tripsieve.schema import DROPOFF, PICKUP
 
@@ -72,3 +72,21 @@ def test_a_very_long_chain_of_retries_is_one_group(spark, configure):
     rows = [retried(step * 5_000_000, step * 4_000_000) for step in range(20_000)]
     group = retry_groups(frame(spark, rows)).select(PICKUP, "member_count", "last_pickup")
     assert tuples(group) == [(rows[0][PICKUP], len(rows), rows[-1][PICKUP])]
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize(
+    ("query", "definition", "inexact"),
+    [
+        (queries.reversed_fares, "matched_reversals", []),
+        (queries.settled_daily_revenue, "settled_revenue", ["charged_amount", "settled_amount"]),
+        (queries.near_duplicate_groups, "retry_groups", []),
+    ],
+)
+def test_copies_merge_before_raw_rows_are_shuffled(spark, awkward_dir, monkeypatch, query, definition, inexact):
+    tables, materialize = [], retries.materialize
+    monkeypatch.setattr(retries, "materialize", lambda table, label: tables.append(table) or materialize(table, label))
+    tables.append(query(spark, awkward_dir))
+    shuffled = [node for table in tables for node in shuffled_nodes(table)]
+    assert shuffled and all("Aggregate(" in node for node in shuffled)
+    assert_matches_definition(tables[-1], awkward_dir, definition, inexact)

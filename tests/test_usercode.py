@@ -1,5 +1,7 @@
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -7,12 +9,14 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_definition, bag, defined_rows, physical_plan, tuples
 from tests.rows import frame, trip
 from tripsieve.dataset import Dataset
+from tripsieve.errors import InputError
 from tripsieve.operators.zones import join_both_ends
 from tripsieve.schema import ROUTE
 from tripsieve.usercode import queries
-from tripsieve.usercode.apply import Lookup, column_function, map_batches, reduce_batches, row_function
+from tripsieve.usercode.apply import Lookup, MatchingRows, column_function, map_batches, reduce_batches, row_function
 from tripsieve.usercode.batch_cleaning import BatchSteps, clean_both_ways, clean_with_steps
 from tripsieve.usercode.numpy_steps import NUMPY_STEPS, with_zone_names
+from tripsieve.usercode.speed_functions import speeds_of_rows
 
 DEFINED = [
     (queries.speed_row_function, "row_speeds"),
@@ -89,12 +93,30 @@ def test_a_lookup_too_large_to_broadcast_is_joined_to_the_batches(spark, awkward
     data = Dataset(spark, awkward_dir)
     routes = data.raw_trips.select(*ROUTE)
     expected = join_both_ends(routes, data.zones)
-    side_inputs = {"zones": Lookup(data.zones, "locationid", ROUTE, max_broadcast_rows=0)}
+    side_inputs = {"zones": MatchingRows(data.zones, "locationid", ROUTE)}
     named = map_batches(routes, with_zone_names, expected.schema, side_inputs=side_inputs)
     assert "Join" in physical_plan(named)
     assert bag(named) == bag(expected)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_lookup_arrives_whole_or_is_refused(spark):
+    def counted(lookup: Lookup) -> set:
+        sizes = map_batches(spark.range(2), lambda _, side: {"n": [len(side)]}, "n bigint", side_inputs={"side": lookup})
+        return set(tuples(sizes))
+
+    assert counted(Lookup(spark.range(243))) == counted(Lookup(spark.range(243), max_rows=243)) == {(243,)}
+    with pytest.raises(InputError, match="MatchingRows"):
+        counted(Lookup(spark.range(10**12), max_rows=243))
+
+
+def test_the_vectorised_speed_step_rounds_as_the_row_function_does():
+    miles, seconds = np.meshgrid(np.arange(-1, 300) / 100, np.arange(-1, 1300))
+    batch = pa.table({"trip_distance": miles.ravel(), "duration_sec": seconds.ravel()})
+    expected = [speed for speed in speeds_of_rows(batch) if speed is not None]
+    assert NUMPY_STEPS.add_speed(batch)["avg_speed_mph"].to_numpy().tolist() == expected
+
+
 def test_each_batch_is_reduced_to_one_row(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
     numbers = spark.range(95, numPartitions=1)

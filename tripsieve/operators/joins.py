@@ -1,13 +1,13 @@
-"""Size checks for everything that is sent whole to the executors."""
+"""Joins that broadcast only a side of checked size, and that stay balanced beyond it."""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 8 * 2**20
-MAX_COLLECTED_ROWS = 1_000_000
 
 
 def _is_small(table: DataFrame) -> bool:
@@ -16,26 +16,34 @@ def _is_small(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark one side of a join for broadcast if it is known to be small.
+    """Mark one side of a join for broadcast if it is known to be small, and else leave it to a shuffle join."""
+    return F.broadcast(table) if _is_small(table) else table
 
-    A larger side, or one of unknown size, is left to a shuffle join. Adaptive execution splits a hot
-    key there only if both sides come straight from a shuffle, which rebalancing makes sure of.
-    """
-    return F.broadcast(table) if _is_small(table) else table.hint("rebalance")
+
+def shuffle_partitions(table: DataFrame) -> int:
+    """How many tasks share the work of a shuffle in this table's session."""
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_salt(rows: DataFrame, spread: Column) -> DataFrame:
+    """Add ``_salt``, which deals the values of ``spread`` over as many salts as there are tasks."""
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(shuffle_partitions(rows))))
 
 
-def collect_if_small(table: DataFrame, max_rows: int = MAX_COLLECTED_ROWS) -> pa.Table | None:
-    """The whole table, or None if it may be large and the caller has to take its distributed way."""
-    if not _is_small(table):
-        return None
-    rows = table.limit(max_rows + 1).toArrow()
-    return rows if rows.num_rows <= max_rows else None
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a lookup of any size. A key's rows are dealt over salts, and its entry is copied to those in use."""
+    salted = with_salt(rows, spread)
+    wanted = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(wanted, [*keys, "_salt"], how).drop("_salt")
 
 
-def keep_matching(rows: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
+def keep_matching(rows: DataFrame, keys: DataFrame, on: Sequence[str], spread: Column) -> DataFrame:
     """Join many rows to a derived table of unique keys.
 
-    The keys are written first so that their true size is known. While they are small, the rows are
-    joined where they lie and never shuffled.
+    The keys are written first so that their true size is known. While they are small, the rows are joined
+    where they lie. Beyond that, the rows of a hot key are dealt over many tasks by their value of ``spread``.
     """
-    return rows.join(broadcast_if_small(materialize(keys, "keys")), on)
+    keys = materialize(keys, "keys")
+    return rows.join(F.broadcast(keys), list(on)) if _is_small(keys) else join_salted(rows, keys, on, spread)

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripsieve.operators.joins import shuffle_partitions
 from tripsieve.schema import CORE_COLUMNS, PICKUP
 
 _COPIES_PER_PIECE = 100_000
@@ -21,7 +22,7 @@ class Tallies(NamedTuple):
         return self.once.unionByName(self.repeated)
 
 
-def tally_copies(complete_rows: DataFrame) -> Tallies:
+def tally_copies(raw_trips: DataFrame) -> Tallies:
     """Count each trip's copies per file, apart for trips that arrived once and more than once.
 
     Grouping by trip and file and then again by trip would shuffle everything twice. But a trip has
@@ -29,7 +30,7 @@ def tally_copies(complete_rows: DataFrame) -> Tallies:
     trip therefore counts the home copies, and only rows filed elsewhere are grouped a second time.
     """
     home_month = F.trunc(F.col(PICKUP).cast("date"), "month")
-    rows = complete_rows.withColumn("at_home", F.col("file_month") == home_month)
+    rows = raw_trips.withColumn("at_home", F.col("file_month").eqNullSafe(home_month))
     trips = rows.groupBy(*CORE_COLUMNS).agg(
         F.min("file_month").alias("first_month"),
         F.count_if("at_home").alias("home_copies"),
@@ -60,7 +61,6 @@ def repeat_rows(counted: DataFrame, count: str, copies_per_piece: int = _COPIES_
     starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(copies_per_piece))
     pieces = counted.where(F.col(count) > 0).withColumn("piece_start", F.explode(starts))
     # A fixed number of tasks: the pieces are so small that Spark would otherwise merge them into one.
-    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = pieces.repartition(shuffle_partitions(counted), *columns, "piece_start")
     size = F.least(F.col(count) - F.col("piece_start"), F.lit(copies_per_piece))
-    spread = pieces.repartition(tasks, *columns, "piece_start")
     return spread.withColumn("copy_no", F.explode(F.sequence(F.lit(1), size))).select(*columns)

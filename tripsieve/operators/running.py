@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripsieve.operators.joins import keep_matching
 from tripsieve.sources.scratch import materialize
 
 
@@ -35,10 +34,10 @@ def running_totals(rows: DataFrame, order: Sequence[str | Column], amounts: Sequ
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     summed = materialize(ranges.mapInArrow(sum_range, rows.schema).withColumn("range", F.spark_partition_id()), "sums")
 
-    # One row per range.
+    # One row per range, and there are no more ranges than shuffle partitions.
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     carries = (F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"carried_{name}") for name in amounts)
-    carried = keep_matching(summed.where(keep), summed.where(~F.col(keep)).select("range", *carries), "range")
+    carried = summed.where(keep).join(F.broadcast(summed.where(~F.col(keep)).select("range", *carries)), "range")
     return carried.withColumns({name: F.col(name) + F.col(f"carried_{name}") for name in amounts}).select(rows.columns)
 
 

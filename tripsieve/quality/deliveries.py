@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tripsieve.functions import clock
 from tripsieve.functions.values import is_finite
-from tripsieve.operators.cleaning import distinct_trips
-from tripsieve.operators.joins import keep_matching
 from tripsieve.operators.repeats import tally_copies
 from tripsieve.operators.rules import drop_incomplete, keep_sound
 from tripsieve.operators.zones import join_both_ends
-from tripsieve.schema import CORE_COLUMNS, PICKUP
+from tripsieve.schema import CORE_COLUMNS, CORE_TYPES, PICKUP
 
 _AMOUNTS = ("fare_amount", "total_amount")
+_MAY_DIFFER = ("passenger_count", "payment_type")
+_CHARGE_TYPES = {name: kind for name, kind in CORE_TYPES.items() if name not in _MAY_DIFFER}
 
 
 def duplicates(raw_trips: DataFrame) -> DataFrame:
@@ -37,26 +37,23 @@ def lateness(raw_trips: DataFrame) -> DataFrame:
     )
 
 
-def reversals(raw_trips: DataFrame) -> DataFrame:
-    """Records with negated amounts, grouped with the charges that they cancel.
+def _charges(raw_trips: DataFrame) -> DataFrame:
+    """One row per charge, with the numbers of distinct records that make it and that reverse it.
 
-    Reversals are rare, so their hashes first pick out the few rows worth grouping.
+    This is a single grouping, in which each task merges its own copies first. The records of a charge can differ
+    only in their passenger count and payment type.
     """
-    same_charge = [name for name in CORE_COLUMNS if name not in ("passenger_count", "payment_type")]
-    is_reversal = F.col("total_amount") < 0
-    unsigned = (F.abs(name) if name in _AMOUNTS else F.col(name) for name in same_charge)
-    rows = drop_incomplete(raw_trips).withColumn("charge_hash", F.xxhash64(*unsigned))
-    reversed_hashes = rows.where(is_reversal).select("charge_hash").distinct()
-    records = distinct_trips(keep_matching(rows, reversed_hashes, "charge_hash"))
-
+    is_reversal, variant = F.col("total_amount") < 0, F.struct(*_MAY_DIFFER)
     as_charged = {name: F.when(is_reversal, -F.col(name)).otherwise(F.col(name)) for name in _AMOUNTS}
-    groups = (
-        records.withColumns(as_charged | {"is_reversal": is_reversal})
-        .groupBy(same_charge)
-        .agg(F.count_if(~F.col("is_reversal")).alias("charge_count"), F.count_if("is_reversal").alias("reversal_count"))
-    )
-    matched = groups.where(F.col("reversal_count") > 0)
-    return matched.withColumn("cancelled_count", F.least("charge_count", "reversal_count"))
+    sides = {"charge_count": F.when(~is_reversal, variant), "reversal_count": F.when(is_reversal, variant)}
+    groups = drop_incomplete(raw_trips).withColumns(as_charged | sides).groupBy(*_CHARGE_TYPES)
+    counted = groups.agg(*(F.size(F.collect_set(name)).cast("bigint").alias(name) for name in sides))
+    return counted.withColumn("cancelled_count", F.least(*sides))
+
+
+def reversals(raw_trips: DataFrame) -> DataFrame:
+    """Records with negated amounts, grouped with the charges that they cancel."""
+    return _charges(raw_trips).where(F.col("reversal_count") > 0)
 
 
 def settled_revenue(raw_trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -64,18 +61,14 @@ def settled_revenue(raw_trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     Each trip counts once however often its zones are listed, and an infinite amount adds 0.
     """
-    charged = distinct_trips(keep_sound(raw_trips)).withColumn("charges", F.lit(1))
-    reversed_charges = reversals(raw_trips).drop("charge_count", "reversal_count")
-    cancelled = keep_sound(reversed_charges.where(F.col("cancelled_count") > 0), required=dict(reversed_charges.dtypes))
-    accepted = join_both_ends(charged.unionByName(cancelled, allowMissingColumns=True), zones, (), "left_semi")
-
+    charges = keep_sound(_charges(raw_trips), required=_CHARGE_TYPES).where(F.col("charge_count") > 0)
     amount = F.when(is_finite(F.col("total_amount")), F.col("total_amount")).otherwise(0.0)
-    rows = accepted.fillna(0, ["charges", "cancelled_count"])
-    return rows.groupBy(clock.date_text(F.col(PICKUP)).alias("pickup_date")).agg(
-        F.sum("charges").alias("trip_count"),
+    days = join_both_ends(charges, zones, (), "left_semi").groupBy(clock.date_text(F.col(PICKUP)).alias("pickup_date"))
+    return days.agg(
+        F.sum("charge_count").alias("trip_count"),
         F.sum("cancelled_count").alias("cancelled_count"),
-        F.sum(amount * F.col("charges")).alias("charged_amount"),
-        F.sum(amount * (F.col("charges") - F.col("cancelled_count"))).alias("settled_amount"),
+        F.sum(amount * F.col("charge_count")).alias("charged_amount"),
+        F.sum(amount * (F.col("charge_count") - F.col("cancelled_count"))).alias("settled_amount"),
     )
 
 

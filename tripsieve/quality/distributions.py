@@ -55,4 +55,4 @@ def duration_outliers(timed_trips: DataFrame, spreads: float = 5, min_trips: int
     trips = materialize(timed_trips.select(*ROUTE, PICKUP, "duration_sec"), "durations")
     routes = usual_durations(trips).where((F.col("trip_count") >= min_trips) & (F.col("spread_sec") > 0))
     is_far = F.abs(F.col("duration_sec") - F.col("median_sec")) > F.col("spread_sec") * spreads
-    return keep_matching(trips, routes.drop("trip_count"), list(ROUTE)).where(is_far)
+    return keep_matching(trips, routes.drop("trip_count"), ROUTE, F.col(PICKUP)).where(is_far)

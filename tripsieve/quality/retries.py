@@ -53,17 +53,20 @@ def retry_groups(raw_trips: DataFrame, tolerance_sec: int = 5) -> DataFrame:
 
 
 def _with_company(rows: DataFrame, tolerance_sec: int) -> DataFrame:
-    """Drop nearly all rows that cannot have a link, by shuffling hashes and not the rows.
+    """Drop nearly all records that cannot have a link. A record may come out twice.
 
-    A row lies in the time slot of its pickup and, if it can reach that far, in the next one. Linked
-    rows always share a slot, so slots with only one distinct record can go.
+    A record lies in the time slot of its pickup and, if it can reach that far, in the next one. Linked
+    records always share a slot, so slots with only one can go. Copies merge before either shuffle.
     """
     x = clock.period_number(F.col(PICKUP), tolerance_sec)
     slots = F.sequence(clock.floor_div(x, _CELLS_PER_SLOT), clock.floor_div(x + 1, _CELLS_PER_SLOT))
-    slotted = rows.withColumn("slot", F.explode(slots)).withColumn("slot", F.xxhash64(*METER_COLUMNS, "slot"))
+
+    def slotted(table: DataFrame) -> DataFrame:
+        return table.withColumn("slot", F.explode(slots)).withColumn("slot", F.xxhash64(*METER_COLUMNS, "slot"))
+
     is_mixed = (F.min(PICKUP) != F.max(PICKUP)) | (F.min(DROPOFF) != F.max(DROPOFF))
-    shared_slots = slotted.groupBy("slot").agg(is_mixed.alias("is_mixed")).where("is_mixed").select("slot")
-    return keep_matching(slotted, shared_slots, "slot")
+    shared_slots = slotted(rows).groupBy("slot").agg(is_mixed.alias("is_mixed")).where("is_mixed").select("slot")
+    return keep_matching(slotted(distinct_trips(rows)), shared_slots, ["slot"], F.struct(PICKUP, DROPOFF))
 
 
 def _on_grid(records: DataFrame, tolerance_sec: int) -> DataFrame:

@@ -11,6 +11,8 @@ _TUNING = {
     # Trips take about six times their Parquet size in the hash table that removes repeats before
     # the shuffle. Splits of this size keep that table in memory on an ordinary executor.
     "spark.sql.files.maxPartitionBytes": "64m",
+    # Trips are narrow, so the default of 10,000 rows makes a Python function pay too often for each call.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "65536",
 }
 
 

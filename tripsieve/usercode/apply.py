@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from tripsieve.operators.joins import MAX_COLLECTED_ROWS, collect_if_small
+from tripsieve.errors import InputError
+from tripsieve.operators.joins import join_salted
 
 BatchFormat = Literal["arrow", "pandas", "numpy"]
 
@@ -26,22 +27,27 @@ _PRESENTERS: dict[str, Callable[[pa.Table], Any]] = {
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table that a batch function consults by ``key``, for the values in the batch's columns ``used_by``.
+    """A table that every call of a batch function gets whole. One with more than ``max_rows`` rows is refused."""
 
-    A small table goes whole to every task. A large one is joined to the rows instead, and each batch
-    then gets just the part that it refers to.
-    """
+    table: DataFrame
+    max_rows: int = 1_000_000
+
+
+@dataclass(frozen=True)
+class MatchingRows:
+    """A table of any size, of which a batch gets the rows whose ``key`` occurs in its columns ``used_by``."""
 
     table: DataFrame
     key: str
     used_by: tuple[str, ...]
-    max_broadcast_rows: int = MAX_COLLECTED_ROWS
 
 
 def python_values(column: pa.Array | pa.ChunkedArray) -> list:
     """The column as Python values, None for null. Numbers go by way of NumPy, which is several times faster."""
     if not (pa.types.is_integer(column.type) or pa.types.is_floating(column.type)):
         return column.to_pylist()
+    if not column.null_count:
+        return np.asarray(column).tolist()
     values = np.asarray(column.fill_null(0)).astype(object)
     values[np.asarray(column.is_null())] = None
     return values.tolist()
@@ -83,7 +89,8 @@ def map_batches(
 
     The batch is an Arrow table, a pandas frame or a dict of NumPy arrays, and is never empty. The
     function returns any of the three, with any number of rows; the columns of ``schema`` are taken
-    from it by name. A :class:`Lookup` side input arrives in the batch's format, any other as it is.
+    from it by name. A :class:`Lookup` or :class:`MatchingRows` arrives in the batch's format, and any
+    other side input as it is.
     """
     if batch_format not in _PRESENTERS:
         raise ValueError(f"batch_format must be one of {', '.join(_PRESENTERS)}")
@@ -123,18 +130,20 @@ def _supply(
     rows: DataFrame, name: str, side_input: Any, present: Callable[[pa.Table], Any]
 ) -> tuple[DataFrame, Callable[[pa.Table], Any]]:
     """The rows with whatever must travel along, and a function from a batch to its side input."""
-    if not isinstance(side_input, Lookup):
-        return rows, lambda _: side_input
-
-    whole = collect_if_small(side_input.table, side_input.max_broadcast_rows)
-    if whole is not None:
+    if isinstance(side_input, Lookup):
+        whole = side_input.table.limit(side_input.max_rows + 1).toArrow()
+        if whole.num_rows > side_input.max_rows:
+            raise InputError(f"the lookup {name} has over {side_input.max_rows} rows; pass it as MatchingRows")
         shared = rows.sparkSession.sparkContext.broadcast(whole)
         return rows, lambda _: present(shared.value)
+    if not isinstance(side_input, MatchingRows):
+        return rows, lambda _: side_input
 
     matches = side_input.table.groupBy(side_input.key).agg(F.collect_list(F.struct(*side_input.table.columns)))
     carriers = {column: f"_{name}_for_{column}" for column in side_input.used_by}
+    spread = F.struct(*(column for column, kind in rows.dtypes if "<" not in kind))
     for column, carrier in carriers.items():
-        rows = rows.join(matches.toDF(column, carrier).hint("rebalance"), column, "left")
+        rows = join_salted(rows, matches.toDF(column, carrier), [column], spread, "left")
     return rows, lambda batch: present(_carried_rows(batch, carriers))
 
 

@@ -1,4 +1,4 @@
-"""The cleaning job with its per-row steps supplied by the caller, as functions on Arrow batches.
+"""The cleaning job with its per-row steps supplied by the caller, as functions on rows or Arrow batches.
 
 This is how a second implementation of the rules is tried out: run it beside the standard job and
 reconcile the two outputs.
@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.concurrency import run_together
-from tripsieve.operators.cleaning import clean, distinct_trips
+from tripsieve.functions.values import all_of
+from tripsieve.operators.cleaning import clean, distinct_trips, with_calendar
 from tripsieve.operators.conform import conform_all, find_columns, union_all
+from tripsieve.operators.rules import drop_incomplete, range_rules, with_duration
+from tripsieve.operators.zones import join_both_ends
 from tripsieve.plans.clean_files import write_output
 from tripsieve.reconcile.folders import reconcile_folders
-from tripsieve.schema import CLEANED_TYPES, CORE_TYPES, ROUTE, ddl
+from tripsieve.schema import CLEANED_COLUMNS, CLEANED_TYPES, CORE_TYPES, ddl
 from tripsieve.sources import storage
 from tripsieve.sources.outputs import OutputFolder
-from tripsieve.usercode.apply import Lookup, map_batches
+from tripsieve.usercode.apply import Lookup, map_batches, row_function
 
 Step = Callable[[pa.Table], pa.Table]
 
@@ -49,10 +52,20 @@ def clean_with_steps(inputs: Mapping[str, DataFrame], zones: DataFrame, steps: B
     valid = union_all(
         map_batches(_core_columns(table, name), before_shuffle, ddl(CORE_TYPES)) for name, table in inputs.items()
     )
-    side_inputs = {"zones": Lookup(zones, "locationid", ROUTE)}
+    side_inputs = {"zones": Lookup(zones)}
     return map_batches(distinct_trips(valid), after_shuffle, ddl(CLEANED_TYPES), side_inputs=side_inputs)
 
 
+def clean_with_speed(
+    inputs: Mapping[str, DataFrame], zones: DataFrame, speed: Callable[[float, int], float | None]
+) -> DataFrame:
+    """Clean named inputs with ``speed(miles, seconds)`` in place of the speed rule. None drops the trip."""
+    complete = with_duration(drop_incomplete(conform_all(inputs, CORE_TYPES)))
+    trips = with_duration(distinct_trips(complete.where(all_of(range_rules().values()))))
+    trips = trips.withColumn("avg_speed_mph", row_function(speed, "double")("trip_distance", "duration_sec"))
+    return with_calendar(join_both_ends(trips.where("avg_speed_mph IS NOT NULL"), zones)).select(*CLEANED_COLUMNS)
+
+
 def _core_columns(table: DataFrame, input_name: str) -> DataFrame:
     found = find_columns(table, CORE_TYPES, input_name)
     return table.select(*(F.col(field.name).alias(name) for name, field in found.items()))

@@ -3,11 +3,12 @@
 import numpy as np
 import pyarrow as pa
 
+from tripsieve.functions.clock import SECONDS_PER_HOUR
+from tripsieve.functions.rounding import UNITS_PER_ONE
 from tripsieve.operators.rules import STANDARD_LIMITS
 from tripsieve.operators.zones import END_IDS
 from tripsieve.schema import CORE_TYPES, DROPOFF, PICKUP
 from tripsieve.usercode.batch_cleaning import BatchSteps
-from tripsieve.usercode.speed_functions import speeds_of_rows
 
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
 _A_SUNDAY = np.datetime64("1970-01-04")
@@ -75,8 +76,15 @@ def with_zone_names(batch: pa.Table, zones: pa.Table) -> pa.Table:
 
 
 def with_plausible_speed(batch: pa.Table) -> pa.Table:
-    """Add the speed, and keep the rows that have one."""
-    return _with_columns(batch, avg_speed_mph=pa.array(speeds_of_rows(batch), pa.float64())).drop_null()
+    """Keep the rows with a plausible speed, and add it. Only a speed beside a tie needs Python's exact rounding."""
+    miles, seconds = batch["trip_distance"].to_numpy(), batch["duration_sec"].to_numpy()
+    speeds = miles / (np.maximum(seconds, 1) / SECONDS_PER_HOUR)
+    plausible = (np.minimum(miles, seconds) > 0) & (speeds <= STANDARD_LIMITS.max_speed_mph)
+    speeds = speeds[plausible]
+    rounded = np.rint(speeds * UNITS_PER_ONE) / UNITS_PER_ONE
+    on_tie = speeds * UNITS_PER_ONE % 1 == 0.5
+    rounded[on_tie] = [round(speed, 4) for speed in speeds[on_tie].tolist()]
+    return _with_columns(batch.filter(plausible), avg_speed_mph=rounded)
 
 
 NUMPY_STEPS = BatchSteps(

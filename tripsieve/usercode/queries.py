@@ -39,7 +39,7 @@ def map_trip_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     copied = {name: CORE_TYPES[name] for name in ("vendorid", PICKUP, "passenger_count", *ROUTE)}
     names = {name: kind for name, kind in CLEANED_TYPES.items() if name.endswith(("_borough", "_zone"))}
     trips = data.table("trips").select(*copied)
-    side_inputs = {"zones": Lookup(data.zones, "locationid", ROUTE)}
+    side_inputs = {"zones": Lookup(data.zones)}
     return map_batches(trips, with_zone_names, ddl(copied | names), side_inputs=side_inputs)
 
 

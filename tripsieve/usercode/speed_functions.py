@@ -13,7 +13,7 @@ from tripsieve.usercode.apply import python_values
 
 def speed_of_row(miles: float | None, duration_sec: int | None) -> float | None:
     """One trip's speed to four decimals, if both values are positive and the speed is plausible."""
-    if (miles or 0) > 0 and (duration_sec or 0) > 0:
+    if miles and duration_sec and miles > 0.0 and duration_sec > 0:
         mph = miles / (duration_sec / SECONDS_PER_HOUR)
         if mph <= MAX_SPEED_MPH:
             return round(mph, 4)
@@ -42,5 +42,5 @@ def total_by_columns(batch: pa.Table) -> Mapping[str, int]:
 
 def total_by_rows(batch: pa.Table) -> Mapping[str, int]:
     """Reduce a batch to the count and sum of its plausible speeds, one row at a time."""
-    units = [round(speed * UNITS_PER_ONE) for speed in speeds_of_rows(batch) if speed is not None]
-    return {"speed_count": len(units), "speed_units": sum(units)}
+    speeds = pa.array(speeds_of_rows(batch), pa.float64()).drop_null().to_numpy()
+    return {"speed_count": len(speeds), "speed_units": int(np.rint(speeds * UNITS_PER_ONE).sum())}
