@@ -1,15 +1,17 @@
 import math
+import re
 from fractions import Fraction
 from statistics import mean, pvariance
 
 import pytest
 
-from tests.comparing import assert_matches_definition, run_sql, tuples
+from tests.comparing import assert_matches_definition, physical_plan, run_sql, tuples
 from tests.rows import frame
 from tripsieve.analytics import queries
 from tripsieve.analytics.recent import recent_zone_speeds
 from tripsieve.analytics.speeds import clipped_means
 from tripsieve.dataset import Dataset
+from tripsieve.schema import DROPOFF, PICKUP
 
 DEFINED = [
     (queries.speed_percentiles_by_hour, "hourly_percentiles", []),
@@ -32,12 +34,28 @@ def test_query_matches_its_definition(result_of, any_dir, query, definition, ine
     assert_matches_definition(result_of(query), any_dir, definition, inexact)
 
 
-def test_crowded_periods_give_the_same_recent_speeds(spark, awkward_dir, configure):
+@pytest.mark.parametrize("bucket_sec", [1, 7, 5000])
+def test_recent_speeds_do_not_depend_on_the_buckets(spark, awkward_dir, configure, bucket_sec):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    recent = recent_zone_speeds(Dataset(spark, awkward_dir).timed_trips, max_window_rows=1)
+    recent = recent_zone_speeds(Dataset(spark, awkward_dir).timed_trips, bucket_sec=bucket_sec)
     assert_matches_definition(recent, awkward_dir, "recent_zone_speeds")
 
 
+def test_a_crowded_instant_needs_no_probe_and_no_python(spark):
+    trips = spark.range(600_000).selectExpr(
+        "1L AS pulocationid",
+        "1L AS dolocationid",
+        "12D AS avg_speed_mph",
+        f"TIMESTAMP_NTZ '2024-01-07 10:00:00' + id % 2 * INTERVAL 20 MINUTES AS {PICKUP}",
+        f"TIMESTAMP_NTZ '2024-01-07 10:10:00' + id % 2 * INTERVAL 20 MINUTES AS {DROPOFF}",
+    )
+    recent_zone_speeds(trips.where("raise_error('the trips were read') IS NULL"))
+    recent = recent_zone_speeds(trips)
+    assert not re.search("Python|Pandas|Arrow", physical_plan(recent))
+    counted = recent.groupBy("recent_count", "recent_speed_mph").count()
+    assert sorted(tuples(counted)) == [(0, None, 300_000), (300_000, 12.0, 300_000)]
+
+
 def clipped_by_hand(speeds: list[float]) -> tuple:
     kept, passes = [Fraction(str(speed)) for speed in speeds], 0
     while True:

@@ -2,50 +2,51 @@
 
 Trips are not paired. A dropoff adds itself to its zone when it happens and takes itself out again one
 span later, so the recent trips are a running total of these changes, which each pickup reads off.
+
+Changes are netted per zone and instant before they are shuffled. Totals run within short buckets of time,
+and what the earlier buckets carry over is added, so no task has to order a whole zone or a whole span.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripsieve.functions import clock
-from tripsieve.functions.hashing import trip_hash
 from tripsieve.functions.rounding import UNITS_PER_ONE, mean_of_units, to_units
+from tripsieve.operators.repeats import repeat_rows
 from tripsieve.operators.reshape import rows_of
-from tripsieve.operators.running import running_totals
-from tripsieve.schema import DROPOFF, PICKUP, ROUTE
-from tripsieve.sources.scratch import materialize
+from tripsieve.schema import DROPOFF, PICKUP
 
 _TOTALS = ("recent_count", "recent_units")
+_BUCKET = ["zone", "period", "bucket"]
 
 
-def recent_zone_speeds(timed_trips: DataFrame, span_sec: int = 1800, max_window_rows: int = 250_000) -> DataFrame:
-    """For every trip, count and mean speed of the trips that ended in its pickup zone in the span before it.
-
-    A window per zone and period is the quicker way, and is taken if a count shows that none is crowded.
-    """
-    units = to_units(F.col("avg_speed_mph")).alias("units")
-    salt = F.shiftright(trip_hash(), 52).alias("salt")
-    events = _events(materialize(timed_trips.select(*ROUTE, PICKUP, DROPOFF, units, salt), "ends"), span_sec)
-
-    periods = events.withColumn("period", clock.period_number(F.col("time"), span_sec))
-    if periods.groupBy("period", "zone").count().where(F.col("count") > max_window_rows).isEmpty():
-        pickups = _totals_within_periods(periods)
-    else:
-        # A zone's changes add up to nothing, so one total can run through all zones. The salt lets even
-        # a crowded instant be split.
-        pickups = running_totals(events, ["zone", "time", F.desc("is_pickup"), "salt"], _TOTALS, "is_pickup")
+def recent_zone_speeds(timed_trips: DataFrame, span_sec: int = 1800, bucket_sec: int = 5) -> DataFrame:
+    """For every trip, count and mean speed of the trips that ended in its pickup zone in the span before it."""
+    time = F.col("time")
+    placing = {"period": clock.period_number(time, span_sec), "bucket": clock.period_number(time, bucket_sec)}
+    events = _events(timed_trips, span_sec)
+    instants = events.groupBy("zone", "time", "own_units").agg(
+        F.count("*").alias("copies"), *(F.sum(name).alias(name) for name in _TOTALS)
+    )
+    # At one instant the pickups come before the change.
+    so_far = Window.partitionBy(_BUCKET).orderBy("time", F.asc_nulls_last("own_units"))
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {name: F.col(f"carried_{name}") + F.sum(name).over(so_far) for name in _TOTALS}
+    running = instants.withColumns(placing).join(_carried(events.withColumns(placing)), _BUCKET).withColumns(totals)
 
-    return pickups.select(
+    pickups = running.dropna(subset="own_units").select(
         F.col("zone").alias("pulocationid"),
-        F.col("time").alias(PICKUP),
-        (F.col("units") / UNITS_PER_ONE).alias("avg_speed_mph"),
+        time.alias(PICKUP),
+        (F.col("own_units") / UNITS_PER_ONE).alias("avg_speed_mph"),
         "recent_count",
         mean_of_units(F.col("recent_units"), F.col("recent_count")).alias("recent_speed_mph"),
+        "copies",
     )
+    return repeat_rows(pickups, "copies")
 
 
 def _events(trips: DataFrame, span_sec: int) -> DataFrame:
-    """Each trip's pickup, its dropoff and the expiry of that dropoff, with what they add to the totals."""
+    """Each trip's pickup with its ``own_units``, its dropoff, and that dropoff's expiry, with what they add."""
     moments = [
         ("pulocationid", F.col(PICKUP), 0),
         ("dolocationid", F.col(DROPOFF), 1),
@@ -55,15 +56,26 @@ def _events(trips: DataFrame, span_sec: int) -> DataFrame:
         {"zone": F.col(zone), "time": time, "recent_count": F.lit(change).cast("bigint")}
         for zone, time, change in moments
     )
-    return trips.select(events, "units", "salt").withColumns(
-        {"recent_units": F.col("recent_count") * F.col("units"), "is_pickup": F.col("recent_count") == 0}
+    change, units = F.col("recent_count"), to_units(F.col("avg_speed_mph"))
+    return trips.select(events, "avg_speed_mph").withColumns(
+        {"recent_units": change * units, "own_units": F.when(change == 0, units)}
     )
 
 
-def _totals_within_periods(events: DataFrame) -> DataFrame:
-    """Periods are as long as the span, so what is recent when one starts is just what expires in it."""
-    in_period = Window.partitionBy("period", "zone").orderBy("time", F.desc("is_pickup"))
+def _carried(events: DataFrame) -> DataFrame:
+    """The totals at the start of each bucket.
+
+    Periods are as long as the span, so what is recent when one starts is just what expires in it.
+    """
+    buckets = events.groupBy(_BUCKET).agg(
+        *(F.sum(name).alias(name) for name in _TOTALS),
+        *(F.sum(F.least(name, F.lit(0))).alias(f"expiring_{name}") for name in _TOTALS),
+    )
+    in_period = Window.partitionBy("zone", "period").orderBy("bucket")
     so_far = in_period.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     throughout = in_period.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = {name: F.sum(name).over(so_far) - F.sum(F.least(name, F.lit(0))).over(throughout) for name in _TOTALS}
-    return events.withColumns(totals).where("is_pickup")
+    carried = {
+        f"carried_{name}": F.sum(name).over(so_far) - F.col(name) - F.sum(f"expiring_{name}").over(throughout)
+        for name in _TOTALS
+    }
+    return buckets.withColumns(carried).select(*_BUCKET, *carried)
