@@ -14,7 +14,7 @@ from tripsieve.models import queries
 from tripsieve.models.additive import Factor, load_model, train_model
 from tripsieve.models.anomalies import rank_anomalies
 from tripsieve.models.demand import forecast_week
-from tripsieve.models.evaluation import is_held_out
+from tripsieve.models.evaluation import is_held_out, ranking_quality
 from tripsieve.models.predictions import impute_passengers, predict_cash, predict_durations
 from tripsieve.models.rhythms import cluster_rhythms
 from tripsieve.models.tariff import fit_tariffs
@@ -230,3 +230,19 @@ def test_planted_anomalies_rank_first_with_their_cause(spark, tmp_path):
     assert ranked[3]["anomaly_score"] < 4 < ranked[2]["anomaly_score"]
     for row in ranked:
         assert row["anomaly_rank"] == 1 + sum(other["anomaly_score"] > row["anomaly_score"] for other in ranked)
+
+
+def test_absurd_and_barely_different_trips_get_ranks_of_their_own(spark, tmp_path):
+    fares = [math.inf, 1e300, 1e9, 1e7, 50.0001, 50.0]
+    trips = [trip(vendorid=number) for number in range(40)] + [trip(fare_amount=fare) for fare in fares]
+    ranked = rank_anomalies(timed(spark, trips), str(tmp_path))
+    assert set(tuples(ranked.select("anomaly_rank", "fare_amount"))) == set(enumerate([*fares, 10.0], 1))
+
+
+def test_the_auc_compares_whole_probabilities(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rng = random.Random(5)
+    rows = [(rng.random() < step / 60, 0.5 + step * 1e-12) for step in rng.choices(range(60), k=300)]
+    pairs = [(p > q) + (p == q) / 2 for is_cash, p in rows if is_cash for other, q in rows if not other]
+    quality = ranking_quality(frame(spark, rows, {"cash": "boolean", "chance": "double"}), "cash", "chance")
+    assert tuples(quality) == [(300, sum(pairs) / len(pairs))]

@@ -4,13 +4,17 @@ Each aspect of a trip is set against comparable trips: how many typical spreads
 their median. Medians and quartiles are used because the anomalies themselves cannot shift them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+import sys
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.models.features import band, with_levels
-from tripsieve.operators.joins import broadcast_if_small
+from tripsieve.operators.joins import broadcast_if_small, keep_matching
 from tripsieve.operators.quantiles import quantile, value_counts, with_ranks
 from tripsieve.operators.reshape import rows_of
+from tripsieve.operators.running import running_totals
 from tripsieve.schema import PICKUP, ROUTE
 from tripsieve.sources import storage
 from tripsieve.sources.parquet import write_table
@@ -43,11 +47,10 @@ def rank_anomalies(timed_trips: DataFrame, folder: str) -> DataFrame:
     trips = _with_aspects(materialize(timed_trips.select(*_SHOWN, "pickup_hour", "pickup_dow"), "examples"))
     scored = materialize(_score(trips, write_table(_norms(trips), storage.join(folder, "norms"))), "scores")
 
-    # Scores have two decimals and the clamped logarithms bound them, so there are under 100,000 to rank.
-    counts = value_counts(scored, [], "anomaly_score")
-    rank = F.sum("copies").over(Window.orderBy(F.desc("anomaly_score"))) - F.col("copies") + 1
-    ranks = F.broadcast(counts.select("anomaly_score", rank.alias("anomaly_rank")))
-    return scored.join(ranks, "anomaly_score").select(*scored.columns, "anomaly_rank")
+    counts = value_counts(scored, [], "anomaly_score").withColumns({"reached": F.col("copies"), "wanted": F.lit(True)})
+    totals = running_totals(counts, [F.desc("anomaly_score")], ["reached"], "wanted")
+    ranks = totals.select("anomaly_score", (F.col("reached") - F.col("copies") + 1).alias("anomaly_rank"))
+    return keep_matching(scored, ranks, ["anomaly_score"], F.col(PICKUP)).select(*scored.columns, "anomaly_rank")
 
 
 def _with_aspects(trips: DataFrame) -> DataFrame:
@@ -60,8 +63,8 @@ def _with_aspects(trips: DataFrame) -> DataFrame:
 
 
 def _log_steps(amount: Column) -> Column:
-    """The logarithm in steps of one percent, clamped to about 2,000 possible values."""
-    return F.rint(F.log(F.least(F.greatest(amount, F.lit(1e-3)), F.lit(1e6))) * _STEPS_PER_LOG).cast("int")
+    """The logarithm, scaled so that a step is one percent. Infinity lies one step beyond the largest double."""
+    return F.least(F.log(amount) * _STEPS_PER_LOG, F.lit(math.log(sys.float_info.max) * _STEPS_PER_LOG + 1))
 
 
 def _peer_group(comparison: str) -> Column:
@@ -69,9 +72,9 @@ def _peer_group(comparison: str) -> Column:
 
 
 def _norms(trips: DataFrame) -> DataFrame:
-    """Median and spread of every peer group that is large enough, for all comparisons in one pass."""
+    """Median and spread, in whole steps, of every peer group that is large enough, for all comparisons at once."""
     measured = rows_of(
-        {"comparison": F.lit(position), "peers": _peer_group(name), "steps": F.col(aspect)}
+        {"comparison": F.lit(position), "peers": _peer_group(name), "steps": F.rint(aspect).cast("int")}
         for position, (name, (aspect, _)) in enumerate(_COMPARISONS.items())
     )
     group = ["comparison", "peers"]
@@ -102,5 +105,5 @@ def _score(trips: DataFrame, norms: DataFrame) -> DataFrame:
         *_SHOWN,
         *(deviation.alias(f"{name}_deviation") for name, deviation in deviations.items()),
         F.coalesce(*(F.when(deviation == largest, name) for name, deviation in deviations.items())).alias("main_cause"),
-        (F.rint(score * 100) / 100).alias("anomaly_score"),
+        score.alias("anomaly_score"),
     )

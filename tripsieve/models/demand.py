@@ -19,15 +19,25 @@ HOURS_PER_WEEK = 168
 _PRIOR_TRIPS = 3
 
 
-def forecast_week(timed_trips: DataFrame, first_day: dt.date, training_weeks: int, folder: str) -> DataFrame:
+def forecast_week(
+    timed_trips: DataFrame,
+    first_day: dt.date,
+    training_weeks: int,
+    folder: str,
+    peak_factor: float = 4,
+    peak_allowance: float = 5,
+) -> DataFrame:
     """Forecast the week from ``first_day`` from the weeks before it, beside what really happened.
 
     A zone is expected to follow the city's weekly rhythm at its own volume. Its own counts correct that
     as far as they carry weight (a Poisson-gamma estimate), so busy zones keep their own rhythm and quiet
     ones are not fitted to noise. The subfolders ``forecast`` and ``report`` get the result and its errors.
+
+    So that a one-off crowd is not expected again, an hour's busiest week counts for at most ``peak_factor`` times
+    the mean of its other weeks plus ``peak_allowance`` trips. An infinite allowance lets every trip count.
     """
     first_hour = (first_day - dt.date(1970, 1, 1)).days * 24
-    counts = materialize(_weekly_counts(timed_trips, first_hour, training_weeks), "demand")
+    counts = materialize(_weekly_counts(timed_trips, first_hour, training_weeks, peak_factor, peak_allowance), "demand")
 
     volumes = counts.groupBy("pulocationid").agg(*(F.sum(n).alias(f"zone_{n}") for n in ("past_trips", "usual_trips")))
     every_slot = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)))
@@ -54,11 +64,12 @@ def forecast_week(timed_trips: DataFrame, first_day: dt.date, training_weeks: in
     return stored.drop("zone_mean", "weekly_mean")
 
 
-def _weekly_counts(timed_trips: DataFrame, first_hour: int, training_weeks: int) -> DataFrame:
+def _weekly_counts(
+    timed_trips: DataFrame, first_hour: int, training_weeks: int, peak_factor: float, peak_allowance: float
+) -> DataFrame:
     """For each zone and hour of the week (``slot``): its trips in the past weeks and in the forecast week.
 
-    In ``usual_trips`` the busiest week is held to a few times the others, so that a one-off crowd is not
-    expected again.
+    In ``usual_trips`` the busiest week is held to an ordinary peak.
     """
     hour = F.col("hour")
     trips = timed_trips.withColumn("hour", clock.period_number(F.col(PICKUP), SECONDS_PER_HOUR) - first_hour)
@@ -67,7 +78,7 @@ def _weekly_counts(timed_trips: DataFrame, first_hour: int, training_weeks: int)
 
     past = F.when(hour < 0, F.col("count")).otherwise(0)
     other_weeks = F.sum(past) - F.max(past)
-    ordinary_peak = 5 + 4 * F.try_divide(other_weeks, F.lit(training_weeks - 1))
+    ordinary_peak = peak_allowance + peak_factor * F.try_divide(other_weeks, F.lit(training_weeks - 1))
     return hours.groupBy("pulocationid", F.pmod(hour, HOURS_PER_WEEK).alias("slot")).agg(
         F.sum(past).alias("past_trips"),
         (other_weeks + F.least(F.max(past), ordinary_peak)).alias("usual_trips"),

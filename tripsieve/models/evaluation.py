@@ -2,17 +2,16 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripsieve.operators.running import running_totals
 from tripsieve.schema import PICKUP
 from tripsieve.sources import storage
 from tripsieve.sources.parquet import write_table
 
 log = logging.getLogger(__name__)
 
-_PROBABILITY_STEPS = 10_000
-
 
 def is_held_out() -> Column:
     """Whether a trip is kept from training. Whole days are, so a model cannot learn a test day's weather."""
@@ -25,14 +24,13 @@ def report(figures: DataFrame, folder: str, title: str) -> None:
 
 
 def ranking_quality(scored: DataFrame, outcome: str, probability: str) -> DataFrame:
-    """One row with ``auc``: how often a positive row outranks a negative one, ties counting half.
-
-    Probabilities are compared at four decimals, so the ranking has at most 10,001 rows.
-    """
-    steps = scored.groupBy(F.rint(F.col(probability) * _PROBABILITY_STEPS).alias("step")).agg(
+    """One row with ``auc``: exactly how often a positive row outranks a negative one, ties counting half."""
+    steps = scored.groupBy(F.col(probability).alias("step")).agg(
         F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives")
     )
-    steps = steps.withColumn("outranked", F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2)
+    steps = steps.withColumns({"reached": F.col("negatives"), "wanted": F.lit(True)})
+    steps = running_totals(steps, ["step"], ["reached"], "wanted")
+    steps = steps.withColumn("outranked", F.col("reached") - F.col("negatives") / 2)
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
     return steps.agg(
         F.sum(F.col("positives") + F.col("negatives")).alias("held_out_trips"),

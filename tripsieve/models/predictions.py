@@ -19,7 +19,6 @@ from tripsieve.sources.parquet import write_table
 from tripsieve.sources.scratch import materialize
 
 CASH = 2
-MAX_PLAUSIBLE_PASSENGERS = 9
 
 _SHOWN = (PICKUP, *ROUTE, "trip_distance")
 
@@ -85,10 +84,13 @@ def predict_cash(timed_trips: DataFrame, folder: str) -> DataFrame:
     return scored
 
 
-def impute_passengers(raw_trips: DataFrame, zones: DataFrame, folder: str) -> DataFrame:
+def impute_passengers(
+    raw_trips: DataFrame, zones: DataFrame, folder: str, plausible: tuple[float, float] = (0, 9)
+) -> DataFrame:
     """``expected_passengers`` for the trips that lack only their count, and for held-out trips that have it.
 
-    The former are also written to the subfolder ``recovered_trips``, marked as estimated.
+    The former are also written to the subfolder ``recovered_trips``, marked as estimated. In training, a count
+    outside the ``plausible`` range is taken as its nearer end, so that a mistyped one cannot move a zone's mean.
     """
     required = {name: kind for name, kind in CORE_TYPES.items() if name != "passenger_count"}
     trips = join_both_ends(distinct_trips(keep_sound(raw_trips, required=required)), zones, (), "left_semi")
@@ -96,7 +98,7 @@ def impute_passengers(raw_trips: DataFrame, zones: DataFrame, folder: str) -> Da
 
     count = F.col("passenger_count").cast("double")
     training = training_days.where(count.isNotNull())
-    plausible_count = F.greatest(F.least(count, F.lit(MAX_PLAUSIBLE_PASSENGERS)), F.lit(0))
+    plausible_count = F.greatest(F.least(count, F.lit(plausible[1])), F.lit(plausible[0]))
     model_folder = storage.join(folder, "model")
     train_model(training, plausible_count, _PASSENGER_FACTORS, model_folder)
     lowest, highest, mean = map(F.lit, training.agg(F.min(count), F.max(count), F.avg(count)).first())
