@@ -1,6 +1,6 @@
 import pytest
 
-from tests.comparing import assert_matches_definition, bag, tuples
+from tests.comparing import assert_matches_definition, bag, data_files, tuples
 from tests.rows import FEB, JAN, MAR, ZONES, frame, trip, zone_frame
 from tripsieve.archive import queries, shelves
 from tripsieve.archive.daily_speeds import DailyHourSpeeds
@@ -32,6 +32,10 @@ def open_archive(spark, tmp_path):
     return lambda: TripArchive(spark, folder)
 
 
+def trip_files(folder) -> dict:
+    return {path: written for path, written in data_files(folder).items() if path.parent.name.startswith("shelf=")}
+
+
 def assert_holds(archive: TripArchive, raw_rows: list[dict], zones: list = ZONES) -> None:
     expected = clean(frame(archive.spark, raw_rows), zone_frame(archive.spark, zones))
     assert bag(archive.trips()) == bag(expected)
@@ -97,9 +101,8 @@ def test_nothing_is_loaded_if_one_delivery_lacks_a_column(spark, open_archive):
     assert open_archive().deliveries() == []
 
 
-def test_the_ways_for_large_deliveries_give_the_same_archive(spark, open_archive, monkeypatch):
+def test_the_way_for_large_deliveries_gives_the_same_archive(spark, open_archive, monkeypatch):
     monkeypatch.setattr(shelves, "MAX_BROADCAST_HASHES", 0)
-    monkeypatch.setattr(shelves, "GATHER_FROM_ROWS", 0)
     rows = FIRST + SECOND + delivery(FEB, *(FEBRUARY_TRIP | {"vendorid": number} for number in range(60)))
     open_archive().load({"all": frame(spark, rows)})
     assert_holds(open_archive(), rows)
@@ -122,13 +125,23 @@ def test_a_month_can_be_reissued_again_and_again(spark, open_archive):
 
 def test_a_new_lookup_renames_recovers_multiplies_and_drops_trips(spark, open_archive, tmp_path):
     open_archive().replace(frame(spark, FIRST + SECOND))
+    stored = trip_files(tmp_path)
     for zones in ([*ZONES, (1, "West", "Annex"), (9, "", "New")], [(9, "East", "Newer"), ZONES[1]]):
         open_archive().use_zones(zone_frame(spark, zones))
         assert_holds(open_archive(), FIRST + SECOND, zones)
     versions = sorted((tmp_path / "archive").iterdir())
     open_archive().use_zones(zone_frame(spark, zones[::-1]))
     assert sorted((tmp_path / "archive").iterdir()) == versions
-    assert open_archive().superseded_folders() == [str(folder) for folder in versions[:-1]]
+    assert open_archive().superseded_folders() == [str(versions[0]), str(versions[2])]
+    assert trip_files(tmp_path) == stored
+
+
+def test_a_reissue_rewrites_only_the_days_it_has_trips_on(spark, open_archive, tmp_path):
+    open_archive().replace(frame(spark, delivery(JAN, JANUARY_TRIP, trip("2024-01-20")) + delivery(FEB, LATE_TRIP)))
+    stored = trip_files(tmp_path)
+    open_archive().replace(frame(spark, delivery(FEB, FEBRUARY_TRIP)))
+    written = trip_files(tmp_path).items() - stored.items()
+    assert {path.parent.name for path, _ in written} == {"shelf=20240107", "shelf=20240203"}
 
 
 @pytest.mark.parametrize("stopped_in", ["seen", "speeds"])
@@ -153,5 +166,17 @@ def test_a_batch_is_checked_only_against_the_shelves_of_its_pickups(spark, tmp_p
     register.admit(frame(spark, [JANUARY_TRIP, FEBRUARY_TRIP, UNLISTED_TRIP]), 0)
     batch = frame(spark, [FEBRUARY_TRIP])
     looked_up = register.look_up(batch, shelves.shelf_sizes(batch))
-    assert {file.split("/")[-2] for file in looked_up.inputFiles()} == {"shelf=202402"}
+    assert {file.split("/")[-2] for file in looked_up.inputFiles()} == {"shelf=20240203"}
     assert [row.is_stored for row in looked_up.collect()] == [True]
+
+
+def test_the_folders_of_the_register_stay_few_over_many_batches(spark, tmp_path):
+    TripRegister(spark, str(tmp_path)).admit(frame(spark, [trip(vendorid=0)]), 0)
+    register, sizes = TripRegister(spark, str(tmp_path)), {20240107: 2}
+    for number in range(1, 30):
+        batch = frame(spark, [trip(vendorid=number), trip(vendorid=number // 2)])
+        assert tuples(register.admit(batch, number, sizes).select("vendorid")) == [(number,)]
+        assert len({file.rpartition("/")[0] for file in register.read().inputFiles()}) <= shelves.MAX_FOLDERS_PER_SHELF
+    assert sorted(tuples(register.read().select("vendorid"))) == list(zip(range(30)))
+    # What an earlier run wrote is never removed.
+    assert register.versions.committed()[0] == 0 and len(list(tmp_path.iterdir())) <= shelves.MAX_FOLDERS_PER_SHELF + 2

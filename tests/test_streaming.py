@@ -8,14 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparing import assert_matches_definition, bag, records, tuples
+from tests.comparing import assert_matches_definition, bag, data_files, records, tuples
 from tests.rows import TABLE_TYPES, arrow_table, trip, zone_frame
 from tripsieve.dataset import Dataset
 from tripsieve.reconcile.queries import export_fingerprints
 from tripsieve.schema import DELIVERED_TYPES, LOG_LINE_TYPES, PICKUP
+from tripsieve.sources import storage
 from tripsieve.streaming import queries
+from tripsieve.streaming.arrivals import read_arrivals
 from tripsieve.streaming.exports import FingerprintStream
-from tripsieve.streaming.job import StreamJob, read_arrivals
+from tripsieve.streaming.job import StreamJob, read_batches, write_batch
 from tripsieve.streaming.resources import MemoryAlertStream, PeakStream
 from tripsieve.streaming.trips import BoroughWindowStream, CleanTripsStream, HourlySpeedStream, RejectionStream
 
@@ -115,6 +117,39 @@ def test_rows_outside_their_month_are_set_aside_and_shut_out_nothing(spark, land
     assert {row[PICKUP] for row in records(job.untimely_rows())} == {None, *map(dt.datetime.fromisoformat, untimely)}
 
 
+def test_a_batch_rewrites_only_the_windows_of_its_days(spark, land, folder, tmp_path):
+    for at in ("2024-01-07 10:00", "2024-01-09 10:00"):
+        before = data_files(tmp_path / "job" / "windows")
+        arrivals = land(arrow_table([trip(at)], DELIVERED_TYPES), DELIVERED_TYPES)
+        windows = BoroughWindowStream(zone_frame(spark), folder).catch_up(arrivals)
+    written = data_files(tmp_path / "job" / "windows").items() - before.items()
+    assert ([path.parent.name for path, _ in written], windows.count()) == (["shelf=20240109"], 8)
+
+
+def test_a_backlog_is_cut_into_batches_of_bounded_bytes(spark, land, folder, tmp_path):
+    for number in range(11):
+        land(arrow_table([trip(vendorid=number)], DELIVERED_TYPES), DELIVERED_TYPES)
+    job, batches = RejectionStream(zone_frame(spark), folder), []
+    job.store = lambda batch, _: batches.append(batch.count())
+    job.run(read_arrivals(spark, str(tmp_path / "arrivals"), DELIVERED_TYPES, bytes_per_batch=100))
+    assert batches == [1] * 11
+
+
+def test_a_batch_that_stops_while_its_files_are_moved_is_appended_once(spark, folder, monkeypatch):
+    move = storage.move
+
+    def move_and_stop(*arguments) -> None:
+        move(*arguments)
+        raise InterruptedError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "move", move_and_stop)
+        write_batch(spark.range(4, numPartitions=2), folder, 0)
+    write_batch(spark.range(4, numPartitions=3), folder, 0)
+    write_batch(spark.range(4, 5), folder, 1)
+    assert sorted(tuples(read_batches(spark, folder, {"id": "bigint"}))) == list(zip(range(5)))
+
+
 def test_rejected_rows_are_counted_and_quarantined_once(run_with_a_stop, zones, folder, awkward_dir):
     job = run_with_a_stop(lambda: RejectionStream(zones, folder), "trips")
     assert_matches_definition(job.result(), awkward_dir, "outcome_counts")

@@ -52,4 +52,4 @@ class DailyHourSpeeds:
                 F.min("inserted_month").alias("inserted_month"),
                 F.max("updated_month").alias("updated_month"),
             )
-            self._table.write(merged.withColumn("avg_speed_mph", mean_speed()), version)
+            self._table.supersede(merged.withColumn("avg_speed_mph", mean_speed()), version)

@@ -5,7 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripsieve.archive.shelves import Shelves, ShelfSizes, gather_stragglers, shelf_sizes
+from tripsieve.archive.shelves import Shelves, ShelfSizes, shelf_sizes
 from tripsieve.schema import CORE_TYPES
 
 
@@ -18,12 +18,12 @@ class TripRegister(Shelves):
     def admit(self, rows: DataFrame, version: int, sizes: ShelfSizes | None = None, **facts: Any) -> DataFrame:
         """Register a batch of complete rows and return its trips that no earlier batch held.
 
-        Offering a version again returns the same trips and changes nothing.
+        Offering the newest version again returns the same trips and changes nothing.
         """
         if version >= self.upcoming:
             self.begin()
             sizes = shelf_sizes(rows) if sizes is None else sizes
-            unseen = self.look_up(rows, sizes).where(~F.col("is_stored"))
-            self.write(version, gather_stragglers(unseen, sizes))
+            self.write(version, self.look_up(rows, sizes).where(~F.col("is_stored")))
             self.commit(version, **facts)
+            self.expire()
         return self.written_by(version)

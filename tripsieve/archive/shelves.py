@@ -1,4 +1,4 @@
-"""Stored trips, shelved in Parquet folders by the month of their pickup.
+"""Stored rows, shelved in Parquet folders by the day of their pickup.
 
 All copies of a trip have the same pickup, so they belong on the same shelf. Checking or correcting a
 delivery therefore touches only the shelves that it has trips for, however long the history is.
@@ -21,28 +21,26 @@ from tripsieve.sources import storage
 from tripsieve.sources.parquet import read_folders
 from tripsieve.sources.versions import Versions
 
-# Pickups outside these years share shelf 0, so faulty clocks cannot make more than 1,201 shelves.
+# Pickups outside these years share shelf 0, so faulty clocks cannot make more than 36,526 shelves.
 _SHELVED_YEARS = (2000, 2099)
 MAX_BROADCAST_HASHES = 500_000
-_MAX_FILES_PER_TASK = 20
-
-# Below this many rows a write has so few tasks that their small files do no harm.
-GATHER_FROM_ROWS = 50_000_000
+MAX_FOLDERS_PER_SHELF = 8
 
 # The number of rows that a batch has for each shelf.
 ShelfSizes = Mapping[int, int]
 
 
 @built_once
-def shelf() -> Column:
-    """The shelf of a trip: the year and month of its pickup as one number, such as 202401."""
-    day = F.col(PICKUP).cast("date")
-    return F.when(F.year(day).between(*_SHELVED_YEARS), F.year(day) * 100 + F.month(day)).otherwise(0)
+def shelf(time_column: str = PICKUP) -> Column:
+    """The shelf of a row: its date as one number, such as 20240131."""
+    day = F.col(time_column).cast("date")
+    number = F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
+    return F.when(F.year(day).between(*_SHELVED_YEARS), number).otherwise(0)
 
 
-def shelf_sizes(rows: DataFrame) -> ShelfSizes:
+def shelf_sizes(rows: DataFrame, time_column: str = PICKUP) -> ShelfSizes:
     """Count the rows for each shelf."""
-    return dict(rows.groupBy(shelf()).count().collect())
+    return dict(rows.groupBy(shelf(time_column)).count().collect())
 
 
 def delivery_sizes(raw_trips: DataFrame, skip: Collection[dt.date] = ()) -> dict[dt.date, ShelfSizes]:
@@ -57,48 +55,42 @@ def delivery_sizes(raw_trips: DataFrame, skip: Collection[dt.date] = ()) -> dict
     return dict(sorted(sizes.items()))
 
 
-def gather_stragglers(rows: DataFrame, sizes: ShelfSizes) -> DataFrame:
-    """Bring together the rows of sparse shelves, for which every task would write a tiny file."""
-    total = sum(sizes.values())
-    if total < GATHER_FROM_ROWS:
-        return rows
-    is_bulk = shelf().isin([number for number, size in sizes.items() if size * _MAX_FILES_PER_TASK >= total])
-    stragglers = rows.where(~is_bulk).withColumn("shelf", shelf()).hint("rebalance", "shelf")
-    return rows.where(is_bulk).unionByName(stragglers.drop("shelf"))
-
-
 class Shelves:
-    """A versioned table of trips. A version adds folders to shelves, or replaces whole shelves.
+    """A versioned table. A version adds folders to shelves, or replaces whole shelves.
 
     An instance sees the version that was newest when it was opened, and then its own commits.
-    ``facts`` are what that version was committed with.
+    ``facts`` are what that version was committed with; they list each shelf's folders below the root.
     """
 
-    def __init__(self, spark: SparkSession, root: str, types: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, root: str, types: Mapping[str, str], time_column: str = PICKUP):
         self.spark = spark
         self.types = dict(types)
         self.versions = Versions(spark, root)
         latest = self.versions.latest()
         self.upcoming = 0 if latest is None else latest + 1
-        self.facts = {"folders": []} if latest is None else self.versions.facts(latest)
-        self._drafted_folders = []
+        self.facts = {"shelves": {}} if latest is None else self.versions.facts(latest)
+        if "shelves" not in self.facts:
+            raise InputError(f"{root} is not shelved by day; fill a new folder from the raw files")
+        self._time_column = time_column
+        self._drafted = {}
+        self._recently_in_use = set()
 
     def read(self, shelves: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or those of the given shelves."""
-        folders = [
-            self.versions.path(version, "trips", f"shelf={number}")
-            for number, version in self.facts["folders"]
-            if shelves is None or number in shelves
-        ]
-        return read_folders(self.spark, folders, ddl(self.types))
+        chosen = (folders for number, folders in self._folders().items() if shelves is None or number in shelves)
+        return self._read([folder for folders in chosen for folder in folders])
 
     def written_by(self, version: int) -> DataFrame:
-        """The rows that one version wrote."""
-        return read_folders(self.spark, [self.versions.path(version, "trips")], ddl(self.types))
+        """The rows that the newest version added."""
+        return read_folders(self.spark, [self.versions.path(version, "rows")], ddl(self.types))
 
     def occupied(self) -> set[int]:
         """The shelves that hold rows."""
-        return {number for number, _ in self.facts["folders"]}
+        return set(self._folders())
+
+    def versions_in_use(self) -> set[int]:
+        """The versions whose folders hold the stored rows."""
+        return {self.versions.number_in(folder) for folders in self._folders().values() for folder in folders}
 
     def look_up(self, rows: DataFrame, sizes: ShelfSizes, *kept: str) -> DataFrame:
         """The distinct trips among complete rows, each with ``is_stored`` and the least of the ``kept`` columns.
@@ -126,29 +118,64 @@ class Shelves:
         sifted = [number for number, hashes in zip(shared, hashes_so_far) if hashes <= MAX_BROADCAST_HASHES]
         if sifted:
             hashes = F.broadcast(rows.where(shelf().isin(sifted)).select(trip_hash().alias("offered_hash")))
-            yield self.read(sifted).join(hashes, trip_hash() == F.col("offered_hash"), "left_semi")
+            yield self.read(set(sifted)).join(hashes, trip_hash() == F.col("offered_hash"), "left_semi")
         if len(shared) > len(sifted):
-            yield self.read(shared[len(sifted) :])
+            yield self.read(set(shared[len(sifted) :]))
 
     def begin(self) -> int:
         """Start a change and return the number of its version."""
         if self.versions.upcoming() != self.upcoming:
             raise RuntimeError(f"{self.versions.root} has changed since it was opened")
-        self._drafted_folders = []
+        self._drafted = {}
         return self.upcoming
 
-    def write(self, version: int, rows: DataFrame) -> DataFrame:
-        """Write the rows of the change, and return them as written."""
-        path = self.versions.path(version, "trips")
-        writer = rows.selectExpr(*self.types).withColumn("shelf", shelf()).write.partitionBy("shelf")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-        written = storage.find(self.spark, path, "shelf=*")
-        self._drafted_folders = [[int(folder.rpartition("=")[2]), version] for folder in written]
-        return self.written_by(version)
+    def write(self, version: int, rows: DataFrame) -> None:
+        """Write the rows of the change."""
+        self.versions.claim(version)
+        self._drafted = self._write(rows, version, "rows")
 
     def commit(self, version: int, replaced: Collection[int] = (), **facts: Any) -> None:
         """Publish the change. The ``replaced`` shelves lose their earlier rows; other facts carry over."""
-        kept_folders = [folder for folder in self.facts["folders"] if folder[0] not in replaced]
-        facts = self.facts | facts | {"folders": kept_folders + self._drafted_folders}
+        kept = {number: folders for number, folders in self._folders().items() if number not in replaced}
+        shelves = self._compacted(kept, version)
+        for number, folder in self._drafted.items():
+            shelves[number] = [*shelves.get(number, []), folder]
+        facts = self.facts | facts | {"shelves": {str(number): folders for number, folders in shelves.items()}}
         self.versions.commit(version, facts)
         self.facts, self.upcoming = facts, version + 1
+
+    def expire(self) -> None:
+        """Remove the versions that this instance wrote and that neither of the two newest ones reads."""
+        in_use = {self.upcoming - 1, *self.versions_in_use()}
+        self.versions.expire(keep=in_use | self._recently_in_use)
+        self._recently_in_use = in_use
+
+    def _compacted(self, shelves: Mapping[int, list[str]], version: int) -> dict[int, list[str]]:
+        """Make room on the full shelves that are about to grow, by merging their small folders."""
+        full = (number for number in self._drafted if len(shelves.get(number, [])) >= MAX_FOLDERS_PER_SHELF)
+        small = {folder for number in full for folder in self._small_folders(shelves[number])}
+        merged = self._write(self._read(sorted(small)), version, "merged") if small else {}
+        remaining = {number: [f for f in shelves[number] if f not in small] + [merged[number]] for number in merged}
+        return dict(shelves) | remaining
+
+    def _small_folders(self, folders: list[str]) -> list[str]:
+        """At least half of the folders. One that outweighs all smaller ones stays, so a row is seldom rewritten."""
+        sizes = {folder: storage.size(self.spark, storage.join(self.versions.root, folder)) for folder in folders}
+        small = sorted(folders, key=sizes.get)
+        while 2 * len(small) > len(folders) and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
+            small.pop()
+        return small
+
+    def _folders(self) -> dict[int, list[str]]:
+        return {int(number): folders for number, folders in self.facts["shelves"].items()}
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return read_folders(self.spark, [storage.join(self.versions.root, f) for f in folders], ddl(self.types))
+
+    def _write(self, rows: DataFrame, version: int, name: str) -> dict[int, str]:
+        """Rebalancing gives a quiet day one file and not one from every task, and it splits a busy day."""
+        path = self.versions.path(version, name)
+        shelved = rows.selectExpr(*self.types).withColumn("shelf", shelf(self._time_column)).hint("rebalance", "shelf")
+        shelved.write.partitionBy("shelf").mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        written = storage.find(self.spark, path, "shelf=*")
+        return {int(folder.rpartition("=")[2]): "/".join(folder.split("/")[-3:]) for folder in written}

@@ -3,18 +3,20 @@
 The archive keeps a *sighting* of every sound trip for every monthly file that held it, also when the
 trip was already known or its zones are not listed. The cleaned trips are the first sightings whose
 zones are listed. Those few extra rows are why no correction has to read the raw history again.
+
+Zone names are attached when the trips are read, so a new lookup rewrites no trip.
 """
 
 import datetime as dt
 import logging
-from collections import Counter
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripsieve.archive.shelves import Shelves, ShelfSizes, delivery_sizes, gather_stragglers, shelf
+from tripsieve.archive.shelves import Shelves, ShelfSizes, delivery_sizes, shelf
 from tripsieve.concurrency import run_together
 from tripsieve.errors import InputError
 from tripsieve.functions.reuse import built_once
@@ -24,7 +26,7 @@ from tripsieve.operators.conform import conform_all
 from tripsieve.operators.repeats import tally_copies
 from tripsieve.operators.rules import keep_sound
 from tripsieve.operators.speed_totals import add_totals, hourly_from_totals
-from tripsieve.operators.zones import join_both_ends, number_listings
+from tripsieve.operators.zones import join_both_ends, with_listing_counts
 from tripsieve.reconcile.folders import tables_equal
 from tripsieve.schema import (
     CLEANED_COLUMNS,
@@ -35,20 +37,21 @@ from tripsieve.schema import (
     ZONE_TYPES,
     ddl,
 )
+from tripsieve.sources import storage
 from tripsieve.sources.parquet import read_folders, write_table
 
 log = logging.getLogger(__name__)
 
-# ``is_first`` marks the sighting that counts. A repeated zone id gives a sighting several rows, and
-# ``is_primary`` marks one of them.
-_ROW_TYPES = DELIVERED_TYPES | DERIVED_TYPES | {"is_first": "boolean", "is_primary": "boolean"}
+_MEASURE_TYPES = {name: kind for name, kind in DERIVED_TYPES.items() if not name.endswith(("_borough", "_zone"))}
+
+# ``is_first`` marks the sighting that counts.
+_ROW_TYPES = DELIVERED_TYPES | _MEASURE_TYPES | {"is_first": "boolean"}
 
 # The small tables that are stored beside the trips.
 _TABLE_SCHEMAS = {
-    "zones": f"{ddl(ZONE_TYPES)}, listing_no int",
+    "zones": ddl(ZONE_TYPES),
     "totals": (
-        "shelf int, file_month date, pickup_hour bigint, "
-        "trip_count bigint, speed_units bigint, known_count bigint, row_count bigint"
+        "shelf int, file_month date, pickup_hour bigint, trip_count bigint, speed_units bigint, known_count bigint"
     ),
     "avg_speed_per_hour": ddl(HOURLY_TYPES),
     "load_record": "file_month date, rows_read bigint, rows_added bigint, rows_known bigint, rows_stored bigint",
@@ -64,7 +67,7 @@ class TripArchive:
 
     def trips(self) -> DataFrame:
         """The cleaned trips."""
-        return self._shelves.read().where(_is_cleaned()).select(*CLEANED_COLUMNS)
+        return join_both_ends(self._shelves.read().where("is_first"), self._table("zones")).select(*CLEANED_COLUMNS)
 
     def hourly_speeds(self) -> DataFrame:
         """Count and mean speed of the cleaned trips for each pickup hour."""
@@ -80,22 +83,22 @@ class TripArchive:
 
     def superseded_folders(self) -> list[str]:
         """The version folders that the archive no longer reads. They are safe to expire once no reader is left."""
-        facts = self._shelves.facts
-        in_use = {version for _, version in facts["folders"]} | set(facts.get("tables", {}).values())
+        in_use = self._shelves.versions_in_use() | set(self._shelves.facts.get("tables", {}).values())
         return [self._shelves.versions.path(version) for version in sorted(set(range(self._shelves.upcoming)) - in_use)]
 
     def use_zones(self, zones: DataFrame) -> None:
-        """Set the lookup. If it has changed, rename, recover and drop stored trips to match, without a shuffle."""
-        zones = zones.select(*ZONE_TYPES)
-        if self._shelves.upcoming > 0 and tables_equal(zones, self._zones().select(*ZONE_TYPES)):
+        """Set the lookup, which renames, recovers and drops trips without rewriting any.
+
+        The trips are not even read, unless an id is listed more or less often than before and the totals change.
+        """
+        zones, earlier = zones.select(*ZONE_TYPES), self._table("zones")
+        if self._shelves.upcoming > 0 and tables_equal(zones, earlier):
             return
-        version, occupied = self._shelves.begin(), self._shelves.occupied()
-        stored_zones = write_table(number_listings(zones), self._shelves.versions.path(version, "zones"))
-        written = ["zones"]
-        if occupied:
-            sightings = self._shelves.read().where("is_primary")
-            written += self._write_rows(version, _described(sightings, stored_zones), occupied)
-        self._commit(version, written, occupied)
+        version = self._shelves.begin()
+        zones, written = write_table(zones, self._shelves.versions.path(version, "zones")), ["zones"]
+        if self._shelves.occupied() and not tables_equal(zones.select("locationid"), earlier.select("locationid")):
+            written += self._write_totals(version, _totals(self._shelves.read(), zones))
+        self._commit(version, written, ())
 
     def load(self, inputs: Mapping[str, DataFrame]) -> list[dt.date]:
         """Merge the deliveries that are not recorded yet, earliest first, and return their months.
@@ -118,16 +121,16 @@ class TripArchive:
         """
         deliveries = delivery_sizes(raw_trips)
         is_replaced = F.col("file_month").isin(list(deliveries))
-        sizes = self._sizes_of_affected_shelves(deliveries)
-        before = self._shelves.read(sizes)
+        held_before = self._table("totals").where(is_replaced).select("shelf").distinct()
+        days = {row.shelf for row in held_before.collect()}.union(*deliveries.values())
+        before, zones, version = self._shelves.read(days), self._zones(), self._shelves.begin()
         if deliveries:
-            others = before.where(F.col("is_primary") & ~is_replaced).select(*DELIVERED_TYPES)
+            others = before.where(~is_replaced).select(*DELIVERED_TYPES)
             sightings = tally_copies(others.unionByName(keep_sound(raw_trips))).all()
             sightings = sightings.withColumn("is_first", F.col("file_month") == F.col("first_month"))
-            version = self._shelves.begin()
-            written = self._write_rows(version, _described(gather_stragglers(sightings, sizes), self._zones()), sizes)
-            self._commit(version, written, sizes, deliveries)
-        return Replacement(before, self._shelves.read(sizes), list(deliveries))
+            self._commit(version, self._write_rows(version, sightings, days), days, deliveries)
+        report_folder = storage.join(self._shelves.versions.root, "changes", f"{version:06d}")
+        return Replacement(before, self._shelves.read(days), zones, list(deliveries), report_folder)
 
     def _load_delivery(self, month: dt.date, sound_rows: DataFrame, sizes: ShelfSizes) -> None:
         sightings = self._shelves.look_up(sound_rows, sizes, "file_month").withColumn("is_first", ~F.col("is_stored"))
@@ -136,29 +139,23 @@ class TripArchive:
             return self.load_record().unionByName(_load_entry(totals, month, sum(sizes.values()))).coalesce(1)
 
         version = self._shelves.begin()
-        described = _described(gather_stragglers(sightings, sizes), self._zones())
-        self._commit(version, self._write_rows(version, described, (), load_record=load_record), (), [month])
-
-    def _sizes_of_affected_shelves(self, deliveries: Mapping[dt.date, ShelfSizes]) -> ShelfSizes:
-        """The rows to be written to each shelf on which the old or the new files have trips."""
-        sizes = sum(map(Counter, deliveries.values()), Counter())
-        is_replaced = F.col("file_month").isin(list(deliveries))
-        staying = F.sum(F.when(is_replaced, 0).otherwise(F.col("row_count")))
-        stored = self._table("totals").groupBy("shelf").agg(staying, F.bool_or(is_replaced))
-        for number, rows, loses_rows in stored.collect():
-            if loses_rows or number in sizes:
-                sizes[number] += rows
-        return sizes
+        self._commit(version, self._write_rows(version, sightings, (), load_record=load_record), (), [month])
 
     def _write_rows(
-        self, version: int, rows: DataFrame, replaced: Collection[int], **reports: Callable[[DataFrame], DataFrame]
+        self, version: int, sightings: DataFrame, replaced: Collection[int], **reports: Callable[[DataFrame], DataFrame]
     ) -> list[str]:
-        """Write the rows, then the totals, then the tables that follow from those. Returns the tables' names."""
-        path = partial(self._shelves.versions.path, version)
+        """Write the sightings and bring the small tables in line with them. Returns those tables' names."""
+        zones = self._zones()
+        self._shelves.write(version, with_measures(sightings))
         kept_totals = self._table("totals").where(~F.col("shelf").isin(list(replaced)))
-        # The totals have 24 rows for each shelf and monthly file, whatever the number of trips.
-        totals = kept_totals.unionByName(_totals(self._shelves.write(version, rows))).coalesce(1)
-        totals = write_table(totals, path("totals")).coalesce(1)
+        totals = kept_totals.unionByName(_totals(self._shelves.written_by(version), zones))
+        return self._write_totals(version, totals, **reports)
+
+    def _write_totals(self, version: int, totals: DataFrame, **reports: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Write the totals and the tables that follow from them. Returns the tables' names."""
+        path = partial(self._shelves.versions.path, version)
+        # The totals have at most 24 rows for each shelf and monthly file, whatever the number of trips.
+        totals = write_table(totals.coalesce(1), path("totals")).coalesce(1)
         reports["avg_speed_per_hour"] = _hourly_speeds
         run_together(self.spark, [partial(write_table, report(totals), path(name)) for name, report in reports.items()])
         return ["totals", *reports]
@@ -181,19 +178,27 @@ class TripArchive:
         return self._table("zones")
 
 
+@dataclass(frozen=True)
 class Replacement:
     """The affected shelves before and after some monthly files were replaced."""
 
-    def __init__(self, before: DataFrame, after: DataFrame, months: list[dt.date]):
-        self._before, self._after, self._months = before, after, months
+    before: DataFrame
+    after: DataFrame
+    zones: DataFrame
+    months: list[dt.date]
+    report_folder: str
+
+    def store_report(self) -> DataFrame:
+        """Write :meth:`changes_by_date` to ``report_folder`` in the archive, and return it as written."""
+        return write_table(self.changes_by_date(), self.report_folder)
 
     def changes_by_date(self) -> DataFrame:
         """For each pickup date that changed: its cleaned rows before, removed, added and after."""
-        sides = self._before.withColumn("side", F.lit(-1)).unionByName(self._after.withColumn("side", F.lit(1)))
-        rows = sides.where(_is_listed())
+        sides = self.before.withColumn("side", F.lit(-1)).unionByName(self.after.withColumn("side", F.lit(1)))
+        rows = join_both_ends(sides, self.zones, ())
         # Cleaned rows are all sightings less the later ones, and the other files' sightings are the
         # same on both sides. So only replaced and later sightings need to be compared.
-        weight = F.col("file_month").isin(self._months).cast("int") - (~F.col("is_first")).cast("int")
+        weight = F.col("file_month").isin(self.months).cast("int") - (~F.col("is_first")).cast("int")
         trips = rows.where(weight != 0).groupBy(*CORE_COLUMNS, "pickup_date")
         gained = trips.agg(F.sum(weight * F.col("side")).alias("gained")).where(F.col("gained") != 0)
         changes = gained.groupBy("pickup_date").agg(
@@ -208,36 +213,20 @@ class Replacement:
         return changes.join(counts, "pickup_date").select(columns)
 
 
-@built_once
-def _is_listed() -> Column:
-    return F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull()
-
-
-@built_once
-def _is_cleaned() -> Column:
-    return F.col("is_first") & _is_listed()
-
-
-def _described(sightings: DataFrame, zones: DataFrame) -> DataFrame:
-    """The stored rows of sightings. An unlisted zone leaves null names."""
-    bare = sightings.selectExpr(*DELIVERED_TYPES, "is_first")
-    named = join_both_ends(bare, zones, ("borough", "zone", "listing_no"), "left")
-    is_primary = F.greatest("pickup_listing_no", "dropoff_listing_no", F.lit(1)) == 1
-    return with_measures(named).withColumn("is_primary", is_primary)
-
-
 @built_once
 def _total_columns() -> tuple[Column, ...]:
+    matches = F.col("pickup_listings") * F.col("dropoff_listings")
+    cleaned = F.when(F.col("is_first"), matches).otherwise(0)
     return (
-        F.count_if(_is_cleaned()).alias("trip_count"),
-        F.sum(F.when(_is_cleaned(), to_units(F.col("avg_speed_mph")))).alias("speed_units"),
-        F.count_if(_is_listed() & ~F.col("is_first")).alias("known_count"),
-        F.count("*").alias("row_count"),
+        F.sum(cleaned).alias("trip_count"),
+        F.sum(cleaned * to_units(F.col("avg_speed_mph"))).alias("speed_units"),
+        F.sum(matches - cleaned).alias("known_count"),
     )
 
 
-def _totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(shelf().alias("shelf"), "file_month", "pickup_hour").agg(*_total_columns())
+def _totals(sightings: DataFrame, zones: DataFrame) -> DataFrame:
+    hours = with_listing_counts(sightings, zones).groupBy(shelf().alias("shelf"), "file_month", "pickup_hour")
+    return hours.agg(*_total_columns())
 
 
 def _hourly_speeds(totals: DataFrame) -> DataFrame:

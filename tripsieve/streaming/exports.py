@@ -21,7 +21,7 @@ class FingerprintStream(StreamJob):
         return fingerprint_exports(arrivals)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.write(batch, batch_id)
+        self._table.supersede(batch, batch_id)
 
     def result(self) -> DataFrame:
         """The stored figures, with a verdict against those of the smallest export."""

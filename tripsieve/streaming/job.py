@@ -1,35 +1,36 @@
-"""What all streaming jobs share: a file source, saved progress, and batches that can be replayed."""
+"""What all streaming jobs share: saved progress, checked input files, and batches that can be replayed."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tripsieve.errors import InputError
 from tripsieve.schema import ddl
 from tripsieve.sources import storage
 from tripsieve.sources.parquet import read_folders
-
-
-def read_arrivals(
-    spark: SparkSession, path: str, types: Mapping[str, str], files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files that land in a folder, or match a glob, oldest first."""
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.schema(ddl(types)).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+from tripsieve.streaming.arrivals import check_files, files_of_batch
 
 
 def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Append a batch to a folder. A replay overwrites the batch's own subfolder and so adds nothing."""
-    rows.write.mode("overwrite").parquet(storage.join(folder, f"batch={batch_id}"))
+    """Append a batch's files to a flat Parquet folder.
+
+    They are finished in a hidden subfolder and then moved up. A replay only moves what is left, and so adds nothing.
+    """
+    spark, draft = rows.sparkSession, storage.join(folder, "_draft")
+    finished = storage.join(draft, f"_BATCH-{batch_id}")
+    if not storage.exists(spark, finished):
+        rows.write.mode("overwrite").parquet(draft)
+        storage.write_marker(spark, finished, "")
+    for path in storage.find(spark, draft, "part-*"):
+        storage.move(spark, path, storage.join(folder, f"batch-{batch_id:06d}-{storage.base_name(path)}"))
 
 
 def read_batches(spark: SparkSession, folder: str, types: Mapping[str, str]) -> DataFrame:
     """Everything that :func:`write_batch` has appended to a folder."""
-    return read_folders(spark, storage.find(spark, folder, "batch=*"), ddl(types))
+    return read_folders(spark, [folder] if storage.exists(spark, folder) else [], ddl(types))
 
 
 class StreamJob(ABC):
@@ -44,6 +45,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._refusal: InputError | None = None
 
     def path(self, name: str) -> str:
         """A subfolder of the job's folder."""
@@ -62,12 +64,35 @@ class StreamJob(ABC):
         """The stored result as of the last finished batch."""
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Look for new files at an interval such as ``"1 minute"``, or without one stop when none is left."""
-        writer = self.prepare(arrivals).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
+        """Look for new files at an interval such as ``"1 minute"``, or without one stop when none is left.
+
+        A batch with a file that does not fit the declared schema stops the stream before anything is stored.
+        """
+        checkpoint, declared = self.path("checkpoint"), dict(arrivals.dtypes)
+        self._refusal = None
+
+        def check_and_store(batch: DataFrame, batch_id: int) -> None:
+            try:
+                check_files(self.spark, files_of_batch(self.spark, checkpoint, batch_id), declared)
+            except InputError as error:
+                self._refusal = error
+                raise
+            self.store(batch, batch_id)
+
+        writer = self.prepare(arrivals).writeStream.outputMode(self.output_mode).foreachBatch(check_and_store)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", self.path("checkpoint")).start()
+        return writer.option("checkpointLocation", checkpoint).start()
+
+    def run(self, arrivals: DataFrame, every: str | None = None) -> None:
+        """Start the stream and wait for its end. An unfit file raises an :class:`InputError` that names it."""
+        try:
+            self.start(arrivals, every).awaitTermination()
+        except StreamingQueryException:
+            if self._refusal:
+                raise self._refusal from None
+            raise
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Work off the files that have arrived, and return the result."""
-        self.start(arrivals).awaitTermination()
+        self.run(arrivals)
         return self.result()

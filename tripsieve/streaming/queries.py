@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripsieve.dataset import TABLE_TYPES, Dataset
+from tripsieve.sources import storage
 from tripsieve.sources.scratch import scratch_folder
+from tripsieve.streaming.arrivals import read_arrivals
 from tripsieve.streaming.exports import FingerprintStream
-from tripsieve.streaming.job import read_arrivals
 from tripsieve.streaming.resources import MemoryAlertStream, PeakStream
 from tripsieve.streaming.trips import BoroughWindowStream, CleanTripsStream, HourlySpeedStream, RejectionStream
 
 
 def _arrivals(data: Dataset, table: str) -> DataFrame:
     # A stream reads a directory or a glob. The braces make a glob, which matches a single file as well.
-    return read_arrivals(data.spark, data.path(f"{{{table}}}"), TABLE_TYPES[table])
+    pattern = storage.join(storage.literal(data.folder), f"{{{table}}}.parquet")
+    return read_arrivals(data.spark, pattern, TABLE_TYPES[table])
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ class PeakStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # The batch has the running figures of the workers that it changed, and those only ever rise.
         figures = (F.max(name).alias(name) for name in batch.columns if name not in WORKER)
-        self._table.write(self._table.read(before=batch_id).unionByName(batch).groupBy(*WORKER).agg(*figures), batch_id)
+        both = self._table.read(before=batch_id).unionByName(batch)
+        self._table.supersede(both.groupBy(*WORKER).agg(*figures), batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()

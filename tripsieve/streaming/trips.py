@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.archive.register import TripRegister
+from tripsieve.archive.shelves import Shelves, shelf_sizes
 from tripsieve.concurrency import run_together
 from tripsieve.functions import clock
 from tripsieve.operators.cleaning import describe_trips
@@ -68,7 +69,7 @@ class HourlySpeedStream(_DeduplicatingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         added = speed_totals(self._new_trips(batch, batch_id), "pickup_hour")
         totals = add_totals(self._table.read(before=batch_id).select(added.columns).union(added), "pickup_hour")
-        self._table.write(totals.withColumn("avg_speed_mph", mean_speed()), batch_id)
+        self._table.supersede(totals.withColumn("avg_speed_mph", mean_speed()), batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read().select(*HOURLY_TYPES)
@@ -79,6 +80,7 @@ class BoroughWindowStream(_DeduplicatingJob):
 
     Whether a row is timely depends on its own file and not on the newest pickup seen, so one faulty
     clock cannot shut out other rows. Rows that are not timely go to the subfolder ``untimely``.
+    A batch rewrites only the days on which it has windows.
     """
 
     _KEY_TYPES = {"window_start": "timestamp_ntz", "pickup_borough": "string"}
@@ -86,7 +88,7 @@ class BoroughWindowStream(_DeduplicatingJob):
     def __init__(self, zones: DataFrame, folder: str):
         super().__init__(zones, folder)
         types = self._KEY_TYPES | TOTAL_TYPES | {"mean_speed_mph": "double"}
-        self._table = VersionedTable(self.spark, self.path("windows"), types)
+        self._windows = Shelves(self.spark, self.path("windows"), types, "window_start")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return conform(arrivals, DELIVERED_TYPES)
@@ -96,13 +98,15 @@ class BoroughWindowStream(_DeduplicatingJob):
         run_together(self.spark, [set_aside, partial(self._update_windows, batch.where(_is_timely()), batch_id)])
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("speed_units")
+        return self._windows.read().drop("speed_units")
 
     def untimely_rows(self) -> DataFrame:
         """The rows that were set aside."""
         return read_batches(self.spark, self.path("untimely"), DELIVERED_TYPES)
 
     def _update_windows(self, timely_rows: DataFrame, batch_id: int) -> None:
+        if batch_id < self._windows.upcoming:
+            return
         step = clock.period_number(F.col(PICKUP), WINDOW_STEP_SEC).alias("step")
         steps = speed_totals(self._new_trips(keep_sound(timely_rows), batch_id), step, "pickup_borough")
         # The totals of a quarter hour, and not its trips, are copied to the four windows that hold it.
@@ -112,8 +116,12 @@ class BoroughWindowStream(_DeduplicatingJob):
             "pickup_borough",
             *TOTAL_TYPES,
         )
-        totals = add_totals(self._table.read(before=batch_id).select(added.columns).union(added), *self._KEY_TYPES)
-        self._table.write(totals.withColumn("mean_speed_mph", mean_speed()), batch_id)
+        days = shelf_sizes(added, "window_start")
+        totals = add_totals(self._windows.read(days).select(added.columns).union(added), *self._KEY_TYPES)
+        self._windows.begin()
+        self._windows.write(batch_id, totals.withColumn("mean_speed_mph", mean_speed()))
+        self._windows.commit(batch_id, replaced=days)
+        self._windows.expire()
 
 
 def _is_timely() -> Column:
@@ -141,7 +149,7 @@ class RejectionStream(StreamJob):
         both = self._table.read(before=batch_id).union(added)
         counts = both.groupBy(*self._KEY_TYPES).agg(F.sum("row_count").alias("row_count"))
         set_aside = partial(write_batch, judged.dropna(subset="outcome"), self.path("quarantine"), batch_id)
-        run_together(self.spark, [set_aside, partial(self._table.write, counts, batch_id)])
+        run_together(self.spark, [set_aside, partial(self._table.supersede, counts, batch_id)])
 
     def result(self) -> DataFrame:
         return self._table.read()
