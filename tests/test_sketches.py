@@ -13,12 +13,16 @@ from tripsieve.sketches.sampling import sample_by_hour
 from tripsieve.sketches.screening import screen_deliveries
 
 
-@pytest.mark.parametrize(
-    ("query", "definition"),
-    [(queries.approx_frequent_routes, "frequent_routes"), (queries.screen_resent_trips, "resent_trips")],
-)
-def test_query_matches_its_definition(result_of, any_dir, query, definition):
-    assert_matches_definition(result_of(query), any_dir, definition)
+def test_frequent_routes_match_their_definition(result_of, any_dir):
+    assert_matches_definition(result_of(queries.approx_frequent_routes), any_dir, "frequent_routes")
+
+
+def test_screening_flags_every_resent_trip_and_few_others(result_of, any_dir):
+    flagged, resent = bag(result_of(queries.screen_resent_trips)), bag(defined_rows(any_dir, "resent_trips"))
+    assert resent <= flagged and set(flagged.values()) <= {1}
+    delivered = Counter(defined_rows(any_dir, "raw_trips")["file_month"].to_pylist())
+    for month, mistakes in Counter(row[0] for row in flagged - resent).items():
+        assert month > min(delivered) and mistakes <= 0.001 * delivered[month]
 
 
 def test_estimated_quantiles_are_within_two_percent_of_rank(result_of, any_dir):
@@ -57,6 +61,15 @@ def test_screening_month_by_month_needs_only_the_record(spark, awkward_dir, tmp_
     assert bag(screen_deliveries(delivery, str(tmp_path))) == last
 
 
+def test_the_record_takes_about_two_bytes_a_trip_and_misses_no_resent_one(spark, tmp_path):
+    numbered = frame(spark, [trip()]).withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(199_999))))
+    month = F.add_months("file_month", (F.col("number") / 100_000).cast("int"))
+    trips = numbered.withColumns({"file_month": month, "vendorid": (F.col("number") % 199_000).cast("bigint")})
+    flagged = {row["vendorid"] for row in records(screen_deliveries(trips, str(tmp_path)))}
+    assert flagged >= set(range(1000)) and len(flagged) < 1000 + 100
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 2 * 200_000
+
+
 def test_the_sample_has_room_for_every_hour_and_stands_for_it(result_of, any_dir):
     trips = defined_rows(any_dir, "cleaned_trips")
     sample = result_of(queries.stratified_trip_sample)

@@ -1,30 +1,69 @@
-"""Screen deliveries for re-sent trips against a compact record, and not against the archive itself."""
+"""Screen deliveries for re-sent trips against a compact record, and not against the archive itself.
 
-from pyspark.sql import DataFrame
+For each month the record holds the trips' hashes, reduced to a range 2,048 times as large as their number and
+sorted. Parquet stores the differences between neighbours, which takes about two bytes for a trip.
+"""
+
+import datetime as dt
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripsieve.archive.shelves import shelf, shelf_sizes
+from tripsieve.archive.shelves import delivery_sizes, shelf
 from tripsieve.functions.hashing import trip_hash
 from tripsieve.operators.joins import keep_matching
 from tripsieve.operators.rules import drop_incomplete
-from tripsieve.schema import DELIVERED_TYPES
-from tripsieve.sources.parquet import replace_partitions
+from tripsieve.schema import DELIVERED_TYPES, ddl
+from tripsieve.sources import storage
+from tripsieve.sources.parquet import read_folders, write_table
+from tripsieve.sources.scratch import scratch_folder
+
+_RANGE_PER_TRIP = 2**11
+_RECORD_TYPES = {"pickup_month": "int", "range": "bigint", "fingerprint": "bigint"}
+_DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 
 def screen_deliveries(raw_trips: DataFrame, record_folder: str) -> DataFrame:
-    """Add the given monthly files to the record, and return their trips that an earlier month holds too.
+    """Screen each monthly file against the months before it and add it to the record, earliest first.
 
-    The record has an eight-byte hash per trip and month. A re-sent trip is always flagged; with a
-    trillion trips on record, about one new trip in twenty million is flagged by mistake. One call can
-    take one month or many, and a month that is offered again replaces its own part of the record.
+    Returns the flagged trips. A re-sent trip is always flagged. A new one is flagged by mistake about once in
+    2,000 for every whole earlier file of trips from its pickup month. A month that is offered again replaces
+    its own part of the record.
     """
-    rows = drop_incomplete(raw_trips).select(*DELIVERED_TYPES, trip_hash().alias("digest"))
-    entries = rows.select("digest", shelf().alias("shelf"), "file_month").distinct()
-    record = replace_partitions(entries, record_folder, "file_month")
-
-    # Copies of a trip share their pickup month, so the rest of the history is not shuffled.
-    related = record.where(F.col("shelf").isin(list(shelf_sizes(raw_trips))))
-    months = related.groupBy("digest").agg(F.min("file_month").alias("first_month"), F.count("*").alias("months"))
-    resent = months.where(F.col("months") > 1).select("digest", "first_month")
-    flagged = keep_matching(rows, resent, "digest").where(F.col("file_month") > F.col("first_month"))
-    return flagged.select(*DELIVERED_TYPES).distinct()
+    spark, rows, results = raw_trips.sparkSession, drop_incomplete(raw_trips).select(*DELIVERED_TYPES), []
+    for month, sizes in delivery_sizes(rows).items():
+        delivery = rows.where(F.col("file_month") == month)
+        if earlier := _earlier_parts(spark, record_folder, month):
+            results.append(scratch_folder(spark, "flagged"))
+            record = read_folders(spark, earlier, ddl(_RECORD_TYPES))
+            write_table(_flagged(delivery, record, {day // 100 for day in sizes}), results[-1])
+
+        entries = _digests(delivery).withColumn("range", F.lit(sum(sizes.values()) * _RANGE_PER_TRIP).cast("bigint"))
+        entries = entries.withColumn("fingerprint", _fingerprint()).select(*_RECORD_TYPES)
+        writer = entries.orderBy("pickup_month", "fingerprint").write.options(**_DELTA_ENCODING)
+        writer.mode("overwrite").parquet(storage.join(record_folder, f"file_month={month}"))
+    return read_folders(spark, results, ddl(DELIVERED_TYPES))
+
+
+def _earlier_parts(spark: SparkSession, record_folder: str, month: dt.date) -> list[str]:
+    return [part for part in storage.find(spark, record_folder, "file_month=*") if part.rpartition("=")[2] < str(month)]
+
+
+def _digests(delivery: DataFrame) -> DataFrame:
+    return delivery.select((shelf() / 100).cast("int").alias("pickup_month"), trip_hash().alias("digest")).distinct()
+
+
+def _fingerprint() -> Column:
+    return F.pmod("digest", "range")
+
+
+def _flagged(delivery: DataFrame, record: DataFrame, pickup_months: Collection[int]) -> DataFrame:
+    """Copies of a trip share their pickup month, so the rest of the record is not read."""
+    related = record.where(F.col("pickup_month").isin(list(pickup_months)))
+    # One row for each monthly file and pickup month in it.
+    ranges = F.broadcast(related.select("pickup_month", "range").distinct())
+    probes = _digests(delivery).join(ranges, "pickup_month").withColumn("fingerprint", _fingerprint())
+    hits = probes.join(related, list(_RECORD_TYPES), "left_semi").select("digest").distinct()
+    trips = delivery.distinct().withColumn("digest", trip_hash())
+    return keep_matching(trips, hits, ["digest"], F.col("digest")).select(*DELIVERED_TYPES)
