@@ -1,9 +1,13 @@
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import JAN, LEGACY_TYPES, cleaned_trip, trip, write_parquet, write_zone_csv
+from tests.comparing import records
+from tests.rows import JAN, LEGACY_TYPES, arrow_table, cleaned_trip, trip, write_parquet, write_zone_csv
 from tripsieve.catalog import named_queries
 from tripsieve.cli import main
-from tripsieve.schema import CLEANED_TYPES, CORE_TYPES
+from tripsieve.schema import CLEANED_TYPES, CORE_TYPES, DROPOFF, PICKUP
 
 
 @pytest.fixture
@@ -59,7 +63,9 @@ def test_load_and_reissue(run, inputs, tmp_path):
     assert "deliveries loaded: 2" in run("load", **inputs, archive=archive)[1]
     assert "deliveries loaded: 0" in run("load", **inputs, archive=archive)[1]
     write_parquet(tmp_path / "reissued" / "again.parquet", [trip("2024-01-20", file_month=JAN)])
-    assert "2024-01-20" in run("reissue", input=tmp_path / "reissued", archive=archive)[1]
+    shown, _, stored = run("reissue", input=tmp_path / "reissued", archive=archive)[1].partition("whole report: ")
+    assert "2024-01-20" in shown
+    assert pq.read_table(stored.strip())["pickup_date"].to_pylist() == ["2024-01-20"]
 
 
 def test_daily_speeds(run, inputs, tmp_path):
@@ -68,7 +74,49 @@ def test_daily_speeds(run, inputs, tmp_path):
 
 def test_stream(spark, run, inputs, tmp_path):
     assert run("stream", **inputs, output=tmp_path / "out", progress=tmp_path / "progress")[0] == 0
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert (written.count(), written.dtypes) == (2, list(CLEANED_TYPES.items()))
+
+
+@pytest.mark.parametrize(
+    ("types", "column"),
+    [({n: kind for n, kind in CORE_TYPES.items() if n != "fare_amount"}, "fare_amount"), (LEGACY_TYPES, "passenger_count")],
+)
+def test_a_stream_stops_at_an_unfit_file_and_goes_on_once_it_is_mended(spark, run, inputs, tmp_path, types, column):
+    folders, unfit = {"output": tmp_path / "out", "progress": tmp_path / "progress"}, inputs["input"] / "un fit.parquet"
+    write_parquet(unfit, [trip(vendorid=7)], types)
+    status, message = run("stream", **inputs, **folders)
+    assert status == 2 and "un fit.parquet" in message and column in message
+    assert not folders["output"].exists() and not list(folders["progress"].glob("commits/[0-9]*"))
+
+    write_parquet(unfit, [trip(vendorid=7)], CORE_TYPES | {"vendorid": "int"})
+    assert run("stream", **inputs, **folders)[0] == 0
+    assert spark.read.parquet(str(folders["output"])).count() == 3
+
+
+def test_a_users_functions_run_in_the_file_job_and_paths_may_hold_brackets(run, inputs, tmp_path):
+    inputs["zones"] = write_zone_csv(tmp_path / "zones[1].csv")
+    assert run("clean", **inputs, output=tmp_path / "out[1]")[0] == 0
+    for option in (
+        "--speed-function=tripsieve.usercode.speed_functions:speed_of_row",
+        "--batch-steps=tripsieve.usercode.numpy_steps:NUMPY_STEPS",
+    ):
+        assert run("clean", option, **inputs, output=tmp_path / "own")[0] == 0
+        assert run("reconcile", tmp_path / "out[1]", tmp_path / "own")[0] == 0
+    run("clean", "--speed-function=operator:mul", **inputs, output=tmp_path / "own")
+    assert pq.read_table(tmp_path / "own" / "trips")["avg_speed_mph"].to_pylist() == [1200.0, 1200.0]
+
+
+def test_times_in_nanoseconds_are_read_and_spellings_can_be_kept(run, tmp_path):
+    table = arrow_table([trip(), trip(), trip("1969-12-31 23:59:59.999999")], CORE_TYPES)
+    columns = {name.replace("vendorid", "VendorID"): table[name] for name in CORE_TYPES}
+    for name in (PICKUP, DROPOFF):
+        columns[name] = pc.add(table[name].cast(pa.timestamp("ns")), pa.array([0, 999, 999], pa.duration("ns")))
+    pq.write_table(pa.table(columns), tmp_path / "nanoseconds.parquet")
+    folders = {"input": tmp_path, "zones": write_zone_csv(tmp_path / "zones.csv"), "output": tmp_path / "out"}
+    assert run("clean", "--keep-spelling", **folders) == (0, "files read: 1\nrows written: 2\n")
+    written = records(pq.read_table(tmp_path / "out" / "trips"))
+    assert sorted((row["VendorID"], row["pickup_date"]) for row in written) == [(1, "1969-12-31"), (1, "2024-01-07")]
 
 
 def test_peaks_and_import_logs(run, tmp_path):

@@ -1,10 +1,11 @@
 import logging
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import AWKWARD_ZONES
-from tests.comparing import assert_matches_definition, bag, records, run_sql, tuples
+from tests.comparing import assert_matches_definition, bag, data_files, final_plan, records, run_sql, tuples
 from tests.rows import LEGACY_TYPES, cleaned_trip, frame, trip, write_parquet, write_zone_csv, zone_frame
 from tripsieve.dataset import Dataset
 from tripsieve.errors import InputError
@@ -12,7 +13,7 @@ from tripsieve.operators.cleaning import clean
 from tripsieve.plans import queries
 from tripsieve.plans.clean_files import clean_trip_files
 from tripsieve.plans.publish import publish_by_date, read_published
-from tripsieve.plans.quarantine import clean_with_quarantine
+from tripsieve.plans.quarantine import clean_with_quarantine, judged_tally
 from tripsieve.plans.zone_lookup import ZoneLookup
 from tripsieve.schema import CLEANED_TYPES
 
@@ -64,6 +65,22 @@ def test_publishing_again_replaces_only_the_dates_it_holds(spark, tmp_path):
     assert publish("2024-01-07", "2024-01-09") == {"2024-01-07": 1, "2024-01-08": 1, "2024-01-09": 1}
 
 
+def test_publishing_does_not_read_the_other_dates(spark, tmp_path):
+    publish_by_date(frame(spark, [cleaned_trip()], CLEANED_TYPES), str(tmp_path))
+    for path, written in data_files(tmp_path / "trips").items():
+        path.write_text("corrupted for the test, so that reading it would fail")
+        os.utime(path, ns=(written, written))
+    manifest = publish_by_date(frame(spark, [cleaned_trip(pickup_date="2024-01-08")], CLEANED_TYPES), str(tmp_path))
+    assert sorted(tuples(manifest)) == [("2024-01-07", 1, 600, 1), ("2024-01-08", 1, 600, 1)]
+
+
+def test_the_tally_shuffles_all_rows_once_and_accounts_for_each(spark, medium_dir, tmp_path):
+    data = Dataset(spark, medium_dir)
+    assert final_plan(judged_tally(data.raw_trips, data.zones)).count("partial_min(file_month") == 1
+    rejected = clean_with_quarantine(data.raw_trips, data.zones.dropDuplicates(["locationid"]), str(tmp_path))
+    assert rejected.count() + spark.read.parquet(str(tmp_path / "trips")).count() == data.raw_trips.count()
+
+
 def test_quarantine_and_cleaned_trips_are_written_and_replaced_together(spark, tmp_path):
     for trips in ([trip(lasting=0), trip(vendorid=2)], [trip(), trip(), trip(fare_amount=-1.0, pulocationid=99)]):
         rejected = clean_with_quarantine(frame(spark, trips), zone_frame(spark), str(tmp_path))

@@ -4,6 +4,8 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
+from pkgutil import resolve_name
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from tripsieve.catalog import named_queries
 from tripsieve.errors import InputError
 from tripsieve.operators.cleaning import clean
 from tripsieve.operators.conform import conform_all
-from tripsieve.plans.clean_files import clean_trip_files
+from tripsieve.plans.clean_files import clean_trip_files, standard_cleaning
 from tripsieve.plans.publish import publish_by_date
 from tripsieve.plans.quarantine import clean_with_quarantine
 from tripsieve.reconcile.fingerprints import IDENTICAL
@@ -28,8 +30,9 @@ from tripsieve.sources.log_files import read_log_lines, read_numbered_log_lines
 from tripsieve.sources.parquet import write_table
 from tripsieve.sources.trip_files import list_trip_files, open_deliveries, read_trip_files
 from tripsieve.sources.zone_csv import read_zone_file
-from tripsieve.streaming.job import read_arrivals
+from tripsieve.streaming.arrivals import read_arrivals
 from tripsieve.streaming.trips import CleanTripsStream
+from tripsieve.usercode.batch_cleaning import clean_with_speed, clean_with_steps
 
 EXIT_DIFFERENT, EXIT_BAD_INPUT = 1, 2
 
@@ -57,7 +60,12 @@ def _delivered_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def _clean(spark: SparkSession, options: Options) -> None:
     """clean trip files into trips/ and avg_speed_per_hour/"""
-    run = clean_trip_files(spark, options.input, options.zones, options.output)
+    cleaning = standard_cleaning
+    if options.speed_function:
+        cleaning = partial(clean_with_speed, speed=options.speed_function)
+    elif options.batch_steps:
+        cleaning = partial(clean_with_steps, steps=options.batch_steps)
+    run = clean_trip_files(spark, options.input, options.zones, options.output, cleaning, options.keep_spelling)
     print(f"files read: {run.files_read}\nrows written: {run.rows_written}")
 
 
@@ -86,7 +94,8 @@ def _load(spark: SparkSession, options: Options) -> None:
 def _reissue(spark: SparkSession, options: Options) -> None:
     """replace months of an archive by their reissued files"""
     replacement = TripArchive(spark, options.archive).replace(_delivered_rows(spark, options.input))
-    _show(replacement.changes_by_date().orderBy("pickup_date"))
+    _show(replacement.store_report().orderBy("pickup_date"))
+    print(f"whole report: {replacement.report_folder}")
 
 
 def _daily_speeds(spark: SparkSession, options: Options) -> None:
@@ -99,8 +108,8 @@ def _daily_speeds(spark: SparkSession, options: Options) -> None:
 def _stream(spark: SparkSession, options: Options) -> None:
     """clean trip files as they land, appending each trip once"""
     job = CleanTripsStream(read_zone_file(spark, options.zones), options.progress, options.output)
-    arrivals = read_arrivals(spark, storage.join(options.input, "*.parquet"), CORE_TYPES, options.files_per_batch)
-    job.start(arrivals, options.every).awaitTermination()
+    pattern = storage.join(storage.literal(options.input), "*.parquet")
+    job.run(read_arrivals(spark, pattern, CORE_TYPES, options.files_per_batch), options.every)
 
 
 def _reconcile(spark: SparkSession, options: Options) -> int:
@@ -127,6 +136,13 @@ def _query(spark: SparkSession, options: Options) -> None:
     _show(write_table(result, options.output) if options.output else result)
 
 
+def _imported(name: str) -> object:
+    try:
+        return resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripsieve", description="Clean, reconcile and analyse taxi trips.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -141,7 +157,12 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--partitions", type=int, help="shuffle partitions (default: the cluster's setting)")
         return sub
 
-    command("clean", _clean, "input", "zones", "output")
+    cleaning = command("clean", _clean, "input", "zones", "output")
+    cleaning.add_argument("--keep-spelling", action="store_true", help="spell column names as the first file does")
+    add_own = partial(cleaning.add_mutually_exclusive_group().add_argument, type=_imported, metavar="MODULE:NAME")
+    add_own("--speed-function", help="a function of miles and seconds to use as the speed rule; None drops a trip")
+    add_own("--batch-steps", help="a BatchSteps object to use in place of all built-in steps")
+
     command("quarantine", _quarantine, "input", "zones", "output")
     command("publish", _publish, "input", "zones", "output")
     command("load", _load, "input", "zones", "archive")
@@ -162,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     queries = named_queries()
     query = command("query", _query, "data")
     query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
-    query.add_argument("--output", help="folder to write the whole result to")
+    query.add_argument("--output", help=f"folder to write the whole result to; only {_ROWS_SHOWN} rows are shown")
     query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in queries.items())
     return parser
 

@@ -2,17 +2,20 @@
 
 import logging
 import time
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsieve.operators.cleaning import clean
+from tripsieve.operators.conform import conform_all
 from tripsieve.operators.rules import STANDARD_LIMITS, Limits
 from tripsieve.operators.speed_totals import hourly_speeds
+from tripsieve.schema import CORE_TYPES
 from tripsieve.sources.outputs import OutputFolder
 from tripsieve.sources.parquet import write_table
-from tripsieve.sources.trip_files import list_trip_files, read_trip_files
+from tripsieve.sources.trip_files import list_trip_files, open_layouts
 from tripsieve.sources.zone_csv import read_zone_file
 
 log = logging.getLogger(__name__)
@@ -41,13 +44,30 @@ def write_output(cleaned: DataFrame, output: OutputFolder) -> DataFrame:
     return write_table(hourly_speeds(write_table(cleaned, output.trips)), output.hourly)
 
 
+def standard_cleaning(inputs: Mapping[str, DataFrame], zones: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
+    """Clean named inputs, each in its own types, by the built-in rules."""
+    return clean(conform_all(inputs, CORE_TYPES), zones, limits)
+
+
 def clean_trip_files(
-    spark: SparkSession, input_folder: str, zone_file: str, output_folder: str, limits: Limits = STANDARD_LIMITS
+    spark: SparkSession,
+    input_folder: str,
+    zone_file: str,
+    output_folder: str,
+    cleaning: Callable[[Mapping[str, DataFrame], DataFrame], DataFrame] = standard_cleaning,
+    keep_spelling: bool = False,
 ) -> CleaningRun:
-    """Clean every ``*.parquet`` in the input folder. Inputs are checked before any output is replaced."""
+    """Clean every ``*.parquet`` in the input folder. Inputs are checked before any output is replaced.
+
+    ``cleaning`` can bring other limits, or a user's functions as ``usercode.batch_cleaning`` applies them.
+    With ``keep_spelling`` the copied columns are spelled as in the first file, and not in lower case.
+    """
     started = time.monotonic()
     paths = list_trip_files(spark, input_folder)
-    cleaned = clean(read_trip_files(spark, paths), read_zone_file(spark, zone_file), limits)
+    inputs = open_layouts(spark, paths)
+    cleaned = cleaning(inputs, read_zone_file(spark, zone_file))
+    if keep_spelling:
+        cleaned = cleaned.withColumnsRenamed({name.lower(): name for name in inputs[paths[0]].columns})
     hourly = write_output(cleaned, OutputFolder(output_folder))
     run = CleaningRun(len(paths), hourly.agg(F.sum("trip_count")).first()[0] or 0, hourly)
     log.info("read %d files and wrote %d trips in %.1f s", run.files_read, run.rows_written, time.monotonic() - started)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tripsieve.schema import CLEANED_COLUMNS, CLEANED_TYPES, ddl
 from tripsieve.sources import storage
 from tripsieve.sources.outputs import OutputFolder
-from tripsieve.sources.parquet import replace_partitions, write_table
+from tripsieve.sources.parquet import read_table, replace_partitions, write_table
+from tripsieve.sources.scratch import materialize
 
 
 def publish_by_date(cleaned: DataFrame, folder: str) -> DataFrame:
@@ -17,7 +18,10 @@ def publish_by_date(cleaned: DataFrame, folder: str) -> DataFrame:
     """
     by_date = cleaned.select(*CLEANED_COLUMNS).hint("rebalance", "pickup_date")
     published = replace_partitions(by_date, OutputFolder(folder).trips, "pickup_date")
-    return write_table(_manifest(published), storage.join(folder, "manifest"))
+    path = storage.join(folder, "manifest")
+    if not storage.exists(cleaned.sparkSession, storage.join(path, "_SUCCESS")):
+        return write_table(_manifest(published), path)
+    return write_table(materialize(_updated(read_table(cleaned.sparkSession, path), published), "manifest"), path)
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +29,15 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ddl(CLEANED_TYPES)).parquet(OutputFolder(folder).trips).select(*CLEANED_COLUMNS)
 
 
+def _updated(manifest: DataFrame, published: DataFrame) -> DataFrame:
+    """Count again only the dates with files as new as the manifest, which also repairs it after a stopped run."""
+    written_at = F.col("_metadata.file_modification_time")
+    since = manifest.agg(F.min(F.unix_micros(written_at))).first()[0] or 0
+    fresh = published.where(written_at >= F.timestamp_micros(F.lit(since))).select("pickup_date").distinct()
+    is_fresh = F.col("pickup_date").isin([row.pickup_date for row in fresh.collect()])
+    return manifest.where(~is_fresh).union(_manifest(published.where(is_fresh)))
+
+
 def _manifest(published: DataFrame) -> DataFrame:
     return published.groupBy("pickup_date").agg(
         F.count("*").alias("row_count"),

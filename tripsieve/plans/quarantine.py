@@ -6,43 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.concurrency import run_together
-from tripsieve.functions.values import is_complete
-from tripsieve.operators.cleaning import clean
-from tripsieve.operators.conform import union_all
+from tripsieve.operators.cleaning import clean, describe_trips
 from tripsieve.operators.repeats import repeat_rows, tally_copies
-from tripsieve.operators.rules import STANDARD_LIMITS, Limits, drop_incomplete, with_first_failure
+from tripsieve.operators.rules import STANDARD_LIMITS, Limits, with_first_failure
 from tripsieve.plans.clean_files import write_output
-from tripsieve.schema import CORE_TYPES, DELIVERED_TYPES
+from tripsieve.schema import CLEANED_COLUMNS, DELIVERED_TYPES
 from tripsieve.sources.outputs import OutputFolder
 from tripsieve.sources.parquet import write_table
+from tripsieve.sources.scratch import materialize
 
 
-def rejected_rows(raw_trips: DataFrame, zones: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
-    """Every raw row that does not become a cleaned trip, with its ``reason``.
+def judged_tally(raw_trips: DataFrame, zones: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
+    """One row per trip and file: its ``copies``, whether the file ``is_first`` to hold it, and the rule it fails."""
+    is_first = F.col("file_month").eqNullSafe(F.col("first_month")).alias("is_first")
+    tally = tally_copies(raw_trips).all().select(*DELIVERED_TYPES, "copies", is_first)
+    return with_first_failure(tally, zones, "reason", limits)
 
-    Of a trip's copies, one from the earliest file is judged by the rules and the rest are duplicates.
-    """
-    incomplete = raw_trips.where(~is_complete(CORE_TYPES)).withColumn("reason", F.lit("missing_value"))
-    tallies = tally_copies(drop_incomplete(raw_trips))
-    in_first_file = F.col("file_month") == F.col("first_month")
-
-    judged = with_first_failure(tallies.all().where(in_first_file), zones, "reason", limits)
-    surplus = tallies.repeated.withColumn("copies", F.col("copies") - in_first_file.cast("bigint"))
-    duplicates = repeat_rows(surplus, "copies").withColumn("reason", F.lit("duplicate"))
 
-    parts = [incomplete, duplicates, judged.where(F.col("reason").isNotNull())]
-    return union_all(part.select(*DELIVERED_TYPES, "reason") for part in parts)
+def _rejected_rows(tally: DataFrame) -> DataFrame:
+    """Of a complete trip's copies, one from the earliest file is judged by the rules and the rest are duplicates."""
+    reason = F.when(F.col("reason") == "missing_value", F.col("reason")).otherwise("duplicate").alias("reason")
+    surplus = tally.select(*DELIVERED_TYPES, reason, (F.col("copies") - F.col("is_first").cast("int")).alias("copies"))
+    failed = tally.where(F.col("is_first") & F.col("reason").isNotNull()).select(*DELIVERED_TYPES, "reason")
+    return failed.union(repeat_rows(surplus, "copies"))
 
 
 def clean_with_quarantine(
     raw_trips: DataFrame, zones: DataFrame, output_folder: str, limits: Limits = STANDARD_LIMITS
 ) -> DataFrame:
-    """Write the usual output and a ``quarantine`` folder beside it, and return the latter as written."""
+    """Write the usual output and a ``quarantine`` folder beside it, and return the latter as written.
+
+    Both come from one tally, so the raw rows are shuffled once and every one of them is accounted for.
+    """
     output = OutputFolder(output_folder)
-    writes = [
-        partial(write_table, rejected_rows(raw_trips, zones, limits), output.quarantine),
-        partial(write_output, clean(raw_trips, zones, limits), output),
-    ]
+    tally = materialize(judged_tally(raw_trips, zones, limits), "tally")
+    cleaned = describe_trips(tally.where(F.col("is_first") & F.col("reason").isNull()), zones).select(*CLEANED_COLUMNS)
+    writes = [partial(write_table, _rejected_rows(tally), output.quarantine), partial(write_output, cleaned, output)]
     quarantined, _ = run_together(raw_trips.sparkSession, writes)
     return quarantined
 
