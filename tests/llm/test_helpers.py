@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from tests.comparing import bag, tuples
 from tests.llm.samples import ODD_TEXTS, plain_words, table
 from tripsieve.llm.arrays import IntegerMap, Ragged, bounded_slices, hash_texts, split_words
-from tripsieve.llm.skew import join_salted, most_frequent, with_group_minimum
+from tripsieve.llm.skew import most_frequent, with_group_minimum
+from tripsieve.operators.joins import join_salted
 
 
 def test_words_are_split_at_ascii_white_space_only():

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tripsieve.llm.arrays import Ragged, run_starts, sliced_batches
 from tripsieve.llm.shingles import HASH_BITS, set_checks, set_keys, shingle_sets
-from tripsieve.llm.skew import shuffle_partitions, with_group_minimum
+from tripsieve.llm.skew import with_group_minimum
+from tripsieve.operators.joins import shuffle_partitions
 from tripsieve.sources.scratch import materialize
 
 _SLICE_BYTES = 6 * 2**20

@@ -5,37 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripsieve.operators.joins import broadcast_if_small
+from tripsieve.operators.joins import broadcast_if_small, with_salt
 from tripsieve.sources.scratch import materialize
 
 
-def shuffle_partitions(table: DataFrame) -> int:
-    """How many tasks share the work of a shuffle in this table's session."""
-    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _salted(rows: DataFrame, spread: Column) -> DataFrame:
-    return rows.withColumn("salt", F.pmod(F.xxhash64(spread), F.lit(shuffle_partitions(rows))))
-
-
-def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner"
-) -> DataFrame:
-    """Join rows to a lookup of any size. A key's rows are dealt over salts, and its entry is copied to those in use."""
-    salted = _salted(rows, spread)
-    wanted = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
-    return salted.join(wanted, [*keys, "salt"], how).drop("salt")
-
-
 def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add the smallest value of each row's group. The keys hold no nulls.
 
     A group is dealt over salts by value, and only one minimum for each salt ever meets in one task.
     """
-    salted = _salted(rows, value)
-    partial = salted.groupBy(*keys, "salt").agg(F.min(value).alias(name))
+    salted = with_salt(rows, value)
+    partial = salted.groupBy(*keys, "_salt").agg(F.min(value).alias(name))
     overall = partial.withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
-    return salted.join(overall, [*keys, "salt"]).drop("salt")
+    return salted.join(overall, [*keys, "_salt"]).drop("_salt")
 
 
 def most_frequent(table: DataFrame, count: str, cost: Column, budget: int, by: Sequence[str] = ()) -> DataFrame:

@@ -20,8 +20,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripsieve.errors import InputError
 from tripsieve.llm.arrays import SLICE_BYTES, sliced_batches
-from tripsieve.llm.skew import shuffle_partitions, sized, with_group_minimum
+from tripsieve.llm.skew import sized, with_group_minimum
 from tripsieve.llm.warc_format import Record, encode_record, header, read_records, whole_number
+from tripsieve.operators.joins import shuffle_partitions
 from tripsieve.sources import storage
 from tripsieve.sources.scratch import materialize
 
