@@ -19,17 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.llm.arrays import Ragged, run_starts, sliced_batches
-from tripsieve.llm.shingles import HASH_BITS, set_checks, set_keys, shingle_sets
+from tripsieve.llm.shingles import SHINGLE_BITS, outgrows_predecessor, set_checks, set_keys, shingle_sets
 from tripsieve.llm.skew import with_group_minimum
 from tripsieve.operators.joins import shuffle_partitions
 from tripsieve.sources.scratch import materialize
 
-_SLICE_BYTES = 6 * 2**20
-_CELL_BITS = 20
-_LOW_BITS = HASH_BITS - _CELL_BITS
+_CELLS = 2**20
+_TOP_LEVEL = 2 ** (63 - SHINGLE_BITS) - 1
 _ENTRIES_PER_BUCKET = 2**19
 
-# A cell with this many repeats more than the median one may hold a hot shingle.
+# A cell with this many repeats more than an ordinary one may hold a hot shingle.
 _HOT_REPEATS = 200
 
 # A prefix is longer than it must be by one shingle in this many, so that chance agreements do not count.
@@ -40,22 +39,26 @@ _SURPLUS = 20
 class _RareFirst:
     """An order of all shingles that puts boilerplate last. It affects the work done, never the result.
 
-    The top bits of a shingle are its cell, and are replaced by the cell's rank among a fixed number of cells.
+    Repeats are counted in a fixed number of hash cells. Nine cells in ten are ordinary and have level 0; the level
+    of the others rises with each doubling of their repeats, and goes in front of a shingle's own bits.
     """
 
-    cell_ranks: np.ndarray
+    levels: np.ndarray
     first_hot: int
 
     @classmethod
     def of(cls, profiles: DataFrame) -> Self:
         counted = profiles.select(F.explode("repeats").alias("cell")).groupBy("cell").count().toArrow()
-        repeats = np.bincount(counted["cell"].to_numpy(), counted["count"].to_numpy(), 2**_CELL_BITS)
-        ranks = np.empty(2**_CELL_BITS, np.int32)
-        ranks[np.argsort(repeats, kind="stable")] = np.arange(2**_CELL_BITS)
-        return cls(ranks, int((repeats < np.median(repeats) + _HOT_REPEATS).sum()) << _LOW_BITS)
+        repeats = np.bincount(counted["cell"].to_numpy(), counted["count"].to_numpy(), _CELLS)
+        ordinary = np.quantile(repeats, 0.9)
+
+        def level(count: np.ndarray) -> np.ndarray:
+            return np.minimum(np.frexp(count // (ordinary + 1))[1], _TOP_LEVEL)
+
+        return cls(level(repeats).astype(np.uint8), int(level(ordinary + _HOT_REPEATS)) << SHINGLE_BITS)
 
     def ranked(self, shingles: np.ndarray) -> np.ndarray:
-        return self.cell_ranks[shingles >> _LOW_BITS].astype(np.int64) << _LOW_BITS | shingles & (2**_LOW_BITS - 1)
+        return self.levels[shingles & (_CELLS - 1)].astype(np.int64) << SHINGLE_BITS | shingles
 
 
 def profile_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -65,21 +68,22 @@ def profile_sets(docs: DataFrame, width: int) -> DataFrame:
     """
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced_batches(batches, max_bytes=_SLICE_BYTES):
+        for batch in sliced_batches(batches):
             sets = shingle_sets(width, batch["text"])
             order, is_repeat = np.argsort(sets.values), np.empty(len(sets.values), bool)
             is_repeat[order] = ~run_starts(sets.values[order])
-            repeats = Ragged((sets.values >> _LOW_BITS).astype(np.int32), sets.offsets).where(is_repeat)
-            yield pa.record_batch(
-                [batch["doc_id"], batch["text_hash"], sets.lengths, set_keys(sets), set_checks(sets), repeats.to_lists()],
-                ["doc_id", "text_hash", "size", "key", "check", "repeats"],
-            )
+            repeats = Ragged((sets.values & (_CELLS - 1)).astype(np.int32), sets.offsets).where(is_repeat)
+            row = {name: batch[name] for name in ("doc_id", "text_hash")}
+            hashes = {"key": set_keys(sets), "check": set_checks(sets)}
+            yield pa.record_batch({**row, "size": sets.lengths, **hashes, "repeats": repeats.to_lists()})
 
     schema = "doc_id long, text_hash long, size long, key long, check long, repeats array<int>"
     return materialize(docs.mapInArrow(profile, schema), "profiles")
 
 
-def with_anchors(classes: DataFrame, docs: DataFrame, profiles: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def with_anchors(
+    classes: DataFrame, docs: DataFrame, profiles: DataFrame, width: int, threshold: Fraction
+) -> DataFrame:
     """The classes (``key``, ``size``, ...) that may be similar to another, each with its sorted ``anchors``."""
     order = _RareFirst.of(profiles)
     entries = (profiles.agg(F.sum("size")).first()[0] or 0) * (1 - threshold + Fraction(1, _SURPLUS))
@@ -88,7 +92,7 @@ def with_anchors(classes: DataFrame, docs: DataFrame, profiles: DataFrame, width
     prefixes = docs.select("text").mapInArrow(index, "bucket long, shingles array<long>, keys array<long>")
     first_hot = order.first_hot
     holders = prefixes.groupBy("bucket").applyInArrow(
-        lambda bucket: _shared_entries(bucket, first_hot), "label long, key long, shared long"
+        lambda bucket: _shared_entries(bucket, first_hot, threshold), "label long, key long, shared long"
     )
     elected = with_group_minimum(materialize(holders, "holders"), ["label"], F.col("key"), "anchor")
     candidates = elected.groupBy("key").agg(
@@ -102,7 +106,7 @@ def _index_prefixes(
     width: int, threshold: Fraction, order: Broadcast, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Deal (shingle, key) entries into buckets by shingle. The entries of a hot shingle are spread by key."""
-    for batch in sliced_batches(batches, max_bytes=_SLICE_BYTES):
+    for batch in sliced_batches(batches):
         sets = shingle_sets(width, batch["text"])
         sizes = sets.lengths
         may_lack = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
@@ -118,16 +122,17 @@ def _index_prefixes(
         yield pa.record_batch([bucket[dealt[starts]], *lists], ["bucket", "shingles", "keys"])
 
 
-def _shared_entries(bucket: pa.Table, first_hot: int) -> pa.Table:
+def _shared_entries(bucket: pa.Table, first_hot: int, threshold: Fraction) -> pa.Table:
     """Drop the shingles that only one set has, and label the others so that their holders can be grouped.
 
-    All holders of an ordinary shingle are here, so its label is already its anchor. A hot one is its own label.
+    All holders of an ordinary shingle are here. They are split where their sizes leave a gap that no link can
+    cross, and each part's label is already its anchor. A hot shingle is its own label.
     """
     shingles, keys = (Ragged.of_lists(bucket[name]).values for name in ("shingles", "keys"))
     order = np.lexsort((keys, shingles))
     order = order[run_starts(shingles[order]) | run_starts(keys[order])]
     shingles, keys = shingles[order], keys[order]
-    starts = np.flatnonzero(run_starts(shingles))
+    starts = np.flatnonzero(run_starts(shingles) | outgrows_predecessor(keys, threshold) & (shingles < first_hot))
     holders, is_hot = np.diff(starts, append=len(shingles)), shingles[starts] >= first_hot
     entries = pa.table({"label": np.repeat(np.where(is_hot, shingles[starts], keys[starts]), holders), "key": keys})
     shared = entries.filter(np.repeat(is_hot | (holders > 1), holders)).group_by(["label", "key"], use_threads=False)

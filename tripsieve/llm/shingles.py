@@ -1,11 +1,23 @@
-"""Texts as sets of hashed word shingles. Hashes have 63 bits, so that they are non-negative longs."""
+"""Texts as sets of hashed word shingles. All values are non-negative longs.
+
+A shingle's value is a hash below a few bits that put long shingles first. Those are made of rare words, and so are
+the least likely to turn up in another text by chance. A set's key is a hash below a few bits for its size.
+"""
+
+import math
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tripsieve.llm.arrays import Ragged, hash_texts, run_starts, scramble, split_words
 
-HASH_BITS = 63
+_HASH_BITS = 53
+_LENGTH_BITS = 6
+_SIZE_CLASSES_PER_OCTAVE = 16
+
+SHINGLE_BITS = _HASH_BITS + _LENGTH_BITS
 
 _ROLLING_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
@@ -13,12 +25,16 @@ _ROLLING_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 def shingle_sets(width: int, texts: pa.Array) -> Ragged:
     """The sorted distinct shingles of each text. Fewer words than the width make one shingle, and no words none."""
     words, distinct = split_words(texts)
-    padded = np.insert(hash_texts(distinct)[words.values], np.repeat(words.offsets[1:], width), 0)
-    windows = np.zeros(len(padded) - width + 1, np.uint64)
+    padded = np.insert(words.values, np.repeat(words.offsets[1:], width), len(distinct))
+    word_hashes = np.append(hash_texts(distinct), np.uint64(0))[padded]
+    word_bytes = np.append(pc.binary_length(distinct).to_numpy(), np.int32(0))[padded]
+    count = len(padded) - width + 1
+    hashes, brevity = np.zeros(count, np.uint64), np.full(count, 2**_LENGTH_BITS - 1)
     for place in range(width):
-        windows *= _ROLLING_FACTOR
-        windows += padded[place : place + len(windows)]
-    shingles = _as_long(scramble(windows))
+        hashes *= _ROLLING_FACTOR
+        hashes += word_hashes[place : place + count]
+        brevity -= word_bytes[place : place + count]
+    shingles = _above_hash(np.maximum(brevity, 0), scramble(hashes))
 
     starts = words.offsets[:-1] + width * np.arange(len(texts))
     stops = starts + np.maximum(words.lengths - width + 1, words.lengths > 0)
@@ -27,14 +43,20 @@ def shingle_sets(width: int, texts: pa.Array) -> Ragged:
 
 
 def set_keys(sets: Ragged) -> np.ndarray:
-    """A hash of each whole set."""
-    return _as_long(sets.sums(sets.values.view(np.uint64)))
+    """A hash of each whole set that also orders the sets by their approximate size."""
+    size_classes = (_SIZE_CLASSES_PER_OCTAVE * np.log2(np.maximum(sets.lengths, 1))).astype(np.int64)
+    return _above_hash(size_classes, sets.sums(sets.values.view(np.uint64)))
 
 
 def set_checks(sets: Ragged) -> np.ndarray:
     """A second, independent hash of each set. Sets count as equal when both agree."""
-    return _as_long(sets.sums(scramble(sets.values.view(np.uint64))))
+    return (sets.sums(scramble(sets.values.view(np.uint64))) >> np.uint64(1)).view(np.int64)
+
+
+def outgrows_predecessor(keys: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Mark the keys whose set is too much larger than that of the key before to be similar to it."""
+    return np.diff(keys >> _HASH_BITS, prepend=0) > 1 - _SIZE_CLASSES_PER_OCTAVE * math.log2(threshold)
 
 
-def _as_long(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64(2**HASH_BITS - 1)).view(np.int64)
+def _above_hash(numbers: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return numbers << _HASH_BITS | hashes.view(np.int64) & (2**_HASH_BITS - 1)

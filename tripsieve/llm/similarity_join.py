@@ -53,7 +53,8 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
     Words lie between ASCII white space and have A-Z in lower case. The component is the smallest id that links
     lead to, and ``n_links`` counts the other rows linked directly, copies included. A text with fewer words than
     the width is one shingle. A row without words, without text or without an id is linked with nothing and is its
-    own component. Repeated rows each get a result and are copies of each other. Shingles compare by 63-bit hash.
+    own component. Repeated rows each get a result and are copies of each other. Shingles compare by their
+    length and a 53-bit hash.
     """
     docs = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
     profiles = profile_sets(docs, similarity.width)
