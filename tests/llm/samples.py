@@ -25,8 +25,8 @@ ODD_TEXTS = [
     "x",
     "12 34 ?!",
     "  Leading AND trailing\r\n\r\n",
-    "it's they'LL  we've   gone  　 \u0085x \x1c y\x00z",
-    "ΟΔΟΣ İstanbul é ́ ﬁn 漢字 かな 🙂🙂 ½",
+    "it's they'LL  we've\u00a0 \u00a0gone\u2003 \u3000 \u0085x \x1c y\x00z",
+    "ΟΔΟΣ İstanbul e\u0301 \u0301 ﬁn 漢字 かな 🙂🙂 ½",
     "a<|endoftext|>b <|endoftext|> <|startoftext|><|ENDOFTEXT|>  <|endoftext",
     "a" * 301 + " " * 67 + "ab" * 150 + "\n" * 9 + "=" * 131,
 ]

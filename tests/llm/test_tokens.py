@@ -27,7 +27,7 @@ def library_ids(name: str, texts) -> list[list[int]]:
 def test_array_merging_gives_the_librarys_ids(name):
     rng = random.Random(3)
     atoms = [*"   \n\n\t\r\v\faaabehst'.,=-01", "'s", "'ll", "<|endoftext|>", "<|startoftext|>", "<|", "the", "ing"]
-    atoms += list("\x00\x1c\x7f\x85\xa0 ᠎  ​　﻿́éßΣİ²漢あ—€🙂")
+    atoms += list("\x00\x1c\x7f\x85\xa0\u1680\u180e\u2003\u2028\u200b\u3000\ufeff\u0301éßΣİ²漢あ—€🙂")
     texts = [*ODD_TEXTS, prose(rng, 40_000), "".join(rng.choices("abc", k=5000))]
     texts += ["".join(rng.choices(atoms, k=rng.randrange(30))) for _ in range(4000)]
     texts += ["".join(chr(rng.choice([32, rng.randrange(0xD800)])) for _ in range(20)) for _ in range(500)]

@@ -133,11 +133,12 @@ def _without_overlaps(starts: np.ndarray) -> np.ndarray:
 
 
 def _cut_words(texts: pa.Array, opens_word: np.ndarray) -> tuple[Ragged, pa.Array]:
-    """Cut before each ASCII space that is followed by a byte that opens a word. Gives numbers and distinct words."""
+    """Cut before each ASCII space that a word of the same text follows. Gives word numbers and distinct words."""
     data, text_offsets = Ragged.of_bytes(texts)
     blanks = np.flatnonzero(data[:-1] <= 0x20)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks] = _IS_ASCII_SPACE[data[blanks]] & opens_word[data[1:][blanks]]
+    is_cut[text_offsets[1:] - 1] = False
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
