@@ -105,13 +105,16 @@ def join_tile(tile: pa.Table, threshold: Fraction, pivots_per_step: int = _PIVOT
 
 
 def _regions(homes: np.ndarray, guests: np.ndarray, reach: float, pooled: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """From distances to the pivots, mark each region's homes and the guests in its window. Small regions pool."""
-    nearest = homes.argmin(axis=1)
-    near_border = guests <= guests.min(axis=1, keepdims=True) + 2 * reach
-    for cells in bounded_slices(np.bincount(nearest), pooled):
-        inside, in_window = (nearest >= cells.start) & (nearest < cells.stop), np.zeros(len(guests), bool)
-        for cell in np.unique(nearest[inside]):
-            own, open_rows = homes[nearest == cell], np.flatnonzero(near_border[:, cell] & ~in_window)
-            in_rings = (guests[open_rows] >= own.min(axis=0) - reach) & (guests[open_rows] <= own.max(axis=0) + reach)
-            in_window[open_rows] = in_rings.all(axis=1)
-        yield inside, in_window
+    """From distances to the pivots, mark each region's homes and the guests in its window.
+
+    Small regions are pooled, in the order of their first guests, which tends to bring overlapping windows together.
+    """
+    pivots, cell_of, sizes = np.unique(homes.argmin(axis=1), return_inverse=True, return_counts=True)
+    windows = guests[:, pivots] <= guests.min(axis=1, keepdims=True) + 2 * reach
+    for cell, window in enumerate(windows.T):
+        own, near = homes[cell_of == cell], np.flatnonzero(window)
+        in_rings = (guests[near] >= own.min(axis=0) - reach) & (guests[near] <= own.max(axis=0) + reach)
+        window[near] = in_rings.all(axis=1)
+    order = np.argsort(windows.argmax(axis=0))
+    for cells in bounded_slices(sizes[order], pooled):
+        yield np.isin(cell_of, order[cells]), windows[:, order[cells]].any(axis=1)
