@@ -15,7 +15,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripsieve.llm.arrays import Ragged, run_starts, sliced_batches
@@ -95,11 +95,23 @@ def with_anchors(
         lambda bucket: _shared_entries(bucket, first_hot, threshold), "label long, key long, shared long"
     )
     elected = with_group_minimum(materialize(holders, "holders"), ["label"], F.col("key"), "anchor")
-    candidates = elected.groupBy("key").agg(
-        F.sum("shared").alias("shared"), F.sort_array(F.collect_set("anchor")).alias("anchors")
-    )
-    shares_enough = F.col("shared") * _SURPLUS * threshold.denominator >= F.col("size") * threshold.numerator
-    return classes.join(candidates, "key").where(shares_enough).drop("shared")
+    return _with_firm_anchors(classes, elected, threshold)
+
+
+def _with_firm_anchors(classes: DataFrame, elected: DataFrame, threshold: Fraction) -> DataFrame:
+    """Similar sets share a known least number of prefix shingles, which rules out most classes and most anchors.
+
+    Each of two similar sets may give up anchors that stand for less than half of that number, and they still meet.
+    """
+    votes = elected.groupBy("key", "anchor").agg(F.sum("shared").alias("shared"))
+    votes = votes.withColumn("so_far", F.sum("shared").over(Window.partitionBy("key").orderBy("shared", "anchor")))
+    ballots = votes.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("anchor", "so_far"))).alias("anchors"))
+
+    def reaches_needed(shingles: Column) -> Column:
+        return shingles * _SURPLUS * threshold.denominator >= F.col("size") * threshold.numerator
+
+    candidates = classes.join(ballots, "key").where(reaches_needed(F.array_max("anchors.so_far")))
+    return candidates.withColumn("anchors", F.filter("anchors", lambda vote: reaches_needed(2 * vote.so_far)).anchor)
 
 
 def _index_prefixes(
