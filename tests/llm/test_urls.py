@@ -41,8 +41,8 @@ def test_the_model_learns_from_host_and_path_and_judges_new_urls(spark):
 
     def example(number: int) -> tuple[str, bool]:
         site, page = made_up_words(rng, 2)
-        shapes = [f"{site}-jackpot.test/{page}", f"{site}.test/warez/{page}", f"{site}.test/jackpot/{page}", f"{site}.test/{page}"]
-        return f"http://{shapes[number % 4]}", number % 4 < 2
+        shapes = ["-jackpot.test/", ".test/warez/", ".test/jackpot/", ".test/"]
+        return f"http://{site}{shapes[number % 4]}{page}", number % 4 < 2
 
     examples = [*map(example, range(400)), (None, False), ("http://a.test/", None)]
     model = fit_url_model(with_clashing(table(spark, examples, LABELLED), "label", "features"), max_examples=300)
@@ -50,7 +50,9 @@ def test_the_model_learns_from_host_and_path_and_judges_new_urls(spark):
     assert sum((row["verdict"] == "block") == row["blocked"] for row in judged) >= 196
 
 
-@pytest.mark.parametrize(("examples", "expected"), [([], ("allow", 0.5)), ([("a", True), ("b", True)], ("block", 0.75))])
+@pytest.mark.parametrize(
+    ("examples", "expected"), [([], ("allow", 0.5)), ([("a", True), ("b", True)], ("block", 0.75))]
+)
 def test_without_both_labels_every_url_gets_the_same_verdict(spark, examples, expected):
     model = fit_url_model(table(spark, examples, LABELLED))
     (row,) = records(judge_urls(table(spark, [("http://a.test/",)], "url string"), model))

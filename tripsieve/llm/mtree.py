@@ -128,5 +128,6 @@ class MTree:
                     going = within[:, column] & ((nearest != column) == is_detour)
                     if going.any():
                         priority = (bounds[going, column].min(), is_detour, next(tickets))
-                        heapq.heappush(queue, (*priority, page.children[entry], asking[going], distances[going, column]))
+                        visit = (page.children[entry], asking[going], distances[going, column])
+                        heapq.heappush(queue, priority + visit)
         return best
