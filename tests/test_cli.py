@@ -80,7 +80,10 @@ def test_stream(spark, run, inputs, tmp_path):
 
 @pytest.mark.parametrize(
     ("types", "column"),
-    [({n: kind for n, kind in CORE_TYPES.items() if n != "fare_amount"}, "fare_amount"), (LEGACY_TYPES, "passenger_count")],
+    [
+        ({name: kind for name, kind in CORE_TYPES.items() if name != "fare_amount"}, "fare_amount"),
+        (LEGACY_TYPES, "passenger_count"),
+    ],
 )
 def test_a_stream_stops_at_an_unfit_file_and_goes_on_once_it_is_mended(spark, run, inputs, tmp_path, types, column):
     folders, unfit = {"output": tmp_path / "out", "progress": tmp_path / "progress"}, inputs["input"] / "un fit.parquet"

@@ -119,9 +119,11 @@ def test_the_portable_hash_tells_all_doubles_apart_as_another_engine_does(spark,
 
 
 def test_the_hourly_audit_adds_huge_speeds_exactly(spark):
-    right = [([1e35], 1e35 * 10_000 / 10_000), ([1e305, 9.0, -1e305], 3.0), ([2.0**60, 1.0, -(2.0**59), -(2.0**59)], 0.25)]
+    half = 2.0**59
+    right = [([1e35], 1e35 * 10_000 / 10_000), ([1e305, 9.0, -1e305], 3.0), ([2 * half, 1.0, -half, -half], 0.25)]
     hours = dict(enumerate([([10.0, 1e35], 5.0), *right]))
     speeds = [(1, hour, speed) for hour, (own, _) in hours.items() for speed in own]
     trips = frame(spark, speeds, {"export_id": "bigint", "pickup_hour": "bigint", "avg_speed_mph": "double"})
-    stated = frame(spark, [(1, hour, len(own), mean) for hour, (own, mean) in hours.items()], TABLE_TYPES["export_hourly"])
+    figures = [(1, hour, len(own), mean) for hour, (own, mean) in hours.items()]
+    stated = frame(spark, figures, TABLE_TYPES["export_hourly"])
     assert tuples(audit_hourly(trips, stated)) == [(1, 0, 2, 1, "wrong_mean")]

@@ -102,7 +102,7 @@ def test_a_lookup_too_large_to_broadcast_is_joined_to_the_batches(spark, awkward
 @pytest.mark.usefixtures("no_broadcasts")
 def test_a_lookup_arrives_whole_or_is_refused(spark):
     def counted(lookup: Lookup) -> set:
-        sizes = map_batches(spark.range(2), lambda _, side: {"n": [len(side)]}, "n bigint", side_inputs={"side": lookup})
+        sizes = map_batches(spark.range(2), lambda _, side: {"n": [len(side)]}, "n bigint", "arrow", {"side": lookup})
         return set(tuples(sizes))
 
     assert counted(Lookup(spark.range(243))) == counted(Lookup(spark.range(243), max_rows=243)) == {(243,)}
