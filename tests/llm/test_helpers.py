@@ -1,3 +1,6 @@
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -5,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import bag, tuples
 from tests.llm.samples import ODD_TEXTS, plain_words, table
 from tripsieve.llm.arrays import IntegerMap, Ragged, bounded_slices, hash_texts, split_words
+from tripsieve.llm.corpus import share
 from tripsieve.llm.skew import most_frequent, with_group_minimum
 from tripsieve.operators.joins import join_salted
 
@@ -50,3 +54,10 @@ def test_the_most_frequent_rows_stay_within_each_groups_budget(spark):
     counts = [("a", 100), ("a", 10), ("a", 1), ("a", 1), ("b", 2), ("b", 1)]
     kept = most_frequent(table(spark, counts, "part string, n long"), "n", F.lit(1), 3, by=["part"])
     assert sorted(tuples(kept)) == [("a", 10), ("a", 100), ("b", 1), ("b", 2)]
+
+
+def test_a_shared_model_loads_where_the_library_is_not_installed(spark, tmp_path):
+    shared = share(spark, IntegerMap(np.array([5]), np.array([7]), missing=0))
+    program = "import numpy, pickle, sys; print(pickle.load(open(sys.argv[1], 'rb'))[numpy.array([5])])"
+    loaded = subprocess.run([sys.executable, "-I", "-c", program, shared._path], capture_output=True, cwd=tmp_path)
+    assert loaded.stdout.strip() == b"[7]"

@@ -1,10 +1,12 @@
 """What the operators share about tables of documents, which have at least ``doc_id`` and ``text``."""
 
 import os
+import pickle
 from collections.abc import Callable
 from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,21 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
 
 
+class _ByValue:
+    """Unpickles as the value itself, and brings the value's classes along."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size to executors that need not have this library installed."""
+    return spark.sparkContext.broadcast(_ByValue(model))
+
+
 def text_function(
     spark: SparkSession,
     model: Model,
@@ -41,7 +58,7 @@ def text_function(
     max_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column | str], Column]:
     """A column function that applies a model of bounded size to texts, a bounded number of bytes at a time."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = share(spark, model)
 
     def on_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([apply(shared.value, texts[rows]) for rows in text_slices(texts, max_bytes)])

@@ -166,7 +166,8 @@ def _guess(docs: DataFrame, model: LanguageModel) -> Column:
     result_type = "struct<lang: string, score: double, bits: double>"
     if not model.trees:
         return F.lit(None).cast(result_type)
-    return text_function(docs.sparkSession, model, LanguageModel.predict, result_type, _BYTES_AT_ONCE)("text")
+    predict = text_function(docs.sparkSession, model, LanguageModel.predict, result_type, _BYTES_AT_ONCE)
+    return predict(F.col("text").cast("string"))
 
 
 def _byte_grams(texts: pa.Array, order: int) -> Iterator[Ragged]:

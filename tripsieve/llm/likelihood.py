@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.llm.arrays import Ragged, sliced_batches, split_words
-from tripsieve.llm.corpus import id_and_text, text_function
+from tripsieve.llm.corpus import id_and_text, share, text_function
 from tripsieve.llm.lattice import PieceModel
 from tripsieve.llm.skew import most_frequent
 from tripsieve.sources.scratch import materialize
@@ -90,7 +90,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _expected_counts(words: DataFrame, pieces: PieceModel) -> np.ndarray:
     """The expected use of each piece by the training tokens. One row for each piece is collected."""
-    shared = words.sparkSession.sparkContext.broadcast(pieces)
+    shared = share(words.sparkSession, pieces)
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(shared.value.log_probabilities))
@@ -105,7 +105,7 @@ def _expected_counts(words: DataFrame, pieces: PieceModel) -> np.ndarray:
 
 def _sum_over_documents(docs: DataFrame, terms: DataFrame, max_broadcast_bytes: int) -> DataFrame:
     frequent = most_frequent(terms, "seen", F.octet_length("word") + _ENTRY_BYTES, max_broadcast_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast(frequent.drop("seen").toArrow().combine_chunks())
+    shared = share(docs.sparkSession, frequent.drop("seen").toArrow().combine_chunks())
     partly_summed = docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
         partial(_sum_frequent, shared),
         "doc_id long, text_hash long, n_tokens long, n_known long, base_score double, score double, rare array<string>",

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripsieve.llm.arrays import Ragged, run_starts, sliced_batches
+from tripsieve.llm.corpus import share
 from tripsieve.llm.shingles import SHINGLE_BITS, outgrows_predecessor, set_checks, set_keys, shingle_sets
 from tripsieve.llm.skew import with_group_minimum
 from tripsieve.operators.joins import shuffle_partitions
@@ -88,7 +89,7 @@ def with_anchors(
     order = _RareFirst.of(profiles)
     entries = (profiles.agg(F.sum("size")).first()[0] or 0) * (1 - threshold + Fraction(1, _SURPLUS))
     buckets = max(4 * shuffle_partitions(docs), entries // _ENTRIES_PER_BUCKET)
-    index = partial(_index_prefixes, width, threshold, docs.sparkSession.sparkContext.broadcast(order), buckets)
+    index = partial(_index_prefixes, width, threshold, share(docs.sparkSession, order), buckets)
     prefixes = docs.select("text").mapInArrow(index, "bucket long, shingles array<long>, keys array<long>")
     first_hot = order.first_hot
     holders = prefixes.groupBy("bucket").applyInArrow(

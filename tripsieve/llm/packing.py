@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripsieve.llm.arrays import sliced_batches
 from tripsieve.llm.bpe import ENCODING_BYTES, BytePairEncoder
-from tripsieve.llm.corpus import id_and_text
+from tripsieve.llm.corpus import id_and_text, share
 from tripsieve.sources.scratch import materialize
 
 _ID_BYTES = 4
@@ -93,7 +93,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
 
     Only the windows still open at the end of each partition are shuffled.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(BytePairEncoder(tokenizer_path))
+    encoder = share(docs.sparkSession, BytePairEncoder(tokenizer_path))
     schema = from_arrow_schema(_PIECES)
     placed = materialize(id_and_text(docs).mapInArrow(partial(_pack_partition, encoder, packing), schema), "pieces")
     merge_task = F.floor(F.shiftright("sequence_id", _COUNT_BITS) / packing.partitions_per_merge)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripsieve.llm.arrays import Ragged, hash_texts, run_starts, scramble, sliced_batches, split_words
-from tripsieve.llm.corpus import id_and_text, text_function
+from tripsieve.llm.corpus import id_and_text, share, text_function
 from tripsieve.operators.joins import broadcast_if_small
 from tripsieve.sources.scratch import materialize
 
@@ -123,7 +123,7 @@ def fit_toxicity_model(
     state = _STATE.empty_table()
     try:
         for _ in range(learner.epochs):
-            train = partial(_train_shard, features, learner, docs.sparkSession.sparkContext.broadcast(state))
+            train = partial(_train_shard, features, learner, share(docs.sparkSession, state))
             reports = examples.mapInArrow(train, from_arrow_schema(_STATE)).groupBy("coordinate")
             state = reports.agg(*((F.sum(name) / shards).alias(name) for name in ("z", "root_n"))).toArrow()
     finally:
