@@ -69,7 +69,7 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
     members = _members(materialize(candidates, "candidates"), docs, similarity)
     findings = materialize(_join_neighbourhoods(members, similarity), "findings")
 
-    edges = findings.where(F.col("node") != F.col("root")).selectExpr("root AS node", "node AS other")
+    edges = findings.where(F.col("node") != F.col("root")).selectExpr("node", "root AS other")
     outcomes = (
         classes.withColumn("node", _node())
         .join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
