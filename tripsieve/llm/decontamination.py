@@ -16,6 +16,8 @@ from tripsieve.llm.skew import sized
 from tripsieve.operators.joins import broadcast_if_small
 from tripsieve.sources.scratch import materialize
 
+_SIEVE_BITS = 21
+
 
 @dataclass(frozen=True)
 class Seeds:
@@ -53,11 +55,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
     """
     items = materialize(benchmark.select("item_id", _tokens().alias("tokens")).distinct(), "items")
     items = items.withColumn("item", F.xxhash64("item_id", "tokens"))
-    item_seeds = _seed_hashes(items, "item", seeds).withColumnRenamed("position", "item_position")
+    item_seeds = materialize(_seed_hashes(items, "item", seeds).withColumnRenamed("position", "item_position"), "seeds")
 
     docs = id_and_text(docs)
     docs = docs.select(row_key(docs).alias("row_key"), "text")
-    hits = _seed_hashes(docs.withColumn("tokens", _tokens()), "row_key", seeds).join(sized(item_seeds, "seeds"), "seed")
+    doc_seeds = _seed_hashes(docs.withColumn("tokens", _tokens()), "row_key", seeds)
+    hits = _sifted(doc_seeds, item_seeds).join(broadcast_if_small(item_seeds), "seed")
     alignments = hits.groupBy("row_key", "item", (F.col("position") - F.col("item_position")).alias("shift")).agg(
         (F.min("position") - seeds.window).alias("start"), (F.max("position") + seeds.window).alias("stop")
     )
@@ -118,6 +121,17 @@ def _seed_hashes(texts: DataFrame, key: str, seeds: Seeds) -> DataFrame:
     return placed.select(key, "position", F.explode_outer(F.array(*hashes)).alias("seed"))
 
 
+def _sifted(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """Drop nearly all seeds that no item has, so that a benchmark too large to broadcast shuffles few of them.
+
+    The sieve is a Bloom filter of a fixed number of 64-bit words, in which a seed sets three bits of one word.
+    """
+    word = F.shiftrightunsigned("seed", 64 - _SIEVE_BITS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, CAST(shiftright(seed, {shift}) & 63 AS INT))" for shift in (0, 6, 12)))
+    sieve = F.broadcast(item_seeds.dropna(subset="seed").groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    return doc_seeds.join(sieve, (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits), "left_semi")
+
+
 def _verified(aligned: DataFrame, seeds: Seeds) -> DataFrame:
     """Compare a document's ``stretch`` with the item's ``tokens`` opposite it.
 
