@@ -4,6 +4,8 @@ A stage takes a session, the documents that the stage before it kept, and the fo
 return those documents' own columns.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripsieve.dataset import Dataset
@@ -14,6 +16,7 @@ from tripsieve.llm.packing import pack_documents
 from tripsieve.llm.queries import PACKING_TOKENIZER
 from tripsieve.llm.similarity_join import drop_near_duplicates
 from tripsieve.llm.toxicity import drop_toxic, fit_toxicity_model
+from tripsieve.session import build_session
 from tripsieve.sources.scratch import materialize
 
 
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter a corpus and pack it into training sequences.")
+    parser.add_argument("--data", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
