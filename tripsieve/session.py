@@ -1,5 +1,6 @@
 """The Spark session of the command-line jobs."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,12 +16,17 @@ _TUNING = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "65536",
 }
 
+_JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 def build_session(app_name: str = "tripsieve", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session, adding the library's tuning wherever the cluster sets nothing."""
     builder = SparkSession.builder.appName(app_name)
     # Recording the Python call site of every column expression doubles the time to build a plan.
     builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        # Without spark-submit this process starts the JVM itself, and batch jobs want throughput from it.
+        builder = builder.config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     given = spark.sparkContext.getConf()
     for name, value in _TUNING.items():
