@@ -4,8 +4,8 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
-# The few functions that run inside Python tasks travel with the task, so the package does not
+# The functions that run inside Python tasks travel with the task, so the package does not
 # have to be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
