@@ -10,18 +10,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.rows import TABLE_TYPES
 from tripsieve.definitions import expand_definitions
 from tripsieve.schema import PICKUP
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement, which may use ``${name}`` definitions, on the folder's tables."""
+    statement = expand_definitions(statement)
     with duckdb.connect() as connection:
-        for name in TABLE_TYPES:
-            path = Path(data_dir) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return connection.sql(expand_definitions(statement)).to_arrow_table()
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        return connection.sql(statement).to_arrow_table()
 
 
 def defined_rows(data_dir: str, definition: str) -> pa.Table:

@@ -33,6 +33,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a URI that means the same on every machine, whatever its default storage and working folder."""
+    files, location = _open(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     files, location = _open(spark, path)
