@@ -57,6 +57,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 100)
 
     A file appears by rename under the number of its partition, so a task that runs again replaces its own file.
     """
+    folder = storage.qualified(pages.sparkSession, folder)
     if storage.find(pages.sparkSession, folder, "*.warc.gz"):
         raise InputError(f"{folder} already holds archives")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
@@ -93,7 +94,7 @@ def read_archives(files: DataFrame) -> DataFrame:
 
 
 def _file_system(path: str) -> tuple[FileSystem, str]:
-    if path.startswith("file:") or "://" not in path:
+    if path.startswith(("file:", "/")):
         return LocalFileSystem(), re.sub("^file:(//)?", "", path)
     return FileSystem.from_uri(path)
 
