@@ -39,8 +39,12 @@ class UrlModel:
     def block_probability(self, url: Column) -> Column:
         weights = F.from_json(F.lit(json.dumps(list(self.weights))), "array<double>")
         buckets = F.transform(url_grams(url, self.gram_sizes), lambda gram: F.pmod(F.hash(gram), len(self.weights)))
-        margin = F.aggregate(F.array_distinct(buckets), F.lit(self.intercept), lambda total, at: total + weights[at])
-        return 1 / (1 + F.exp(-margin))
+
+        def margin(table: Column) -> Column:
+            return F.aggregate(F.array_distinct(buckets), F.lit(self.intercept), lambda total, at: total + table[at])
+
+        # Spark evaluates a local table before it folds constants. As a variable, the weights are not parsed per gram.
+        return 1 / (1 + F.exp(-F.transform(F.array(weights), margin)[0]))
 
 
 def url_host(url: Column) -> Column:
