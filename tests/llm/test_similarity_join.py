@@ -81,7 +81,7 @@ def test_windows_spare_most_comparisons_where_distances_vary(monkeypatch):
 def test_components_and_link_counts_equal_comparing_all_pairs(spark, similarity):
     texts = awkward_texts(similarity.tile_shingles)
     docs = with_clashing(table(spark, enumerate(texts)).repartition(3), "key", "size", "component_id", "text_hash")
-    found = similar_documents(docs, similarity).drop("text_hash")
+    found = similar_documents(docs, similarity)
     assert bag(found) == Counter(brute_force(texts, similarity.width, similarity.threshold))
 
 
@@ -98,8 +98,8 @@ def test_large_groups_of_exact_and_near_copies_are_counted_whole(spark):
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rng = random.Random(16)
     long, short = prose(rng, 60_000), prose(rng, 9)
-    staying = [(1, long), (5, short), (None, short), (7, None), (7, None), (8, ""), (2, "same id, other text")]
-    going = [(2, f"{long} and more"), (5, short), (5, short), (6, short.upper())]
+    staying = [(1, long), (5, short), (None, short), (7, None), (7, None), (8, ""), (2, "other"), (1, "more")]
+    going = [(2, f"{long} and more"), (5, short), (5, short), (6, short.upper()), (9, "More")]
     docs = with_clashing(table(spark, going + staying), "row_key", "count", "n_links")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

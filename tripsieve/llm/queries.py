@@ -81,7 +81,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's component and number of links, at a Jaccard similarity of 0.75 on five-word shingles."""
-    return similar_documents(Dataset(spark, sf_dir).as_stored("documents")).drop("text_hash")
+    return similar_documents(Dataset(spark, sf_dir).as_stored("documents"))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ class Similarity:
 
 
 def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and a ``text_hash``.
+    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Words lie between ASCII white space and have A-Z in lower case. The component is the smallest id that links
     lead to, and ``n_links`` counts the other rows linked directly, copies included. A text with fewer words than
@@ -56,6 +56,26 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
     own component. Repeated rows each get a result and are copies of each other. Shingles compare by their
     length and a 53-bit hash.
     """
+    return _link_rows(docs, similarity).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of each component, that with the smallest id, with all its columns. Unlinked rows all stay."""
+    linked = _link_rows(docs, similarity).where(F.col("n_links") > 0)
+    linked = materialize(linked.groupBy("doc_id", "text_hash", "key", "leads").count(), "linked")
+    leaders = linked.where("leads").groupBy("doc_id", "key")
+    leaders = leaders.agg(F.min("text_hash").alias("text_hash"), F.min_by("count", "text_hash").alias("count"))
+
+    # Only where the row that stays is itself repeated must whole rows be grouped.
+    key = F.struct("doc_id", "text_hash").alias("row_key")
+    unsettled = sized(linked.select(key).subtract(leaders.where(F.col("count") == 1).select(key)), "unsettled")
+    repeated = sized(leaders.where(F.col("count") > 1).select(key), "repeated")
+    once = docs.join(repeated, row_key(docs) == repeated["row_key"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(unsettled, row_key(docs) == unsettled["row_key"], "left_anti").union(once)
+
+
+def _link_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The result for every row, with its ``text_hash``, its set's ``key`` and whether it ``leads`` its component."""
     docs = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
     profiles = profile_sets(docs, similarity.width)
     takes_part = F.col("doc_id").isNotNull() & (F.col("size") > 0)
@@ -79,6 +99,7 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
             "check",
             F.coalesce("root.doc_id", "doc_id").alias("component_id"),
             (F.coalesce("links", "copies") - 1).alias("n_links"),
+            (F.coalesce("root", "node") == F.col("node")).alias("is_root"),
         )
         .where(F.col("n_links") > 0)
     )
@@ -88,24 +109,11 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
         F.coalesce(F.when(takes_part, F.col("component_id")), "doc_id").alias("component_id"),
         F.coalesce(F.when(takes_part, F.col("n_links")), F.lit(0)).alias("n_links"),
         "text_hash",
+        "key",
+        (F.col("is_root") & (F.col("doc_id") == F.col("component_id"))).alias("leads"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each component, that with the smallest id, with all its columns. Unlinked rows all stay."""
-    linked = similar_documents(docs, similarity).where(F.col("n_links") > 0)
-    linked = materialize(linked.groupBy("component_id", "doc_id", "text_hash").count(), "linked")
-    key = F.struct("doc_id", "text_hash").alias("row_key")
-    leaders = linked.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id")
-    leaders = leaders.agg(F.min("text_hash").alias("text_hash"), F.min_by("count", "text_hash").alias("count"))
-
-    # Texts are shuffled only where the row that stays is itself repeated.
-    unsettled = sized(linked.select(key).subtract(leaders.where(F.col("count") == 1).select(key)), "unsettled")
-    repeated = sized(leaders.where(F.col("count") > 1).select(key), "repeated")
-    once = docs.join(repeated, row_key(docs) == repeated["row_key"], "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(unsettled, row_key(docs) == unsettled["row_key"], "left_anti").union(once)
-
-
 def _node() -> Column:
     return F.struct("doc_id", "key")
 
