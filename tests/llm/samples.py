@@ -6,7 +6,6 @@ import string
 import zlib
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripsieve.definitions import sql_definition
-
 _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 ODD_TEXTS = [
@@ -61,9 +58,3 @@ def fold(doc_id: int, folds: int) -> int:
 def stored(folder: str, name: str, *columns: str) -> list[tuple]:
     rows = pq.read_table(Path(folder) / f"{name}.parquet", columns=list(columns))
     return [tuple(row.values()) for row in rows.to_pylist()]
-
-
-def defined(folder: str, table_name: str, definition: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        connection.read_parquet(str(Path(folder) / f"{table_name}.parquet")).create_view(table_name)
-        return connection.sql(sql_definition(definition)).to_arrow_table()

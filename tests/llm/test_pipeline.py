@@ -24,8 +24,8 @@ def planted(tmp_path) -> list[tuple]:
     clean, item = [*((n, text(n)) for n in range(200)), (200, text(200, 20_000)), (None, text(0))], text(0, 25)
     docs = [*clean, (300, None), (301, ""), (302, "123 456"), *((n, f"{text(n)} grok") for n in range(400, 460))]
     docs += [clean[1], (500, clean[0][1]), (502, f"{clean[2][1]} abc"), (600, f"{text(0)} {item}")]
-    rows = [dict(zip(COLUMNS, [n, own, n and ("zz" if n % 2 else "aa"), "s", 0, 1, 1, 1, 1])) for n, own in docs]
-    rows[3] |= {"source": None, "n_chars": None}
+    rows = [dict(zip(COLUMNS, [n, own, "zz" if n and n % 2 else "aa", "s", 0, 1, 1, 1, 1])) for n, own in docs]
+    rows[3] |= {"lang": None, "source": None, "n_chars": None}
     labels = [{"doc_id": n, "toxic": int(n >= 400)} for n in (*range(150), *range(400, 450))]
     for name, content in {"documents": rows, "labels": labels, "benchmark": [{"item_id": 1, "text": item}]}.items():
         pq.write_table(pa.Table.from_pylist(content), tmp_path / f"{name}.parquet")

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, tuples
-from tests.llm.samples import defined, table, with_clashing
+from tests.comparing import assert_matches_definition, tuples
+from tests.llm.samples import table, with_clashing
 from tripsieve.llm import queries
 from tripsieve.llm.mtree import MTree
 from tripsieve.llm.search import quantize, top_inner_products
@@ -61,4 +61,4 @@ def test_only_finite_vectors_are_quantized(spark):
 
 
 def test_the_query_matches_its_definition(spark, small_dir):
-    assert_same_rows(queries.nearest_vectors(spark, small_dir), defined(small_dir, "embeddings", "best_inner_products"))
+    assert_matches_definition(queries.nearest_vectors(spark, small_dir), small_dir, "best_inner_products")

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.comparing import assert_same_rows, bag, records
-from tests.llm.samples import ODD_TEXTS, defined, made_up_words, plain_words, prose, table, with_clashing
+from tests.comparing import assert_matches_definition, bag, records
+from tests.llm.samples import ODD_TEXTS, made_up_words, plain_words, prose, table, with_clashing
 from tripsieve.llm import queries, voronoi
 from tripsieve.llm.shingles import set_keys, shingle_sets
 from tripsieve.llm.similarity_join import Similarity, drop_near_duplicates, similar_documents
@@ -111,5 +111,4 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_query_matches_its_definition(spark, small_dir):
-    expected = defined(small_dir, "documents", "jaccard_components")
-    assert_same_rows(queries.near_duplicate_components(spark, small_dir), expected)
+    assert_matches_definition(queries.near_duplicate_components(spark, small_dir), small_dir, "jaccard_components")

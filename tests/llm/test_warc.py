@@ -7,8 +7,8 @@ import zlib
 
 import pytest
 
-from tests.comparing import assert_same_rows, bag, records
-from tests.llm.samples import ODD_TEXTS, defined, table, with_clashing
+from tests.comparing import assert_matches_definition, bag, records
+from tests.llm.samples import ODD_TEXTS, table, with_clashing
 from tripsieve.errors import InputError
 from tripsieve.llm import queries
 from tripsieve.llm.warc import list_archives, read_archives, write_archives
@@ -112,4 +112,4 @@ def test_no_pages_give_no_records(spark, tmp_path):
 def test_the_query_matches_its_definition(spark, small_dir, tmp_path):
     table(spark, PAGES, PAGE).toPandas().astype({"page_id": "Int64"}).to_parquet(tmp_path / "pages.parquet")
     for folder in (small_dir, str(tmp_path)):
-        assert_same_rows(queries.archived_pages(spark, folder), defined(folder, "pages", "archive_records"))
+        assert_matches_definition(queries.archived_pages(spark, folder), folder, "archive_records")
