@@ -2,6 +2,7 @@
 
 import json
 import re
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -15,11 +16,13 @@ from tripsieve.llm.arrays import IntegerMap, Ragged, bounded_slices, offsets_of,
 # The more text is encoded together, the more often a word's tokens are reused.
 ENCODING_BYTES = 16 * 2**20
 
-_MERGE_BYTES = 2**17
+_MERGE_BYTES = 2**18
 _GATHERED_WORDS = 2**18
 _NO_MERGE = np.iinfo(np.int32).max
 
 _BYTES = np.arange(256)
+_ANY_LETTER = ord("x")
+_IS_ASCII_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 _IS_ASCII_SPACE = np.isin(_BYTES, list(b" \t\n\v\f\r"))
 # All other white space starts, in UTF-8, with one of these four bytes.
 _IS_NEVER_SPACE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
@@ -29,8 +32,8 @@ class BytePairEncoder:
     """Gives the ids that ``tokenizers`` gives for a byte-level BPE file without adding special tokens.
 
     Texts are cut into words, each with the white space character before it, so the file's pre-tokens must not
-    reach across such a cut. The file's own normaliser and pre-tokeniser see each distinct word once. The merging
-    is done here. A file that needs anything else is refused.
+    reach across such a cut. The file's own normaliser and pre-tokeniser see each distinct word at most once. The
+    merging is done here. A file that needs anything else is refused.
     """
 
     def __init__(self, path: str):
@@ -40,16 +43,22 @@ class BytePairEncoder:
         model = settings["model"]
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
-        self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
+
+        # Pre-tokens are spelled with one letter for each byte, and each special token gets a further letter.
+        ids = {letter: (vocabulary[letter], vocabulary[letter + suffix]) for letter in ByteLevel.alphabet()}
+        self._special_letters = {}
+        for code, token in enumerate(settings["added_tokens"], ord(max(ids)) + 1):
+            self._special_letters[token["content"]], ids[chr(code)] = chr(code), (token["id"], token["id"])
+        self._first_ids = np.array([ids.get(chr(code), (0, 0)) for code in range(ord(max(ids)) + 1)]).ravel()
+        longest_first = sorted(self._special_letters, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        # White space before a special token ends a text, as far as the pre-tokeniser knows, and must stay in one run.
-        self._opens_word = _IS_NEVER_SPACE & ~np.isin(_BYTES, [token.encode()[0] for token in self._special_ids])
 
-        alphabet = ByteLevel.alphabet()
-        self._inner_ids, self._final_ids = np.zeros((2, ord(max(alphabet)) + 1), np.int64)
-        for letter in alphabet:
-            self._inner_ids[ord(letter)], self._final_ids[ord(letter)] = vocabulary[letter], vocabulary[letter + suffix]
+        # White space before a special token ends a text, as far as the pre-tokeniser knows, and must stay in one run.
+        opens_special = np.isin(_BYTES, [token.encode()[0] for token in self._special_letters])
+        self._opens_word = _IS_NEVER_SPACE & ~opens_special
+        # The plain byte-level pre-tokeniser tells ASCII letters apart only in contractions.
+        is_plain = self._normalizer is None and settings["pre_tokenizer"]["type"] == "ByteLevel"
+        self._needs_spelling = opens_special | (_BYTES == ord("'")) | (not is_plain or opens_special[_ANY_LETTER])
 
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         rules = np.array([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs], np.int64).reshape(-1, 3)
@@ -72,37 +81,48 @@ class BytePairEncoder:
     def _tokenize(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
         """Each text's word numbers, and each distinct word's ids."""
         words, distinct = _cut_words(texts, self._opens_word)
-        parts = [self._encode_words(distinct[rows].to_pylist()) for rows in text_slices(distinct, _MERGE_BYTES)]
+        parts = [self._encode_words(distinct[rows]) for rows in text_slices(distinct, _MERGE_BYTES)]
         return words, Ragged.stacked([Ragged.of_rows([], "<u4"), *parts])
 
-    def _encode_words(self, words: list[bytes]) -> Ragged:
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """Words that differ only in letters that the pre-tokeniser treats alike are pre-tokenised as one shape."""
+        data = Ragged.of_bytes(words)
+        is_ordinary = data.sums(self._needs_spelling[data.values]) == 0
+        masked = np.repeat(is_ordinary, data.lengths) & _IS_ASCII_LETTER[data.values]
+        shapes = _as_binary(np.where(masked, np.uint8(_ANY_LETTER), data.values), data.offsets).dictionary_encode()
+
+        codes, offsets = self._pre_tokenize(shapes.dictionary.to_pylist()).take(shapes.indices.to_numpy())
+        stand_ins = np.repeat(is_ordinary, np.diff(offsets)) & (codes >> 1 == _ANY_LETTER)
+        codes[stand_ins] += 2 * (data.values[masked].astype(np.int64) - _ANY_LETTER)
+        symbols = self._first_ids[codes]
+        survives = self._merge(symbols, np.diff(np.flatnonzero(codes & 1), prepend=-1))
+        return Ragged(symbols.astype("<u4"), offsets).where(survives)
+
+    def _pre_tokenize(self, words: list[bytes]) -> Ragged:
+        """Spell each word's pre-tokens in codes: twice the letter, plus one where a pre-token ends."""
         normalize = self._normalizer.normalize_str if self._normalizer else str
         pre_tokenize, split_special = self._pre_tokenizer.pre_tokenize_str, self._special.split
-        pre_tokens, word_ends, special_ids = [], [0], {}
+        pre_tokens, word_ends = [], [0]
         for word in words:
             for part in split_special(word.decode(errors="replace")):
-                if part in self._special_ids:
-                    special_ids[len(pre_tokens)] = self._special_ids[part]
-                    pre_tokens.append("?")
+                if part in self._special_letters:
+                    pre_tokens.append(self._special_letters[part])
                 else:
                     pre_tokens += [pre_token for pre_token, _ in pre_tokenize(normalize(part))]
             word_ends.append(len(pre_tokens))
 
-        letters = np.frombuffer("".join(pre_tokens).encode("utf-16-le"), "<u2")
+        codes = 2 * np.frombuffer("".join(pre_tokens).encode("utf-32-le"), "<u4").astype(np.int64)
         offsets = offsets_of(np.fromiter(map(len, pre_tokens), np.int64))
-        symbols, last = self._inner_ids[letters], offsets[1:] - 1
-        symbols[last] = self._final_ids[letters[last]]
-        symbols[last[list(special_ids)]] = list(special_ids.values())
-        merged = self._merge(Ragged(symbols, offsets))
-        return Ragged(merged.values.astype("<u4"), merged.offsets[word_ends])
+        codes[offsets[1:] - 1] += 1
+        return Ragged(codes, offsets[word_ends])
 
-    def _merge(self, sequences: Ragged) -> Ragged:
+    def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Let every sequence apply its own lowest-ranked pair, all in the same step, until none has a pair left.
 
-        ``places`` are the symbols of the sequences still at work, and ``ranks`` the rank of each with its right
-        neighbour. After a step only the pairs beside a merge are looked up again.
+        Symbols merge in place, and the result marks those that survive. ``places`` are the symbols of the sequences
+        still at work, and ``ranks`` the rank of each with its right neighbour. After a step only the pairs beside
+        a merge are looked up again.
         """
-        symbols, lengths = sequences.values.copy(), sequences.lengths
         survives, places = np.ones(len(symbols), bool), np.arange(len(symbols))
         ranks, stale = np.full(len(symbols), _NO_MERGE), places[:-1]
         while len(places):
@@ -122,7 +142,7 @@ class BytePairEncoder:
             places, ranks = places[goes_on], ranks[goes_on]
             fresh = np.flatnonzero(ranks < 0)
             stale = np.concatenate([fresh[fresh > 0] - 1, fresh[fresh < len(places) - 1]])
-        return Ragged(symbols, sequences.offsets).where(survives)
+        return survives
 
 
 def _without_overlaps(starts: np.ndarray) -> np.ndarray:
@@ -141,11 +161,14 @@ def _cut_words(texts: pa.Array, opens_word: np.ndarray) -> tuple[Ragged, pa.Arra
     is_cut[text_offsets[1:] - 1] = False
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    encoded = words.dictionary_encode()
+    encoded = _as_binary(data, cuts).dictionary_encode()
     return Ragged(encoded.indices.to_numpy(), np.searchsorted(cuts, text_offsets)), encoded.dictionary
 
 
+def _as_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def _check_supported(settings: dict) -> None:
     model, pre_tokenizer = settings["model"], settings.get("pre_tokenizer") or {}
     last_step = pre_tokenizer.get("pretokenizers", [pre_tokenizer])[-1]
