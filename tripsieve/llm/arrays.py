@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # The most text that a task expands into words at one time.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 # The constants of the SplitMix64 generator.
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
@@ -146,8 +146,12 @@ class IntegerMap:
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts that hold a bounded number of bytes."""
-    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+    """Runs of whole texts that hold a bounded number of bytes.
+
+    Afterwards Arrow's idle memory is given back, which a reused worker would otherwise carry from task to task.
+    """
+    yield from bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+    pa.default_memory_pool().release_unused()
 
 
 def sliced_batches(

@@ -14,7 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tripsieve.llm.arrays import IntegerMap, Ragged, bounded_slices, offsets_of, text_slices
 
 # The more text is encoded together, the more often a word's tokens are reused.
-ENCODING_BYTES = 16 * 2**20
+ENCODING_BYTES = 9 * 2**20
 
 _MERGE_BYTES = 2**18
 _GATHERED_WORDS = 2**18
