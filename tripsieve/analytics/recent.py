@@ -20,7 +20,7 @@ _TOTALS = ("recent_count", "recent_units")
 _BUCKET = ["zone", "period", "bucket"]
 
 
-def recent_zone_speeds(timed_trips: DataFrame, span_sec: int = 1800, bucket_sec: int = 5) -> DataFrame:
+def recent_zone_speeds(timed_trips: DataFrame, span_sec: int = 1800, bucket_sec: int = 60) -> DataFrame:
     """For every trip, count and mean speed of the trips that ended in its pickup zone in the span before it."""
     time = F.col("time")
     placing = {"period": clock.period_number(time, span_sec), "bucket": clock.period_number(time, bucket_sec)}
