@@ -85,6 +85,16 @@ def test_components_and_link_counts_equal_comparing_all_pairs(spark, similarity)
     assert bag(found) == Counter(brute_force(texts, similarity.width, similarity.threshold))
 
 
+def test_a_passage_shared_with_an_unrelated_text_costs_no_link(spark, configure):
+    # Apart from each other, the passage's two occurrences are not recognised as boilerplate.
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    rng, texts = random.Random(18), []
+    for _ in range(10):
+        core, passage = prose(rng, 100), " ".join(word * 4 for word in made_up_words(rng, 7))
+        texts += [core, f"{core} {passage}", f"{prose(rng, 85)} {passage}"]
+    assert bag(similar_documents(table(spark, enumerate(texts)))) == Counter(brute_force(texts))
+
+
 def test_large_groups_of_exact_and_near_copies_are_counted_whole(spark):
     rng = random.Random(15)
     original = made_up_words(rng, 150)

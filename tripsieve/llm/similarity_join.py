@@ -98,7 +98,7 @@ def _link_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
             "key",
             "check",
             F.coalesce("root.doc_id", "doc_id").alias("component_id"),
-            (F.coalesce("links", "copies") - 1).alias("n_links"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             (F.coalesce("root", "node") == F.col("node")).alias("is_root"),
         )
         .where(F.col("n_links") > 0)
@@ -152,7 +152,7 @@ def _members(candidates: DataFrame, docs: DataFrame, similarity: Similarity) ->
 
 
 def _join_neighbourhoods(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of a ``node``, a ``root`` that it is connected to, and a share of its ``links``."""
+    """Rows of a ``node``, a ``root`` that it is connected to, and a share of its ``links`` to other classes."""
     whole = members.where(F.col("chunks") == 1).withColumns(dict.fromkeys(("region", "row", "column"), F.lit(0)))
     homes, guests, certain = _split_into_regions(members.where(F.col("chunks") > 1), similarity)
 
@@ -164,7 +164,9 @@ def _join_neighbourhoods(members: DataFrame, similarity: Similarity) -> DataFram
     found = tiles.groupBy(*_REGION, "row", "column").applyInArrow(
         lambda tile: join_tile(tile, similarity.threshold), f"node {_NODE}, root {_NODE}, links long"
     )
-    return found.union(certain)
+    # A class meets itself in its first neighbourhood, if there is any work in that one.
+    own_copies = members.where(F.col("first") == F.col("anchor")).select(_node(), _node(), -F.col("copies"))
+    return found.union(certain).union(own_copies)
 
 
 def _locate_members(crowded: DataFrame) -> DataFrame:
