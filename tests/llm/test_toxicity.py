@@ -31,16 +31,19 @@ def test_features_stay_within_their_text():
     features, texts = Features(), ["one two three", *ODD_TEXTS, "One, two... THREE!"]
     together = [row.tolist() for row in features.present(pa.array(texts)).rows()]
     assert together == [features.present(pa.array([text], pa.string())).values.tolist() for text in texts]
-    assert together[0] == together[-1] and len(together[0]) == 3 + 2 + 1 + 1
+    words, shorter_stems, bigrams, skip_grams, bias = 3, 1, 2, 1, 1
+    assert together[0] == together[-1] and len(together[0]) == words + shorter_stems + bigrams + skip_grams + bias
 
 
-def test_one_shard_follows_the_published_update(spark):
+@pytest.mark.parametrize("acquittal_factor", [1, 3])
+def test_one_shard_follows_the_published_update(spark, acquittal_factor):
     docs, labels = made_up_examples(60, 1)
-    features, learner = Features(bits=12), Ftrl(alpha=0.5, l1=0.5, epochs=1)
+    features, learner = Features(bits=12), Ftrl(alpha=0.5, l1=0.5, acquittal_factor=acquittal_factor, epochs=1)
     values, z, n = features.values(), defaultdict(float), defaultdict(float)
 
     def weight(i: int) -> float:
-        return 0.0 if abs(z[i]) <= 0.5 else (math.copysign(0.5, z[i]) - z[i]) / ((1 + math.sqrt(n[i])) / 0.5 + 0.1)
+        l1 = 0.5 * acquittal_factor if z[i] > 0 else 0.5
+        return 0.0 if abs(z[i]) <= l1 else (math.copysign(l1, z[i]) - z[i]) / ((1 + math.sqrt(n[i])) / 0.5 + 0.1)
 
     for doc_id, text in tuples(table(spark, docs).orderBy(F.xxhash64("doc_id", "text"))):
         weights = {i: weight(i) for i in features.present(pa.array([text])).values.tolist()}

@@ -43,7 +43,7 @@ class Features:
 
     bits: int = 20
     distances: tuple[int, ...] = (1, 2)
-    stem_length: int = 5
+    stem_lengths: tuple[int, ...] = (4, 6)
     pair_value: float = 0.25
 
     def values(self) -> np.ndarray:
@@ -55,13 +55,14 @@ class Features:
         words, distinct = split_words(texts)
         bare = pc.utf8_lower(pc.replace_substring_regex(distinct, _OUTER_PUNCTUATION, ""))
         word_hashes = hash_texts(bare)[words.values]
-        stem_hashes = hash_texts(pc.utf8_slice_codeunits(bare, 0, self.stem_length))[words.values]
 
         def hashed(hashes: np.ndarray) -> np.ndarray:
             return (hashes >> np.uint64(64 - self.bits)).view(np.int64)
 
         rows, row_starts = words.owners() << 32, np.arange(len(texts) + 1) << 32
-        cells = [rows | hashed(word_hashes), rows | hashed(stem_hashes), row_starts[:-1] | 2 ** (self.bits + 1)]
+        cells = [rows | hashed(word_hashes), row_starts[:-1] | 2 ** (self.bits + 1)]
+        for length in self.stem_lengths:
+            cells.append(rows | hashed(hash_texts(pc.utf8_slice_codeunits(bare, 0, length)))[words.values])
         for distance in self.distances:
             pairs = scramble(word_hashes[:-distance] * np.uint64(2 * distance + 1) + word_hashes[distance:])
             cells.append((rows[distance:] | 2**self.bits | hashed(pairs))[rows[distance:] == rows[:-distance]])
@@ -72,21 +73,25 @@ class Features:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """A coordinate learns at the rate ``alpha / (beta + root_n)`` and has no weight while ``|z| <= l1``.
+    """A coordinate learns at the rate ``alpha / (beta + root_n)`` and has no weight until ``|z|`` passes a penalty.
 
-    Toxic examples are the minority and count ``toxic_weight`` times, so that their rarer words clear the penalty.
+    Toxic examples are the minority and count ``toxic_weight`` times, so that their rarer words clear ``l1``.
+    A weight that speaks for a text must clear ``acquittal_factor`` times as much: harmless words do not undo an
+    insult, and the many that a long text holds should not outvote one.
     """
 
-    alpha: float = 2.0
+    alpha: float = 1.0
     beta: float = 1.0
     l1: float = 8.0
     l2: float = 0.1
     toxic_weight: float = 3.0
+    acquittal_factor: float = 3.0
     epochs: int = 4
     examples_per_shard: int = 8192
 
     def weights(self, z: np.ndarray, root_n: np.ndarray) -> np.ndarray:
-        return (z.clip(-self.l1, self.l1) - z) / ((self.beta + root_n) / self.alpha + self.l2)
+        beyond_penalty = z.clip(-self.l1, self.acquittal_factor * self.l1) - z
+        return beyond_penalty / ((self.beta + root_n) / self.alpha + self.l2)
 
 
 @dataclass(frozen=True)
