@@ -25,6 +25,8 @@ def brute_force(docs: list[tuple], items: list[tuple]) -> list[tuple]:
                 if starts:
                     span = range(starts[0], starts[-1] + 13)
                     found.append((doc_id, item_id, span[0], span[0] - shift, len(span), sum(map(same.get, span))))
+                elif sum(same.values()) == len(item) >= 8:
+                    found.append((doc_id, item_id, shift, 0, len(item), len(item)))
     return sorted(found)
 
 
@@ -44,7 +46,22 @@ def test_overlaps_are_those_of_comparing_every_window(spark):
     assert not re.search("Python|Pandas|Arrow", final_plan(overlaps))
 
 
+def test_a_short_item_counts_only_where_it_is_quoted_whole(spark):
+    rng = random.Random(10)
+    items = {size: made_up_words(rng, size) for size in range(6, 13)}
+    docs = []
+    for size, words in items.items():
+        variants = words, ["so", *words, "it", "is"], words[1:], words[:-1], [*words[:-1], "other"]
+        docs += [(10 * size + n, " ".join(variant)) for n, variant in enumerate(variants)]
+    benchmark = table(spark, [(size, " ".join(words)) for size, words in items.items()], ITEM)
+    overlaps = find_overlaps(table(spark, docs), benchmark)
+    expected = [(10 * size + start, size, start, 0, size, size) for size in range(8, 13) for start in (0, 1)]
+    assert sorted(tuples(overlaps.select("row_key.doc_id", *overlaps.columns[1:]))) == expected
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
+    with pytest.raises(ValueError, match="miss an item"):
+        Seeds(shortest_item=6)
     with pytest.raises(ValueError, match="miss"):
         Seeds(masks=("111111",))
     assert Seeds(masks=("1" * 8,), window=8, substitutions=0).window == 8

@@ -24,13 +24,18 @@ class Seeds:
     """An overlap is ``window`` consecutive tokens of which at most ``substitutions`` differ.
 
     The masks must be lossless: wherever the substitutions fall, one mask fits in the window and avoids them all.
+    An item too short for a window overlaps where it is quoted whole and unchanged, if it has at least
+    ``shortest_item`` tokens. Still shorter ones would turn up in clean texts by chance.
     """
 
     masks: tuple[str, ...] = ("1011111", "1110001101")
     window: int = 13
     substitutions: int = 2
+    shortest_item: int = 8
 
     def __post_init__(self) -> None:
+        if all(len(mask) > self.shortest_item for mask in self.masks):
+            raise ValueError(f"the masks miss an item of {self.shortest_item} tokens")
         placements = [
             {shift + place for place in _read_places(mask)}
             for mask in self.masks
@@ -50,8 +55,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
 
     Tokens are runs of letters and digits in lower case. A row has the document's ``row_key``, ``item_id``, the
     token positions ``doc_start`` and ``item_start`` from 0, the ``length`` from the first overlapping window to the
-    end of the last, and the ``matches`` in that span. Texts that are null or shorter than the window overlap with
-    nothing, and repeated rows count once.
+    end of the last, and the ``matches`` in that span. Texts that are null or too short (see :class:`Seeds`)
+    overlap with nothing, and repeated rows count once.
     """
     items = materialize(benchmark.select("item_id", _tokens().alias("tokens")).distinct(), "items")
     items = items.withColumn("item", F.xxhash64("item_id", "tokens"))
@@ -136,7 +141,7 @@ def _verified(aligned: DataFrame, seeds: Seeds) -> DataFrame:
     """Compare a document's ``stretch`` with the item's ``tokens`` opposite it.
 
     With the ends counted as mismatches, a tolerable run reaches from one mismatch to the one that follows
-    ``substitutions`` others, and it holds an overlap if it is as long as the window.
+    ``substitutions`` others, and it holds an overlap if it is as long as the window or is a whole short item.
     """
     opposite = F.slice("tokens", F.col("start") - F.col("shift") + 1, F.size("stretch"))
     compared = aligned.withColumn("same", F.array_compact(F.zip_with("stretch", opposite, lambda a, b: a == b)))
@@ -148,7 +153,9 @@ def _verified(aligned: DataFrame, seeds: Seeds) -> DataFrame:
     def run_after(fence: Column, index: Column) -> Column:
         return F.struct((fence + 1).alias("start"), F.get("fences", index + seeds.substitutions + 1).alias("stop"))
 
-    runs = F.filter(F.transform("fences", run_after), lambda run: run["stop"] - run["start"] >= seeds.window)
+    is_short_quote = F.size("tokens").between(seeds.shortest_item, seeds.window) & ~F.array_contains("same", False)
+    needed = F.when(is_short_quote, F.size("tokens")).otherwise(seeds.window)
+    runs = F.filter(F.transform("fences", run_after), lambda run: run["stop"] - run["start"] >= needed)
     first, stop = F.array_min("runs.start"), F.array_max("runs.stop")
     spans = fenced.withColumn("runs", runs).where(F.size("runs") > 0)
     return spans.select(
