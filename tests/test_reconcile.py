@@ -9,10 +9,11 @@ from pyspark.sql import Row
 from tests.comparing import assert_matches_definition, bag, records, run_sql, tuples
 from tests.rows import TABLE_TYPES, ZONES, cleaned_trip, frame, trip, write_dataset, write_parquet
 from tripsieve.dataset import Dataset
+from tripsieve.errors import InputError
 from tripsieve.functions.hashing import portable_row_hash, row_hash
 from tripsieve.reconcile import queries
 from tripsieve.reconcile.audits import audit_hourly
-from tripsieve.reconcile.differences import compare_trips
+from tripsieve.reconcile.differences import MAX_EXPORTS, compare_trips
 from tripsieve.reconcile.folders import reconcile_folders
 from tripsieve.schema import CLEANED_TYPES, HOURLY_TYPES
 
@@ -127,3 +128,8 @@ def test_the_hourly_audit_adds_huge_speeds_exactly(spark):
     figures = [(1, hour, len(own), mean) for hour, (own, mean) in hours.items()]
     stated = frame(spark, figures, TABLE_TYPES["export_hourly"])
     assert tuples(audit_hourly(trips, stated)) == [(1, 0, 2, 1, "wrong_mean")]
+
+
+def test_more_exports_than_a_plan_can_count_are_refused(spark):
+    with pytest.raises(InputError, match="several runs"):
+        compare_trips(spark.range(MAX_EXPORTS + 1).toDF("export_id"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripsieve.errors import InputError
 from tripsieve.operators.conform import union_all
 from tripsieve.operators.reshape import count_column_values, rows_of
 from tripsieve.reconcile.fingerprints import FINGERPRINT_TYPES, fingerprint, verdict
@@ -12,10 +13,16 @@ from tripsieve.schema import CLEANED_COLUMNS, CLEANED_TYPES, HOURLY_TYPES
 
 _EXPORTS_PER_SHUFFLE = 16
 
+# Every export has a counter of its own in the plan.
+MAX_EXPORTS = 4096
+
 
 def _export_ids(exports: DataFrame) -> list[int]:
-    """The ids in ascending order: one number per delivered folder, however many rows it holds."""
-    return sorted(row.export_id for row in exports.select("export_id").distinct().collect())
+    """The ids in ascending order, one per delivered folder. More than ``MAX_EXPORTS`` are refused."""
+    ids = exports.select("export_id").distinct().take(MAX_EXPORTS + 1)
+    if len(ids) > MAX_EXPORTS:
+        raise InputError(f"more than {MAX_EXPORTS} exports; compare them with the baseline in several runs")
+    return sorted(row.export_id for row in ids)
 
 
 def _against_baseline(rows: DataFrame, ids: list[int], keys: Sequence[str], copies: Column) -> DataFrame:
