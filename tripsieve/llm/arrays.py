@@ -1,5 +1,7 @@
 """NumPy building blocks for the work that a task does on one batch of texts."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple, Self
 
@@ -148,10 +150,17 @@ class IntegerMap:
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts that hold a bounded number of bytes.
 
-    Afterwards Arrow's idle memory is given back, which a reused worker would otherwise carry from task to task.
+    Afterwards idle memory is given back, which a reused worker would otherwise carry from task to task.
     """
     yield from bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+    _release_idle_memory()
+
+
+def _release_idle_memory() -> None:
+    """Arrow keeps freed blocks in its pool, and the GNU C library keeps those that NumPy has freed."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
 
 
 def sliced_batches(
