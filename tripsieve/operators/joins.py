@@ -39,11 +39,15 @@ def join_salted(
     return salted.join(wanted, [*keys, "_salt"], how).drop("_salt")
 
 
-def keep_matching(rows: DataFrame, keys: DataFrame, on: Sequence[str], spread: Column) -> DataFrame:
-    """Join many rows to a derived table of unique keys.
+def join_stored(rows: DataFrame, stored: DataFrame, on: Sequence[str], spread: Column) -> DataFrame:
+    """Join many rows to a table that is read from files, whose true size is therefore known.
 
-    The keys are written first so that their true size is known. While they are small, the rows are joined
-    where they lie. Beyond that, the rows of a hot key are dealt over many tasks by their value of ``spread``.
+    While it is small, the rows are joined where they lie. Beyond that, the rows of a hot key are dealt over
+    many tasks by their value of ``spread``.
     """
-    keys = materialize(keys, "keys")
-    return rows.join(F.broadcast(keys), list(on)) if _is_small(keys) else join_salted(rows, keys, on, spread)
+    return rows.join(F.broadcast(stored), list(on)) if _is_small(stored) else join_salted(rows, stored, on, spread)
+
+
+def keep_matching(rows: DataFrame, keys: DataFrame, on: Sequence[str], spread: Column) -> DataFrame:
+    """:func:`join_stored` with a derived table of unique keys, which is written first."""
+    return join_stored(rows, materialize(keys, "keys"), on, spread)
