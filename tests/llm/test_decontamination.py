@@ -5,7 +5,7 @@ import pytest
 
 from tests.comparing import bag, final_plan, records, tuples
 from tests.llm.samples import ODD_TEXTS, made_up_words, prose, stored, table, with_clashing
-from tripsieve.llm import queries
+from tripsieve.llm import decontamination, queries
 from tripsieve.llm.decontamination import Seeds, contamination_report, drop_contaminated, find_overlaps
 
 ITEM = "item_id long, text string"
@@ -82,6 +82,16 @@ def test_each_row_is_judged_by_its_own_text(spark):
     assert sorted(tuples(contamination_report(docs, benchmark)), key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_much_quoted_item_of_a_large_benchmark_is_joined_by_salt(spark, monkeypatch):
+    item, written, sized = prose(random.Random(11), 20), {}, decontamination.sized
+    monkeypatch.setattr(decontamination, "sized", lambda rows, label: sized(written.setdefault(label, rows), label))
+    overlaps = find_overlaps(table(spark, [(n, f"{n} {item}") for n in range(300)]), table(spark, [(7, item)], ITEM))
+    assert sorted(tuples(overlaps.select("row_key.doc_id", "item_id", "matches"))) == [(n, 7, 20) for n in range(300)]
+    plan = final_plan(written["suspects"]) + final_plan(overlaps)
+    assert all(re.search(rf"Join \[{key}#\w+, _salt#", plan) for key in ("seed", "item"))
+
+
 def test_empty_tables_hold_no_overlaps(spark):
     assert tuples(drop_contaminated(table(spark, [(1, "a " * 20)]), table(spark, [], ITEM))) == [(1, "a " * 20)]
     assert tuples(contamination_report(table(spark, []), table(spark, [(1, "a " * 20)], ITEM))) == []

@@ -85,6 +85,13 @@ def test_components_and_link_counts_equal_comparing_all_pairs(spark, similarity)
     assert bag(found) == Counter(brute_force(texts, similarity.width, similarity.threshold))
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_regions_too_many_to_broadcast_give_the_same_links(spark):
+    texts = awkward_texts(19)
+    found = similar_documents(table(spark, enumerate(texts)), Similarity(tile_shingles=1500))
+    assert bag(found) == Counter(brute_force(texts))
+
+
 def test_a_passage_shared_with_an_unrelated_text_costs_no_link(spark, configure):
     # Apart from each other, the passage's two occurrences are not recognised as boilerplate.
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)

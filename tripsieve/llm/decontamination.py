@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripsieve.llm.corpus import id_and_text, row_key
 from tripsieve.llm.skew import sized
-from tripsieve.operators.joins import broadcast_if_small
+from tripsieve.operators.joins import join_stored
 from tripsieve.sources.scratch import materialize
 
 _SIEVE_BITS = 21
@@ -65,7 +65,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
     docs = id_and_text(docs)
     docs = docs.select(row_key(docs).alias("row_key"), "text")
     doc_seeds = _seed_hashes(docs.withColumn("tokens", _tokens()), "row_key", seeds)
-    hits = _sifted(doc_seeds, item_seeds).join(broadcast_if_small(item_seeds), "seed")
+    hits = join_stored(_sifted(doc_seeds, item_seeds), item_seeds, ["seed"], F.col("row_key"))
     alignments = hits.groupBy("row_key", "item", (F.col("position") - F.col("item_position")).alias("shift")).agg(
         (F.min("position") - seeds.window).alias("start"), (F.max("position") + seeds.window).alias("stop")
     )
@@ -82,7 +82,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
         .withColumns({"start": start, "stretch": F.slice("tokens", start + 1, F.col("stop") - start)})
         .drop("tokens")
     )
-    return _verified(stretches.join(broadcast_if_small(items), "item"), seeds).distinct()
+    return _verified(join_stored(stretches, items, ["item"], F.col("row_key")), seeds).distinct()
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:

@@ -20,7 +20,7 @@ from tripsieve.llm.shingles import shingle_sets
 from tripsieve.llm.skew import sized
 from tripsieve.llm.voronoi import ROUNDING, join_tile, locate
 from tripsieve.operators.components import connected_components
-from tripsieve.operators.joins import join_salted
+from tripsieve.operators.joins import join_salted, join_stored
 from tripsieve.sources.scratch import materialize
 
 _SAMPLES = 7
@@ -186,7 +186,7 @@ def _split_into_regions(crowded: DataFrame, similarity: Similarity) -> tuple[Dat
     homes. To make that common, the homes within half the reach form a region of their own, as do those for which
     this neighbourhood is the first. A tight group of near copies of any size then takes linear work.
     """
-    reach, region = float(1 - similarity.threshold), F.col("region")
+    reach, region, key = float(1 - similarity.threshold), F.col("region"), F.col("key")
     nearest, is_fresh = F.array_min("distances"), F.col("first") == F.col("anchor")
     located = _locate_members(crowded).withColumn("cost", F.size("shingles") + _ROW_COST)
     pivot = (F.array_position("distances", nearest) - 1).cast("int")
@@ -203,14 +203,14 @@ def _split_into_regions(crowded: DataFrame, similarity: Similarity) -> tuple[Dat
     met_earlier = ~is_fresh & F.col("first").eqNullSafe(F.col("common_first"))
     meets_first_here = is_fresh | F.col("anchor").eqNullSafe(F.col("common_first"))
     is_certain = meets_first_here & (distance + F.col("radius") <= reach - ROUNDING)
-    windows = located.join(sized(regions, "regions"), "anchor").where(in_window & ~met_earlier)
+    windows = join_stored(located, materialize(regions, "regions"), ["anchor"], key).where(in_window & ~met_earlier)
     layout = windows.groupBy(*_REGION, "hub", "rows").agg(
         F.sum(F.when(is_certain, F.col("copies"))).alias("links"),
         F.ceil(F.sum(F.when(~is_certain, F.col("cost"))) / similarity.tile_shingles).alias("columns"),
     )
-    layout = sized(layout, "layout")
-    homes = homes.join(layout, _REGION)
-    guests = windows.where(~is_certain).drop("hub", "rows").join(layout, _REGION)
+    layout = materialize(layout, "layout")
+    homes = join_stored(homes, layout, _REGION, key)
+    guests = join_stored(windows.where(~is_certain).drop("hub", "rows"), layout, _REGION, key)
 
     tiled_homes = homes.dropna(subset="columns").withColumn("row", _dealt("rows"))
     tiled_guests = guests.withColumn("column", _dealt("columns"))
