@@ -66,7 +66,7 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each document shares 13 consecutive words, two of which may differ, with a benchmark item."""
+    """Whether each document quotes 13 words of a benchmark item, two of which may differ, or a whole short item."""
     tables = Dataset(spark, sf_dir)
     return contamination_report(tables.as_stored("documents"), tables.as_stored("benchmark"))
 
