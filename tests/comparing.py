@@ -88,6 +88,19 @@ def shuffled_nodes(table: DataFrame) -> list[str]:
     return list(walk(table._jdf.queryExecution().executedPlan().initialPlan(), None))
 
 
+def shuffled_rows(table: DataFrame) -> int:
+    """Compute the table, and count the rows that the shuffles of its final plan wrote."""
+
+    def count(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        written = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return written + sum(count(node.children().apply(number)) for number in range(node.children().size()))
+
+    table.collect()
+    return count(table._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def data_files(folder: Path) -> dict[Path, int]:
     """The Parquet files below a folder, each with the time it was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}

@@ -1,17 +1,20 @@
+import datetime as dt
 import math
 import re
+from collections import Counter
 from fractions import Fraction
+from itertools import product
 from statistics import mean, pvariance
 
 import pytest
 
-from tests.comparing import assert_matches_definition, physical_plan, run_sql, tuples
+from tests.comparing import assert_matches_definition, bag, physical_plan, run_sql, shuffled_rows, tuples
 from tests.rows import frame
 from tripsieve.analytics import queries
 from tripsieve.analytics.recent import recent_zone_speeds
 from tripsieve.analytics.speeds import clipped_means
 from tripsieve.dataset import Dataset
-from tripsieve.schema import DROPOFF, PICKUP
+from tripsieve.schema import DROPOFF, PICKUP, ROUTE
 
 DEFINED = [
     (queries.speed_percentiles_by_hour, "hourly_percentiles", []),
@@ -56,6 +59,51 @@ def test_a_crowded_instant_needs_no_probe_and_no_python(spark):
     assert sorted(tuples(counted)) == [(0, None, 300_000), (300_000, 12.0, 300_000)]
 
 
+def made_up_trips(spark, count: int, apart_sec: int):
+    return spark.range(count).selectExpr(
+        "id % 3 AS pulocationid",
+        "id % 5 AS dolocationid",
+        "12D AS avg_speed_mph",
+        f"TIMESTAMP_NTZ '2024-01-07 10:00:00' + id * INTERVAL {apart_sec} SECONDS AS {PICKUP}",
+        f"TIMESTAMP_NTZ '2024-01-07 10:10:00' + id * INTERVAL {apart_sec} SECONDS AS {DROPOFF}",
+    )
+
+
+def test_recent_speeds_shuffle_each_end_of_a_trip_once(spark):
+    recent = recent_zone_speeds(made_up_trips(spark, 10_000, apart_sec=37))
+    assert 20_000 <= shuffled_rows(recent) < 20_500
+
+
+def test_a_crowded_stretch_is_netted_before_it_is_shuffled(spark, no_broadcasts):
+    crowds = (made_up_trips(spark, count, apart_sec=0) for count in (1000, 20_000))
+    few, many = (shuffled_rows(recent_zone_speeds(trips, crowded_above=100)) for trips in crowds)
+    assert 0 < few == many
+
+
+@pytest.mark.parametrize(
+    ("span_sec", "bucket_sec", "crowded_above"),
+    [(1800, 60, 10_000), (1800, 60, 40), (1800, 1, 0), (1800, 7, 0), (1800, 5000, 0), (60, 7, 40)],
+)
+def test_recent_speeds_are_exact_around_midnight_however_crowded(spark, configure, span_sec, bucket_sec, crowded_above):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    span, tick = dt.timedelta(seconds=span_sec), dt.timedelta(microseconds=1)
+    trips = []
+    for midnight in (dt.datetime(1969, 12, 31), dt.datetime(1970, 1, 1), dt.datetime(2024, 3, 10)):
+        for spans, ticks, route in product(range(-2, 2), range(-1, 2), [(1, 1)] * 3 + [(1, 2), (2, 1)]):
+            pickup = midnight + spans * span + ticks * tick
+            trips.append((*route, pickup, pickup + span, 20.0 + 3 * spans + ticks + route[0]))
+
+    expected = Counter()
+    for zone, _, pickup, _, own_speed in trips:
+        speeds = [speed for _, end, _, dropoff, speed in trips if end == zone and pickup - span <= dropoff < pickup]
+        recent_speed = sum(speeds) * 10_000 / len(speeds) / 10_000 if speeds else None
+        expected[zone, pickup, own_speed, len(speeds), recent_speed] += 1
+
+    types = dict.fromkeys(ROUTE, "bigint") | dict.fromkeys([PICKUP, DROPOFF], "timestamp_ntz")
+    timed_trips = frame(spark, trips, types | {"avg_speed_mph": "double"})
+    assert bag(recent_zone_speeds(timed_trips, span_sec, bucket_sec, crowded_above)) == expected
+
+
 def clipped_by_hand(speeds: list[float]) -> tuple:
     kept, passes = [Fraction(str(speed)) for speed in speeds], 0
     while True:

@@ -3,11 +3,15 @@
 Trips are not paired. A dropoff adds itself to its zone when it happens and takes itself out again one
 span later, so the recent trips are a running total of these changes, which each pickup reads off.
 
-Changes are netted per zone and instant before they are shuffled. Totals run within short buckets of time,
-and what the earlier buckets carry over is added, so no task has to order a whole zone or a whole span.
+Each zone's time is cut into stretches that are totalled on their own. A trip's two stops, its pickup and
+its dropoff, are shuffled once, to their stretches, and the expiry is made only there.
+
+A crowded stretch is shared among tasks. Its changes are netted per instant before they are shuffled, totals
+run within short buckets of time, and what the earlier buckets carry over is added. That takes several
+shuffles, which pay only where stops are dense.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripsieve.functions import clock
@@ -17,65 +21,89 @@ from tripsieve.operators.reshape import rows_of
 from tripsieve.schema import DROPOFF, PICKUP
 
 _TOTALS = ("recent_count", "recent_units")
-_BUCKET = ["zone", "period", "bucket"]
+_STRETCH = ["zone", "stretch"]
+_BUCKET = [*_STRETCH, "bucket"]
 
+# The dropoffs of a stretch's last span also go to the next stretch, so about one in this many is copied.
+_SPANS_PER_STRETCH = 48
 
-def recent_zone_speeds(timed_trips: DataFrame, span_sec: int = 1800, bucket_sec: int = 60) -> DataFrame:
-    """For every trip, count and mean speed of the trips that ended in its pickup zone in the span before it."""
-    time = F.col("time")
-    placing = {"period": clock.period_number(time, span_sec), "bucket": clock.period_number(time, bucket_sec)}
-    events = _events(timed_trips, span_sec)
-    instants = events.groupBy("zone", "time", "own_units").agg(
-        F.count("*").alias("copies"), *(F.sum(name).alias(name) for name in _TOTALS)
+
+def recent_zone_speeds(
+    timed_trips: DataFrame, span_sec: int = 1800, bucket_sec: int = 60, crowded_above: int = 1_000_000
+) -> DataFrame:
+    """For every trip, count and mean speed of the trips that ended in its pickup zone in the span before it.
+
+    A stretch of more than ``crowded_above`` stops is split into buckets of ``bucket_sec`` seconds.
+    Neither setting changes the result.
+    """
+    stops = _stops(timed_trips, span_sec)
+    # Small enough to broadcast: at most one row for every ``crowded_above`` stops.
+    crowded = F.broadcast(stops.groupBy(_STRETCH).count().where(F.col("count") > crowded_above).select(_STRETCH))
+    calm_events = _events(stops.join(crowded, _STRETCH, "anti").repartition(*_STRETCH), span_sec)
+    crowded_events = _events(stops.join(crowded, _STRETCH, "semi"), span_sec)
+
+    running = calm_events.withColumns({name: _running_total(name, _STRETCH) for name in _TOTALS})
+    return _pickups(running).unionByName(_pickups_by_bucket(crowded_events, bucket_sec))
+
+
+def _stops(trips: DataFrame, span_sec: int) -> DataFrame:
+    """Each pickup in its stretch, and each dropoff in every stretch in which it is recent."""
+    ends = rows_of(
+        {"zone": F.col(zone), "time": F.col(time), "is_dropoff": F.lit(time == DROPOFF)}
+        for zone, time in [("pulocationid", PICKUP), ("dolocationid", DROPOFF)]
     )
-    # At one instant the pickups come before the change.
-    so_far = Window.partitionBy(_BUCKET).orderBy("time", F.asc_nulls_last("own_units"))
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {name: F.col(f"carried_{name}") + F.sum(name).over(so_far) for name in _TOTALS}
-    running = instants.withColumns(placing).join(_carried(events.withColumns(placing)), _BUCKET).withColumns(totals)
+    stops = trips.select(ends, to_units(F.col("avg_speed_mph")).alias("units")).dropna(subset=["zone", "time"])
+    since = F.col("time")
+    until = F.when(F.col("is_dropoff"), since + clock.seconds(span_sec)).otherwise(since)
+    first, last = (clock.period_number(time, span_sec * _SPANS_PER_STRETCH) for time in (since, until))
+    return stops.withColumn("stretch", F.explode(F.sequence(first, last)))
+
+
+def _events(stops: DataFrame, span_sec: int) -> DataFrame:
+    """Each pickup with its ``own_units``, each dropoff, and that dropoff's expiry, with what they add."""
+    changes = F.when(F.col("is_dropoff"), F.lit([1, -1])).otherwise(F.lit([0]))
+    change, time, units = F.col("recent_count"), F.col("time"), F.col("units")
+    return stops.withColumn("recent_count", F.explode(changes)).select(
+        *_STRETCH,
+        F.when(change < 0, time + clock.seconds(span_sec)).otherwise(time).alias("time"),
+        F.when(change == 0, units).alias("own_units"),
+        "recent_count",
+        (change * units).alias("recent_units"),
+    )
+
+
+def _running_total(name: str, group: list[str]) -> Column:
+    """The sum of a group's changes so far. At one instant the pickups come before the changes."""
+    in_order = Window.partitionBy(group).orderBy("time", F.asc_nulls_last("own_units"))
+    return F.sum(name).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    pickups = running.dropna(subset="own_units").select(
+
+def _pickups(running: DataFrame, *kept: str) -> DataFrame:
+    """The pickups among events that have their running totals, in the output columns."""
+    return running.dropna(subset="own_units").select(
         F.col("zone").alias("pulocationid"),
-        time.alias(PICKUP),
+        F.col("time").alias(PICKUP),
         (F.col("own_units") / UNITS_PER_ONE).alias("avg_speed_mph"),
         "recent_count",
         mean_of_units(F.col("recent_units"), F.col("recent_count")).alias("recent_speed_mph"),
-        "copies",
-    )
-    return repeat_rows(pickups, "copies")
-
-
-def _events(trips: DataFrame, span_sec: int) -> DataFrame:
-    """Each trip's pickup with its ``own_units``, its dropoff, and that dropoff's expiry, with what they add."""
-    moments = [
-        ("pulocationid", F.col(PICKUP), 0),
-        ("dolocationid", F.col(DROPOFF), 1),
-        ("dolocationid", F.col(DROPOFF) + clock.seconds(span_sec), -1),
-    ]
-    events = rows_of(
-        {"zone": F.col(zone), "time": time, "recent_count": F.lit(change).cast("bigint")}
-        for zone, time, change in moments
+        *kept,
     )
-    change, units = F.col("recent_count"), to_units(F.col("avg_speed_mph"))
-    return trips.select(events, "avg_speed_mph").withColumns(
-        {"recent_units": change * units, "own_units": F.when(change == 0, units)}
+
+
+def _pickups_by_bucket(events: DataFrame, bucket_sec: int) -> DataFrame:
+    """:func:`_pickups` of events that are totalled so that no task has to order a whole stretch or span."""
+    placing = {"bucket": clock.period_number(F.col("time"), bucket_sec)}
+    instants = events.groupBy(*_STRETCH, "time", "own_units").agg(
+        F.count("*").alias("copies"), *(F.sum(name).alias(name) for name in _TOTALS)
     )
+    totals = {name: F.col(f"carried_{name}") + _running_total(name, _BUCKET) for name in _TOTALS}
+    running = instants.withColumns(placing).join(_carried(events.withColumns(placing)), _BUCKET).withColumns(totals)
+    return repeat_rows(_pickups(running, "copies"), "copies")
 
 
 def _carried(events: DataFrame) -> DataFrame:
-    """The totals at the start of each bucket.
-
-    Periods are as long as the span, so what is recent when one starts is just what expires in it.
-    """
-    buckets = events.groupBy(_BUCKET).agg(
-        *(F.sum(name).alias(name) for name in _TOTALS),
-        *(F.sum(F.least(name, F.lit(0))).alias(f"expiring_{name}") for name in _TOTALS),
-    )
-    in_period = Window.partitionBy("zone", "period").orderBy("bucket")
-    so_far = in_period.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    throughout = in_period.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = {
-        f"carried_{name}": F.sum(name).over(so_far) - F.col(name) - F.sum(f"expiring_{name}").over(throughout)
-        for name in _TOTALS
-    }
+    """The totals at the start of each bucket."""
+    buckets = events.groupBy(_BUCKET).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    so_far = Window.partitionBy(_STRETCH).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = {f"carried_{name}": F.sum(name).over(so_far) - F.col(name) for name in _TOTALS}
     return buckets.withColumns(carried).select(*_BUCKET, *carried)
